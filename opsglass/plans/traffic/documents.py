@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsglass.functions.documents import decode_object, is_given, json_field, json_integer, json_string, to_document
 from opsglass.functions.times import day_label, format_time, parse_time, utc_day
@@ -110,6 +111,9 @@ def export_requests(access_logs: DataFrame, dest: str) -> DataFrame:
     )
     replace_text(documents, dest, name, ["folder"])
 
-    exported = access_logs.sparkSession.read.schema("document string, folder string").text(folders.child(dest, name))
-    request_id = json_field(F.col("document"), "$.request_id", "bigint")
-    return exported.select(request_id.alias("request_id"), "folder", "document")
+    # An empty export has no folders to take the column from, so the schema supplies it.
+    schema = StructType.fromDDL("value string, folder string")
+    exported = access_logs.sparkSession.read.text(folders.child(dest, name)).to(schema)
+    document = F.col("value")
+    request_id = json_field(document, "$.request_id", "bigint")
+    return exported.select(request_id.alias("request_id"), "folder", document.alias("document"))

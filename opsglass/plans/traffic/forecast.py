@@ -2,57 +2,60 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.times import DAY, HOUR, instant, shift_time, utc_day, utc_hour
 
-_SPIKE_FACTOR = 1.5
+# An hour is a spike if it exceeds its usual count by this factor and by three deviations of chance.
+_SPIKE_FACTOR = 1.25
+
+
+def _each_hour() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+
+
+def _weighted_history(counts: DataFrame, half_life_days: float) -> DataFrame:
+    """Every hour of every day with traffic: its `ordinary` count, free of spikes, and its `weight`."""
+    volume, count = F.col("volume"), F.col("count")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    hours = (
+        counts.groupBy("day")
+        .agg(F.sum(count).alias("volume"), by_hour.alias("by_hour"))
+        .select("*", _each_hour())
+        .withColumn("count", F.zeroifnull(F.try_element_at("by_hour", "hour")))
+    )
+    same_hour = Window.partitionBy("hour")
+    usual = F.percentile(count / volume, 0.5, volume).over(same_hour) * volume
+    is_spike = count > usual * _SPIKE_FACTOR + 3 * F.sqrt(usual + 1)
+    age = F.datediff(F.max("day").over(same_hour), "day")
+    return hours.select(
+        "hour",
+        F.when(is_spike, usual).otherwise(count).alias("ordinary"),
+        (volume * F.pow(0.5, age / half_life_days)).alias("weight"),
+    )
 
 
 def forecast_traffic(access_logs: DataFrame, day: date, half_life_days: float = 3.0) -> DataFrame:
     """Forecast the requests in each UTC hour of a day from all earlier ones, beside the actual count.
 
-    The forecast is a daily volume times each hour's usual share of it. In the volume, a day's weight
-    halves every `half_life_days`. An hour's share on any one day is capped near its median share, so
-    that an attack or a retry storm does not become part of the rhythm. Days also weigh by their
-    size, which keeps a few requests with stray dates from passing for whole quiet days.
+    The forecast is a weighted mean of the same hour on earlier days. A day's weight halves every
+    `half_life_days` and grows with its size, so a few requests with stray dates do not pass for
+    whole quiet days. An hour far above its median share of the day counts as usual, which keeps an
+    attack or a retry storm from becoming part of the rhythm.
     """
     counts = (
         access_logs.where(F.col("ts") < instant(day + DAY))
         .groupBy(utc_day("ts").alias("day"), utc_hour("ts").alias("hour"))
         .count()
     )
-    all_hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
-    volume, share = F.col("volume"), F.col("share")
-    history = (
-        counts.where(F.col("day") < day)
-        .groupBy("day")
-        .agg(F.sum("count").alias("volume"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"))
-        .select("*", all_hours)
-        .withColumn("share", F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0)) / volume)
-    )
-
-    same_hour = Window.partitionBy("hour")
-    usual_share = F.percentile(share, 0.5, volume).over(same_hour)
-    age = F.datediff(F.max("day").over(same_hour), "day")
-    weighted = history.select(
-        "hour",
-        volume,
-        F.least(share, usual_share * _SPIKE_FACTOR + 1 / volume).alias("share"),
-        (volume * F.pow(0.5, age / half_life_days)).alias("weight"),
-    )
+    history = _weighted_history(counts.where(F.col("day") < day), half_life_days)
     actual = counts.where(F.col("day") == day).select("hour", "count")
-    hours = access_logs.sparkSession.range(1, numPartitions=1).select(all_hours)
-
-    expected_volume = F.try_divide(F.sum(volume * F.col("weight")), F.sum("weight"))
-    expected_share = F.try_divide(F.sum(share * volume), F.sum(volume))
+    hours = access_logs.sparkSession.range(1, numPartitions=1).select(_each_hour())
+    expected = F.try_divide(F.sum(F.col("ordinary") * F.col("weight")), F.sum("weight"))
     return (
-        weighted.unionByName(actual, allowMissingColumns=True)
+        history.unionByName(actual, allowMissingColumns=True)
         .unionByName(hours, allowMissingColumns=True)
         .groupBy(shift_time(instant(day), HOUR, F.col("hour")).alias("hour_start"))
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("actual"),
-            F.coalesce(expected_volume * expected_share, F.lit(0.0)).alias("forecast"),
-        )
+        .agg(F.zeroifnull(F.sum("count")).alias("actual"), F.zeroifnull(expected).alias("forecast"))
     )

@@ -1,5 +1,7 @@
 """Continuous log intake."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from opsglass.functions.times import utc_day
 from opsglass.plans.logs import parsing
 from opsglass.plans.logs.indices import INDEX_COLUMNS, index_name, route
 from opsglass.sources import folders
+from opsglass.sources.log_files import LogSource, read_log_files
 from opsglass.sources.sinks import append_new, read_stored
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start, start_batches
 
@@ -32,6 +35,13 @@ def ingest_log_stream(
     return index_events(parsing.merge_sources(raw_logs, json_payloads), dest, schedule)
 
 
+def ingest_log_files(
+    spark: SparkSession, sources: Sequence[LogSource], dest: str, schedule: Schedule = EVERY_MINUTE
+) -> StreamingQuery:
+    """Continuously store the lines of the log files that land in some folders in daily indices."""
+    return index_events(read_log_files(spark, sources, streaming=True), dest, schedule)
+
+
 def index_tag_counts(spark: SparkSession, store: str) -> DataFrame:
     """The events in each index of the streamed store, and how many carry each tag."""
     tags = {
