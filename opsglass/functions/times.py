@@ -1,6 +1,7 @@
 """UTC calendar arithmetic and time parsing. No result depends on the session's time zone."""
 
 from datetime import date, datetime, time, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,6 +77,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(SECOND)
 
 
+def recency(ts: str, row_id: str) -> Column:
+    """One number that orders rows by time and then by id.
+
+    A struct orders them alike, but an aggregate over a struct has to sort where this one can hash.
+    """
+    return F.unix_micros(ts).cast("decimal(18)") * F.lit(Decimal(2**64)) + F.col(row_id)
+
+
 def day_label(day: Column | str) -> Column:
     """A date as it is written in index and export folder names."""
     return F.date_format(day, "yyyy.MM.dd")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.arrays import literal_list
+from opsglass.operators.reuse import materialize
 from opsglass.operators.sequences import with_running_total
 
 _MAX_ITERATIONS = 30
@@ -15,17 +16,23 @@ _MAX_ITERATIONS = 30
 def fit_classifier(examples: DataFrame, is_positive: Column, penalty: float) -> LogisticRegressionModel:
     """Fit a logistic regression whose L2 `penalty` keeps rare features from counting for much.
 
-    One featureless example of each class acts as a prior. With it, training data that is empty or
-    all of one class still gives a model with finite, cautious probabilities.
+    Equal examples are merged into one with a weight, so the iterations run over the different
+    examples only. One featureless example of each class acts as a prior: with it, training data that
+    is empty or all of one class still gives a model with finite, cautious probabilities.
     """
     size = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     blanks = examples.sparkSession.range(2, numPartitions=1).withColumn("nothing", literal_list([]))
     prior = HashingTF(inputCol="nothing", outputCol="features", numFeatures=size).transform(blanks)
-    training = examples.select("features", is_positive.cast("double").alias("label")).unionByName(
-        prior.select("features", F.col("id").cast("double").alias("label"))
+    training = (
+        examples.select("features", is_positive.cast("double").alias("label"))
+        .unionByName(prior.select("features", F.col("id").cast("double").alias("label")))
+        .groupBy("features", "label")
+        .count()
     )
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    return learner.fit(training)
+    learner = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+    )
+    return learner.fit(materialize(training))
 
 
 def load_classifier(path: str) -> LogisticRegressionModel:

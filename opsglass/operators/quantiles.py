@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from opsglass.functions.numbers import int_div
+from opsglass.operators.reuse import materialize
 from opsglass.operators.sequences import so_far
 
 
@@ -26,7 +27,7 @@ def exact_quantiles(
     holds more than one range's worth of subranges, however many values a key has.
     """
     value_type = rows.schema[value].dataType
-    weights = (
+    weights = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("weight"))
@@ -42,8 +43,10 @@ def exact_quantiles(
     outer_range = F.lit(0)
     for low_bits in (40, 16, 0) if value_type == LongType() else (16, 0):
         subrange = F.shiftright(value, low_bits)
-        targets = _narrow(targets, weights.select("_key", outer_range.alias("_range"), subrange.alias("_sub"), "weight"))
-        outer_range = subrange
+        subranges = weights.select("_key", outer_range.alias("_range"), subrange.alias("_sub"), "weight")
+        if low_bits:
+            subranges = subranges.groupBy("_key", "_range", "_sub").agg(F.sum("weight").alias("weight"))
+        targets, outer_range = _narrow(targets, subranges), subrange
 
     found = [
         F.max(F.when(F.col("_percent") == percent, F.col("_range"))).cast(value_type).alias(name)
@@ -52,9 +55,8 @@ def exact_quantiles(
     return targets.groupBy("_key", "_totals").agg(*found).select("_key.*", "_totals.*", *percents).drop("_rows")
 
 
-def _narrow(targets: DataFrame, weights: DataFrame) -> DataFrame:
+def _narrow(targets: DataFrame, subranges: DataFrame) -> DataFrame:
     """Move each target into the subrange that holds its rank, counting the rank from there."""
-    subranges = weights.groupBy("_key", "_range", "_sub").agg(F.sum("weight").alias("weight"))
     ascending = so_far(Window.partitionBy("_key", "_range", "_percent").orderBy("_sub"))
     below = F.sum("weight").over(ascending) - F.col("weight")
     return (

@@ -30,8 +30,8 @@ def _with_features(transactions: DataFrame) -> DataFrame:
     amount = F.col("amount").cast("double")
     features = {
         "kind": F.coalesce("transaction_type", F.lit("")),
-        # The order of magnitude of the amount, counted from one hundred.
-        "magnitude": F.coalesce(F.log10(F.abs(amount) + 1) - 2, F.lit(0.0)),
+        # The order of magnitude of the amount, counted from one hundred in steps of a tenth.
+        "magnitude": F.zeroifnull(F.rint(10 * F.log10(F.abs(amount) + 1)) / 10 - 2),
         "sign": F.coalesce(F.signum(amount).cast("string"), F.lit("")),
         "no_account": F.col("account_number").isNull().cast("double"),
     }

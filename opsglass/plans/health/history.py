@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsglass.functions.times import HOUR, floor_time, seconds_between
+from opsglass.functions.times import HOUR, floor_time, recency, seconds_between
 from opsglass.operators.sequences import earlier, with_previous, with_streak
 from opsglass.plans.health.rules import DEFAULT_RULES, INFO, HealthRules, cluster_level, distinct_readings
 
@@ -30,14 +30,16 @@ def container_health_states(container_probes: DataFrame, retries: int = 5, timeo
     )
 
 
-def _join_runs(pieces: DataFrame, scope: list[str]) -> DataFrame:
-    """Join consecutive pieces of history into runs, each of which ends with the next recovery."""
-    recoveries_before = F.count("recovered_at").over(earlier(Window.partitionBy(*scope).orderBy("start")))
+def _join_runs(pieces: DataFrame) -> DataFrame:
+    """Join the consecutive pieces of history in each slice into runs that end with a recovery."""
+    scope = ("host", "service", "slice")
+    recoveries_before = F.count("recovered_at").over(earlier(Window.partitionBy(*scope).orderBy("ts", "reading_id")))
     return (
         pieces.withColumn("run", recoveries_before)
         .groupBy(*scope, "run")
         .agg(
-            F.min("start").alias("start"),
+            F.min("ts").alias("ts"),
+            F.min_by("reading_id", recency("ts", "reading_id")).alias("reading_id"),
             F.max("recovered_at").alias("recovered_at"),
             *[F.sum(name).alias(name) for name in _OUTAGE_COUNTS],
         )
@@ -55,22 +57,24 @@ def service_outages(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES
             "host",
             "service",
             floor_time("ts", _READING_SLICE).alias("slice"),
-            F.struct("ts", "reading_id").alias("start"),
+            "ts",
+            "reading_id",
             F.when(~down, F.col("ts")).alias("recovered_at"),
             *[F.when(test, 1).otherwise(0).alias(name) for name, test in zip(_OUTAGE_COUNTS, counted)],
         )
     )
-    # Runs are found hour by hour. Only an hour's first and unfinished runs can continue beyond it.
-    runs = _join_runs(observations, ["host", "service", "slice"]).drop("slice")
-    at_edge = (F.col("run") == 0) | F.col("recovered_at").isNull()
-    runs = runs.where(~at_edge).unionByName(_join_runs(runs.where(at_edge), ["host", "service"]))
-    return runs.where(F.col("down_checks") > 0).select(
+    # Runs are found hour by hour. Only an hour's first and unfinished runs can reach beyond it, so
+    # only those are brought together, under a null slice, to be joined again.
+    at_edge, is_outage = (F.col("run") == 0) | F.col("recovered_at").isNull(), F.col("down_checks") > 0
+    runs = _join_runs(observations).where(at_edge | is_outage)
+    runs = _join_runs(runs.withColumn("slice", F.when(~at_edge, F.col("slice"))))
+    return runs.where(is_outage).select(
         "host",
         "service",
-        F.col("start.reading_id").alias("first_reading_id"),
-        F.col("start.ts").alias("started_at"),
+        F.col("reading_id").alias("first_reading_id"),
+        F.col("ts").alias("started_at"),
         "recovered_at",
-        seconds_between("start.ts", "recovered_at").alias("recovery_s"),
+        seconds_between("ts", "recovered_at").alias("recovery_s"),
         *_OUTAGE_COUNTS,
     )
 

@@ -2,18 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite
-from opsglass.functions.times import MINUTE
-from opsglass.operators.lookup import lookup_join
-from opsglass.operators.reuse import materialize
-from opsglass.operators.sequences import with_session
-from opsglass.plans.metrics.counters import counter_steps, per_second
-from opsglass.plans.metrics.samples import metric_name, parse_samples
-
-SERIES = ("instance", "series")
+from opsglass.functions.times import MINUTE, seconds_between
+from opsglass.operators.sequences import so_far
+from opsglass.plans.metrics.counters import counter_growth
+from opsglass.plans.metrics.samples import SERIES, last_per_slot, metric_name, parse_samples
 
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -22,36 +18,41 @@ _MIN_RELATIVE_SPREAD = 0.02
 
 
 def series_signals(metric_scrapes: DataFrame) -> DataFrame:
-    """What can be compared over time: a gauge's finite values, and a counter's rates per second."""
-    samples = parse_samples(metric_scrapes)
-    metric = metric_name(F.col("series"))
+    """What can be compared over time: a gauge's `level`, and a counter's `rate` per second.
+
+    Samples are first reduced to one per scrape interval. That evens out double scrapes, and it
+    bounds a series by the calendar however often its target reports.
+    """
+    value, metric = F.col("value"), metric_name(F.col("series"))
+    slots = last_per_slot(parse_samples(metric_scrapes).where(is_finite(value)))
+    in_time = Window.partitionBy(*SERIES).orderBy("ts")
+    rate = counter_growth(F.lag(value).over(in_time), value) / seconds_between(F.lag("ts").over(in_time), "ts")
     is_counter = metric.endswith("_total") | metric.endswith("_bucket")
-    rates = counter_steps(samples.where(is_counter)).select(
-        *SERIES, F.lit("rate").alias("signal"), "ts", per_second(F.col("growth"), F.col("elapsed")).alias("value")
+    signals = slots.select(
+        *SERIES,
+        F.when(is_counter, "rate").otherwise("level").alias("signal"),
+        "ts",
+        F.when(is_counter, rate).otherwise(value).alias("value"),
     )
-    levels = samples.where(~is_counter).select(*SERIES, F.lit("level").alias("signal"), "ts", "value")
-    return rates.unionByName(levels).where(is_finite(F.col("value")))
+    return signals.where(is_finite(value))
 
 
-def learn_baselines(signals: DataFrame, min_history: int) -> DataFrame:
-    """Each series' `typical` value and `spread`, from quartiles, which anomalies barely move.
+def with_baseline(signals: DataFrame, min_history: int) -> DataFrame:
+    """Add each series' `typical` value and `spread`, from quartiles, which anomalies barely move.
 
     Where the quartiles say nothing, as for a series that is nearly always zero, the standard
-    deviation stands in. A series that is constant or has fewer than `min_history` values has no row.
+    deviation stands in. A series with fewer than `min_history` values has no spread yet.
     """
-    quartiles = F.col("quartiles")
-    lower, typical, upper = quartiles[0], quartiles[1], quartiles[2]
+    whole_series = Window.partitionBy(*SERIES)
+    statistics = {
+        "history": F.count("*").over(whole_series),
+        "quartiles": F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).over(whole_series),
+        "deviation": F.stddev_pop("value").over(whole_series),
+    }
+    lower, typical, upper = (F.col("quartiles")[index] for index in range(3))
     robust = F.greatest((upper - lower) / _QUARTILE_SPAN, F.abs(typical) * _MIN_RELATIVE_SPREAD)
-    return (
-        signals.groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("history"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"),
-            F.stddev_pop("value").alias("deviation"),
-        )
-        .where((F.col("history") >= min_history) & (F.col("deviation") > 0))
-        .select(*SERIES, typical.alias("typical"), F.when(robust > 0, robust).otherwise(F.col("deviation")).alias("spread"))
-    )
+    spread = F.when(F.col("history") < min_history, None).when(robust > 0, robust).otherwise(F.col("deviation"))
+    return signals.withColumns(statistics).select(*signals.columns, typical.alias("typical"), spread.alias("spread"))
 
 
 def detect_anomalies(
@@ -66,18 +67,17 @@ def detect_anomalies(
     Every series is measured against its own behaviour, so a load that is normal on one host can be
     an anomaly on another. Unusual values on the same side, at most `gap` apart, form one stretch.
     """
-    signals = materialize(series_signals(metric_scrapes))
-    baselines = materialize(learn_baselines(signals, min_history))
-    deviation = (F.col("value") - F.col("typical")) / F.col("spread")
-    unusual = (
-        lookup_join(signals, baselines, SERIES)
+    deviation = F.try_divide(F.col("value") - F.col("typical"), F.col("spread"))
+    in_time = Window.partitionBy(*SERIES, "direction").orderBy("ts")
+    return (
+        with_baseline(series_signals(metric_scrapes), min_history)
         .withColumns({"score": F.abs(deviation), "direction": F.when(deviation > 0, "high").otherwise("low")})
         .where(F.col("score") > sensitivity)
-    )
-    return (
-        with_session(unusual, [*SERIES, "direction"], "ts", gap, "ts", "started_at")
-        .groupBy(*SERIES, "signal", "direction", "started_at")
+        .withColumn("after_pause", seconds_between(F.lag("ts").over(in_time), "ts") > gap.total_seconds())
+        .withColumn("stretch", F.count_if("after_pause").over(so_far(in_time)))
+        .groupBy(*SERIES, "signal", "direction", "stretch")
         .agg(
+            F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
             F.count("*").alias("samples"),
             F.max("typical").alias("typical_value"),
@@ -85,4 +85,5 @@ def detect_anomalies(
             F.max("score").alias("peak_score"),
         )
         .where(F.col("samples") >= min_samples)
+        .drop("stretch")
     )

@@ -6,55 +6,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite, parse_decimal
-from opsglass.functions.times import SECOND, floor_time, micros
-from opsglass.operators.sequences import with_previous
-from opsglass.plans.metrics.samples import metric_name, parse_samples, written_labels
+from opsglass.functions.times import floor_time, seconds_between
+from opsglass.plans.metrics.samples import SERIES, metric_name, parse_samples, written_labels
 
 COUNTER_SUFFIX = "_total"
 REQUEST_DURATION = "http_request_duration_seconds_bucket"
-_SAMPLE_SLICE = timedelta(minutes=3)
+RATE_WINDOW = timedelta(minutes=5)
 _INFINITY = float("inf")
 
 
-def counter_steps(samples: DataFrame) -> DataFrame:
-    """The step to each finite sample from the one before: its `growth`, `elapsed` time and `reset`.
+def counter_growth(before: Column, value: Column) -> Column:
+    """A counter's growth between two values. One that fell has restarted, so all of it is growth."""
+    return F.when(value < before, value).otherwise(value - before)
 
-    A counter that fell has restarted from zero, so its whole new value is growth. All three are
-    null for a series' first sample.
+
+def counter_windows(samples: DataFrame, window: timedelta) -> DataFrame:
+    """Add up the steps between a counter's finite samples by the clock window in which they end.
+
+    Gives the `increase`, `resets` and `elapsed_s` of each series and window; the increase is null
+    for a window that holds nothing but the series' first sample. Samples are ordered only within
+    their window. The step into a window is then added from the summary of the window before it.
     """
-    value, before = F.col("value"), F.col("previous.value")
-    paired = with_previous(
-        samples.where(is_finite(value)),
-        ["instance", "series"],
-        ["ts", "scrape_id"],
-        ["ts", "value"],
-        floor_time("ts", _SAMPLE_SLICE),
+    value, before = F.col("value"), F.col("before")
+    within = Window.partitionBy(*SERIES, "window_start").orderBy("ts", "scrape_id")
+    windows = (
+        samples.where(is_finite(value))
+        .withColumn("window_start", floor_time("ts", window))
+        .withColumns({"before": F.lag(value).over(within), "after": F.lead(value).over(within)})
+        .groupBy(*SERIES, "window_start")
+        .agg(
+            F.sum(counter_growth(before, value)).alias("increase"),
+            F.count_if(value < before).alias("resets"),
+            F.max(F.when(before.isNull(), value)).alias("first_value"),
+            F.max(F.when(F.col("after").isNull(), value)).alias("last_value"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
-    return paired.select(
-        "instance",
-        "series",
-        "ts",
-        F.when(value < before, value).otherwise(value - before).alias("growth"),
-        (F.unix_micros("ts") - F.unix_micros("previous.ts")).alias("elapsed"),
-        (value < before).alias("reset"),
+    across = Window.partitionBy(*SERIES).orderBy("window_start")
+    carried, first, inside = F.lag("last_value").over(across), F.col("first_value"), F.col("increase")
+    entering = counter_growth(carried, first)
+    return windows.select(
+        *SERIES,
+        "window_start",
+        F.coalesce(entering + inside, entering, inside).alias("increase"),
+        (F.col("resets") + F.when(first < carried, 1).otherwise(0)).alias("resets"),
+        seconds_between(F.coalesce(F.lag("last_ts").over(across), "first_ts"), "last_ts").alias("elapsed_s"),
     )
 
 
-def per_second(growth: Column, elapsed: Column) -> Column:
-    """Growth per second over a time in microseconds; null if no time passed."""
-    return F.try_divide(growth, elapsed / micros(SECOND))
-
-
-def counter_rates(metric_scrapes: DataFrame, window: timedelta = timedelta(minutes=5)) -> DataFrame:
+def counter_rates(metric_scrapes: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
     """Each counter's increase, restarts and rate per second in every clock window."""
     samples = parse_samples(metric_scrapes, containing=COUNTER_SUFFIX)
-    steps = counter_steps(samples.where(metric_name(F.col("series")).endswith(COUNTER_SUFFIX)))
-    steps = steps.where(F.col("elapsed").isNotNull())
-    return steps.groupBy("instance", "series", floor_time("ts", window).alias("window_start")).agg(
-        F.sum("growth").alias("increase"),
-        F.count_if("reset").alias("resets"),
-        per_second(F.sum("growth"), F.sum("elapsed")).alias("rate_per_s"),
-    )
+    windows = counter_windows(samples.where(metric_name(F.col("series")).endswith(COUNTER_SUFFIX)), window)
+    rates = windows.withColumn("rate_per_s", F.try_divide("increase", "elapsed_s")).drop("elapsed_s")
+    return rates.where(F.col("increase").isNotNull())
 
 
 def _bucket_counts(metric_scrapes: DataFrame, metric: str, by: str) -> DataFrame:
@@ -63,16 +69,16 @@ def _bucket_counts(metric_scrapes: DataFrame, metric: str, by: str) -> DataFrame
     labels = written_labels(F.col("series"))
     bound = F.try_element_at(labels, F.lit("le"))
     return (
-        counter_steps(samples)
+        counter_windows(samples, RATE_WINDOW)
         .groupBy("series")
-        .agg(F.sum("growth").alias("growth"))
+        .agg(F.sum("increase").alias("increase"))
         .select(
             F.try_element_at(labels, F.lit(by)).alias(by),
             F.when(bound == "+Inf", _INFINITY).otherwise(parse_decimal(bound)).alias("le"),
-            "growth",
+            "increase",
         )
         .groupBy(by, "le")
-        .agg(F.zeroifnull(F.sum("growth")).alias("up_to"))
+        .agg(F.zeroifnull(F.sum("increase")).alias("up_to"))
         .dropna()
     )
 

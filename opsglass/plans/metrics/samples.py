@@ -1,27 +1,33 @@
 """Turning pages in the text exposition format into labelled time-series samples."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import DECIMAL_NUMBER
 from opsglass.functions.text import captures
+from opsglass.functions.times import floor_time, recency
 from opsglass.operators.reuse import with_costly_column
 
 SCRAPE = ("scrape_id", "instance", "ts")
+SERIES = ("instance", "series")
+SCRAPE_INTERVAL = timedelta(seconds=15)
 
 # Repetition is possessive throughout, so that very long label values cannot exhaust the stack.
 _LABEL_NAME = r"[A-Za-z_][A-Za-z0-9_]*+"
 _LABEL_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _LABEL = rf'{_LABEL_NAME}="{_LABEL_TEXT}"'
-_LABEL_PARTS = rf'(?d)({_LABEL_NAME})="({_LABEL_TEXT})"'
+_NEXT_LABEL = rf'(?d)\G,?(({_LABEL_NAME})="({_LABEL_TEXT})")'
+_WHOLE, _NAME, _VALUE = 1, 2, 3
 _SAMPLE = (
     rf"\A([A-Za-z_:][A-Za-z0-9_:]*+)(?:\{{(?:({_LABEL}(?:,{_LABEL})*+),?)?\}})?"
     rf" ++({DECIMAL_NUMBER}|NaN|[+-]Inf)(?: ++[+-]?\d++)?\z"
 )
 
 
-def _label_parts(text: Column, group: int) -> Column:
-    return F.regexp_extract_all(text, F.lit(_LABEL_PARTS), group)
+def _label_parts(label_text: Column, part: int) -> Column:
+    return F.regexp_extract_all(label_text, F.lit(_NEXT_LABEL), part)
 
 
 def metric_name(series: Column) -> Column:
@@ -29,19 +35,28 @@ def metric_name(series: Column) -> Column:
     return F.substring_index(series, "{", 1)
 
 
+def _label_text(series: Column) -> Column:
+    return F.substr(series, F.length(metric_name(series)) + 2)
+
+
 def written_labels(series: Column) -> Column:
     """A series' labels as a map from name to value, with escapes as they were written."""
-    return F.map_from_arrays(_label_parts(series, 1), _label_parts(series, 2))
+    return F.map_from_arrays(_label_parts(_label_text(series), _NAME), _label_parts(_label_text(series), _VALUE))
 
 
-def unescape(value: Column) -> Column:
-    """A label value with its escaped backslashes, quotes and line feeds restored."""
+def plain_labels(series: Column) -> Column:
+    """A series' labels as a list of `name=value`, without the quotes and with escapes undone."""
 
     def restore(piece: Column) -> Column:
         return F.replace(F.replace(piece, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
 
-    # Splitting at escaped backslashes first keeps the second one from starting another escape.
-    return F.array_join(F.transform(F.split(value, r"\\\\"), restore), "\\")
+    def plain(label: Column) -> Column:
+        unquoted = F.overlay(F.left(label, F.length(label) - 1), F.lit(""), F.instr(label, '"'), 1)
+        # Splitting at escaped backslashes first keeps the second one from starting another escape.
+        unescaped = F.array_join(F.transform(F.split(unquoted, r"\\\\"), restore), "\\")
+        return F.when(label.contains("\\"), unescaped).otherwise(unquoted)
+
+    return F.transform(_label_parts(_label_text(series), _WHOLE), plain)
 
 
 def distinct_scrapes(metric_scrapes: DataFrame) -> DataFrame:
@@ -61,7 +76,7 @@ def scrape_lines(scrapes: DataFrame, containing: str = "") -> DataFrame:
     lines = with_costly_column(lines, "parts", captures(line, _SAMPLE, 3))
 
     metric, label_text, value = parts[0], parts[1], parts[2]
-    named = F.arrays_zip(_label_parts(label_text, 1).alias("name"), _label_parts(label_text, 0).alias("text"))
+    named = F.arrays_zip(_label_parts(label_text, _NAME).alias("name"), _label_parts(label_text, _WHOLE).alias("text"))
     lines = with_costly_column(lines, "labels", F.when(label_text.contains(","), F.sort_array(named)))
 
     names_differ = labels.isNull() | (F.size(F.array_distinct(labels["name"])) == F.size(labels))
@@ -86,3 +101,13 @@ def first_samples(lines: DataFrame) -> DataFrame:
 def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
     """The samples of the distinct scrapes. A page stays in one task, so samples are not shuffled."""
     return first_samples(scrape_lines(distinct_scrapes(metric_scrapes), containing))
+
+
+def last_per_slot(samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """The last sample of each series in each clock slot, with `slot_start`. Safe to apply again."""
+    latest = recency("ts", "scrape_id")
+    return samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start")).agg(
+        F.max("ts").alias("ts"),
+        F.max_by("scrape_id", latest).alias("scrape_id"),
+        F.max_by("value", latest).alias("value"),
+    )

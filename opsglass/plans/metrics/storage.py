@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite
-from opsglass.functions.times import floor_time, format_time, utc_day
+from opsglass.functions.times import floor_time, format_time, recency, utc_day
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import cached
 from opsglass.plans.metrics.samples import (
@@ -15,9 +15,8 @@ from opsglass.plans.metrics.samples import (
     first_samples,
     metric_name,
     parse_samples,
+    plain_labels,
     scrape_lines,
-    unescape,
-    written_labels,
 )
 from opsglass.plans.metrics.targets import scrape_targets
 from opsglass.sources.sinks import append_new, read_stored, replace_partitions
@@ -33,10 +32,6 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
     Malformed lines are set aside in `malformed_lines` and do not spoil the rest of their page.
     """
     series = F.col("series")
-
-    def shown(label: Column) -> Column:
-        return F.concat(label["key"], F.lit("="), unescape(label["value"]))
-
     with cached(scrape_lines(distinct_scrapes(metric_scrapes))) as lines:
         samples = lookup_join(first_samples(lines), scrape_targets(fleet_hosts), ["instance"], "left").select(
             "scrape_id",
@@ -45,7 +40,7 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
             "job",
             "instance",
             metric_name(series).alias("metric"),
-            F.transform(F.map_entries(written_labels(series)), shown).alias("labels"),
+            plain_labels(series).alias("labels"),
             "value",
             utc_day("ts").alias("day"),
         )
@@ -71,7 +66,7 @@ def downsample(metric_scrapes: DataFrame, dest: str, window: timedelta = SUMMARY
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
             F.avg(finite).alias("mean_value"),
-            F.max_by(value, F.when(is_finite(value), F.struct("ts", "scrape_id"))).alias("latest_value"),
+            F.max_by(value, F.when(is_finite(value), recency("ts", "scrape_id"))).alias("latest_value"),
         )
         .withColumn("period", format_time("window_start", "folder"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opsglass.functions.numbers import int_div
 from opsglass.functions.times import instant, micros, shift_time
 from opsglass.operators.filters import range_filter
+from opsglass.plans.metrics.samples import SCRAPE_INTERVAL
 
-SCRAPE_INTERVAL = timedelta(seconds=15)
 _SLOTS_PER_MASK = 64
 
 

@@ -93,7 +93,7 @@ def run_error_check(access_logs: DataFrame, dest: str, threshold: int = ALERT_TH
 def error_check_history(access_logs: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """What a check at every whole minute would have reported, idle minutes included."""
     first_seen_at = shift_time(floor_time("ingest_ts", MINUTE), MINUTE).alias("checked_at")
-    arrivals = access_logs.select(first_seen_at, "is_error")
+    arrivals = materialize(access_logs.groupBy(first_seen_at).agg(F.count_if("is_error").alias("new_errors")))
 
     # The calendar is laid out by day and then by minute, so no row holds all of a long period.
     first, last, day = F.col("first"), F.col("last"), F.col("day")
@@ -101,13 +101,8 @@ def error_check_history(access_logs: DataFrame, threshold: int = ALERT_THRESHOLD
     calendar = (
         arrivals.agg(F.min("checked_at").alias("first"), F.max("checked_at").alias("last"))
         .withColumn("day", F.explode(clock_steps(floor_time(first, DAY), last, DAY)))
-        .select(F.explode(minutes_of_day).alias("checked_at"))
-    )
-    checks = (
-        arrivals.where("is_error")
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("checked_at")
-        .agg(F.count_if("is_error").alias("new_errors"))
+        .select(F.explode(minutes_of_day).alias("checked_at"), F.lit(0).alias("new_errors"))
     )
+    checks = arrivals.unionByName(calendar).groupBy("checked_at").agg(F.sum("new_errors").alias("new_errors"))
     totals = with_running_total(checks, [], ["checked_at"], "new_errors", "total_errors", floor_time("checked_at", DAY))
     return totals.withColumn("verdict", alert_verdict(F.col("total_errors"), threshold))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.times import DAY, HOUR, instant, shift_time, utc_day, utc_hour
+from opsglass.operators.filters import range_filter
 
 # An hour is a spike if it exceeds its usual count by this factor and by three deviations of chance.
 _SPIKE_FACTOR = 1.25
@@ -44,13 +45,10 @@ def forecast_traffic(access_logs: DataFrame, day: date, half_life_days: float =
     whole quiet days. An hour far above its median share of the day counts as usual, which keeps an
     attack or a retry storm from becoming part of the rhythm.
     """
-    counts = (
-        access_logs.where(F.col("ts") < instant(day + DAY))
-        .groupBy(utc_day("ts").alias("day"), utc_hour("ts").alias("hour"))
-        .count()
-    )
-    history = _weighted_history(counts.where(F.col("day") < day), half_life_days)
-    actual = counts.where(F.col("day") == day).select("hour", "count")
+    hour = utc_hour("ts").alias("hour")
+    earlier = range_filter(access_logs, "ts", lt=day).groupBy(utc_day("ts").alias("day"), hour).count()
+    history = _weighted_history(earlier, half_life_days)
+    actual = range_filter(access_logs, "ts", gte=day, lt=day + DAY).groupBy(hour).count()
     hours = access_logs.sparkSession.range(1, numPartitions=1).select(_each_hour())
     expected = F.try_divide(F.sum(F.col("ordinary") * F.col("weight")), F.sum("weight"))
     return (

@@ -3,19 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsglass.functions.times import floor_time, format_time
-from opsglass.operators.ranking import latest_per_key
-from opsglass.plans.metrics.samples import parse_samples
-from opsglass.plans.metrics.targets import SCRAPE_INTERVAL
+from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, last_per_slot, parse_samples
 from opsglass.sources.merges import merge_partials
 from opsglass.sources.sinks import read_stored
 from opsglass.streaming.running import Schedule, start_batches
 
 SLOT_TABLE = "metric_slots"
-SLOT_SCHEMA = "instance string, series string, slot_start timestamp, sample_ts timestamp, value double"
+SLOT_SCHEMA = "instance string, series string, slot_start timestamp, ts timestamp, value double"
 EVERY_SCRAPE = Schedule(every=SCRAPE_INTERVAL)
 _SLOTS_PER_PERIOD = 20
 
@@ -24,18 +21,17 @@ def keep_metric_slots(
     metric_scrapes: DataFrame, dest: str, slot: timedelta = SCRAPE_INTERVAL, schedule: Schedule = EVERY_SCRAPE
 ) -> StreamingQuery:
     """Keep the last value of every series in each slot as scrapes arrive, late ones included."""
+    period = format_time(floor_time("slot_start", slot * _SLOTS_PER_PERIOD), "folder")
 
     def last_values(samples: DataFrame) -> DataFrame:
-        latest = latest_per_key(samples.drop("period"), ["instance", "series", "slot_start"], ["sample_ts", "scrape_id"])
-        return latest.withColumn("period", format_time(floor_time("slot_start", slot * _SLOTS_PER_PERIOD), "folder"))
+        return last_per_slot(samples, slot).withColumn("period", period)
 
     def merge(batch: DataFrame, name: str) -> None:
-        samples = parse_samples(batch).withColumn("slot_start", floor_time(F.col("ts"), slot))
-        merge_partials(last_values(samples.withColumnRenamed("ts", "sample_ts")), dest, SLOT_TABLE, name, "period", last_values)
+        merge_partials(last_values(parse_samples(batch)), dest, SLOT_TABLE, name, "period", last_values)
 
     return start_batches(metric_scrapes, merge, dest, SLOT_TABLE, schedule)
 
 
 def metric_slots(spark: SparkSession, store: str) -> DataFrame:
     """The slot values stored by `keep_metric_slots`."""
-    return read_stored(spark, store, SLOT_TABLE, SLOT_SCHEMA)
+    return read_stored(spark, store, SLOT_TABLE, SLOT_SCHEMA).withColumnRenamed("ts", "sample_ts")
