@@ -15,7 +15,7 @@ from opsglass.plans.health import capacity, events, history, shift, state
 from opsglass.plans.incidents import causes, context, impact, origins
 from opsglass.plans.logs import classifier, indices, quality, templates, triage
 from opsglass.plans.metrics import anomalies, counters, storage, targets
-from opsglass.plans.traffic import alerts, dashboard, documents, forecast, sketches, slo
+from opsglass.plans.traffic import accuracy, alerts, budget, dashboard, documents, forecast, rollup, sketches, slo
 from opsglass.session import build_session
 from opsglass.sources.schemas import SCHEMAS
 from opsglass.sources.tables import MissingColumnsError, read_stream, read_table, table_path
@@ -39,8 +39,10 @@ COMMANDS: dict[str, Callable] = {
     "error-check": alerts.run_error_check,
     "availability": slo.availability_by_scope,
     "slo-dashboard": slo.slo_dashboard,
-    "error-budget": slo.error_budget_burn,
-    "update-hourly-summary": slo.update_hourly_summary,
+    "error-budget": budget.error_budget_burn,
+    "burn-alerts": budget.burn_rate_alerts,
+    "late-arrivals": accuracy.late_arrival_impact,
+    "update-hourly-summary": rollup.update_hourly_summary,
     "summarize-latency": sketches.summarize_latency,
     "view-latency": sketches.latency_from_summaries,
     "summarize-clients": sketches.summarize_clients,
@@ -56,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "root-causes": causes.rank_root_causes,
     "investigate-database": investigation.run_investigation,
     "find-retries": failures.failed_transaction_retries,
+    "double-postings": failures.double_postings,
     "latency-baselines": latency.latency_baselines,
     "train-failure-model": failure_model.train_failure_model,
     "score-transactions": failure_model.score_transactions,
@@ -75,6 +78,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-scrapes": storage.ingest_scrapes,
     "downsample": storage.downsample,
     "target-liveness": targets.target_liveness,
+    "scrape-gaps": targets.scrape_gaps,
     "counter-rates": counters.counter_rates,
     "histogram-quantiles": counters.histogram_quantiles,
     "detect-anomalies": anomalies.detect_anomalies,

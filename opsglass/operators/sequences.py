@@ -6,13 +6,13 @@ slice along the key. `slice_by` must never decrease along `order`, as with a rou
 width affects the balance of the work and never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from opsglass.functions.times import floor_time, micros
+from opsglass.functions.times import floor_time, micros, recency
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -25,6 +25,11 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def episode_number(ends_episode: Column, window: WindowSpec) -> Column:
+    """Numbers the rows of an ordered window so that each episode includes the row that ends it."""
+    return F.count_if(ends_episode).over(earlier(window))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], slice_by: Column
 ) -> DataFrame:
@@ -118,3 +123,48 @@ def with_session(
         *keys, "_slice", F.last("_label", ignorenulls=True).over(so_far(across)).alias(name)
     )
     return sliced.join(sessions, [*keys, "_slice"], "left").select(*rows.columns, name)
+
+
+def find_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    row_id: str,
+    in_run: Column,
+    tallies: Mapping[str, Column],
+    slice_by: Column,
+) -> DataFrame:
+    """One row for each unbroken run of a key's rows for which `in_run` is true.
+
+    A run has the `ts` and `row_id` of its first row, its `length`, and `ended_at`: the time of the
+    row after it, null if there is none. Each of the `tallies` counts its rows that meet a condition.
+    """
+    scope = [*keys, "_slice"]
+    counted = {"length": in_run, **{name: in_run & test for name, test in tallies.items()}}
+    has_ended, has_rows = F.col("ended_at").isNotNull(), F.col("length") > 0
+
+    def join_up(pieces: DataFrame) -> DataFrame:
+        number = episode_number(has_ended, Window.partitionBy(*scope).orderBy(ts, row_id))
+        return (
+            pieces.withColumn("_run", number)
+            .groupBy(*scope, "_run")
+            .agg(
+                F.min_by(row_id, recency(ts, row_id)).alias(row_id),
+                F.min(ts).alias(ts),
+                F.max("ended_at").alias("ended_at"),
+                *[F.sum(name).alias(name) for name in counted],
+            )
+        )
+
+    single_rows = rows.select(
+        *keys,
+        slice_by.alias("_slice"),
+        ts,
+        row_id,
+        F.when(in_run, None).otherwise(F.col(ts)).alias("ended_at"),
+        *[F.when(test, 1).otherwise(0).alias(name) for name, test in counted.items()],
+    )
+    # Only a slice's first and unfinished runs can reach beyond it. They meet under a null slice.
+    at_edge = (F.col("_run") == 0) | ~has_ended
+    pieces = join_up(single_rows).where(at_edge | has_rows).withColumn("_slice", F.when(~at_edge, F.col("_slice")))
+    return join_up(pieces).where(has_rows).drop("_slice", "_run")

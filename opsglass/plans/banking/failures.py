@@ -1,11 +1,12 @@
-"""Following up failed transactions: whom a breach touched, and which failures a retry made good."""
+"""Following up transactions: whom a breach touched, and which retries went right or wrong."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsglass.functions.times import HOUR, floor_time, seconds_between
+from opsglass.functions.times import HOUR, MINUTE, floor_time, seconds_between
+from opsglass.operators.sequences import with_previous
 from opsglass.operators.temporal import join_next
 from opsglass.plans.banking.investigation import call_availability, has_completed, has_failed
 from opsglass.plans.traffic.slo import TARGET_PCT
@@ -39,7 +40,7 @@ def customers_affected_by_breach(
     )
 
 
-def failed_transaction_retries(bank_transactions: DataFrame, within: timedelta = timedelta(minutes=30)) -> DataFrame:
+def failed_transaction_retries(bank_transactions: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
     """Each failed transaction with the first completed one that repeats it; none means follow-up."""
     failed = bank_transactions.where(has_failed()).select("id", *PAYMENT, "created_at")
     completed = bank_transactions.where(has_completed()).select(
@@ -48,3 +49,26 @@ def failed_transaction_retries(bank_transactions: DataFrame, within: timedelta =
     retries = join_next(failed, completed, PAYMENT, "created_at", "retried_at", "retry_id", within)
     wait = seconds_between("created_at", "retried_at")
     return retries.select("id", "account_number", "amount", "retry_id", wait.alias("retry_after_s"))
+
+
+def double_postings(bank_transactions: DataFrame, within: timedelta = MINUTE) -> DataFrame:
+    """Payments that were completed again at once or `within` a moment, so that money moved twice.
+
+    There is one row per payment and instant, with the number and amount of the surplus postings.
+    """
+    postings = (
+        bank_transactions.where(has_completed())
+        .dropna(subset=[*PAYMENT, "created_at"])
+        .groupBy(*PAYMENT, "created_at")
+        .agg(F.count("*").alias("postings"), F.max("id").alias("last_id"))
+    )
+    paired = with_previous(postings, PAYMENT, ["created_at"], ["created_at"], floor_time("created_at", HOUR))
+    is_repeat = seconds_between("previous.created_at", "created_at") <= within.total_seconds()
+    surplus = F.col("postings") - F.when(is_repeat, 0).otherwise(1)
+    return paired.where(surplus > 0).select(
+        *PAYMENT,
+        "created_at",
+        "last_id",
+        surplus.alias("surplus_postings"),
+        (surplus * F.col("amount")).cast("decimal(28,2)").alias("surplus_amount"),
+    )

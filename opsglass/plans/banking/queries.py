@@ -65,3 +65,8 @@ def transaction_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's learned chance of failure."""
     transactions = load_table(spark, data_dir, "bank_transactions")
     return failure_model.train_failure_model(transactions, scratch_folder(spark), HELD_OUT_FROM)
+
+
+def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that were completed more than once within a minute."""
+    return failures.double_postings(load_table(spark, data_dir, "bank_transactions"))

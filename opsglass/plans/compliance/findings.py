@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.arrays import any_entry, first_entry, holds, literal_list
+from opsglass.functions.numbers import pct_round
 from opsglass.plans.compliance.policy import FULL_POLICY, Policy
 
 FILE_ATTRIBUTES = ("kind", "mode", "owner", "grp")
@@ -28,6 +29,11 @@ def _file_rules(policy: Policy) -> Column:
     return literal_list([asdict(rule) for rule in policy.files], entry_type)
 
 
+def _setting_rules(policy: Policy) -> Column:
+    entry_type = "struct<name: string, equals: string, at_most: long>"
+    return literal_list([asdict(rule) for rule in policy.settings], entry_type)
+
+
 def _finding(area: str, item: Column, problem: Column) -> Column:
     return F.struct(F.lit(area).alias("area"), item.alias("item"), problem.alias("problem"))
 
@@ -77,15 +83,12 @@ def _setting_drift(rule: Column) -> Column:
 
 def broken_rules(policy: Policy) -> Column:
     """A host's list of findings, each with its `area`, `item` and `problem`."""
-    settings = literal_list(
-        [asdict(rule) for rule in policy.settings], "struct<name: string, equals: string, at_most: long>"
-    )
     checked = F.concat(
         F.transform(missing_packages(policy), lambda name: _finding("package", name, F.lit("missing"))),
         F.transform(banned_packages(policy), lambda name: _finding("package", name, F.lit("banned"))),
         F.transform(literal_list(policy.services), _service_drift),
         F.transform(_file_rules(policy), _file_drift),
-        F.transform(settings, _setting_drift),
+        F.transform(_setting_rules(policy), _setting_drift),
     )
     return F.filter(checked, lambda finding: finding["problem"].isNotNull())
 
@@ -113,3 +116,33 @@ def file_drift_detail(fleet_hosts: DataFrame, policy: Policy = FULL_POLICY) -> D
         .withColumn("found", first_entry(F.col("files"), "path", rule["path"]))
         .select("host", "rule.path", F.inline(F.array_compact(differences)))
     )
+
+
+def setting_drift_detail(fleet_hosts: DataFrame, policy: Policy = FULL_POLICY) -> DataFrame:
+    """Each setting that breaks its rule, with what is wanted and the values found instead."""
+    rule = F.col("rule")
+    wanted = F.coalesce(rule["equals"], F.concat(F.lit("at most "), rule["at_most"].cast("string")))
+    found = F.filter("settings", lambda entry: entry["name"] == rule["name"])["value"]
+    actual = F.array_sort(F.array_distinct(F.coalesce(F.array_compact(found), literal_list([]))))
+    return (
+        fleet_hosts.where(is_reachable())
+        .withColumn("rule", F.explode(_setting_rules(policy)))
+        .where(_setting_drift(rule)["problem"].isNotNull())
+        .select("host", rule["name"].alias("setting"), wanted.alias("expected"), actual.alias("actual"))
+    )
+
+
+def drift_by_rule(fleet_hosts: DataFrame, policy: Policy = FULL_POLICY) -> DataFrame:
+    """How many of each host group's reachable hosts break each rule.
+
+    A rule that most of a group breaks points to the group's image rather than to single hosts.
+    """
+    reachable = fleet_hosts.where(is_reachable())
+    sizes = reachable.groupBy(F.col("host_group").alias("sized_group")).agg(F.count("*").alias("group_hosts"))
+    broken = (
+        reachable.select("host_group", F.inline(broken_rules(policy)))
+        .groupBy("host_group", "area", "item")
+        .agg(F.count("*").alias("hosts"))
+    )
+    sized = broken.join(sizes, F.col("host_group").eqNullSafe(F.col("sized_group"))).drop("sized_group")
+    return sized.withColumn("share_pct", pct_round(F.col("hosts"), F.col("group_hosts")))

@@ -30,3 +30,13 @@ def package_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_drift_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes in which policed files differ from the policy."""
     return findings.file_drift_detail(load_table(spark, data_dir, "fleet_hosts"))
+
+
+def setting_drift_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted and the actual values of drifted settings."""
+    return findings.setting_drift_detail(load_table(spark, data_dir, "fleet_hosts"))
+
+
+def policy_drift_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each host group that breaks each rule."""
+    return findings.drift_by_rule(load_table(spark, data_dir, "fleet_hosts"))

@@ -6,7 +6,6 @@ Actions are text for the person on call. Nothing here restarts or deletes anythi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsglass.functions.arrays import let
 from opsglass.functions.numbers import one_decimal
 from opsglass.functions.text import format_message
 from opsglass.functions.times import utc_day
@@ -83,12 +82,16 @@ def _disk_check(rules: HealthRules) -> Column:
     return F.array(health_event("disk", rules.disk_level(used), pct=one_decimal(used)))
 
 
-def _memory_check(rules: HealthRules) -> Column:
-    def name_culprit(process: Column) -> Column:
-        name, share = F.coalesce(process["name"], F.lit("unknown")), one_decimal(process["memory_percent"])
-        return F.when(process.isNotNull(), format_message(CULPRIT, name=name, share=share))
+def _with_culprit(host_readings: DataFrame, rules: HealthRules) -> DataFrame:
+    """Pick the top process of critical readings early, so that process lists are never shuffled."""
+    critical = rules.memory_level(F.col("mem_pct")) == CRITICAL
+    return host_readings.withColumn("culprit", F.when(critical, top_process()))
+
 
-    used, culprit = F.col("mem_pct"), let(top_process(), name_culprit)
+def _memory_check(rules: HealthRules) -> Column:
+    used, process = F.col("mem_pct"), F.col("culprit")
+    name, share = F.coalesce(process["name"], F.lit("unknown")), one_decimal(process["memory_percent"])
+    culprit = F.when(process.isNotNull(), format_message(CULPRIT, name=name, share=share))
     return F.array(health_event("memory", rules.memory_level(used), pct=one_decimal(used), culprit=culprit))
 
 
@@ -125,7 +128,7 @@ def disk_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) ->
 
 def memory_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The memory event of every reading whose probe worked; a critical one names the top process."""
-    return _events(host_readings, _memory_check(rules)).drop("check_name", "service")
+    return _events(_with_culprit(host_readings, rules), _memory_check(rules)).drop("check_name", "service")
 
 
 def service_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
@@ -141,7 +144,7 @@ def cluster_events(host_readings: DataFrame) -> DataFrame:
 def health_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The events of all four checks. A failed probe costs only the event of its own check."""
     checks = _disk_check(rules), _memory_check(rules), _service_check(rules), _cluster_check()
-    return _events(host_readings, *checks)
+    return _events(_with_culprit(host_readings, rules), *checks)
 
 
 def run_health_cycle(host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES) -> DataFrame:

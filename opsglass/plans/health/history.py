@@ -2,80 +2,94 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsglass.functions.times import HOUR, floor_time, recency, seconds_between
-from opsglass.operators.sequences import earlier, with_previous, with_streak
+from opsglass.functions.numbers import pct_round
+from opsglass.functions.times import HOUR, floor_time, seconds_between
+from opsglass.operators.lookup import lookup_join
+from opsglass.operators.sequences import find_runs, with_previous, with_streak
 from opsglass.plans.health.rules import DEFAULT_RULES, INFO, HealthRules, cluster_level, distinct_readings
 
+# A container is unhealthy after this many failed probes in a row; a slower probe than this fails.
+PROBE_RETRIES = 5
+PROBE_TIMEOUT_S = 5.0
+
+_CONTAINER = ("host", "container")
 _PROBE_SLICE = timedelta(minutes=2)
 _READING_SLICE = HOUR
-_OUTAGE_COUNTS = ("down_checks", "good_restarts", "failed_restarts")
 
 
-def container_health_states(container_probes: DataFrame, retries: int = 5, timeout_s: float = 5.0) -> DataFrame:
+def _probe_outcomes(container_probes: DataFrame, timeout_s: float) -> DataFrame:
+    in_time = F.col("duration_s").isNull() | (F.col("duration_s") <= timeout_s)
+    succeeded = (F.col("exit_code").eqNullSafe(0) & in_time).alias("succeeded")
+    return container_probes.select("probe_id", *_CONTAINER, "ts", succeeded).distinct()
+
+
+def container_health_states(
+    container_probes: DataFrame, retries: int = PROBE_RETRIES, timeout_s: float = PROBE_TIMEOUT_S
+) -> DataFrame:
     """Each container's state after each of its probes.
 
     A container is `starting` until its first success, and `unhealthy` while its last `retries`
     probes have all failed. A probe that runs past the timeout fails whatever its exit code.
     """
-    in_time = F.col("duration_s").isNull() | (F.col("duration_s") <= timeout_s)
-    succeeded = (F.col("exit_code").eqNullSafe(0) & in_time).alias("succeeded")
-    probes = container_probes.select("probe_id", "host", "container", "ts", succeeded).distinct()
-    streaks = with_streak(probes, ["host", "container"], ["ts", "probe_id"], "succeeded", floor_time("ts", _PROBE_SLICE))
+    probes = _probe_outcomes(container_probes, timeout_s)
+    streaks = with_streak(probes, _CONTAINER, ["ts", "probe_id"], "succeeded", floor_time("ts", _PROBE_SLICE))
     state = F.when(F.col("streak") >= retries, "unhealthy").when(F.col("was_reset"), "healthy").otherwise("starting")
-    return streaks.select(
-        "probe_id", "host", "container", "ts", F.col("streak").alias("failing_streak"), state.alias("state")
-    )
+    return streaks.select("probe_id", *_CONTAINER, "ts", F.col("streak").alias("failing_streak"), state.alias("state"))
 
 
-def _join_runs(pieces: DataFrame) -> DataFrame:
-    """Join the consecutive pieces of history in each slice into runs that end with a recovery."""
-    scope = ("host", "service", "slice")
-    recoveries_before = F.count("recovered_at").over(earlier(Window.partitionBy(*scope).orderBy("ts", "reading_id")))
-    return (
-        pieces.withColumn("run", recoveries_before)
-        .groupBy(*scope, "run")
-        .agg(
-            F.min("ts").alias("ts"),
-            F.min_by("reading_id", recency("ts", "reading_id")).alias("reading_id"),
-            F.max("recovered_at").alias("recovered_at"),
-            *[F.sum(name).alias(name) for name in _OUTAGE_COUNTS],
-        )
+def container_outages(
+    container_probes: DataFrame, retries: int = PROBE_RETRIES, timeout_s: float = PROBE_TIMEOUT_S
+) -> DataFrame:
+    """Every run of failed probes that was long enough to make a container unhealthy."""
+    probes = _probe_outcomes(container_probes, timeout_s)
+    runs = find_runs(probes, _CONTAINER, "ts", "probe_id", ~F.col("succeeded"), {}, floor_time("ts", _PROBE_SLICE))
+    return runs.where(F.col("length") >= retries).select(
+        *_CONTAINER,
+        F.col("probe_id").alias("first_probe_id"),
+        F.col("ts").alias("started_at"),
+        F.col("ended_at").alias("recovered_at"),
+        F.col("length").alias("failed_probes"),
     )
 
 
 def service_outages(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Every unbroken run of failed probes of a service, its time to recovery and its restarts."""
-    down, restart = F.col("probe_rc") != 0, F.col("restart_rc")
-    counted = (down, down & (restart == 0), down & (restart != 0))
-    observations = (
-        distinct_readings(host_readings)
-        .select("host", "ts", "reading_id", F.inline(rules.probed_services()))
-        .select(
-            "host",
-            "service",
-            floor_time("ts", _READING_SLICE).alias("slice"),
-            "ts",
-            "reading_id",
-            F.when(~down, F.col("ts")).alias("recovered_at"),
-            *[F.when(test, 1).otherwise(0).alias(name) for name, test in zip(_OUTAGE_COUNTS, counted)],
-        )
-    )
-    # Runs are found hour by hour. Only an hour's first and unfinished runs can reach beyond it, so
-    # only those are brought together, under a null slice, to be joined again.
-    at_edge, is_outage = (F.col("run") == 0) | F.col("recovered_at").isNull(), F.col("down_checks") > 0
-    runs = _join_runs(observations).where(at_edge | is_outage)
-    runs = _join_runs(runs.withColumn("slice", F.when(~at_edge, F.col("slice"))))
-    return runs.where(is_outage).select(
+    probes = distinct_readings(host_readings).select("host", "ts", "reading_id", F.inline(rules.probed_services()))
+    down = F.col("probe_rc") != 0
+    restarts = {"good_restarts": F.col("restart_rc") == 0, "failed_restarts": F.col("restart_rc") != 0}
+    runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, floor_time("ts", _READING_SLICE))
+    return runs.select(
         "host",
         "service",
         F.col("reading_id").alias("first_reading_id"),
         F.col("ts").alias("started_at"),
-        "recovered_at",
-        seconds_between("ts", "recovered_at").alias("recovery_s"),
-        *_OUTAGE_COUNTS,
+        F.col("ended_at").alias("recovered_at"),
+        seconds_between("ts", "ended_at").alias("recovery_s"),
+        F.col("length").alias("down_checks"),
+        *restarts,
+    )
+
+
+def service_reliability(
+    host_readings: DataFrame, fleet_hosts: DataFrame, rules: HealthRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per host group and service: how often it fails, how soon it recovers and whether restarts help."""
+    groups = fleet_hosts.select("host", "host_group")
+    good, failed = F.sum("good_restarts"), F.sum("failed_restarts")
+    return (
+        lookup_join(service_outages(host_readings, rules), groups, ["host"], "left")
+        .groupBy("host_group", "service")
+        .agg(
+            F.count("*").alias("outages"),
+            F.count_distinct("host").alias("hosts"),
+            F.count_if(F.col("recovered_at").isNull()).alias("unresolved"),
+            F.avg("recovery_s").alias("mean_recovery_s"),
+            F.max("recovery_s").alias("max_recovery_s"),
+            pct_round(good, good + failed).alias("restart_success_pct"),
+        )
     )
 
 

@@ -77,3 +77,18 @@ def disk_full_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_behaviour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of hosts with similar resource use."""
     return capacity.behaviour_groups(load_table(spark, data_dir, "host_readings"))
+
+
+def top_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The process that uses most memory in every reading."""
+    return capacity.top_processes(load_table(spark, data_dir, "host_readings"))
+
+
+def container_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of failed probes that made a container unhealthy."""
+    return history.container_outages(load_table(spark, data_dir, "container_probes"))
+
+
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages, recovery times and restart success per host group and service."""
+    return history.service_reliability(*load_tables(spark, data_dir, "host_readings", "fleet_hosts"))

@@ -83,11 +83,11 @@ def rank_root_causes(
     """The `size` likeliest causes of each breach, best first.
 
     A candidate is a set of the breach's requests: those of one client, method, endpoint or host,
-    those with a forbidden method, or those served by a host that was short of a resource, had a
-    service down or logged errors from some program. Only candidates that fail more often than the
-    breach as a whole are ranked. `score` is the harmonic mean of the share of errors that the
-    candidate covers and the share of its own requests that failed, so neither a busy gateway nor a
-    client with a single failed request comes out on top.
+    one client's calls with forbidden methods, or those served by a host that was short of a
+    resource, had a service down or logged errors from some program. It is ranked if it failed more
+    than once and at a higher rate than the breach as a whole. `score` is the harmonic mean of the
+    share of errors that the candidate covers and the share of its own requests that failed, so a
+    gateway is not blamed merely for being busy.
     """
     hours = materialize(breach_hours(access_logs, target))
     breach = [name for name in hours.columns if name != "hour"]
@@ -102,7 +102,7 @@ def rank_root_causes(
         _cause("method", F.col("method")),
         _cause("endpoint", F.col("endpoint")),
         _cause("host", F.col("host")),
-        _cause("wrong_method", F.when(is_wrong_method(), F.concat_ws(" ", "method", "endpoint"))),
+        _cause("wrong_method", F.when(is_wrong_method(), F.col("ip"))),
     )
     by_trait = (
         with_allowed_methods(requests, endpoint_rules)
@@ -129,7 +129,7 @@ def _best_candidates(candidates: DataFrame, size: int) -> DataFrame:
     stands_out = (errors / requests > all_errors / F.col("breach_requests")) | (errors == requests)
     best_first = Window.partitionBy("breach_start").orderBy(F.desc("score"), "dimension", "cause")
     return (
-        candidates.where(stands_out)
+        candidates.where(stands_out & (errors > 1))
         .withColumn("score", 2 * errors / (requests + all_errors))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= size)

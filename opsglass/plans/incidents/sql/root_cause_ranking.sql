@@ -25,7 +25,7 @@ WITH bad_hours AS (
 ), blamed AS (
     SELECT request_id, unnest(['client', 'method', 'endpoint', 'host', 'wrong_method']) AS dimension,
         unnest([ip, method, endpoint, host,
-            CASE WHEN NOT list_contains(allowed_methods, method) THEN method || ' ' || endpoint END]) AS cause
+            CASE WHEN NOT list_contains(allowed_methods, method) THEN ip END]) AS cause
     FROM inside
     UNION ALL
     SELECT request_id, dimension, cause FROM inside JOIN symptoms USING (host, slot)
@@ -35,7 +35,7 @@ WITH bad_hours AS (
     FROM blamed JOIN inside USING (request_id)
     WHERE cause IS NOT NULL
     GROUP BY breach_start, breach_end, breach_requests, breach_errors, dimension, cause
-    HAVING errors * breach_requests > breach_errors * requests OR errors = requests
+    HAVING errors > 1 AND (errors * breach_requests > breach_errors * requests OR errors = requests)
 )
 SELECT breach_start, breach_end, breach_errors,
     (row_number() OVER (PARTITION BY breach_start ORDER BY score DESC, dimension, cause))::INT AS place,

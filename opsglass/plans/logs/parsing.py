@@ -27,6 +27,7 @@ ERROR_WORDS = ("error", "Error", "ERROR", "failed", "Failed")
 # The offset of the fleet's clocks, assumed for times that are written without one.
 HOST_ZONE = "+03:00"
 
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # The two line forms, each with the names of its groups. A form may occur anywhere in a line.
@@ -37,7 +38,7 @@ SYSLOG_FORM = (
 )
 APACHE_FIELDS = ("day", "month", "monthday", "time", "year", "module", "severity", "pid", "tid", "text")
 APACHE_FORM = (
-    rf"\[((?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*) ((?:{'|'.join(MONTHS)})[a-z]*)"
+    rf"\[((?:{'|'.join(WEEKDAYS)})[a-z]*) ((?:{'|'.join(MONTHS)})[a-z]*)"
     r" (\d{1,2}) (\d{1,2}:\d{2}:\d{2}(?:[.,]\d+)?) (\d{4}|\d{2})\]"
     r" \[(.*?):(\w+)\] \[pid (\d+):tid (\d+)\] (.*)"
 )

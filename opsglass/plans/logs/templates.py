@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from opsglass.functions.text import WILDCARD, mask_numbers
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import materialize, with_costly_column
-from opsglass.plans.logs.parsing import is_error_line, process_logs
+from opsglass.plans.logs.parsing import MONTHS, WEEKDAYS, is_error_line, process_logs
 
 _COUNTS = ("line_count", "unparsed_lines", "error_lines", "labelled_real", "labelled_noise")
+_NEIGHBOURS = (-2, -1, 1, 2)
+_CALENDAR_WORD = rf"(?<![^ ])\[?(?:{'|'.join(WEEKDAYS + MONTHS)})(?![^ ])"
 
 
 def mine_templates(
@@ -20,9 +22,10 @@ def mine_templates(
 ) -> DataFrame:
     """Reduce all distinct lines to templates, each with counts, an example and a matching regex.
 
-    A parsed line contributes its text and any other line its whole message. Words with digits are
-    variables from the start. A further word becomes one where at least `min_variants` templates
-    differ in that word alone, and each of the `passes` can build on the variables of the last.
+    A parsed line contributes its text and any other line its whole message. Words with digits and
+    short day and month names are variables from the start. A further word becomes one where at least
+    `min_variants` different words occur between the same neighbours, and each of the `passes` builds
+    on the one before.
 
     `proposal` points at the templates worth acting on. It is `parsing rule` for at least
     `min_support` unparsed lines, and `noise rule` for error lines of which operators labelled that
@@ -35,7 +38,7 @@ def mine_templates(
     templates = _regroup(
         process_logs(distinct_lines).select(
             "log_type",
-            mask_numbers(content).alias("template"),
+            F.regexp_replace(mask_numbers(content), _CALENDAR_WORD, WILDCARD).alias("template"),
             *[flag.cast("long").alias(name) for name, flag in zip(_COUNTS, flags)],
             F.col("ingest_ts").alias("first_seen"),
             F.col("ingest_ts").alias("last_seen"),
@@ -71,28 +74,25 @@ def _regroup(templates: DataFrame) -> DataFrame:
 
 
 def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Put a wildcard wherever enough templates agree in everything but one word.
+    """Put a wildcard in every place whose context is seen with enough different words.
 
-    A word's context is the hash of all the other words in their places. Combining hashes by XOR
-    lets one word be taken out in constant time, and no two templates are ever compared.
+    A context is the two words on either side. Counting words per context needs no comparison of
+    templates, and lets a rare message profit from the common ones that share a phrase with it. A
+    context of nothing but wildcards says too little and is passed over.
     """
-    words = F.split("template", " ")
+    words = F.col("words")
+
+    def slot(word: Column, place: Column) -> Column:
+        around = F.array(*[F.get(words, place + offset) for offset in _NEIGHBOURS])
+        telling = F.exists(around, lambda neighbour: neighbour != WILDCARD)
+        context = F.when(telling, F.xxhash64(F.array_join(around, " ", "")))
+        return F.struct(place.alias("place"), word.alias("word"), context.alias("context"))
+
     identified = templates.withColumn("id", F.unhex(F.md5(F.to_json(F.array("log_type", "template")))))
-    hashes = F.transform(words, lambda word, place: F.xxhash64("log_type", place, word))
-    hashed = with_costly_column(identified, "hashes", hashes)
-    whole = F.aggregate("hashes", F.xxhash64("log_type"), lambda total, one: total.bitwiseXOR(one))
-    slots = (
-        with_costly_column(hashed.where(F.size("hashes") > 1), "whole", whole)
-        .select("id", "whole", F.posexplode("hashes").alias("place", "own"))
-        .select("id", "place", F.col("whole").bitwiseXOR(F.col("own")).alias("context"))
-    )
-    varying = slots.groupBy("context").count().where(F.col("count") >= min_variants).select("context")
-    variables = (
-        lookup_join(slots, materialize(varying), ["context"], "left_semi")
-        .groupBy("id")
-        .agg(F.collect_list("place").alias("places"))
-    )
-    masked = F.transform(
-        words, lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
-    )
+    identified = with_costly_column(identified, "words", F.split("template", " "))
+    slots = identified.select("id", F.inline(F.transform(words, slot))).dropna(subset="context")
+    variants = slots.groupBy("context").agg(F.count_distinct("word").alias("variants"))
+    varying = materialize(variants.where(F.col("variants") >= min_variants).select("context"))
+    variables = lookup_join(slots, varying, ["context"], "left_semi").groupBy("id").agg(F.collect_list("place").alias("places"))
+    masked = F.transform(words, lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word))
     return identified.join(variables, "id", "left").withColumn("template", F.array_join(masked, " "))

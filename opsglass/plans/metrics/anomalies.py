@@ -58,14 +58,15 @@ def with_baseline(signals: DataFrame, min_history: int) -> DataFrame:
 def detect_anomalies(
     metric_scrapes: DataFrame,
     sensitivity: float = 4.0,
-    min_samples: int = 3,
+    sustained_samples: int = 3,
     min_history: int = 20,
     gap: timedelta = MINUTE,
 ) -> DataFrame:
-    """Stretches of at least `min_samples` values more than `sensitivity` spreads from the typical one.
+    """The stretches in which a series is more than `sensitivity` spreads from its typical value.
 
     Every series is measured against its own behaviour, so a load that is normal on one host can be
     an anomaly on another. Unusual values on the same side, at most `gap` apart, form one stretch.
+    It is `sustained` from `sustained_samples` values on; anything shorter is a spike.
     """
     deviation = F.try_divide(F.col("value") - F.col("typical"), F.col("spread"))
     in_time = Window.partitionBy(*SERIES, "direction").orderBy("ts")
@@ -84,6 +85,6 @@ def detect_anomalies(
             F.max_by("value", "score").alias("peak_value"),
             F.max("score").alias("peak_score"),
         )
-        .where(F.col("samples") >= min_samples)
+        .withColumn("sustained", F.col("samples") >= sustained_samples)
         .drop("stretch")
     )

@@ -10,6 +10,7 @@ from opsglass.functions.times import floor_time, seconds_between
 from opsglass.plans.metrics.samples import SERIES, metric_name, parse_samples, written_labels
 
 COUNTER_SUFFIX = "_total"
+CPU_SECONDS = "node_cpu_seconds_total"
 REQUEST_DURATION = "http_request_duration_seconds_bucket"
 RATE_WINDOW = timedelta(minutes=5)
 _INFINITY = float("inf")
@@ -63,13 +64,28 @@ def counter_rates(metric_scrapes: DataFrame, window: timedelta = RATE_WINDOW) ->
     return rates.where(F.col("increase").isNotNull())
 
 
+def _samples_of(metric_scrapes: DataFrame, metric: str) -> DataFrame:
+    return parse_samples(metric_scrapes, containing=metric).where(metric_name(F.col("series")) == metric)
+
+
+def cpu_utilization(metric_scrapes: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
+    """The percentage of processor time, over all cores, that each instance did not spend idle."""
+    idle = F.try_element_at(written_labels(F.col("series")), F.lit("mode")) == "idle"
+    busy = F.when(idle, 0.0).otherwise(F.col("increase"))
+    return (
+        counter_windows(_samples_of(metric_scrapes, CPU_SECONDS), window)
+        .groupBy("instance", "window_start")
+        .agg(F.try_divide(100 * F.sum(busy), F.sum("increase")).alias("busy_pct"))
+        .dropna()
+    )
+
+
 def _bucket_counts(metric_scrapes: DataFrame, metric: str, by: str) -> DataFrame:
     """The fleet's observations `up_to` each bucket bound `le`, per value of the label `by`."""
-    samples = parse_samples(metric_scrapes, containing=metric).where(metric_name(F.col("series")) == metric)
     labels = written_labels(F.col("series"))
     bound = F.try_element_at(labels, F.lit("le"))
     return (
-        counter_windows(samples, RATE_WINDOW)
+        counter_windows(_samples_of(metric_scrapes, metric), RATE_WINDOW)
         .groupBy("series")
         .agg(F.sum("increase").alias("increase"))
         .select(
@@ -78,7 +94,7 @@ def _bucket_counts(metric_scrapes: DataFrame, metric: str, by: str) -> DataFrame
             "increase",
         )
         .groupBy(by, "le")
-        .agg(F.zeroifnull(F.sum("increase")).alias("up_to"))
+        .agg(F.sum("increase").alias("up_to"))
         .dropna()
     )
 

@@ -39,3 +39,14 @@ def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual stretches of every series."""
     return anomalies.detect_anomalies(load_table(spark, data_dir, "metric_scrapes"))
+
+
+def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the last half hour in which a target gave no answer."""
+    tables = load_tables(spark, data_dir, "fleet_hosts", "metric_scrapes")
+    return targets.scrape_gaps(*tables, AS_OF - 30 * MINUTE, AS_OF)
+
+
+def cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each instance's processors were in every five minutes."""
+    return counters.cpu_utilization(load_table(spark, data_dir, "metric_scrapes"))

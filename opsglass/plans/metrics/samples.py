@@ -100,7 +100,8 @@ def first_samples(lines: DataFrame) -> DataFrame:
 
 def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
     """The samples of the distinct scrapes. A page stays in one task, so samples are not shuffled."""
-    return first_samples(scrape_lines(distinct_scrapes(metric_scrapes), containing))
+    relevant = metric_scrapes.where(F.col("body").contains(containing))
+    return first_samples(scrape_lines(distinct_scrapes(relevant), containing))
 
 
 def last_per_slot(samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL) -> DataFrame:

@@ -2,9 +2,9 @@ WITH labelled AS (
     SELECT [l.text FOR l IN labels IF l.name = 'handler'][1] AS handler,
         [l.text FOR l IN labels IF l.name = 'le'][1] AS bound, growth
     FROM @sample_steps
-    WHERE metric = 'http_request_duration_seconds_bucket'
+    WHERE metric = 'http_request_duration_seconds_bucket' AND growth IS NOT NULL
 ), buckets AS (
-    SELECT handler, try_cast(bound AS DOUBLE) AS le, coalesce(sum(growth), 0) AS n
+    SELECT handler, try_cast(bound AS DOUBLE) AS le, sum(growth) AS n
     FROM labelled
     WHERE handler IS NOT NULL AND regexp_full_match(bound, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|\+Inf')
     GROUP BY 1, 2

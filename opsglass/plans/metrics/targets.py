@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import int_div
 from opsglass.functions.times import instant, micros, shift_time
 from opsglass.operators.filters import range_filter
+from opsglass.operators.sequences import episode_number
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL
 
 _SLOTS_PER_MASK = 64
@@ -57,3 +58,27 @@ def target_liveness(
             F.zeroifnull(F.bit_get("mask", bit)).cast("int").alias("up"),
         )
     )
+
+
+def scrape_gaps(
+    fleet_hosts: DataFrame,
+    metric_scrapes: DataFrame,
+    start: datetime,
+    end: datetime,
+    interval: timedelta = SCRAPE_INTERVAL,
+    min_slots: int = 2,
+) -> DataFrame:
+    """The stretches of at least `min_slots` slots in which a target gave no answer."""
+    slots = target_liveness(fleet_hosts, metric_scrapes, start, end, interval)
+    answered = F.col("up") == 1
+    return (
+        slots.withColumn("gap", episode_number(answered, Window.partitionBy("instance").orderBy("slot_start")))
+        .groupBy("instance", "job", "gap")
+        .agg(
+            F.min("slot_start").alias("down_from"),
+            F.max(F.when(answered, F.col("slot_start"))).alias("up_again_at"),
+            F.count_if(~answered).alias("missed_slots"),
+        )
+        .where(F.col("missed_slots") >= min_slots)
+        .drop("gap")
+    )

@@ -1,6 +1,6 @@
 """Requests as JSON documents: taking them in, collapsing resends and handing them on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,9 +30,9 @@ _NUMBERS = ("status", "response_ms", "bytes")
 _TIMESTAMP_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
-def is_error_status(status: Column, min_status: int = MIN_ERROR_STATUS) -> Column:
-    """Whether an HTTP status is an error; null without a status."""
-    return status >= min_status
+def flag_errors(requests: DataFrame, min_status: int = MIN_ERROR_STATUS) -> DataFrame:
+    """Set `is_error` from the HTTP status; it is null without a status."""
+    return requests.withColumn("is_error", F.col("status") >= min_status)
 
 
 def decode_requests(json_payloads: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def decode_requests(json_payloads: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), "bad_timestamp")
         .when(F.greatest(*unreadable_numbers), "bad_number")
     )
-    return typed.withColumns({"is_error": is_error_status(F.col("status")), "reject_reason": reason}).drop("document")
+    return flag_errors(typed).withColumn("reject_reason", reason).drop("document")
 
 
 def ingest_requests(json_payloads: DataFrame, dest: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsglass.functions.times import DAY
 from opsglass.operators.filters import Range, Term
 from opsglass.plans.period import AS_OF
-from opsglass.plans.traffic import alerts, dashboard, documents, forecast, sketches, slo
+from opsglass.plans.traffic import accuracy, alerts, budget, dashboard, documents, forecast, rollup, sketches, slo
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_table, load_tables
 
@@ -71,12 +71,12 @@ def slo_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slo_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary per endpoint after merging in every day's arrivals."""
-    return slo.update_hourly_summary(load_table(spark, data_dir, "access_logs"), scratch_folder(spark))
+    return rollup.update_hourly_summary(load_table(spark, data_dir, "access_logs"), scratch_folder(spark))
 
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business flow's burn of its error budget, hour by hour."""
-    return slo.error_budget_burn(*load_tables(spark, data_dir, "access_logs", "endpoint_rules"))
+    return budget.error_budget_burn(*load_tables(spark, data_dir, "access_logs", "endpoint_rules"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,23 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's hourly load, forecast from the days before it."""
     return forecast.forecast_traffic(load_table(spark, data_dir, "access_logs"), (AS_OF - DAY).date())
+
+
+def errors_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten endpoints with most errors."""
+    return alerts.errors_by_endpoint(load_table(spark, data_dir, "access_logs"))
+
+
+def burn_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a flow burned its error budget fast enough to page."""
+    return budget.burn_rate_alerts(*load_tables(spark, data_dir, "access_logs", "endpoint_rules"))
+
+
+def error_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servers whose error flags disagree with their statuses."""
+    return accuracy.error_flag_audit(load_table(spark, data_dir, "access_logs"))
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late requests changed each hour's availability."""
+    return accuracy.late_arrival_impact(load_table(spark, data_dir, "access_logs"))

@@ -1,29 +1,20 @@
-"""Availability against the service-level objective, and the error budget that it allows.
+"""Availability against the service-level objective.
 
 A request counts against availability when its `is_error` flag is true. A missing flag does not.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import pct_round, pct_trunc
-from opsglass.functions.times import HOUR, floor_time, micros, utc_day
+from opsglass.functions.times import HOUR, floor_time, utc_day
 from opsglass.operators.lookup import lookup_join
-from opsglass.operators.sequences import so_far
-from opsglass.sources.merges import for_each_arrival_day, merge_partials
-from opsglass.sources.sinks import append_new, read_stored
 
 TARGET_PCT = 99.0
 
-ROLLUP_TABLE = "hourly_requests"
-ROLLUP_SCHEMA = """
-    hour_start timestamp, endpoint string, requests bigint, errors bigint, total_ms bigint, max_ms int
-"""
-
 
 def request_counts() -> list[Column]:
     """The aggregates `requests` and `errors` over request rows."""
@@ -95,58 +86,3 @@ def slo_dashboard(access_logs: DataFrame, bucket: timedelta = HOUR) -> DataFrame
         "mean_ms",
         "max_ms",
     )
-
-
-def error_budget_burn(access_logs: DataFrame, endpoint_rules: DataFrame, target: float = TARGET_PCT) -> DataFrame:
-    """How fast each business flow spends its error budget: over an hour, six hours and to date.
-
-    A burn of 1 spends the budget exactly. The windows run over one row per flow and hour, so their
-    size does not grow with the traffic.
-    """
-    budget_pct = 100 - Decimal(str(target))
-    requests = timed(access_logs).select("endpoint", "is_error", floor_time("ts", HOUR).alias("hour_start"))
-    hours = with_flow(requests, endpoint_rules).groupBy("flow", "hour_start").agg(*request_counts())
-
-    in_time = Window.partitionBy("flow").orderBy(F.unix_micros("hour_start"))
-    six_hours, to_date = in_time.rangeBetween(-micros(5 * HOUR), 0), so_far(in_time)
-
-    def burn(errors: Column, total: Column) -> Column:
-        return errors * 100 / (total * float(budget_pct))
-
-    errors_to_date, requests_to_date = F.sum("errors").over(to_date), F.sum("requests").over(to_date)
-    return hours.select(
-        "flow",
-        "hour_start",
-        burn(F.col("errors"), F.col("requests")).alias("burn_1h"),
-        burn(F.sum("errors").over(six_hours), F.sum("requests").over(six_hours)).alias("burn_6h"),
-        burn(errors_to_date, requests_to_date).alias("burn_to_date"),
-        (errors_to_date * 100 > requests_to_date * F.lit(budget_pct)).alias("exhausted"),
-    )
-
-
-def merge_request_batch(access_logs: DataFrame, dest: str, batch: str) -> None:
-    """Merge one named batch of requests into the hourly summary. Late requests update their hour."""
-    keys = ["day", "hour_start", "endpoint"]
-    partials = (
-        timed(access_logs)
-        .withColumns({"day": utc_day("ts"), "hour_start": floor_time("ts", HOUR)})
-        .groupBy(*keys)
-        .agg(*request_counts(), F.sum("response_ms").alias("total_ms"), F.max("response_ms").alias("max_ms"))
-    )
-
-    def combine(entries: DataFrame) -> DataFrame:
-        latency = F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
-        return entries.groupBy(*keys).agg(*summed_counts(), *latency)
-
-    merge_partials(partials, dest, ROLLUP_TABLE, batch, "day", combine)
-
-
-def update_hourly_summary(access_logs: DataFrame, dest: str) -> DataFrame:
-    """Bring the hourly summary per endpoint up to date, one day of arrivals at a time.
-
-    Requests without a time belong to no hour and are set aside in `untimed_requests`.
-    """
-    untimed = access_logs.where(F.col("ts").isNull()).withColumn("ingest_date", utc_day("ingest_ts"))
-    append_new(untimed, dest, "untimed_requests", ["request_id"], ["ingest_date"])
-    for_each_arrival_day(access_logs, dest, ROLLUP_TABLE, lambda rows, day: merge_request_batch(rows, dest, day))
-    return read_stored(access_logs.sparkSession, dest, ROLLUP_TABLE, ROLLUP_SCHEMA)

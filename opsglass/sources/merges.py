@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsglass.functions.times import DAY, instant, utc_day
+from opsglass.operators.reuse import materialize
 from opsglass.sources import folders
 from opsglass.sources.sinks import read_stored, replace_partitions
 
@@ -23,18 +24,17 @@ def merge_partials(
     rebuilt from the journal with `combine`, and the others are neither read nor written. A replayed
     batch replaces its own entry, so nothing counts twice, and no row is ever too late.
 
-    Returns the periods that were rebuilt.
+    A period is a date or a text that is fit to be a folder name. Returns those that were rebuilt.
     """
     spark, journal = partials.sparkSession, f"{name}_journal"
-    entries = partials.withColumn("batch", F.lit(batch))
-    replace_partitions(entries, dest, journal, [period, "batch"])
-
-    filed = folders.matching(spark, folders.child(dest, journal, f"{period}=*", f"batch={batch}"))
-    touched = [entry.rpartition("/")[0] for entry in filed]
+    entries = materialize(partials).withColumn("batch", F.lit(batch))
+    [(touched,)] = entries.agg(F.sort_array(F.collect_set(F.col(period).cast("string")))).collect()
     if touched:
+        replace_partitions(entries, dest, journal, [period, "batch"])
         reader = spark.read.schema(entries.schema).option("basePath", folders.child(dest, journal))
-        replace_partitions(combine(reader.parquet(*touched).drop("batch")), dest, name, [period])
-    return [folder.rpartition("=")[2] for folder in touched]
+        filed = reader.parquet(*[folders.child(dest, journal, f"{period}={value}") for value in touched])
+        replace_partitions(combine(filed.drop("batch")), dest, name, [period])
+    return touched
 
 
 def _versions(spark: SparkSession, dest: str, name: str, *inside: str) -> list[int]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsglass.operators.reuse import cached
 from opsglass.sources import folders
 
 
@@ -39,19 +40,27 @@ def replace_text(lines: DataFrame, dest: str, name: str, partition_by: Sequence[
     lines.write.mode("overwrite").partitionBy(*partition_by).text(folders.child(dest, name))
 
 
-def append_new(
-    rows: DataFrame, dest: str, name: str, keys: Sequence[str], partition_by: Sequence[str]
-) -> None:
+def append_new(rows: DataFrame, dest: str, name: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
     """Append the rows whose keys the table does not hold yet.
 
-    A rerun adds nothing, and a run that stopped halfway is completed by the next one. The last
-    partition column is a date that is the same for every delivery of a key. Only the keys of those
-    dates are read back, so the cost follows the new rows and not the age of the table.
+    A rerun adds nothing, and a run that stopped halfway is completed by the next one. The first key
+    is an id, and the last partition column is a date that is the same for every delivery of that id.
     """
-    spark, path = rows.sparkSession, folders.child(dest, name)
-    if folders.exists(spark, path):
-        day = partition_by[-1]
-        days = [row[day] for row in rows.select(day).distinct().collect()]
-        stored = read_stored(spark, dest, name, rows.schema).where(F.col(day).isin(days))
-        rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    path = folders.child(dest, name)
+    if not folders.exists(rows.sparkSession, path):
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
+        return
+    with cached(rows):
+        _not_stored(rows, path, keys, partition_by).write.parquet(path, mode="append", partitionBy=partition_by)
+
+
+def _not_stored(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Only the rows' own dates and range of ids are looked up, so the table's age costs nothing."""
+    spark, row_id, (*outer, day) = rows.sparkSession, F.col(keys[0]), partition_by
+    [(days, lowest, highest)] = rows.agg(F.collect_set(F.col(day).cast("string")), F.min(row_id), F.max(row_id)).collect()
+    patterns = [folders.child(path, *[f"{column}=*" for column in outer], f"{day}={date}") for date in days]
+    partitions = [folder for pattern in patterns for folder in folders.matching(spark, pattern)]
+    if not partitions:
+        return rows
+    stored = spark.read.schema(rows.select(*keys).schema).parquet(*partitions).where(row_id.between(lowest, highest))
+    return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")

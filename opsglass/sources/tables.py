@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     missing = [name for name in declared.names if name not in found.columns]
     if missing:
         raise MissingColumnsError(f"{table} at {path} lacks the columns: {', '.join(missing)}")
-    return found.to(declared)
+    # Converting rebuilds every nested value, so it is left out where the types already agree.
+    conforms = all(found.schema[field.name].dataType == field.dataType for field in declared)
+    return found.select(*declared.names) if conforms else found.to(declared)
 
 
 def read_stream(

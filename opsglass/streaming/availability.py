@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsglass.functions.times import MINUTE, clock_steps, floor_time, shift_time, utc_day
 from opsglass.operators.filters import range_filter
-from opsglass.operators.sequences import earlier
+from opsglass.operators.sequences import episode_number
 from opsglass.plans.traffic.slo import (
     TARGET_PCT,
     availability_pct,
@@ -93,9 +93,8 @@ def incidents_from_windows(windows: DataFrame, target: float = TARGET_PCT) -> Da
     """
     availability, ends = F.col("availability_pct"), F.col("window_end")
     breached, recovered = availability < target, availability > target
-    recoveries_before = F.count_if(recovered).over(earlier(Window.partitionBy("flow").orderBy(ends)))
     return (
-        windows.withColumn("episode", recoveries_before)
+        windows.withColumn("episode", episode_number(recovered, Window.partitionBy("flow").orderBy(ends)))
         .groupBy("flow", "episode")
         .agg(
             F.min(F.when(breached, ends)).alias("opened_at"),

@@ -224,7 +224,8 @@ class OddTables:
             for handler, bounds in [("/a", ["0.1", "1", "1.0", "+Inf", "x"]), ('/\\"b', ["+Inf"]), ("/c", ["5"])]
             for bound in bounds
         ]
-        counters = [f'cpu_total{{mode="idle",cpu="0"}} {count()}', f'cpu_total{{cpu="0",mode="idle",}} {count()}']
+        cpu_labels = ['mode="idle",cpu="0"', 'cpu="0",mode="idle",', 'cpu="0",mode="user"']
+        counters = [f"node_cpu_seconds_total{{{labels}}} {count()}" for labels in cpu_labels]
         counters += [f"bytes_total {count()}", f'gauge{{of="x_total"}} {count()}', f"x_total_seen {count()}"]
         lines = self.some(buckets + counters + SAMPLE_LINES)
         offset = timedelta(seconds=15 * self.random.randrange(-2, 123, 2), microseconds=self.pick([0, 0, 1, -1]))

@@ -107,7 +107,7 @@ def test_planted_causes_come_first(table, rules):
         traffic(0, lambda call: call["ip"] == "c1")
         + traffic(1, lambda call: call["ip"] == "c1")
         + traffic(2, lambda call: False)
-        + traffic(3, lambda call: (call["method"], call["endpoint"]) == ("PUT", "/api/login"))
+        + traffic(3, lambda call: {"gateway", "PUT", "/api/login"} <= set(call.values()))
         + traffic(5, lambda call: call["host"] in ("h1", "h2"))
         + traffic(7, lambda call: call["host"] in ("h3", "h4"))
     )
@@ -119,7 +119,7 @@ def test_planted_causes_come_first(table, rules):
         ranked.where("place = 1").select("breach_start", "breach_end", "dimension", "cause", "score"),
         [
             (at(), at(hours=2), "client", "c1", 1.0),
-            (at(hours=3), at(hours=4), "wrong_method", "PUT /api/login", 1.0),
+            (at(hours=3), at(hours=4), "wrong_method", "gateway", 1.0),
             (at(hours=5), at(hours=6), "resource", "memory critical", 1.0),
             (at(hours=7), at(hours=8), "logged_error", "ledger", 1.0),
         ],

@@ -52,7 +52,7 @@ def test_liveness_slots_run_from_the_given_start(table):
     assert_rows(slots.select("slot_start", "up"), [(at(seconds=7), 1), (at(seconds=22), 0), (at(seconds=37), 1)])
 
 
-def test_planted_anomalies_are_found_but_restarts_and_blips_are_not(table):
+def test_planted_anomalies_are_found_and_restarts_are_not_among_them(table):
     random, pages, sent, served = Random(3), [], 0, 0
     for n in range(120):
         sent += 0 if 80 <= n < 90 else random.randint(140, 160)
@@ -61,10 +61,11 @@ def test_planted_anomalies_are_found_but_restarts_and_blips_are_not(table):
         pages.append(f"load {load}\nsent_total {sent}\nserved_total {served}\nconstant 1\nbusy {random.gauss(9, 1)}")
     found = anomalies.detect_anomalies(table("metric_scrapes", scrapes(*pages)))
     assert_rows(
-        found.select("series", "signal", "direction", "started_at", "ended_at", "samples"),
+        found.select("series", "signal", "direction", "started_at", "ended_at", "samples", "sustained"),
         [
-            ("load", "level", "high", at(seconds=15 * 30), at(seconds=15 * 35), 6),
-            ("sent_total", "rate", "low", at(seconds=15 * 80), at(seconds=15 * 89), 10),
+            ("load", "level", "high", at(seconds=15 * 30), at(seconds=15 * 35), 6, True),
+            ("load", "level", "high", at(seconds=15 * 100), at(seconds=15 * 100), 1, False),
+            ("sent_total", "rate", "low", at(seconds=15 * 80), at(seconds=15 * 89), 10, True),
         ],
     )
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.plans.traffic import alerts, documents, forecast, sketches, slo
+from opsglass.plans.traffic import alerts, budget, documents, forecast, rollup, sketches, slo
 from opsglass.sources.tables import load_table, read_table
 from tests import brute_force
 from tests.building import at
@@ -50,7 +50,7 @@ def test_availability_is_truncated_before_it_is_judged(table, good, bad, expecte
 
 def test_the_error_budget_follows_the_target(table):
     access_logs = table("access_logs", requests(999, 1, ts=at()) + requests(0, 1, ts=at(hours=6)))
-    burn = slo.error_budget_burn(access_logs, table("endpoint_rules", []), target=99.9)
+    burn = budget.error_budget_burn(access_logs, table("endpoint_rules", []), target=99.9)
     assert_rows(burn.drop("flow"), [(at(), 1.0, 1.0, 1.0, False), (at(hours=6), 1000.0, 1000.0, 2000 / 1001, True)])
 
 
@@ -58,9 +58,9 @@ def test_late_requests_update_their_hour_and_reruns_change_nothing(spark, table,
     monday = [{"ts": at(), "response_ms": 5}, {"ts": at(hours=1)}, {"ts": None}]
     late = [{"ts": at(minutes=59), "response_ms": 7, "is_error": True, "ingest_ts": at(days=1)}]
     for arrivals in (monday, monday + late, monday + late):
-        slo.update_hourly_summary(table("access_logs", arrivals), dest)
-    slo.merge_request_batch(table("access_logs", monday), dest, "2026-03-02")
-    summary = slo.update_hourly_summary(table("access_logs", []), dest)
+        rollup.update_hourly_summary(table("access_logs", arrivals), dest)
+    rollup.merge_request_batch(table("access_logs", monday), dest, "2026-03-02")
+    summary = rollup.update_hourly_summary(table("access_logs", []), dest)
     assert_rows(summary, [(at(), None, 2, 1, 12, 7), (at(hours=1), None, 1, 0, None, None)])
     assert column_of(spark.read.parquet(f"{dest}/untimed_requests"), "request_id") == [3]
 
