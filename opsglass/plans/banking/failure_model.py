@@ -77,7 +77,8 @@ def train_failure_model(bank_transactions: DataFrame, dest: str, held_out_from:
 
     chances = _with_chance(scored, account_risk).select("id", "held_out", "p_failed", "status")
     chances = replace_table(chances, dest, "failure_chances")
-    replace_table(ranking_quality(chances.where(_is_settled() & held_out), "p_failed", has_failed()), dest, "failure_ranking")
+    quality = ranking_quality(chances.where(_is_settled() & held_out), "p_failed", has_failed())
+    replace_table(quality, dest, "failure_ranking")
     return chances.drop("status")
 
 

@@ -32,7 +32,9 @@ def call_availability(api_logs: DataFrame, by: Column | str) -> DataFrame:
     """
     calls, errors = F.count("*"), F.count_if(F.col("status_code") >= MIN_SERVER_ERROR)
     return api_logs.groupBy(by).agg(
-        calls.alias("total_requests"), errors.alias("errors"), pct_round(calls - errors, calls).alias("availability_pct")
+        calls.alias("total_requests"),
+        errors.alias("errors"),
+        pct_round(calls - errors, calls).alias("availability_pct"),
     )
 
 

@@ -3,7 +3,7 @@
 Actions are text for the person on call. Nothing here restarts or deletes anything.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import one_decimal
@@ -147,8 +147,18 @@ def health_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES)
     return _events(_with_culprit(host_readings, rules), *checks)
 
 
-def run_health_cycle(host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """Append the events of new readings, healthy ones included, to the event history."""
+def append_health_events(host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES) -> None:
+    """Add the readings' events to the event history, unless it holds them already."""
     events = health_events(host_readings, rules).withColumn("day", utc_day("ts"))
     append_new(events, dest, EVENT_TABLE, ["reading_id", "check_name", "service"], ["day"])
-    return read_stored(host_readings.sparkSession, dest, EVENT_TABLE, EVENT_SCHEMA)
+
+
+def event_history(spark: SparkSession, store: str) -> DataFrame:
+    """All stored health events."""
+    return read_stored(spark, store, EVENT_TABLE, EVENT_SCHEMA)
+
+
+def run_health_cycle(host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """Check every new reading, append its events, healthy ones included, and return the history."""
+    append_health_events(host_readings, dest, rules)
+    return event_history(host_readings.sparkSession, dest)

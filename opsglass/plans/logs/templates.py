@@ -93,6 +93,7 @@ def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
     slots = identified.select("id", F.inline(F.transform(words, slot))).dropna(subset="context")
     variants = slots.groupBy("context").agg(F.count_distinct("word").alias("variants"))
     varying = materialize(variants.where(F.col("variants") >= min_variants).select("context"))
-    variables = lookup_join(slots, varying, ["context"], "left_semi").groupBy("id").agg(F.collect_list("place").alias("places"))
+    variables = lookup_join(slots, varying, ["context"], "left_semi")
+    variables = variables.groupBy("id").agg(F.collect_list("place").alias("places"))
     masked = F.transform(words, lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word))
     return identified.join(variables, "id", "left").withColumn("template", F.array_join(masked, " "))

@@ -120,4 +120,5 @@ def histogram_quantiles(metric_scrapes: DataFrame, metric: str = REQUEST_DURATIO
         estimate = F.when(bound == _INFINITY, F.col("lower")).otherwise(inside)
         return F.min_by(estimate, F.when(up_to >= rank, bound))
 
-    return buckets.where(requests > 0).groupBy(by, "requests").agg(quantile(0.5).alias("p50_s"), quantile(0.95).alias("p95_s"))
+    estimates = quantile(0.5).alias("p50_s"), quantile(0.95).alias("p95_s")
+    return buckets.where(requests > 0).groupBy(by, "requests").agg(*estimates)

@@ -31,7 +31,7 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
 
     Malformed lines are set aside in `malformed_lines` and do not spoil the rest of their page.
     """
-    series = F.col("series")
+    series, day = F.col("series"), utc_day("ts").alias("day")
     with cached(scrape_lines(distinct_scrapes(metric_scrapes))) as lines:
         samples = lookup_join(first_samples(lines), scrape_targets(fleet_hosts), ["instance"], "left").select(
             "scrape_id",
@@ -42,9 +42,9 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
             metric_name(series).alias("metric"),
             plain_labels(series).alias("labels"),
             "value",
-            utc_day("ts").alias("day"),
+            day,
         )
-        malformed = lines.where(series.isNull()).select(*SCRAPE, "line_index", "malformed_line", utc_day("ts").alias("day"))
+        malformed = lines.where(series.isNull()).select(*SCRAPE, "line_index", "malformed_line", day)
         append_new(samples, dest, SAMPLE_TABLE, ["scrape_id", "series"], ["day"])
         append_new(malformed, dest, "malformed_lines", ["scrape_id", "line_index"], ["day"])
     return read_stored(metric_scrapes.sparkSession, dest, SAMPLE_TABLE, samples.schema).drop("day")

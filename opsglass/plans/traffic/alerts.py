@@ -50,7 +50,11 @@ def error_report(tally: DataFrame, threshold: int = ALERT_THRESHOLD, size: int =
     errors, total, is_total = F.col("errors"), F.col("total_errors"), F.col("is_total")
     top_rows = (
         tally.rollup("endpoint")
-        .agg((F.grouping_id() == 1).alias("is_total"), F.sum(errors).alias("errors"), F.max("checked_at").alias("checked_at"))
+        .agg(
+            (F.grouping_id() == 1).alias("is_total"),
+            F.sum(errors).alias("errors"),
+            F.max("checked_at").alias("checked_at"),
+        )
         .where(is_total | F.col("endpoint").isNotNull())
         .orderBy(is_total.desc(), errors.desc(), "endpoint")
         .limit(size + 1)

@@ -57,7 +57,8 @@ def append_new(rows: DataFrame, dest: str, name: str, keys: Sequence[str], parti
 def _not_stored(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
     """Only the rows' own dates and range of ids are looked up, so the table's age costs nothing."""
     spark, row_id, (*outer, day) = rows.sparkSession, F.col(keys[0]), partition_by
-    [(days, lowest, highest)] = rows.agg(F.collect_set(F.col(day).cast("string")), F.min(row_id), F.max(row_id)).collect()
+    extent = rows.agg(F.collect_set(F.col(day).cast("string")), F.min(row_id), F.max(row_id))
+    [(days, lowest, highest)] = extent.collect()
     patterns = [folders.child(path, *[f"{column}=*" for column in outer], f"{day}={date}") for date in days]
     partitions = [folder for pattern in patterns for folder in folders.matching(spark, pattern)]
     if not partitions:

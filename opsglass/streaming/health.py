@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsglass.plans.health.events import EVENT_SCHEMA, EVENT_TABLE, run_health_cycle
+from opsglass.plans.health.events import EVENT_TABLE, append_health_events, event_history
 from opsglass.plans.health.rules import DEFAULT_RULES, HealthRules
-from opsglass.sources.sinks import read_stored
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start_batches
 
 
@@ -14,13 +13,17 @@ def monitor_health(
     host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
     """Classify readings as they arrive and append each reading's events to the history once."""
-    return start_batches(host_readings, lambda batch, _: run_health_cycle(batch, dest, rules), dest, EVENT_TABLE, schedule)
+
+    def check(batch: DataFrame, _: str) -> None:
+        append_health_events(batch, dest, rules)
+
+    return start_batches(host_readings, check, dest, EVENT_TABLE, schedule)
 
 
 def event_summary(spark: SparkSession, store: str) -> DataFrame:
     """How many events the history holds per host, check and level, and from when to when."""
     return (
-        read_stored(spark, store, EVENT_TABLE, EVENT_SCHEMA)
+        event_history(spark, store)
         .groupBy("host", "check_name", "level")
         .agg(F.count("*").alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

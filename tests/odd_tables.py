@@ -4,11 +4,11 @@ All names, addresses and log lines are made up for the tests, and many are corru
 """
 
 import json
-from dataclasses import asdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
+from opsglass.plans.compliance.findings import FILE_ATTRIBUTES
 from opsglass.plans.compliance.policy import FULL_POLICY
 from tests.building import INF, NAN, at
 
@@ -19,12 +19,12 @@ IPS = [
     *["203.0.113.7", "0.0.0.0", "255.255.255.255", "256.1.1.1", " 10.0.0.1", "10.0.0.1\n", "10.0.0", "::1"],
     *["１0.0.0.1", "", None],
 ]
-ENDPOINTS = ["/login", "/login", "/pay", "/pay/", "/Pay", "/open", "/closed", "/ping", "", "/é", "/😀", "/￿", None]
+ENDPOINTS = ["/login", "/login", "/pay", "/pay/", "/Pay", "/open", "/closed", "/ping", "", "/é", "/😀", "/\uffff", None]
 METHODS = ["GET", "POST", "POST", "post", "PUT", "", None]
 ACCOUNTS = ["A1", "A1", "A1", "a1", "A1 ", "A2", "A3", "", None]
 TEXTS = [
     *["all is well", "disk 7 failed", "FAILED login", "done with 0 errors", "Error:\twill retry  in 5s (ignored)"],
-    *["ERROR x1 \r y", "Failed to start", "fine\nerror on the next line", "", " 通知 error ", "cost $1 \\ failed"],
+    *["ERROR x1 \r y", "Failed\u2028to start", "fine\nerror on the next line", "", " 通知 error ", "cost $1 \\ failed"],
 ]
 SYSLOG_TIMES = [
     *["2026-03-03T02:59:59.9999999", "2026-03-03 03:00", "2026-03-03T0300Z", "2026-03-03T000001,5-0130"],
@@ -174,7 +174,11 @@ class OddTables:
     def reading(self) -> dict:
         percents = [0.05, 12.25, 70.0, 70.04, 75.0, 75.1, 85.0, 85.1, 90.0, 90.4, 99.9, 1234.5, NAN, INF, None]
         processes = [
-            {"pid": pid, "name": self.pick(["java", "Java", "", None]), "memory_percent": self.pick(percents[:2] + [NAN, None])}
+            {
+                "pid": pid,
+                "name": self.pick(["java", "Java", "", None]),
+                "memory_percent": self.pick([0.05, 12.25, NAN, None]),
+            }
             for pid in range(3)
         ]
         services = [
@@ -187,7 +191,11 @@ class OddTables:
             for name in ("docker", "docker", "filebeat", "apache2", "Docker", None)
         ]
         containers = [
-            {"container": name, "running": self.pick([True, False, None]), "health": self.pick(["healthy", "starting", None])}
+            {
+                "container": name,
+                "running": self.pick([True, False, None]),
+                "health": self.pick(["healthy", "starting", None]),
+            }
             for name in ("elasticsearch", "elasticsearch", "kibana", "logstash")
         ]
         return {
@@ -244,7 +252,7 @@ class OddTables:
             for _ in range(self.pick([0, 0, 1]))
         ]
         files = [
-            {**{key: drifted(value or "any") for key, value in asdict(rule).items() if key != "optional"}, "path": rule.path}
+            {"path": rule.path, **{key: drifted(getattr(rule, key) or "any") for key in FILE_ATTRIBUTES}}
             for rule in FULL_POLICY.files + FULL_POLICY.files[:4]
         ]
         ages = ["0", "3600", "3601", "0" * 30 + "1", "9" * 30, "-1", "+1", " 1", "1\n", "old"]
@@ -253,7 +261,11 @@ class OddTables:
             for rule in FULL_POLICY.settings + FULL_POLICY.settings[:2]
         ]
         services = [
-            {"service": service, "active": self.pick([True, True, False, None]), "enabled": self.pick([True, True, None])}
+            {
+                "service": service,
+                "active": self.pick([True, True, False, None]),
+                "enabled": self.pick([True, True, None]),
+            }
             for service in ("docker", "docker", "apache2")
         ]
         return {
@@ -273,4 +285,5 @@ class OddTables:
         around = self.pick([0, 10 << 24, (172 << 24) + (16 << 16), (203 << 24) + (113 << 8), 2**32 - 1])
         first = around + self.pick([-70_000, -1, 0, 1, 2, 7])
         last = first + self.pick([-1, 0, 1, 1, 255, 70_000, 2**22])
-        return {"first_addr": first, "last_addr": last, "owner": self.pick(["X", "Y", None]), "country": self.pick(["XA", None])}
+        owner, country = self.pick(["X", "Y", None]), self.pick(["XA", None])
+        return {"first_addr": first, "last_addr": last, "owner": owner, "country": country}

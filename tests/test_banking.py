@@ -94,7 +94,8 @@ def test_the_saved_model_scores_like_the_trained_one(sample, trained):
 
 def test_ids_messages_and_held_out_statuses_are_no_evidence(sample, trained, dest):
     status = F.when(F.col("created_at") >= HELD_OUT_FROM, "failed").otherwise(F.col("status"))
-    altered = sample("bank_transactions").withColumns({"status": status, "error_message": F.lit("x"), "id": -F.col("id")})
+    changes = {"status": status, "error_message": F.lit("x"), "id": -F.col("id")}
+    altered = sample("bank_transactions").withColumns(changes)
     scores = failure_model.train_failure_model(altered, dest, HELD_OUT_FROM)
     assert_rows(scores.withColumn("id", -F.col("id")), rows_of(trained[1]))
 

@@ -20,7 +20,8 @@ def test_a_named_query_prints_its_result(sample_dir, capsys):
 
 def test_logs_are_ingested_and_then_viewed(spark, sample_dir, dest):
     cli.main(["ingest-logs", "--raw-logs", f"{sample_dir}/raw_logs.parquet", "--dest", dest, "--show", "0"])
-    cli.main(["view-logs", "--store", dest, "--pattern", "apache*", "--last-day", "2026-03-02", "--out", f"{dest}/view"])
+    view = ["--pattern", "apache*", "--last-day", "2026-03-02"]
+    cli.main(["view-logs", "--store", dest, *view, "--out", f"{dest}/view"])
     assert set(column_of(spark.read.parquet(f"{dest}/view"), "index_name")) == {"apache_error-2026.03.02"}
 
 
@@ -39,7 +40,8 @@ def test_a_search_takes_terms_and_ranges(spark, sample, sample_dir, dest):
 
 
 def test_a_stream_catches_up_and_stops(spark, sample_dir, tmp_path, dest):
-    cli.main(["stream-incidents", "--data", sample_dir, "--dest", dest, "--catch-up", "--width", "10m", "--checkpoint", f"{dest}/at"])
+    options = ["--catch-up", "--width", "10m", "--checkpoint", f"{dest}/at"]
+    cli.main(["stream-incidents", "--data", sample_dir, "--dest", dest, *options])
     assert (tmp_path / "at" / "commits" / "0").exists()
     assert spark.read.parquet(f"{dest}/flow_incidents").count() > 0
 

@@ -84,7 +84,9 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark, data_dir):
 
 
 def test_a_chain_through_alternating_hosts_and_clients_is_one_cluster(table, no_broadcast):
-    chain = [{"ts": at(minutes=5 * n), "host": f"h{n // 2}", "ip": f"c{(n + 1) // 2}", "is_error": True} for n in range(24)]
+    chain = [
+        {"ts": at(minutes=5 * n), "host": f"h{n // 2}", "ip": f"c{(n + 1) // 2}", "is_error": True} for n in range(24)
+    ]
     clusters = context.error_clusters(table("access_logs", chain)).drop("request_id").distinct()
     assert_rows(clusters, [(1, 24, at(), at(minutes=115))])
 
@@ -111,10 +113,12 @@ def test_planted_causes_come_first(table, rules):
         + traffic(5, lambda call: call["host"] in ("h1", "h2"))
         + traffic(7, lambda call: call["host"] in ("h3", "h4"))
     )
-    readings = [{"host": h, "ts": at(hours=5, minutes=m), "mem_pct": 95.0, "cluster_status": "green"} for h in ("h1", "h2") for m in range(60)]
+    reading = {"mem_pct": 95.0, "cluster_status": "green"}
+    readings = [{**reading, "host": h, "ts": at(hours=5, minutes=m)} for h in ("h1", "h2") for m in range(60)]
     line = {"log_type": "syslog", "message": "2026-03-02T07:00:00Z h ledger: write failed"}
     lines = [{**line, "host": h, "ingest_ts": at(hours=7, minutes=m)} for h in ("h3", "h4") for m in range(60)]
-    ranked = causes.rank_root_causes(table("access_logs", access_logs), table("raw_logs", lines), table("host_readings", readings), rules)
+    tables = table("access_logs", access_logs), table("raw_logs", lines), table("host_readings", readings)
+    ranked = causes.rank_root_causes(*tables, rules)
     assert_rows(
         ranked.where("place = 1").select("breach_start", "breach_end", "dimension", "cause", "score"),
         [

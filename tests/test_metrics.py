@@ -6,7 +6,7 @@ from random import Random
 from opsglass.plans.metrics import anomalies, counters, storage, targets
 from opsglass.sources.tables import load_table
 from tests.building import at
-from tests.comparing import assert_rows, column_of
+from tests.comparing import assert_rows
 
 
 def scrapes(*bodies, step=15):
@@ -15,7 +15,8 @@ def scrapes(*bodies, step=15):
 
 def test_ingest_sorts_and_unescapes_labels_and_sets_malformed_lines_aside(spark, table, dest):
     long_value = r"\"" * 20_000
-    body = "\n".join([r'm{b="\\n,\n",a="}"} 1 99', r'm{a="}",b="\\n,\n",} 2', "# note", "m{a=", f'long{{v="{long_value}"}} 3'])
+    one_series_twice = [r'm{b="\\n,\n",a="}"} 1 99', r'm{a="}",b="\\n,\n",} 2']
+    body = "\n".join([*one_series_twice, "# note", "m{a=", f'long{{v="{long_value}"}} 3'])
     fleet = table("fleet_hosts", [{"host": "web-1", "targets": [{"job": "node", "instance": "web-1:9100"}]}])
     for _ in range(2):
         stored = storage.ingest_scrapes(table("metric_scrapes", scrapes(body)), fleet, dest)
@@ -34,7 +35,8 @@ def test_downsampling_replaces_only_the_windows_it_covers(table, dest):
 
 def test_rates_survive_a_restart(table):
     pages = scrapes("c_total 100", "c_total 130", "c_total NaN", "c_total 15")
-    assert_rows(counters.counter_rates(table("metric_scrapes", pages)).select("increase", "resets", "rate_per_s"), [(45.0, 1, 1.0)])
+    rates = counters.counter_rates(table("metric_scrapes", pages))
+    assert_rows(rates.select("increase", "resets", "rate_per_s"), [(45.0, 1, 1.0)])
 
 
 def test_histogram_quantiles_are_interpolated_and_stop_at_the_last_finite_bound(table):

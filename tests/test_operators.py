@@ -87,7 +87,8 @@ def test_sessions_end_only_after_more_than_the_gap(frame, random):
         for _, number, ts in sorted(own, key=lambda row: row[2]):
             start = ts if last is None or ts - last > REACH else start
             starts[number], last = start, ts
-    found = sequences.with_session(frame("key string, id long, ts timestamp", rows), ["key"], "ts", REACH, "ts", "start")
+    events = frame("key string, id long, ts timestamp", rows)
+    found = sequences.with_session(events, ["key"], "ts", REACH, "ts", "start")
     assert_rows(found, [(*row, starts.get(row[1])) for row in rows])
 
 

@@ -36,7 +36,8 @@ def test_plain_and_rotated_files_are_read_line_by_line(spark, tmp_path):
     (tmp_path / "web.log").write_bytes(b"one\n")
     for file in tmp_path.iterdir():
         os.utime(file, (0, at(hours=1).timestamp()))
-    lines = read_log_files(spark, [LogSource("syslog", f"{tmp_path}/system.log*"), LogSource.parse(f"web={tmp_path}/web.log")])
+    sources = [LogSource("syslog", f"{tmp_path}/system.log*"), LogSource.parse(f"web={tmp_path}/web.log")]
+    lines = read_log_files(spark, sources)
     assert_rows(
         lines.select("log_type", F.substring_index("source_file", "/", -1), "message"),
         [("syslog", "system.log", line) for line in ("one", "  ", "two é")]

@@ -99,7 +99,8 @@ def test_an_open_incident_survives_a_restart_and_is_updated_when_it_closes(spark
 
 def test_availability_right_on_the_target_neither_opens_nor_closes(frame):
     windows = [("pay", at(minutes=n), pct) for n, pct in enumerate([99.0, 98.0, 99.0, 97.0, 99.5, 99.0])]
-    incidents = availability.incidents_from_windows(frame("flow string, window_end timestamp, availability_pct double", windows))
+    schema = "flow string, window_end timestamp, availability_pct double"
+    incidents = availability.incidents_from_windows(frame(schema, windows))
     assert_rows(incidents, [("pay", at(minutes=1), at(minutes=4), 2, 97.0)])
 
 

@@ -42,7 +42,8 @@ def test_every_run_of_the_error_check_is_kept(spark, table, dest):
 
 
 @pytest.mark.parametrize(
-    "good, bad, expected", [(99, 1, [(100, 1, 99.0, "PASS")]), (19_799, 201, [(20_000, 201, 98.99, "FAIL")]), (0, 0, [])]
+    "good, bad, expected",
+    [(99, 1, [(100, 1, 99.0, "PASS")]), (19_799, 201, [(20_000, 201, 98.99, "FAIL")]), (0, 0, [])],
 )
 def test_availability_is_truncated_before_it_is_judged(table, good, bad, expected):
     assert_rows(slo.availability(table("access_logs", requests(good, bad))), expected)
@@ -131,7 +132,8 @@ def test_client_estimates_are_close_and_count_returning_clients_once(access_logs
 def test_summaries_of_separate_runs_answer_together(table, dest):
     for day, response_ms in enumerate([10, 30]):
         day_of_requests = table("access_logs", [{"ts": at(days=day), "response_ms": response_ms, "ip": ""}])
-        latency, clients = sketches.summarize_latency(day_of_requests, dest), sketches.summarize_clients(day_of_requests, dest)
+        latency = sketches.summarize_latency(day_of_requests, dest)
+        clients = sketches.summarize_clients(day_of_requests, dest)
     assert_rows(latency.where("period = 'all'"), [("all", 2, 10.0, 30.0, 30.0)])
     assert_rows(clients.drop("day"), [(1, 1, 0, 1, 0)] * 2)
 
