@@ -22,7 +22,6 @@ TIME_STYLES = {
     "iso": ("yyyy-MM-dd'T'", "HH:mm:ss.SSSSSS"),
     "report": ("yyyy-MM-dd ", "HH:mm:ss"),
     "long": ("EEEE dd MMMM yyyy, ", "HH:mm:ss"),
-    "folder": ("yyyy-MM-dd'T'", "HHmmss"),
 }
 
 _ISO_PARTS = (

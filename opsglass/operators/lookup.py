@@ -63,8 +63,9 @@ def _salt_hot_keys(
     hot_keys = [row["value"] for row in frequent_values(rows, key, HOT_KEY_SHARE).collect()]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key.isin(hot_keys), 4 * partitions).otherwise(1)
-    # The salt comes from the row's content, so a retried task sends every row where it did before.
+    # Nothing in the salt is random, so a retried task sends every row where it did before. The
+    # partition is part of it to spread even rows that are exact copies.
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite
-from opsglass.functions.times import floor_time, format_time, recency, utc_day
+from opsglass.functions.times import floor_time, recency, utc_day
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import cached
 from opsglass.plans.metrics.samples import (
@@ -68,7 +68,7 @@ def downsample(metric_scrapes: DataFrame, dest: str, window: timedelta = SUMMARY
             F.avg(finite).alias("mean_value"),
             F.max_by(value, F.when(is_finite(value), recency("ts", "scrape_id"))).alias("latest_value"),
         )
-        .withColumn("period", format_time("window_start", "folder"))
+        .withColumn("period", F.unix_seconds("window_start"))
     )
     replace_partitions(summaries, dest, SUMMARY_TABLE, ["period"])
     return read_stored(metric_scrapes.sparkSession, dest, SUMMARY_TABLE, summaries.schema).drop("period")

@@ -36,6 +36,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that fit a glob pattern, sorted."""
+    return [path.rpartition("/")[2] for path in matching(spark, child(folder, pattern))]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _locate(spark, path)

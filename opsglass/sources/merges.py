@@ -8,33 +8,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsglass.functions.times import DAY, instant, utc_day
-from opsglass.operators.reuse import materialize
 from opsglass.sources import folders
 from opsglass.sources.sinks import read_stored, replace_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def merge_partials(
-    partials: DataFrame, dest: str, name: str, batch: str, period: str, combine: Transform
-) -> list[str]:
+def merge_partials(partials: DataFrame, dest: str, name: str, batch: str, period: str, combine: Transform) -> list[str]:
     """Fold one batch's partial aggregates into a table that is partitioned by a `period` column.
 
     The partials are filed in a journal under the batch's name. The periods they touch are then
-    rebuilt from the journal with `combine`, and the others are neither read nor written. A replayed
-    batch replaces its own entry, so nothing counts twice, and no row is ever too late.
+    rebuilt from the journal with `combine`, and the others are neither listed, read nor written. A
+    replayed batch replaces its own entry, so nothing counts twice, and no row is ever too late.
 
-    A period is a date or a text that is fit to be a folder name. Returns those that were rebuilt.
+    Returns the periods that were rebuilt.
     """
-    spark, journal = partials.sparkSession, f"{name}_journal"
-    entries = materialize(partials).withColumn("batch", F.lit(batch))
-    [(touched,)] = entries.agg(F.sort_array(F.collect_set(F.col(period).cast("string")))).collect()
-    if touched:
-        replace_partitions(entries, dest, journal, [period, "batch"])
-        reader = spark.read.schema(entries.schema).option("basePath", folders.child(dest, journal))
-        filed = reader.parquet(*[folders.child(dest, journal, f"{period}={value}") for value in touched])
-        replace_partitions(combine(filed.drop("batch")), dest, name, [period])
-    return touched
+    spark, journal = partials.sparkSession, folders.child(dest, f"{name}_journal")
+    entry = f"batch={batch}"
+    partials.write.parquet(folders.child(journal, entry), mode="overwrite", partitionBy=period)
+    touched = folders.names(spark, folders.child(journal, entry), f"{period}=*")
+
+    contributions = []
+    for partition in touched:
+        # Empty markers record which batches have added to a period.
+        markers = folders.child(journal, "_contributors", partition)
+        folders.touch(spark, folders.child(markers, entry))
+        contributions += [folders.child(journal, other, partition) for other in folders.names(spark, markers)]
+    if contributions:
+        filed = spark.read.schema(partials.schema).option("basePath", journal).parquet(*contributions)
+        replace_partitions(combine(filed.select(*partials.columns)), dest, name, [period])
+    return [partition.removeprefix(f"{period}=") for partition in touched]
 
 
 def _versions(spark: SparkSession, dest: str, name: str, *inside: str) -> list[int]:

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsglass.functions.times import floor_time, format_time
+from opsglass.functions.times import floor_time
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, last_per_slot, parse_samples
 from opsglass.sources.merges import merge_partials
 from opsglass.sources.sinks import read_stored
@@ -21,13 +22,13 @@ def keep_metric_slots(
     metric_scrapes: DataFrame, dest: str, slot: timedelta = SCRAPE_INTERVAL, schedule: Schedule = EVERY_SCRAPE
 ) -> StreamingQuery:
     """Keep the last value of every series in each slot as scrapes arrive, late ones included."""
-    period = format_time(floor_time("slot_start", slot * _SLOTS_PER_PERIOD), "folder")
+    period = F.unix_seconds(floor_time("ts", slot * _SLOTS_PER_PERIOD))
 
     def last_values(samples: DataFrame) -> DataFrame:
         return last_per_slot(samples, slot).withColumn("period", period)
 
     def merge(batch: DataFrame, name: str) -> None:
-        merge_partials(last_values(parse_samples(batch)), dest, SLOT_TABLE, name, "period", last_values)
+        merge_partials(parse_samples(batch).withColumn("period", period), dest, SLOT_TABLE, name, "period", last_values)
 
     return start_batches(metric_scrapes, merge, dest, SLOT_TABLE, schedule)
 
