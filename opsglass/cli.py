@@ -18,7 +18,7 @@ from opsglass.plans.metrics import anomalies, counters, storage, targets
 from opsglass.plans.traffic import accuracy, alerts, budget, dashboard, documents, forecast, rollup, sketches, slo
 from opsglass.session import build_session
 from opsglass.sources.schemas import SCHEMAS
-from opsglass.sources.tables import MissingColumnsError, read_stream, read_table, table_path
+from opsglass.sources.tables import InputError, read_stream, read_table, require_path, table_path
 from opsglass.streaming import availability, errors, health, logs, metrics
 
 COMMANDS: dict[str, Callable] = {
@@ -156,6 +156,8 @@ def _run(spark: SparkSession, given: Namespace, paths: dict[str, str]) -> DataFr
     if given.command == "query":
         return QUERIES[given.name](spark, given.data)
     function = COMMANDS[given.command]
+    if "store" in given:
+        require_path(spark, given.store, "store")
 
     def argument(parameter: inspect.Parameter):
         name = parameter.name
@@ -177,7 +179,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     paths = _table_paths(parser, given)
     try:
         result = _run(build_session(f"opsglass {given.command}"), given, paths)
-    except MissingColumnsError as error:
+    except InputError as error:
         parser.exit(1, f"opsglass: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

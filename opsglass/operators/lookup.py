@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructField, TimestampType
 
 from opsglass.operators.ranking import frequent_values
 
 BROADCAST_SETTING = "spark.opsglass.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
+_SALT_TYPES = (IntegralType, StringType, TimestampType)
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -63,9 +64,10 @@ def _salt_hot_keys(
     hot_keys = [row["value"] for row in frequent_values(rows, key, HOT_KEY_SHARE).collect()]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key.isin(hot_keys), 4 * partitions).otherwise(1)
+    hashable = [field.name for field in rows.schema if isinstance(field.dataType, _SALT_TYPES)]
     # Nothing in the salt is random, so a retried task sends every row where it did before. The
     # partition is part of it to spread even rows that are exact copies.
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

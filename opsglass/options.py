@@ -11,6 +11,20 @@ from typing import Any, get_args, get_origin
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+# Help for the options that many commands share, by parameter name or else by type.
+_HINTS = {
+    "dest": "the folder in which the job keeps its outputs",
+    "store": "the --dest of the job that wrote the data",
+    "trained": "the --dest of the training run",
+    "every": "how often to look for new files, such as 15s or 5m",
+    "catch_up": "take what has landed and stop",
+    "checkpoint": "the folder to restart from, if not the one inside --dest",
+    "target": "the availability target in percent",
+    timedelta: "a time span such as 90s, 5m, 2h or 3d",
+    datetime: "an ISO 8601 time, UTC unless it has an offset",
+    date: "a UTC day as YYYY-MM-DD",
+}
+
 
 def duration(text: str) -> timedelta:
     """Read a time span such as `15s`, `5m`, `2h` or `3d`."""
@@ -43,19 +57,21 @@ def add_option(parser: ArgumentParser, name: str, kind: type, default: Any) -> N
         for field in fields(kind):
             add_option(parser, field.name, field.type, getattr(default, field.name))
     elif kind is bool:
-        parser.add_argument(flag(name), action="store_true")
+        parser.add_argument(flag(name), action="store_true", help=_HINTS.get(name))
     else:
         many = get_origin(kind) is Sequence
         item = get_args(kind)[0] if many else kind
         required = default is inspect.Parameter.empty
-        hint = "required" if required else "default: %(default)s"
+        hint = item.parse.__doc__ if hasattr(item, "parse") else _HINTS.get(name, _HINTS.get(item, ""))
+        if default and not required and not is_dataclass(default):
+            hint += " (default: %(default)s)"
         parser.add_argument(
             flag(name),
             type=_reader(item),
             nargs="*" if many else None,
             required=required,
             default=default,
-            help=item.parse.__doc__ if hasattr(item, "parse") else hint,
+            help=hint,
         )
 
 

@@ -59,11 +59,12 @@ def error_report(tally: DataFrame, threshold: int = ALERT_THRESHOLD, size: int =
         .orderBy(is_total.desc(), errors.desc(), "endpoint")
         .limit(size + 1)
     )
-    ranked = F.sort_array(F.collect_list(F.when(~is_total, F.struct(-errors, F.col("endpoint"), errors))))
+    sortable = F.struct((-errors).alias("rank"), F.col("endpoint"), errors)
+    ranked = F.sort_array(F.collect_list(F.when(~is_total, sortable)))
     figures = top_rows.agg(
         F.max("checked_at").alias("checked_at"),
         F.coalesce(F.max(errors), F.lit(0)).alias("total_errors"),
-        F.transform(ranked, lambda entry: entry.dropFields("col1")).alias("worst_endpoints"),
+        F.transform(ranked, lambda entry: entry.dropFields("rank")).alias("worst_endpoints"),
     )
 
     def endpoint_line(entry: Column) -> Column:

@@ -67,9 +67,9 @@ def for_each_arrival_day(
     Each finished day leaves a marker with its row count. A later run resumes with the days that
     have no marker or have grown since. `merge` must be safe to repeat.
     """
-    spark, arrived = rows.sparkSession, F.col("ingest_ts")
+    spark, arrived, progress = rows.sparkSession, F.col("ingest_ts"), folders.child(dest, f"{name}_progress")
     for day, size in sorted(rows.groupBy(utc_day(arrived)).count().collect()):
-        marker = folders.child(dest, f"{name}_progress", f"{day}-{size}-rows")
-        if not folders.exists(spark, marker):
+        markers = folders.child(progress, str(day))
+        if size > max(map(int, folders.names(spark, markers)), default=0):
             merge(rows.where((arrived >= instant(day)) & (arrived < instant(day + DAY))), str(day))
-            folders.touch(spark, marker)
+            folders.touch(spark, folders.child(markers, str(size)))

@@ -4,6 +4,7 @@ A job is given a destination folder and keeps each of its outputs in a named fol
 Replacing an output therefore never touches anything else in the destination.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +46,21 @@ def append_new(rows: DataFrame, dest: str, name: str, keys: Sequence[str], parti
 
     A rerun adds nothing, and a run that stopped halfway is completed by the next one. The first key
     is an id, and the last partition column is a date that is the same for every delivery of that id.
+
+    Every run writes its own `load` subpartition, which is staged apart and moved into place whole.
+    A plain append shares its staging folder, and would adopt the files that a killed run left there.
     """
+
+    def load(new_rows: DataFrame) -> None:
+        labelled = new_rows.withColumn("load", F.lit(str(uuid.uuid4())))
+        replace_partitions(labelled, dest, name, [*partition_by, "load"])
+
     path = folders.child(dest, name)
-    if not folders.exists(rows.sparkSession, path):
-        rows.write.parquet(path, mode="append", partitionBy=partition_by)
-        return
-    with cached(rows):
-        _not_stored(rows, path, keys, partition_by).write.parquet(path, mode="append", partitionBy=partition_by)
+    if folders.exists(rows.sparkSession, path):
+        with cached(rows):
+            load(_not_stored(rows, path, keys, partition_by))
+    else:
+        load(rows)
 
 
 def _not_stored(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
@@ -63,5 +72,6 @@ def _not_stored(rows: DataFrame, path: str, keys: Sequence[str], partition_by: S
     partitions = [folder for pattern in patterns for folder in folders.matching(spark, pattern)]
     if not partitions:
         return rows
-    stored = spark.read.schema(rows.select(*keys).schema).parquet(*partitions).where(row_id.between(lowest, highest))
+    reader = spark.read.schema(rows.select(*keys).schema).option("recursiveFileLookup", "true")
+    stored = reader.parquet(*partitions).where(row_id.between(lowest, highest))
     return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")

@@ -7,8 +7,14 @@ from opsglass.sources import folders
 from opsglass.sources.schemas import SCHEMAS
 
 
-class MissingColumnsError(ValueError):
-    """An input table lacks columns of its declared schema."""
+class InputError(ValueError):
+    """An input is absent or lacks columns of its declared schema."""
+
+
+def require_path(spark: SparkSession, path: str, what: str) -> None:
+    """Fail plainly if there is nothing at the path."""
+    if not folders.matching(spark, path):
+        raise InputError(f"there is no {what} at {path}")
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -17,11 +23,12 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     A missing column is an error. Spark would read it as nulls, and a table without its status
     column would look perfectly healthy.
     """
+    require_path(spark, path, table)
     declared = StructType.fromDDL(SCHEMAS[table])
     found = spark.read.parquet(path)
     missing = [name for name in declared.names if name not in found.columns]
     if missing:
-        raise MissingColumnsError(f"{table} at {path} lacks the columns: {', '.join(missing)}")
+        raise InputError(f"{table} at {path} lacks the columns: {', '.join(missing)}")
     # Converting rebuilds every nested value, so it is left out where the types already agree.
     conforms = all(found.schema[field.name].dataType == field.dataType for field in declared)
     return found.select(*declared.names) if conforms else found.to(declared)
@@ -31,6 +38,7 @@ def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file, as rows of `table`."""
+    require_path(spark, path, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -53,3 +53,10 @@ def test_missing_tables_and_columns_are_reported_plainly(sample_dir, dest, capsy
     with pytest.raises(SystemExit):
         cli.main(["error-check", "--dest", dest, "--access-logs", f"{sample_dir}/api_logs.parquet"])
     assert "lacks the columns: request_id" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command, option", [("view-logs", "--store"), ("availability", "--data")])
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(dest, capsys, command, option):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([command, option, f"{dest}/typo"])
+    assert "there is no" in capsys.readouterr().err

@@ -57,9 +57,10 @@ def test_ingest_routes_by_arrival_keeps_repeats_and_adds_nothing_on_a_rerun(tabl
 def test_a_view_leaves_other_indices_unread(spark, table, dest, tmp_path):
     lines = [{"log_type": kind, "ingest_ts": at(days=day)} for kind in ("syslog", "audit") for day in (0, 1)]
     indices.ingest_logs(table("raw_logs", lines), dest)
-    for file in tmp_path.glob("logs/*/*/*.parquet"):
-        if "syslog/log_date=2026-03-03" not in str(file):
-            file.write_bytes(b"unreadable")
+    others = [file for file in tmp_path.rglob("*.parquet") if "syslog/log_date=2026-03-03" not in str(file)]
+    assert len(others) == 3
+    for file in others:
+        file.write_bytes(b"unreadable")
     assert column_of(indices.read_data_view(spark, dest, "sys*", first_day=date(2026, 3, 3)), "line_id") == [2]
     assert indices.read_data_view(spark, dest, "Syslog-*").count() == 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from opsglass.sources import folders, merges, sinks
 from opsglass.sources.log_files import LogSource, read_log_files
-from opsglass.sources.tables import MissingColumnsError, read_table
+from opsglass.sources.tables import InputError, read_table
 from tests.building import at
 from tests.comparing import assert_rows, column_of
 
@@ -19,7 +19,7 @@ MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
 def test_a_missing_column_is_named(spark, sample, tmp_path):
     sample("bank_customers").drop("balance").write.parquet(str(tmp_path / "customers"))
-    with pytest.raises(MissingColumnsError, match="bank_customers .* lacks the columns: balance"):
+    with pytest.raises(InputError, match="bank_customers .* lacks the columns: balance"):
         read_table(spark, str(tmp_path / "customers"), "bank_customers")
 
 
@@ -54,6 +54,15 @@ def test_appending_skips_stored_keys_including_null_ones(spark, frame, dest):
     assert_rows(sinks.read_stored(spark, dest, "t", schema), first + second)
 
 
+def test_output_left_behind_by_a_killed_append_is_not_stored_twice(spark, frame, dest):
+    schema = "id long, day date"
+    rows = frame(schema, [(1, MONDAY)])
+    # This is where a finished task's files wait until the whole job commits.
+    rows.write.partitionBy("day").parquet(f"{dest}/t/_temporary/0/task_202603020000_0001_m_000000")
+    sinks.append_new(rows, dest, "t", ["id"], ["day"])
+    assert_rows(sinks.read_stored(spark, dest, "t", schema), [(1, MONDAY)])
+
+
 def test_replacing_a_table_leaves_the_rest_of_the_destination(frame, dest, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     sinks.replace_table(frame("n int", [(1,)]), dest, "t")
@@ -102,8 +111,9 @@ def test_daily_batches_resume_with_unfinished_and_grown_days(frame, dest):
     with pytest.raises(InterruptedError):
         run(arrivals, stop_on_tuesday)
     run(arrivals)
-    run([*arrivals, (at(days=1, microseconds=-1),)])
-    assert merged == [("2026-03-03", 1), ("2026-03-04", 1), ("2026-03-02", 2)]
+    run([*arrivals, (at(days=1, microseconds=-1),), (at(),)])
+    run([*arrivals, (at(),)])
+    assert merged == [("2026-03-03", 1), ("2026-03-04", 1), ("2026-03-02", 3)]
 
 
 def stand_in_session(master, settings):
