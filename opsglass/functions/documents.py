@@ -51,7 +51,7 @@ def json_integer(value: Column, sql_type: str) -> Column:
 
 def json_field(body: Column, path: str, sql_type: str = "string") -> Column:
     """The value at a path such as `$.State.Health.Status`; null if absent or of no such type."""
-    return F.try_variant_get(F.try_parse_json(body), path, sql_type)
+    return F.get_json_object(body, path).try_cast(sql_type)
 
 
 def to_document(*fields: Column | str) -> Column:

@@ -17,7 +17,7 @@ _IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 def ipv4_number(ip: Column) -> Column:
     """The number of a dotted IPv4 address; null for any other text, padded addresses included."""
     octets = F.split(F.when(ip.rlike(_IPV4), ip), r"\.").cast("array<long>")
-    return ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
+    return F.aggregate(octets, F.lit(0).cast("long"), lambda number, octet: number * 256 + octet)
 
 
 def classify_ip(ip: Column) -> Column:

@@ -8,7 +8,7 @@ from opsglass.operators.reuse import materialize, with_costly_column
 from opsglass.operators.sequences import with_previous
 
 ADDRESS_BITS = 32
-_BUCKET_BITS = 14
+_BUCKET_BITS = 16
 
 
 def _shifted(number: Column, bits: str) -> Column:
@@ -51,16 +51,31 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _segments_by_bucket(segments: DataFrame) -> DataFrame:
+    """One row per bucket of addresses with its sorted `_segments`, which cannot outnumber its addresses."""
+    buckets = F.sequence(F.shiftright("_start", _BUCKET_BITS), F.shiftright(F.col("_end") - 1, _BUCKET_BITS))
+    return (
+        segments.withColumn("_bucket", F.explode(buckets))
+        .groupBy("_bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("_start", "_end", "_winner"))).alias("_segments"))
+    )
+
+
 def join_address_range(rows: DataFrame, address: Column, ranges: DataFrame) -> DataFrame:
     """Add to every row the columns of the narrowest range that holds its address, or nulls.
 
-    `ranges` has `range_id`, `first_addr` and `last_addr`, both ends included. A row meets only the
-    segments in its own bucket of addresses and matches one at most, so it needs no regrouping.
+    `ranges` has `range_id`, `first_addr` and `last_addr`, both ends included. A row is joined to
+    the one bucket of its address and finds its segment there by binary search, so the cost per row
+    is the same however many ranges crowd into a bucket.
     """
-    start, end, number = F.col("_start"), F.col("_end"), F.col("_address")
-    buckets = F.sequence(F.shiftright(start, _BUCKET_BITS), F.shiftright(end - 1, _BUCKET_BITS))
-    segments = materialize(disjoint_segments(ranges)).withColumn("_bucket", F.explode(buckets))
-    located = with_costly_column(rows, "_address", address)
-    located = located.withColumn("_bucket", F.shiftright(number, _BUCKET_BITS))
-    matched = lookup_join(located, segments, ["_bucket"], "left", (start <= number) & (number < end))
-    return matched.select(*rows.columns, "_winner.*")
+    number, place, segments = F.col("_address"), F.col("_place"), F.col("_segments")
+    buckets = materialize(_segments_by_bucket(disjoint_segments(ranges)))
+    located = with_costly_column(rows, "_address", address).withColumn("_bucket", F.shiftright(number, _BUCKET_BITS))
+    searched = lookup_join(located, buckets, ["_bucket"], "left").withColumn("_place", F.lit(0))
+    for bit in reversed(range(_BUCKET_BITS)):
+        ahead = place + 2**bit
+        reached = F.get(segments, ahead)["_start"] <= number
+        searched = searched.withColumn("_place", F.when(reached, ahead).otherwise(place))
+    segment = F.get(segments, place)
+    winner = F.when((segment["_start"] <= number) & (number < segment["_end"]), segment["_winner"])
+    return searched.withColumn("_winner", winner).select(*rows.columns, "_winner.*")

@@ -31,35 +31,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An `inner`, `left`, `left_semi` or `left_anti` join to a lookup with few rows per key.
 
     The lookup is measured first, so materialize one that is costly to compute. If it is small it
     is broadcast, and `rows` are not shuffled at all. Otherwise the rows of each hot key are salted
     over all partitions, and only the lookup rows of those keys are repeated to meet them.
     """
-    small = fits_broadcast(lookup)
-    if not small:
-        rows, lookup = _salt_hot_keys(rows, lookup, on)
-        on = [*on, "_salt"]
-    theirs = {key: f"_lookup_{key}" for key in on}
-    lookup = lookup.withColumnsRenamed(theirs)
-    match = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    if condition is not None:
-        match.append(condition)
-    joined = rows.join(F.broadcast(lookup) if small else lookup.hint("merge"), match, how)
-    return joined.drop("_salt", *theirs.values())
+    if fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), [*on], how)
+    else:
+        salted_rows, salted_lookup = _salt_hot_keys(rows, lookup, on)
+        joined = salted_rows.join(salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     hot_keys = [row["value"] for row in frequent_values(rows, key, HOT_KEY_SHARE).collect()]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
