@@ -31,25 +31,29 @@ def episode_number(ends_episode: Column, window: WindowSpec) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], slice_by: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    slice_by: Column,
+    where: Column | bool = True,
 ) -> DataFrame:
-    """Add the struct `previous` with the `values` of the key's preceding row; null for its first."""
+    """Add the struct `previous` with the `values` of the key's preceding row; null for its first.
+
+    `where` filters the result. Given here, it drops most rows before the second shuffle.
+    """
+    preceding, at_edge = F.lag(F.struct(*values)), F.col("_at_edge")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    preceding = F.lag(F.struct(*values))
-    marked = rows.withColumn("_slice", slice_by).select(
-        *rows.columns,
-        preceding.over(within).alias("previous"),
-        F.lead(F.lit(False), default=True).over(within).alias("_closes"),
-    )
-    opens = F.col("previous").isNull()
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_carried", preceding.over(across))
-        .where(opens)
-        .select(*rows.columns, F.col("_carried").alias("previous"))
+    return (
+        rows.withColumn("_slice", slice_by)
+        .withColumns({"previous": preceding.over(within), "_followed": F.lead(F.lit(True)).over(within)})
+        .withColumn("_at_edge", F.col("previous").isNull() | F.col("_followed").isNull())
+        .where(at_edge | where)
+        # The first and last rows of all slices meet under a null slice.
+        .withColumn("_slice", F.when(~at_edge, F.col("_slice")))
+        .select(*rows.columns, F.coalesce("previous", preceding.over(within)).alias("previous"))
+        .where(F.lit(where))
     )
-    return marked.where(~opens).drop("_closes").unionByName(openers)
 
 
 def with_running_total(

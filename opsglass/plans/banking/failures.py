@@ -62,10 +62,10 @@ def double_postings(bank_transactions: DataFrame, within: timedelta = MINUTE) ->
         .groupBy(*PAYMENT, "created_at")
         .agg(F.count("*").alias("postings"), F.max("id").alias("last_id"))
     )
-    paired = with_previous(postings, PAYMENT, ["created_at"], ["created_at"], floor_time("created_at", HOUR))
     is_repeat = seconds_between("previous.created_at", "created_at") <= within.total_seconds()
     surplus = F.col("postings") - F.when(is_repeat, 0).otherwise(1)
-    return paired.where(surplus > 0).select(
+    slice_by = floor_time("created_at", HOUR)
+    return with_previous(postings, PAYMENT, ["created_at"], ["created_at"], slice_by, surplus > 0).select(
         *PAYMENT,
         "created_at",
         "last_id",

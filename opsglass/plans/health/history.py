@@ -110,9 +110,7 @@ def level_changes(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES)
         .unpivot(reading, list(level_of), "check_name", "level")
         .where(F.col("level").isNotNull())
     )
-    slice_by = floor_time("ts", _READING_SLICE)
-    steps = with_previous(levels, ["host", "check_name"], ["ts", "reading_id"], ["level"], slice_by)
-    previous = F.col("previous.level")
-    return steps.where(F.col("level") != F.coalesce(previous, F.lit(INFO))).select(
-        "reading_id", "check_name", "host", "ts", previous.alias("previous_level"), "level"
-    )
+    previous, slice_by = F.col("previous.level"), floor_time("ts", _READING_SLICE)
+    changed = F.col("level") != F.coalesce(previous, F.lit(INFO))
+    changes = with_previous(levels, ["host", "check_name"], ["ts", "reading_id"], ["level"], slice_by, changed)
+    return changes.select("reading_id", "check_name", "host", "ts", previous.alias("previous_level"), "level")

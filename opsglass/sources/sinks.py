@@ -58,7 +58,8 @@ def append_new(rows: DataFrame, dest: str, name: str, keys: Sequence[str], parti
     path = folders.child(dest, name)
     if folders.exists(rows.sparkSession, path):
         with cached(rows):
-            load(_not_stored(rows, path, keys, partition_by))
+            # Without rebalancing, every task would add its own small file to every partition.
+            load(_not_stored(rows, path, keys, partition_by).hint("rebalance", *partition_by))
     else:
         load(rows)
 

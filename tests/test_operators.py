@@ -1,5 +1,6 @@
 """The general operators against brute force, on rows full of ties, nulls and one dominant key."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
 from random import Random
@@ -49,6 +50,8 @@ def test_previous_rows_are_found_across_slices(history, sliced):
     expected = [(row[2], before and before[2]) for own in by_key(history) for before, row in zip([None, *own], own)]
     found = sequences.with_previous(rows, ["key"], ["position", "id"], ["id"], slice_by)
     assert_rows(found.select("id", F.col("previous.id").alias("before")), expected)
+    rising = sequences.with_previous(rows, ["key"], ["position", "id"], ["id"], slice_by, F.expr("id > previous.id"))
+    assert_rows(rising.select("id"), [(n,) for n, before in expected if before is not None and n > before])
 
 
 def test_running_totals_continue_across_slices(history, sliced):
@@ -131,6 +134,23 @@ def test_count_and_nearest_event_within_reach(joined_in_time):
     assert_rows(found, [(*row, len(events), *min(events, default=NO_EVENT)[1:]) for row, events in near])
 
 
+def test_rows_that_crowd_on_one_instant_are_split_among_tasks(spark, configure, no_broadcast):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    ts = F.timestamp_seconds(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    rows = spark.range(100_000, numPartitions=8).select(F.lit("hot").alias("key"), "id", ts.alias("ts"))
+    events = rows.toDF("key", "event_id", "event_ts")
+    joined = temporal.join_latest(rows, events, ["key"], "ts", "event_ts", "event_id", REACH)
+    tasks = Counter(row[-1] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
+    assert tasks.total() == 100_000
+    assert max(tasks.values()) < 25_000
+
+
 @pytest.mark.parametrize("sql_type, bits", [("int", 31), ("long", 63)])
 def test_quantiles_are_exact_over_the_whole_range_of_the_type(frame, random, sql_type, bits):
     def value():

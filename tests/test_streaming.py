@@ -83,6 +83,16 @@ def test_the_monitor_reports_on_its_interval_and_keeps_each_report(spark, tmp_pa
     assert_rows(history.select("report_number", "total_errors", "verdict"), [(0, 2, "OK"), (1, 4, "ALERT")])
 
 
+def test_a_small_batch_adds_one_file_per_day_however_many_shuffle_partitions(spark, tmp_path, dest, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    landing = Landing(spark, tmp_path, "raw_logs")
+    for first in (0, 100):
+        landing.deliver(arrow_table("raw_logs", [{"line_id": first + n} for n in range(200)]))
+    logs.deduplicate_log_stream(landing.stream, dest, CATCH_UP).awaitTermination()
+    assert logs.stored_lines(spark, dest).count() == 300
+    assert len(list((tmp_path / "distinct_lines").rglob("*.parquet"))) == 2
+
+
 def test_an_open_incident_survives_a_restart_and_is_updated_when_it_closes(spark, table, tmp_path, dest):
     landing = Landing(spark, tmp_path, "access_logs")
     rules = table("endpoint_rules", [{"endpoint": "/pay", "flow": "pay"}])
