@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsglass.sources.folders import shared_folder
+from opsglass.session import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the errors hit, and the figures for an incident report."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +44,9 @@ def _error_latency() -> list[Column]:
     return [F.count("*").alias("errors"), F.min("response_ms").alias("min_ms"), F.max("response_ms").alias("max_ms")]
 
 
-def error_latency_range(access_logs: DataFrame) -> DataFrame:
-    """How long errors took per endpoint and status. Slow ones failed in the server, not at its door."""
-    return access_logs.where("is_error").groupBy("endpoint", "status").agg(*_error_latency())
+def error_latency_range(access_logs: DataFrame, by: Sequence[str] = ("endpoint", "status")) -> DataFrame:
+    """How long errors took, overall or per group. Slow ones failed in the server, not at its door."""
+    return access_logs.where("is_error").groupBy(*by).agg(*_error_latency())
 
 
 def incident_impact(

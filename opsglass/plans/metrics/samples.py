@@ -65,7 +65,7 @@ def distinct_scrapes(metric_scrapes: DataFrame) -> DataFrame:
 
 
 def scrape_lines(scrapes: DataFrame, containing: str = "") -> DataFrame:
-    """Every line that is not a comment, with its `series` and `value`; both null if it is malformed.
+    """Every line that is not a comment, with its `series` and `value`, or else as `malformed_line`.
 
     A series is its metric followed by its labels in order of name, so the order in which a target
     writes them does not matter. Lines that lack the text `containing` are skipped unparsed.
@@ -105,10 +105,6 @@ def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
 
 
 def last_per_slot(samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL) -> DataFrame:
-    """The last sample of each series in each clock slot, with `slot_start`. Safe to apply again."""
-    latest = recency("ts", "scrape_id")
-    return samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start")).agg(
-        F.max("ts").alias("ts"),
-        F.max_by("scrape_id", latest).alias("scrape_id"),
-        F.max_by("value", latest).alias("value"),
-    )
+    """The time and value of each series' last sample in each clock slot."""
+    slots = samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start"))
+    return slots.agg(F.max("ts").alias("ts"), F.max_by("value", recency("ts", "scrape_id")).alias("value"))

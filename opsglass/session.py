@@ -1,9 +1,12 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session, and the folder that its executors share."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,3 +25,20 @@ def build_session(
     """Start or reuse a session. Sizing and the master are left to `spark-submit` unless given."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that every executor can reach.
+
+    The cluster names it in `spark.checkpoint.dir`. Only a local session, whose executors share one
+    disk, falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="opsglass-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder

@@ -1,11 +1,10 @@
-"""Paths on whichever file system the cluster uses, and its shared working folder."""
+"""Paths on whichever file system the cluster uses."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from opsglass.session import shared_folder
 
 
 def child(folder: str, *names: str) -> str:
@@ -36,6 +35,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in a folder that fit a glob pattern, sorted."""
     return [path.rpartition("/")[2] for path in matching(spark, child(folder, pattern))]
@@ -47,23 +52,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that every executor can reach.
-
-    The cluster names it in `spark.checkpoint.dir`. Only a local session, whose executors share one
-    disk, falls back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="opsglass-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder."""
     return child(shared_folder(spark), f"opsglass-{uuid.uuid4().hex}")

@@ -19,13 +19,14 @@ def merge_partials(partials: DataFrame, dest: str, name: str, batch: str, period
 
     The partials are filed in a journal under the batch's name. The periods they touch are then
     rebuilt from the journal with `combine`, and the others are neither listed, read nor written. A
-    replayed batch replaces its own entry, so nothing counts twice, and no row is ever too late.
+    batch that comes again, unchanged or grown, replaces its own entry. So nothing counts twice, and
+    no row is ever too late.
 
     Returns the periods that were rebuilt.
     """
     spark, journal = partials.sparkSession, folders.child(dest, f"{name}_journal")
     entry = f"batch={batch}"
-    partials.write.parquet(folders.child(journal, entry), mode="overwrite", partitionBy=period)
+    replace_partitions(partials, journal, entry, [period])
     touched = folders.names(spark, folders.child(journal, entry), f"{period}=*")
 
     contributions = []
@@ -59,9 +60,7 @@ def write_snapshot(rows: DataFrame, dest: str, name: str) -> None:
     folders.touch(spark, folders.child(path, "_COMPLETE"))
 
 
-def for_each_arrival_day(
-    rows: DataFrame, dest: str, name: str, merge: Callable[[DataFrame, str], object]
-) -> None:
+def for_each_arrival_day(rows: DataFrame, dest: str, name: str, merge: Callable[[DataFrame, str], object]) -> None:
     """Hand the rows to `merge` one UTC day of `ingest_ts` at a time, oldest first.
 
     Each finished day leaves a marker with its row count. A later run resumes with the days that

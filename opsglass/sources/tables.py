@@ -13,7 +13,7 @@ class InputError(ValueError):
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Fail plainly if there is nothing at the path."""
-    if not folders.matching(spark, path):
+    if not folders.any_matching(spark, path):
         raise InputError(f"there is no {what} at {path}")
 
 
@@ -34,15 +34,19 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return found.select(*declared.names) if conforms else found.to(declared)
 
 
-def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single file, as rows of `table`."""
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that land in a folder, or a single file, as rows of `table`.
+
+    If files are there already, their columns are checked before the stream starts.
+    """
     require_path(spark, path, table)
+    single_file = folders.is_file(spark, path)
+    if single_file or folders.any_matching(spark, folders.child(path, "*.parquet")):
+        read_table(spark, path, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if folders.is_file(spark, path):
+    if single_file:
         # The file source takes folders and patterns only, so the name becomes a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"

@@ -32,7 +32,7 @@ def monitor_errors(
         replace_partitions(report, dest, MONITOR_TABLE, ["report_number"])
 
     writer = error_tally(access_logs).writeStream.outputMode("complete").foreachBatch(file_report)
-    return start(writer, dest, MONITOR_TABLE, schedule)
+    return start(access_logs.sparkSession, writer, dest, MONITOR_TABLE, schedule)
 
 
 def worst_endpoints(spark: SparkSession, store: str) -> DataFrame:

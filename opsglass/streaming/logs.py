@@ -25,7 +25,8 @@ def index_events(events: DataFrame, dest: str, schedule: Schedule = EVERY_MINUTE
     The work needs no shuffle, and the file sink's commit log stores each event exactly once.
     """
     writer = route(parsing.process_logs(events)).writeStream.format("parquet").partitionBy(*INDEX_COLUMNS)
-    return start(writer.option("path", folders.child(dest, EVENT_TABLE)), dest, EVENT_TABLE, schedule)
+    writer = writer.option("path", folders.child(dest, EVENT_TABLE))
+    return start(events.sparkSession, writer, dest, EVENT_TABLE, schedule)
 
 
 def ingest_log_stream(

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsglass.functions.times import MINUTE, micros
 from opsglass.sources import folders
+from opsglass.sources.tables import require_path
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,21 @@ EVERY_MINUTE = Schedule()
 CATCH_UP = Schedule(catch_up=True)
 
 
-def start(writer: DataStreamWriter, dest: str, name: str, schedule: Schedule) -> StreamingQuery:
-    """Start a query on a schedule."""
+def start(spark: SparkSession, writer: DataStreamWriter, dest: str, name: str, schedule: Schedule) -> StreamingQuery:
+    """Start a query on a schedule.
+
+    A new checkpoint would number the micro-batches from zero again and silently mix them up with the
+    stored ones, so a destination that a stream has written to insists on an existing checkpoint.
+    """
+    started = folders.child(dest, f"_{name}_started")
     checkpoint = schedule.checkpoint or folders.child(dest, f"{name}_checkpoint")
-    writer = writer.option("checkpointLocation", checkpoint)
-    if schedule.catch_up:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{micros(schedule.every)} microseconds").start()
+    if folders.exists(spark, started):
+        require_path(spark, checkpoint, f"checkpoint of the stream that wrote {name}")
+    interval = f"{micros(schedule.every)} microseconds"
+    trigger = {"availableNow": True} if schedule.catch_up else {"processingTime": interval}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    folders.touch(spark, started)
+    return query
 
 
 def start_batches(
@@ -45,4 +54,4 @@ def start_batches(
     def run(batch: DataFrame, number: int) -> None:
         handle(batch, str(number))
 
-    return start(rows.writeStream.foreachBatch(run), dest, name, schedule)
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(run), dest, name, schedule)

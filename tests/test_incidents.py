@@ -61,6 +61,7 @@ def test_the_investigation_finds_wrong_methods_and_no_attack(misconfigured_clien
         impact.wrong_method_calls(misconfigured_client, rules).select("ip", "endpoint", "method"),
         [("10.0.0.1", "/api/login", "PUT"), ("10.0.0.1", "/api/transfer", "DELETE")],
     )
+    assert_rows(impact.error_latency_range(misconfigured_client, by=[]), [(8, 1278, 1390)])
     flows = impact.incident_impact(misconfigured_client, rules).select("flow", "failures")
     assert_rows(flows, [("login", 3), ("transfer", 2), ("other", 3)])
     assert impact.incident_impact(misconfigured_client, rules, end=at()).count() == 0

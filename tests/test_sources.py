@@ -8,19 +8,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from opsglass.session import shared_folder
 from opsglass.sources import folders, merges, sinks
 from opsglass.sources.log_files import LogSource, read_log_files
-from opsglass.sources.tables import InputError, read_table
+from opsglass.sources.tables import InputError, read_stream, read_table
 from tests.building import at
 from tests.comparing import assert_rows, column_of
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
 
-def test_a_missing_column_is_named(spark, sample, tmp_path):
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_missing_column_is_named(spark, sample, tmp_path, read):
     sample("bank_customers").drop("balance").write.parquet(str(tmp_path / "customers"))
     with pytest.raises(InputError, match="bank_customers .* lacks the columns: balance"):
-        read_table(spark, str(tmp_path / "customers"), "bank_customers")
+        read(spark, str(tmp_path / "customers"), "bank_customers")
 
 
 def test_a_table_is_brought_to_its_declared_schema(spark, sample, tmp_path):
@@ -126,5 +128,5 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.scratch_folder(named).startswith("hdfs:///shared/")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-            folders.shared_folder(stand_in_session(master, {}))
-    assert os.path.isdir(folders.shared_folder(stand_in_session("local[2]", {})))
+            shared_folder(stand_in_session(master, {}))
+    assert os.path.isdir(shared_folder(stand_in_session("local[2]", {})))

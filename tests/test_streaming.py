@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from opsglass.sources.log_files import LogSource
-from opsglass.sources.tables import load_table, read_stream
+from opsglass.sources.tables import InputError, load_table, read_stream
 from opsglass.statements import statement
 from opsglass.streaming import availability, errors, health, logs, metrics
 from opsglass.streaming.running import CATCH_UP, Schedule
@@ -93,6 +93,13 @@ def test_a_small_batch_adds_one_file_per_day_however_many_shuffle_partitions(spa
     assert len(list((tmp_path / "distinct_lines").rglob("*.parquet"))) == 2
 
 
+def test_a_used_destination_refuses_a_new_checkpoint(spark, tmp_path, dest):
+    landing = Landing(spark, tmp_path, "access_logs")
+    availability.watch_recovery(landing.stream, dest, schedule=CATCH_UP).awaitTermination()
+    with pytest.raises(InputError, match="no checkpoint"):
+        availability.watch_recovery(landing.stream, dest, schedule=Schedule(checkpoint=f"{dest}/elsewhere"))
+
+
 def test_an_open_incident_survives_a_restart_and_is_updated_when_it_closes(spark, table, tmp_path, dest):
     landing = Landing(spark, tmp_path, "access_logs")
     rules = table("endpoint_rules", [{"endpoint": "/pay", "flow": "pay"}])
