@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.times import HOUR, MINUTE, floor_time, seconds_between
+from opsglass.operators.lookup import lookup_join
+from opsglass.operators.reuse import materialize
 from opsglass.operators.sequences import with_previous
 from opsglass.operators.temporal import join_next
 from opsglass.plans.banking.investigation import call_availability, has_completed, has_failed
@@ -46,7 +48,9 @@ def failed_transaction_retries(bank_transactions: DataFrame, within: timedelta =
     completed = bank_transactions.where(has_completed()).select(
         *PAYMENT, F.col("id").alias("retry_id"), F.col("created_at").alias("retried_at")
     )
-    retries = join_next(failed, completed, PAYMENT, "created_at", "retried_at", "retry_id", within)
+    # Few completed payments ever failed, and only those need a place on the timeline.
+    candidates = lookup_join(completed, materialize(failed.select(*PAYMENT).distinct()), PAYMENT, "left_semi")
+    retries = join_next(failed, candidates, PAYMENT, "created_at", "retried_at", "retry_id", within)
     wait = seconds_between("created_at", "retried_at")
     return retries.select("id", "account_number", "amount", "retry_id", wait.alias("retry_after_s"))
 

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsglass.functions.times import instant
 from opsglass.operators.filters import range_filter
@@ -15,11 +16,12 @@ STATE_SCHEMA = """
     host string, reading_id bigint, ts timestamp, disk_pct double, mem_pct double, loadavg string,
     cluster_status string
 """
+_NEWEST = ("ts", "reading_id")
 
 
 def latest_readings(host_readings: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each host's newest reading at or before `as_of`, whole: its nulls are not filled in."""
-    return latest_per_key(range_filter(host_readings, "ts", lte=as_of), ["host"], ["ts", "reading_id"])
+    return latest_per_key(range_filter(host_readings, "ts", lte=as_of), ["host"], _NEWEST)
 
 
 def merge_readings(host_readings: DataFrame, dest: str) -> None:
@@ -31,7 +33,12 @@ def merge_readings(host_readings: DataFrame, dest: str) -> None:
 
 def upsert_host_state(host_readings: DataFrame, dest: str) -> DataFrame:
     """Bring the table of current readings up to date, one day of arrivals at a time."""
-    for_each_arrival_day(host_readings, dest, STATE_TABLE, lambda batch, _: merge_readings(batch, dest))
+
+    def daily_latest(readings: DataFrame) -> DataFrame:
+        kept = readings.select("arrival_day", *StructType.fromDDL(STATE_SCHEMA).names)
+        return latest_per_key(kept, ["arrival_day", "host"], _NEWEST)
+
+    for_each_arrival_day(host_readings, dest, STATE_TABLE, daily_latest, lambda batch, _: merge_readings(batch, dest))
     return read_snapshot(host_readings.sparkSession, dest, STATE_TABLE, STATE_SCHEMA)
 
 

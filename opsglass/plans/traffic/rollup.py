@@ -14,21 +14,25 @@ ROLLUP_SCHEMA = """
 """
 
 
-def merge_request_batch(access_logs: DataFrame, dest: str, batch: str) -> None:
-    """Merge one named batch of requests into the hourly summary. Late requests update their hour."""
-    keys = ["day", "hour_start", "endpoint"]
-    partials = (
+def _summarize(access_logs: DataFrame, *keys: str) -> DataFrame:
+    return (
         timed(access_logs)
-        .withColumns({"day": utc_day("ts"), "hour_start": floor_time("ts", HOUR)})
-        .groupBy(*keys)
+        .groupBy(*keys, utc_day("ts").alias("day"), floor_time("ts", HOUR).alias("hour_start"), "endpoint")
         .agg(*request_counts(), F.sum("response_ms").alias("total_ms"), F.max("response_ms").alias("max_ms"))
     )
 
+
+def _merge(summary: DataFrame, dest: str, batch: str) -> None:
     def combine(entries: DataFrame) -> DataFrame:
         latency = F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
-        return entries.groupBy(*keys).agg(*summed_counts(), *latency)
+        return entries.groupBy("day", "hour_start", "endpoint").agg(*summed_counts(), *latency)
+
+    merge_partials(summary, dest, ROLLUP_TABLE, batch, "day", combine)
 
-    merge_partials(partials, dest, ROLLUP_TABLE, batch, "day", combine)
+
+def merge_request_batch(access_logs: DataFrame, dest: str, batch: str) -> None:
+    """Merge one named batch of requests into the hourly summary. Late requests update their hour."""
+    _merge(_summarize(access_logs), dest, batch)
 
 
 def update_hourly_summary(access_logs: DataFrame, dest: str) -> DataFrame:
@@ -38,5 +42,11 @@ def update_hourly_summary(access_logs: DataFrame, dest: str) -> DataFrame:
     """
     untimed = access_logs.where(F.col("ts").isNull()).withColumn("ingest_date", utc_day("ingest_ts"))
     append_new(untimed, dest, "untimed_requests", ["request_id"], ["ingest_date"])
-    for_each_arrival_day(access_logs, dest, ROLLUP_TABLE, lambda rows, day: merge_request_batch(rows, dest, day))
+    for_each_arrival_day(
+        access_logs,
+        dest,
+        ROLLUP_TABLE,
+        condense=lambda requests: _summarize(requests, "arrival_day"),
+        merge=lambda summary, day: _merge(summary, dest, day),
+    )
     return read_stored(access_logs.sparkSession, dest, ROLLUP_TABLE, ROLLUP_SCHEMA)

@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsglass.functions.times import DAY, instant, utc_day
+from opsglass.functions.times import utc_day
+from opsglass.operators.filters import range_filter
+from opsglass.operators.reuse import materialize
 from opsglass.sources import folders
 from opsglass.sources.sinks import read_stored, replace_partitions
 
@@ -60,15 +63,28 @@ def write_snapshot(rows: DataFrame, dest: str, name: str) -> None:
     folders.touch(spark, folders.child(path, "_COMPLETE"))
 
 
-def for_each_arrival_day(rows: DataFrame, dest: str, name: str, merge: Callable[[DataFrame, str], object]) -> None:
+def for_each_arrival_day(
+    rows: DataFrame, dest: str, name: str, condense: Transform, merge: Callable[[DataFrame, str], object]
+) -> None:
     """Hand the rows to `merge` one UTC day of `ingest_ts` at a time, oldest first.
 
+    The source is not scanned again for each day. Instead `condense` reduces the rows of all days at
+    once, keeping them apart by the column `arrival_day`, and the batches are cut from its result.
+
     Each finished day leaves a marker with its row count. A later run resumes with the days that
     have no marker or have grown since. `merge` must be safe to repeat.
     """
-    spark, arrived, progress = rows.sparkSession, F.col("ingest_ts"), folders.child(dest, f"{name}_progress")
-    for day, size in sorted(rows.groupBy(utc_day(arrived)).count().collect()):
-        markers = folders.child(progress, str(day))
-        if size > max(map(int, folders.names(spark, markers)), default=0):
-            merge(rows.where((arrived >= instant(day)) & (arrived < instant(day + DAY))), str(day))
-            folders.touch(spark, folders.child(markers, str(size)))
+    spark, progress = rows.sparkSession, folders.child(dest, f"{name}_progress")
+    dated, arrival_day = rows.withColumn("arrival_day", utc_day("ingest_ts")), F.col("arrival_day")
+
+    def merged_rows(day: date) -> int:
+        return max(map(int, folders.names(spark, folders.child(progress, str(day)))), default=0)
+
+    pending = {day: size for day, size in dated.groupBy(arrival_day).count().collect() if size > merged_rows(day)}
+    if not pending:
+        return
+    recent = range_filter(dated, "ingest_ts", gte=min(pending))
+    batches = materialize(condense(recent.where(arrival_day.isin(*pending))))
+    for day, size in sorted(pending.items()):
+        merge(batches.where(arrival_day == day).drop("arrival_day"), str(day))
+        folders.touch(spark, folders.child(progress, str(day), str(size)))

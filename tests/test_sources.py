@@ -108,7 +108,7 @@ def test_daily_batches_resume_with_unfinished_and_grown_days(frame, dest):
             raise InterruptedError
 
     def run(rows, merge=lambda batch, day: merged.append((day, batch.count()))):
-        merges.for_each_arrival_day(frame("ingest_ts timestamp", rows), dest, "t", merge)
+        merges.for_each_arrival_day(frame("ingest_ts timestamp", rows), dest, "t", lambda whole: whole, merge)
 
     with pytest.raises(InterruptedError):
         run(arrivals, stop_on_tuesday)
