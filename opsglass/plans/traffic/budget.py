@@ -7,7 +7,7 @@ windows here run over one row per flow and clock interval, so they do not grow w
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.times import HOUR, MINUTE, floor_time, micros, shift_time
@@ -24,10 +24,17 @@ def _flow_counts(access_logs: DataFrame, endpoint_rules: DataFrame, interval: ti
     return with_flow(requests, endpoint_rules).groupBy("flow", "start").agg(*request_counts())
 
 
-def _last(period: timedelta | None) -> WindowSpec:
-    """The flow's intervals in the period that ends with the current one; without a period, all so far."""
-    first = 1 - micros(period) if period else Window.unboundedPreceding
-    return Window.partitionBy("flow").orderBy(F.unix_micros("start")).rangeBetween(first, Window.currentRow)
+def _total(count: str, period: timedelta | None) -> Column:
+    """A flow's count in the period that ends with the current interval; without a period, so far.
+
+    It is the difference of two running totals, as a sliding frame would be added up for every row.
+    """
+    in_time = Window.partitionBy("flow").orderBy(F.unix_micros("start"))
+
+    def up_to(offset: int) -> Column:
+        return F.zeroifnull(F.sum(count).over(in_time.rangeBetween(Window.unboundedPreceding, offset)))
+
+    return up_to(0) - up_to(-micros(period)) if period else up_to(0)
 
 
 def _budget_pct(target: float) -> Decimal:
@@ -37,13 +44,12 @@ def _budget_pct(target: float) -> Decimal:
 
 
 def _burn(period: timedelta | None, target: float) -> Column:
-    errors, requests = F.sum("errors").over(_last(period)), F.sum("requests").over(_last(period))
-    return errors * 100 / (requests * float(_budget_pct(target)))
+    return _total("errors", period) * 100 / (_total("requests", period) * float(_budget_pct(target)))
 
 
 def error_budget_burn(access_logs: DataFrame, endpoint_rules: DataFrame, target: float = TARGET_PCT) -> DataFrame:
     """How fast each business flow spends its error budget: over an hour, six hours and to date."""
-    errors, requests = F.sum("errors").over(_last(None)), F.sum("requests").over(_last(None))
+    errors, requests = _total("errors", None), _total("requests", None)
     return _flow_counts(access_logs, endpoint_rules, HOUR).select(
         "flow",
         F.col("start").alias("hour_start"),
