@@ -66,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "health-cycle": events.run_health_cycle,
     "container-states": history.container_health_states,
     "service-outages": history.service_outages,
+    "level-changes": history.level_changes,
     "update-host-state": state.upsert_host_state,
     "silent-hosts": state.silent_hosts,
     "forecast-disks": capacity.disk_full_forecast,

@@ -35,13 +35,16 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: datetime | date) -> Column:
-    """A constant timestamp. A date means its start, and a time without a zone is UTC."""
+def with_zone(moment: datetime | date) -> datetime:
+    """A time that has a zone. A date means its start, and a time without a zone is UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time())
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    return F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def instant(moment: datetime | date) -> Column:
+    """A constant timestamp, read as `with_zone` does."""
+    return F.timestamp_micros(F.lit(micros(with_zone(moment) - _EPOCH)))
 
 
 def shift_time(ts: Column | str, span: timedelta, times: Column | int = 1) -> Column:

@@ -1,4 +1,8 @@
-"""Health over time: container states, service outages and changes of level."""
+"""Health over time: container states, service outages and changes of level.
+
+A task holds one `slice_width` of a host's history at a time. Narrow it if a single host reports
+more in that time than a task should sort; it never changes a result.
+"""
 
 from datetime import timedelta
 
@@ -27,7 +31,10 @@ def _probe_outcomes(container_probes: DataFrame, timeout_s: float) -> DataFrame:
 
 
 def container_health_states(
-    container_probes: DataFrame, retries: int = PROBE_RETRIES, timeout_s: float = PROBE_TIMEOUT_S
+    container_probes: DataFrame,
+    retries: int = PROBE_RETRIES,
+    timeout_s: float = PROBE_TIMEOUT_S,
+    slice_width: timedelta = _PROBE_SLICE,
 ) -> DataFrame:
     """Each container's state after each of its probes.
 
@@ -35,17 +42,20 @@ def container_health_states(
     probes have all failed. A probe that runs past the timeout fails whatever its exit code.
     """
     probes = _probe_outcomes(container_probes, timeout_s)
-    streaks = with_streak(probes, _CONTAINER, ["ts", "probe_id"], "succeeded", floor_time("ts", _PROBE_SLICE))
+    streaks = with_streak(probes, _CONTAINER, ["ts", "probe_id"], "succeeded", floor_time("ts", slice_width))
     state = F.when(F.col("streak") >= retries, "unhealthy").when(F.col("was_reset"), "healthy").otherwise("starting")
     return streaks.select("probe_id", *_CONTAINER, "ts", F.col("streak").alias("failing_streak"), state.alias("state"))
 
 
 def container_outages(
-    container_probes: DataFrame, retries: int = PROBE_RETRIES, timeout_s: float = PROBE_TIMEOUT_S
+    container_probes: DataFrame,
+    retries: int = PROBE_RETRIES,
+    timeout_s: float = PROBE_TIMEOUT_S,
+    slice_width: timedelta = _PROBE_SLICE,
 ) -> DataFrame:
     """Every run of failed probes that was long enough to make a container unhealthy."""
     probes = _probe_outcomes(container_probes, timeout_s)
-    runs = find_runs(probes, _CONTAINER, "ts", "probe_id", ~F.col("succeeded"), {}, floor_time("ts", _PROBE_SLICE))
+    runs = find_runs(probes, _CONTAINER, "ts", "probe_id", ~F.col("succeeded"), {}, floor_time("ts", slice_width))
     return runs.where(F.col("length") >= retries).select(
         *_CONTAINER,
         F.col("probe_id").alias("first_probe_id"),
@@ -55,12 +65,14 @@ def container_outages(
     )
 
 
-def service_outages(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+def service_outages(
+    host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES, slice_width: timedelta = _READING_SLICE
+) -> DataFrame:
     """Every unbroken run of failed probes of a service, its time to recovery and its restarts."""
     probes = distinct_readings(host_readings).select("host", "ts", "reading_id", F.inline(rules.probed_services()))
     down = F.col("probe_rc") != 0
     restarts = {"good_restarts": F.col("restart_rc") == 0, "failed_restarts": F.col("restart_rc") != 0}
-    runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, floor_time("ts", _READING_SLICE))
+    runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, floor_time("ts", slice_width))
     return runs.select(
         "host",
         "service",
@@ -93,7 +105,9 @@ def service_reliability(
     )
 
 
-def level_changes(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+def level_changes(
+    host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES, slice_width: timedelta = _READING_SLICE
+) -> DataFrame:
     """The readings at which a host's disk, memory or cluster level changes: the ones worth paging for.
 
     A host is taken to start healthy, so its first reading counts only if it is not.
@@ -110,7 +124,7 @@ def level_changes(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES)
         .unpivot(reading, list(level_of), "check_name", "level")
         .where(F.col("level").isNotNull())
     )
-    previous, slice_by = F.col("previous.level"), floor_time("ts", _READING_SLICE)
+    previous, slice_by = F.col("previous.level"), floor_time("ts", slice_width)
     changed = F.col("level") != F.coalesce(previous, F.lit(INFO))
     changes = with_previous(levels, ["host", "check_name"], ["ts", "reading_id"], ["level"], slice_by, changed)
     return changes.select("reading_id", "check_name", "host", "ts", previous.alias("previous_level"), "level")

@@ -63,6 +63,7 @@ def read_data_view(
     """Read the indices that fit a name pattern such as `syslog-*` and a range of days as one table.
 
     Both conditions are on partition columns, so the files of other indices are never opened.
+    `table` can also name the event-time table or one that a log stream writes.
     """
     stored = read_stored(spark, store, table, LOG_SCHEMA).select(index_name(), "*")
     fitting = stored.where(glob_match(F.col("index_name"), pattern))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import int_div
-from opsglass.functions.times import instant, micros, shift_time
+from opsglass.functions.times import instant, micros, shift_time, with_zone
 from opsglass.operators.filters import range_filter
 from opsglass.operators.sequences import episode_number
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL
@@ -32,6 +32,7 @@ def target_liveness(
     Targets that never answered are included. Slots travel through the join as bit masks, so the
     full grid of targets and slots is laid out only at the end and is never shuffled.
     """
+    start, end = with_zone(start), with_zone(end)
     if end <= start:
         raise ValueError("the end must lie after the start")
     slots = -((start - end) // interval)

@@ -15,32 +15,33 @@ from opsglass.sources.sinks import append_new, read_stored
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start, start_batches
 
 EVENT_TABLE = "log_events"
+FILE_EVENT_TABLE = "log_file_events"
 LINE_TABLE = "distinct_lines"
 LINE_SCHEMA = "line_id bigint, host string, log_type string, ingest_ts timestamp, message string"
 
 
-def index_events(events: DataFrame, dest: str, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+def index_events(events: DataFrame, dest: str, table: str, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
     """Parse, tag and route any stream that has `log_type`, `ingest_ts` and `message`.
 
     The work needs no shuffle, and the file sink's commit log stores each event exactly once.
     """
     writer = route(parsing.process_logs(events)).writeStream.format("parquet").partitionBy(*INDEX_COLUMNS)
-    writer = writer.option("path", folders.child(dest, EVENT_TABLE))
-    return start(events.sparkSession, writer, dest, EVENT_TABLE, schedule)
+    writer = writer.option("path", folders.child(dest, table))
+    return start(events.sparkSession, writer, dest, table, schedule)
 
 
 def ingest_log_stream(
     raw_logs: DataFrame, json_payloads: DataFrame, dest: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
     """Continuously store shipped lines and JSON log events in daily indices, unreadable ones too."""
-    return index_events(parsing.merge_sources(raw_logs, json_payloads), dest, schedule)
+    return index_events(parsing.merge_sources(raw_logs, json_payloads), dest, EVENT_TABLE, schedule)
 
 
 def ingest_log_files(
     spark: SparkSession, sources: Sequence[LogSource], dest: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
     """Continuously store the lines of the log files that land in some folders in daily indices."""
-    return index_events(read_log_files(spark, sources, streaming=True), dest, schedule)
+    return index_events(read_log_files(spark, sources, streaming=True), dest, FILE_EVENT_TABLE, schedule)
 
 
 def index_tag_counts(spark: SparkSession, store: str) -> DataFrame:

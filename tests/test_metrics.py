@@ -50,7 +50,8 @@ def test_histogram_quantiles_are_interpolated_and_stop_at_the_last_finite_bound(
 def test_liveness_slots_run_from_the_given_start(table):
     fleet = table("fleet_hosts", [{"host": "web-1", "targets": [{"instance": "web-1:9100"}]}])
     pages = table("metric_scrapes", scrapes("early", "", None, None, "last", "late", step=10))
-    slots = targets.target_liveness(fleet, pages, at(seconds=7), at(seconds=45), timedelta(seconds=15))
+    start_without_zone = at(seconds=7).replace(tzinfo=None)
+    slots = targets.target_liveness(fleet, pages, start_without_zone, at(seconds=45), timedelta(seconds=15))
     assert_rows(slots.select("slot_start", "up"), [(at(seconds=7), 1), (at(seconds=22), 0), (at(seconds=37), 1)])
 
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from opsglass.plans.logs.indices import read_data_view
 from opsglass.sources.log_files import LogSource
 from opsglass.sources.tables import InputError, load_table, read_stream
 from opsglass.statements import statement
@@ -127,4 +128,5 @@ def test_log_files_are_indexed_once_as_they_land(spark, tmp_path, dest):
         # The log line is made up for the test.
         (tmp_path / "landing" / name).write_text(f"2026-03-02T10:00:00Z web-1 app: {name} failed\n\n")
         logs.ingest_log_files(spark, [LogSource("syslog", f"{dest}/landing")], dest, CATCH_UP).awaitTermination()
-    assert column_of(spark.read.parquet(f"{dest}/log_events"), "text", "text") == ["first failed", "second failed"]
+    stored = read_data_view(spark, dest, "syslog-*", table=logs.FILE_EVENT_TABLE)
+    assert column_of(stored, "text", "text") == ["first failed", "second failed"]
