@@ -28,6 +28,8 @@ def fit_classifier(examples: DataFrame, is_positive: Column, penalty: float) ->
         .unionByName(prior.select("features", F.col("id").cast("double").alias("label")))
         .groupBy("features", "label")
         .count()
+        # A fixed order keeps floating-point sums, and with them the model, the same from run to run.
+        .sortWithinPartitions("label", "features")
     )
     learner = LogisticRegression(
         weightCol="count", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4

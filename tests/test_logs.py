@@ -54,6 +54,21 @@ def test_ingest_routes_by_arrival_keeps_repeats_and_adds_nothing_on_a_rerun(tabl
     assert_rows(stored, [("syslog-2026.03.03", "web-1")] * 2 + [("unknown-2026.03.02", None)])
 
 
+def test_log_types_that_are_awkward_as_folder_names_survive_a_rerun(table, dest):
+    kinds = ["通知 é", " padded ", "a/../b", "100%", "x*{y,z}[0]", "_hidden", ".", "null", "line\nbreak"]
+    lines = table("raw_logs", [{"log_type": kind} for kind in kinds])
+    indices.ingest_logs(lines, dest)
+    assert column_of(indices.ingest_logs(lines, dest), "log_type", "line_id") == kinds
+
+
+def test_very_long_lines_are_matched_whole(table):
+    filler = "🙂 [x:y] 2026-03-02 a\r" * 100_000
+    lines = [syslog(f"{filler} failed"), {"log_type": "syslog", "message": filler + syslog("late error")["message"]}]
+    lines.append({"log_type": "apache_error", "message": f"{APACHE_TIME} [{filler}:error] [pid"})
+    found = parsing.error_lines(table("raw_logs", lines))
+    assert column_of(found, "text", "line_id") == [f"{filler} failed", "late error"]
+
+
 def test_a_view_leaves_other_indices_unread(spark, table, dest, tmp_path):
     lines = [{"log_type": kind, "ingest_ts": at(days=day)} for kind in ("syslog", "audit") for day in (0, 1)]
     indices.ingest_logs(table("raw_logs", lines), dest)
