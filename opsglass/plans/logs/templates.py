@@ -34,12 +34,18 @@ def mine_templates(
     label = F.col("triage_label")
     distinct_lines = raw_logs.select("line_id", "log_type", "ingest_ts", "message", label).distinct()
     content = F.coalesce("text", "message")
-    flags = (F.lit(True), ~F.col("parsed"), is_error_line(), label.eqNullSafe("real"), label.eqNullSafe("noise"))
+    counted = {
+        "line_count": F.lit(True),
+        "unparsed_lines": ~F.col("parsed"),
+        "error_lines": is_error_line(),
+        "labelled_real": label.eqNullSafe("real"),
+        "labelled_noise": label.eqNullSafe("noise"),
+    }
     templates = _regroup(
         process_logs(distinct_lines).select(
             "log_type",
             F.regexp_replace(mask_numbers(content), _CALENDAR_WORD, WILDCARD).alias("template"),
-            *[flag.cast("long").alias(name) for name, flag in zip(_COUNTS, flags)],
+            *[counted[name].cast("long").alias(name) for name in _COUNTS],
             F.col("ingest_ts").alias("first_seen"),
             F.col("ingest_ts").alias("last_seen"),
             content.alias("example"),
@@ -50,9 +56,8 @@ def mine_templates(
 
     labelled = F.col("labelled_real") + F.col("labelled_noise")
     is_noise = (labelled >= min_support) & (F.col("labelled_noise") >= labelled * noise_share)
-    proposal = F.when(is_noise & (F.col("error_lines") > 0), "noise rule").when(
-        F.col("unparsed_lines") >= min_support, "parsing rule"
-    )
+    is_unparsed = F.col("unparsed_lines") >= min_support
+    proposal = F.when(is_noise & (F.col("error_lines") > 0), "noise rule").when(is_unparsed, "parsing rule")
     return templates.withColumns({"regex": template_regex(F.col("template")), "proposal": proposal})
 
 

@@ -70,5 +70,6 @@ def downsample(metric_scrapes: DataFrame, dest: str, window: timedelta = SUMMARY
         )
         .withColumn("period", F.unix_seconds("window_start"))
     )
-    replace_partitions(summaries, dest, SUMMARY_TABLE, ["period"])
+    # A week has two thousand windows, and without rebalancing every task would write to each.
+    replace_partitions(summaries.hint("rebalance", "period"), dest, SUMMARY_TABLE, ["period"])
     return read_stored(metric_scrapes.sparkSession, dest, SUMMARY_TABLE, summaries.schema).drop("period")

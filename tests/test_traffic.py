@@ -95,6 +95,15 @@ def test_exported_documents_decode_to_the_stored_values(spark, data_dir, dest):
     assert {number: (folder, json.loads(document)) for number, folder, document in exported} == expected
 
 
+def test_exported_documents_are_taken_in_again_with_only_the_error_flag_derived_anew(spark, odd_dir, dest):
+    timed = slo.timed(load_table(spark, odd_dir, "access_logs"))
+    payloads = documents.export_requests(timed, dest).select(
+        "request_id", F.lit("requests").alias("channel"), F.col("document").alias("body")
+    )
+    sent = timed.drop("host", "ingest_ts").withColumn("is_error", F.col("status") >= 400)
+    assert_rows(documents.decode_requests(payloads).select(*sent.columns), rows_of(sent))
+
+
 def test_an_export_replaces_the_one_before(table, dest):
     documents.export_requests(table("access_logs", [{}, {}]), dest)
     again = documents.export_requests(table("access_logs", [{"ingest_ts": at(days=1)}]), dest)
