@@ -28,10 +28,13 @@ def _plain(value):
     return value
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in order, with times in UTC whatever the zone of the machine."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
+    return list(zip(*[map(_plain, column.to_pylist()) for column in _as_table(result).columns]))
 
 
 def column_of(result: DataFrame, name: str, order_by: str | None = None) -> list:
@@ -70,8 +73,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Check that a result has the columns, types and rows that a statement gives."""
-    found, expected = result.toArrow(), run_sql(sql, data_dir)
+    found, expected = _as_table(result), run_sql(sql, data_dir)
     assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
     assert_rows(found, rows_of(expected))

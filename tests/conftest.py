@@ -12,7 +12,8 @@ from tests.odd_tables import OddTables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    session = build_session("opsglass tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.ui.retainedExecutions": "50"}
+    session = build_session("opsglass tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

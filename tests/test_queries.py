@@ -1,5 +1,7 @@
 """Every named query against its independent DuckDB statement, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from opsglass.catalog import QUERIES
@@ -9,21 +11,42 @@ from tests.comparing import assert_matches_sql
 STATED = sorted(set(QUERIES) & set(statement_names()))
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
+# The odd tables are read in an odd time zone, and joined as if they were too large to broadcast.
+SETTINGS = {
+    "sample_dir": {},
+    "odd_dir": {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.opsglass.broadcastBytes": "-1",
+    },
+    "empty_dir": {},
+}
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def results(request, spark):
+    """A folder of tables and the outcome of each selected query on it.
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_tables_in_another_time_zone_and_without_broadcasts(spark, odd_dir, configure, no_broadcast, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "3"})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)
+    Such small queries spend their time being planned, so they run side by side.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS[request.param].items():
+        session.conf.set(setting, value)
+    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+
+    def run(name):
+        return QUERIES[name](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        outcomes = {name: (streams if name.startswith("stream") else batches).submit(run, name) for name in selected}
+    return data_dir, outcomes
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), statement(name), empty_dir)
+def test_query_matches_its_statement(results, name):
+    data_dir, outcomes = results
+    assert_matches_sql(outcomes[name].result(), statement(name), data_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
