@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.session import shared_folder
+from opsglass.sources import folders
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,6 +16,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller, and readers skip the columns that they do not need."""
+    path = folders.scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several outputs are written from them. Lost blocks are recomputed."""

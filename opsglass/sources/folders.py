@@ -1,6 +1,7 @@
 """Paths on whichever file system the cluster uses."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, for libraries that do not know the cluster's default."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder."""
     return child(shared_folder(spark), f"opsglass-{uuid.uuid4().hex}")
