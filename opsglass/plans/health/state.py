@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsglass.functions.times import instant
+from opsglass.functions.times import instant, recency, utc_day
 from opsglass.operators.filters import range_filter
+from opsglass.operators.lookup import lookup_join
 from opsglass.operators.ranking import latest_per_key
-from opsglass.sources.merges import for_each_arrival_day, read_snapshot, write_snapshot
+from opsglass.operators.reuse import materialize
+from opsglass.sources.merges import read_snapshot, write_snapshot
 
 STATE_TABLE = "host_state"
 STATE_SCHEMA = """
@@ -20,25 +22,32 @@ _NEWEST = ("ts", "reading_id")
 
 
 def latest_readings(host_readings: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Each host's newest reading at or before `as_of`, whole: its nulls are not filled in."""
-    return latest_per_key(range_filter(host_readings, "ts", lte=as_of), ["host"], _NEWEST)
+    """Each host's newest reading at or before `as_of`, whole: its nulls are not filled in.
+
+    The newest ids are found first, so the other readings' lists are never sorted or shuffled.
+    """
+    known = range_filter(host_readings, "ts", lte=as_of)
+    newest = materialize(known.groupBy("host").agg(F.max_by("reading_id", recency(*_NEWEST)).alias("reading_id")))
+    return lookup_join(known, newest, ["host", "reading_id"], "left_semi").distinct()
 
 
 def merge_readings(host_readings: DataFrame, dest: str) -> None:
     """Merge one batch into the stored host state. A late, older reading never replaces a newer one."""
     state = read_snapshot(host_readings.sparkSession, dest, STATE_TABLE, STATE_SCHEMA)
-    merged = latest_readings(state.unionByName(host_readings.select(*state.columns)))
+    merged = latest_per_key(state.unionByName(host_readings.select(*state.columns)), ["host"], _NEWEST)
     write_snapshot(merged, dest, STATE_TABLE)
 
 
 def upsert_host_state(host_readings: DataFrame, dest: str) -> DataFrame:
-    """Bring the table of current readings up to date, one day of arrivals at a time."""
-
-    def daily_latest(readings: DataFrame) -> DataFrame:
-        kept = readings.select("arrival_day", *StructType.fromDDL(STATE_SCHEMA).names)
-        return latest_per_key(kept, ["arrival_day", "host"], _NEWEST)
+    """Bring the table of current readings up to date, one day of arrivals at a time.
 
-    for_each_arrival_day(host_readings, dest, STATE_TABLE, daily_latest, lambda batch, _: merge_readings(batch, dest))
+    Merging a reading again changes nothing, so every day that is given is merged, seen or not.
+    """
+    arrival_day = utc_day("ingest_ts").alias("arrival_day")
+    arrivals = host_readings.select(arrival_day, *StructType.fromDDL(STATE_SCHEMA).names)
+    batches = materialize(latest_per_key(arrivals, ["arrival_day", "host"], _NEWEST))
+    for (day,) in sorted(batches.select("arrival_day").distinct().collect()):
+        merge_readings(batches.where(F.col("arrival_day") == day), dest)
     return read_snapshot(host_readings.sparkSession, dest, STATE_TABLE, STATE_SCHEMA)
 
 

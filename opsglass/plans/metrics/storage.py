@@ -1,8 +1,9 @@
 """The stored metric tables: every sample, and five-minute summaries for the long term."""
 
+import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite
@@ -19,7 +20,8 @@ from opsglass.plans.metrics.samples import (
     scrape_lines,
 )
 from opsglass.plans.metrics.targets import scrape_targets
-from opsglass.sources.sinks import append_new, read_stored, replace_partitions
+from opsglass.sources.merges import merge_partials
+from opsglass.sources.sinks import HOURLY, append_new, hour_of, read_stored
 
 SAMPLE_TABLE = "samples"
 SUMMARY_TABLE = "sample_summaries"
@@ -51,9 +53,10 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
 
 
 def downsample(metric_scrapes: DataFrame, dest: str, window: timedelta = SUMMARY_WINDOW) -> DataFrame:
-    """Store one summary per series and clock window, in place of the windows that the scrapes cover.
+    """Store one summary per series and clock window, in place of those that the scrapes cover.
 
-    NaN and infinite samples are counted but kept out of the statistics.
+    Series that the scrapes do not mention keep their summaries. NaN and infinite samples are counted
+    but kept out of the statistics.
     """
     value = F.col("value")
     finite = F.when(is_finite(value), value)
@@ -68,8 +71,12 @@ def downsample(metric_scrapes: DataFrame, dest: str, window: timedelta = SUMMARY
             F.avg(finite).alias("mean_value"),
             F.max_by(value, F.when(is_finite(value), recency("ts", "scrape_id"))).alias("latest_value"),
         )
-        .withColumn("period", F.unix_seconds("window_start"))
     )
-    # A week has two thousand windows, and without rebalancing every task would write to each.
-    replace_partitions(summaries.hint("rebalance", "period"), dest, SUMMARY_TABLE, ["period"])
-    return read_stored(metric_scrapes.sparkSession, dest, SUMMARY_TABLE, summaries.schema).drop("period")
+
+    def prefer_fresh(entries: DataFrame) -> DataFrame:
+        replaced = F.max("fresh").over(Window.partitionBy("instance", "series", "window_start"))
+        return entries.withColumn("wins", F.col("fresh") == replaced).where("wins").drop("fresh", "wins")
+
+    hourly = summaries.withColumns(hour_of("window_start"))
+    merge_partials(hourly, dest, SUMMARY_TABLE, uuid.uuid4().hex, HOURLY, prefer_fresh)
+    return read_stored(metric_scrapes.sparkSession, dest, SUMMARY_TABLE, summaries.schema)

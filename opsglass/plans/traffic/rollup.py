@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsglass.functions.times import HOUR, floor_time, utc_day
 from opsglass.plans.traffic.slo import request_counts, summed_counts, timed
-from opsglass.sources.merges import for_each_arrival_day, merge_partials
+from opsglass.sources.merges import merge_unseen
 from opsglass.sources.sinks import append_new, read_stored
 
 ROLLUP_TABLE = "hourly_requests"
@@ -14,39 +14,25 @@ ROLLUP_SCHEMA = """
 """
 
 
-def _summarize(access_logs: DataFrame, *keys: str) -> DataFrame:
-    return (
-        timed(access_logs)
-        .groupBy(*keys, utc_day("ts").alias("day"), floor_time("ts", HOUR).alias("hour_start"), "endpoint")
-        .agg(*request_counts(), F.sum("response_ms").alias("total_ms"), F.max("response_ms").alias("max_ms"))
-    )
-
-
-def _merge(summary: DataFrame, dest: str, batch: str) -> None:
-    def combine(entries: DataFrame) -> DataFrame:
-        latency = F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
-        return entries.groupBy("day", "hour_start", "endpoint").agg(*summed_counts(), *latency)
-
-    merge_partials(summary, dest, ROLLUP_TABLE, batch, "day", combine)
-
-
-def merge_request_batch(access_logs: DataFrame, dest: str, batch: str) -> None:
-    """Merge one named batch of requests into the hourly summary. Late requests update their hour."""
-    _merge(_summarize(access_logs), dest, batch)
-
-
 def update_hourly_summary(access_logs: DataFrame, dest: str) -> DataFrame:
     """Bring the hourly summary per endpoint up to date, one day of arrivals at a time.
 
-    Requests without a time belong to no hour and are set aside in `untimed_requests`.
+    Every request counts once, in whichever load and however late it comes. Requests without a time
+    belong to no hour and are set aside in `untimed_requests`.
     """
     untimed = access_logs.where(F.col("ts").isNull()).withColumn("ingest_date", utc_day("ingest_ts"))
     append_new(untimed, dest, "untimed_requests", ["request_id"], ["ingest_date"])
-    for_each_arrival_day(
-        access_logs,
-        dest,
-        ROLLUP_TABLE,
-        condense=lambda requests: _summarize(requests, "arrival_day"),
-        merge=lambda summary, day: _merge(summary, dest, day),
-    )
+    merge_unseen(timed(access_logs), "request_id", dest, ROLLUP_TABLE, ["day"], _summarize, _add_up, day_by_day=True)
     return read_stored(access_logs.sparkSession, dest, ROLLUP_TABLE, ROLLUP_SCHEMA)
+
+
+def _summarize(requests: DataFrame) -> DataFrame:
+    hour_start = floor_time("ts", HOUR).alias("hour_start")
+    latency = F.sum("response_ms").alias("total_ms"), F.max("response_ms").alias("max_ms")
+    hours = requests.groupBy("batch", utc_day("ts").alias("day"), hour_start, "endpoint")
+    return hours.agg(*request_counts(), *latency)
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    latency = F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
+    return entries.groupBy("day", "hour_start", "endpoint").agg(*summed_counts(), *latency)

@@ -10,7 +10,8 @@ from opsglass.operators.filters import range_filter
 from opsglass.operators.ranking import frequent_values, merge_group
 from opsglass.operators.sequences import so_far
 from opsglass.plans.traffic.slo import timed
-from opsglass.sources.sinks import read_stored, replace_partitions
+from opsglass.sources.merges import merge_unseen
+from opsglass.sources.sinks import read_stored
 
 LATENCY_TABLE = "daily_latency_sketches"
 CLIENT_TABLE = "daily_client_sketches"
@@ -22,16 +23,17 @@ _HLL_BITS = 16
 
 
 def summarize_latency(access_logs: DataFrame, dest: str) -> DataFrame:
-    """Store a KLL sketch of each day's response times, replacing the days that the requests cover."""
-    daily = (
-        timed(access_logs)
-        .where(F.col("response_ms").isNotNull())
-        .groupBy(utc_day("ts").alias("day"), merge_group())
-        .agg(F.kll_sketch_agg_bigint("response_ms", _KLL_SIZE).alias("sketch"))
-        .groupBy("day")
-        .agg(F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
-    )
-    replace_partitions(daily, dest, LATENCY_TABLE, ["day"])
+    """Add the requests that are new to a stored KLL sketch of each day's response times."""
+
+    def merged(sketches: DataFrame, *keys: str) -> DataFrame:
+        return sketches.groupBy(*keys, "day").agg(F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+
+    def sketched(requests: DataFrame) -> DataFrame:
+        parts = requests.groupBy("batch", utc_day("ts").alias("day"), merge_group())
+        return merged(parts.agg(F.kll_sketch_agg_bigint("response_ms", _KLL_SIZE).alias("sketch")), "batch")
+
+    measured = timed(access_logs).where(F.col("response_ms").isNotNull())
+    merge_unseen(measured, "request_id", dest, LATENCY_TABLE, ["day"], sketched, merged)
     return latency_from_summaries(access_logs.sparkSession, dest)
 
 
@@ -54,26 +56,27 @@ def latency_from_summaries(
 
 
 def summarize_clients(access_logs: DataFrame, dest: str) -> DataFrame:
-    """Store HyperLogLog sketches of each day's clients and of those who met an error."""
+    """Add the requests that are new to HyperLogLog sketches of each day's clients, and of those with an error."""
     # The sketch skips empty text, so it is fed hashes to let the empty address count as a client.
     client = F.xxhash64("ip")
-    daily = (
-        timed(access_logs)
-        .where(F.col("ip").isNotNull())
-        .groupBy(utc_day("ts").alias("day"), merge_group())
-        .agg(
-            F.count("*").alias("requests"),
-            F.hll_sketch_agg(client, _HLL_BITS).alias("clients"),
-            F.hll_sketch_agg(F.when(F.col("is_error"), client), _HLL_BITS).alias("clients_hit"),
-        )
-        .groupBy("day")
-        .agg(
+
+    def merged(sketches: DataFrame, *keys: str) -> DataFrame:
+        return sketches.groupBy(*keys, "day").agg(
             F.sum("requests").alias("requests"),
             F.hll_union_agg("clients").alias("clients"),
             F.hll_union_agg("clients_hit").alias("clients_hit"),
         )
-    )
-    replace_partitions(daily, dest, CLIENT_TABLE, ["day"])
+
+    def sketched(requests: DataFrame) -> DataFrame:
+        parts = requests.groupBy("batch", utc_day("ts").alias("day"), merge_group()).agg(
+            F.count("*").alias("requests"),
+            F.hll_sketch_agg(client, _HLL_BITS).alias("clients"),
+            F.hll_sketch_agg(F.when(F.col("is_error"), client), _HLL_BITS).alias("clients_hit"),
+        )
+        return merged(parts, "batch")
+
+    addressed = timed(access_logs).where(F.col("ip").isNotNull())
+    merge_unseen(addressed, "request_id", dest, CLIENT_TABLE, ["day"], sketched, merged)
     return clients_from_summaries(access_logs.sparkSession, dest)
 
 

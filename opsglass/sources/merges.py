@@ -1,90 +1,117 @@
 """Keeping stored tables up to date batch by batch, so that stops and replays do no harm."""
 
-import re
-from collections.abc import Callable
-from datetime import date
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsglass.functions.times import utc_day
-from opsglass.operators.filters import range_filter
-from opsglass.operators.reuse import materialize
+from opsglass.operators.reuse import cached, materialize
 from opsglass.sources import folders
-from opsglass.sources.sinks import read_stored, replace_partitions
+from opsglass.sources.sinks import read_partitions, read_stored, replace_partitions, touched_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A snapshot's folders are used in turn, so a reader has this many versions' time to finish.
+SNAPSHOT_VERSIONS = 4
 
-def merge_partials(partials: DataFrame, dest: str, name: str, batch: str, period: str, combine: Transform) -> list[str]:
-    """Fold one batch's partial aggregates into a table that is partitioned by a `period` column.
 
-    The partials are filed in a journal under the batch's name. The periods they touch are then
-    rebuilt from the journal with `combine`, and the others are neither listed, read nor written. A
-    batch that comes again, unchanged or grown, replaces its own entry. So nothing counts twice, and
-    no row is ever too late.
+def merge_partials(
+    partials: DataFrame, dest: str, name: str, batch: str, periods: Sequence[str], combine: Transform
+) -> DataFrame:
+    """Fold one batch's partial aggregates into a table of running totals, partitioned by `periods`.
 
-    Returns the periods that were rebuilt.
+    `combine` gets the partials, marked as `fresh`, together with the stored totals of the periods that
+    they touch. No other period is listed, read or written, so the table's age costs nothing and no row
+    is ever too late. The new totals are first staged under the batch's name and then copied into place.
+    After a stop the copying is finished first, and if the latest batch comes again it is not added twice.
+
+    Returns the new totals of the touched periods, with the columns of the partials.
     """
-    spark, journal = partials.sparkSession, folders.child(dest, f"{name}_journal")
-    entry = f"batch={batch}"
-    replace_partitions(partials, journal, entry, [period])
-    touched = folders.names(spark, folders.child(journal, entry), f"{period}=*")
+    spark, table = partials.sparkSession, folders.child(dest, name)
+    if _finish_staged(spark, dest, name, periods) != batch:
+        with cached(partials):
+            stored = read_partitions(spark, table, touched_partitions(partials, table, periods), partials.schema)
+            entries = stored.withColumn("fresh", F.lit(False)).unionByName(partials.withColumn("fresh", F.lit(True)))
+            write_snapshot(combine(entries).hint("rebalance", *periods), dest, _staging(name), batch)
+        _finish_staged(spark, dest, name, periods)
+    return read_snapshot(spark, dest, _staging(name), partials.schema)
+
+
+def merge_unseen(
+    rows: DataFrame,
+    row_id: str,
+    dest: str,
+    name: str,
+    periods: Sequence[str],
+    condense: Transform,
+    combine: Transform,
+    day_by_day: bool = False,
+) -> None:
+    """Merge into a table of running totals the rows whose `row_id` it has not counted yet.
 
-    contributions = []
-    for partition in touched:
-        # Empty markers record which batches have added to a period.
-        markers = folders.child(journal, "_contributors", partition)
-        folders.touch(spark, folders.child(markers, entry))
-        contributions += [folders.child(journal, other, partition) for other in folders.names(spark, markers)]
-    if contributions:
-        filed = spark.read.schema(partials.schema).option("basePath", journal).parquet(*contributions)
-        replace_partitions(combine(filed.select(*partials.columns)), dest, name, [period])
-    return [partition.removeprefix(f"{period}=") for partition in touched]
+    Loads may overlap, repeat or bring a day in parts. A ledger keeps the ids by UTC day of `ingest_ts`,
+    and a batch's ids take effect there only once its totals are in place. `condense` reduces rows to
+    partials for `merge_partials`, keeping them apart by the column `batch`. The whole load is one batch,
+    or with `day_by_day` each day of arrivals is.
+    """
+    spark, ledger = rows.sparkSession, folders.child(dest, f"{name}_ledger")
 
+    def receipt(batch: str) -> str:
+        return folders.child(ledger, "_merged", batch)
 
-def _versions(spark: SparkSession, dest: str, name: str, *inside: str) -> list[int]:
-    found = folders.matching(spark, folders.child(dest, name, "version-*", *inside))
-    return [int(re.findall(r"/version-(\d+)", path)[-1]) for path in found]
+    if latest := _finish_staged(spark, dest, name, periods):
+        folders.touch(spark, receipt(latest))
 
+    unseen = rows.withColumn("arrival_day", utc_day("ingest_ts"))
+    entries = touched_partitions(unseen, ledger, ["arrival_day"], "batch=*")
+    if merged := [entry for entry in entries if folders.exists(spark, receipt(entry.rpartition("=")[2]))]:
+        unseen = unseen.join(read_partitions(spark, ledger, merged, rows.select(row_id).schema), row_id, "left_anti")
+    day = F.col("arrival_day") if day_by_day else F.lit(None)
+    unseen = unseen.withColumn("batch", F.concat_ws("-", day, F.lit(str(uuid.uuid4()))))
 
-def read_snapshot(spark: SparkSession, dest: str, name: str, schema: StructType | str) -> DataFrame:
-    """The newest completely written version of a snapshot table; empty before the first."""
-    newest = max(_versions(spark, dest, name, "_COMPLETE"), default=0)
-    return read_stored(spark, dest, f"{name}/version-{newest}", schema)
+    ids = unseen.select(row_id, "arrival_day", "batch")
+    replace_partitions(ids, dest, f"{name}_ledger", ["arrival_day", "batch"])
+    partials = materialize(condense(unseen))
+    for (batch,) in sorted(partials.select("batch").distinct().collect()):
+        merge_partials(partials.where(F.col("batch") == batch).drop("batch"), dest, name, batch, periods, combine)
+        folders.touch(spark, receipt(batch))
 
 
-def write_snapshot(rows: DataFrame, dest: str, name: str) -> None:
-    """Write the next version of a table beside the current one, which stays readable meanwhile."""
-    spark = rows.sparkSession
-    path = folders.child(dest, name, f"version-{max(_versions(spark, dest, name), default=0) + 1}")
-    rows.write.parquet(path)
-    folders.touch(spark, folders.child(path, "_COMPLETE"))
+def _staging(name: str) -> str:
+    return f"{name}_staging"
 
 
-def for_each_arrival_day(
-    rows: DataFrame, dest: str, name: str, condense: Transform, merge: Callable[[DataFrame, str], object]
-) -> None:
-    """Hand the rows to `merge` one UTC day of `ingest_ts` at a time, oldest first.
+def _finish_staged(spark: SparkSession, dest: str, name: str, periods: Sequence[str]) -> str:
+    """Copy the newest staged totals into the table unless that has been done, and name their batch."""
+    version, batch = _newest_version(spark, dest, _staging(name))
+    staged = folders.child(dest, _version_folder(_staging(name), version))
+    if version and not folders.exists(spark, folders.child(staged, "_COPIED")):
+        replace_partitions(spark.read.parquet(staged), dest, name, periods)
+        folders.touch(spark, folders.child(staged, "_COPIED"))
+    return batch
 
-    The source is not scanned again for each day. Instead `condense` reduces the rows of all days at
-    once, keeping them apart by the column `arrival_day`, and the batches are cut from its result.
 
-    Each finished day leaves a marker with its row count. A later run resumes with the days that
-    have no marker or have grown since. `merge` must be safe to repeat.
-    """
-    spark, progress = rows.sparkSession, folders.child(dest, f"{name}_progress")
-    dated, arrival_day = rows.withColumn("arrival_day", utc_day("ingest_ts")), F.col("arrival_day")
-
-    def merged_rows(day: date) -> int:
-        return max(map(int, folders.names(spark, folders.child(progress, str(day)))), default=0)
-
-    pending = {day: size for day, size in dated.groupBy(arrival_day).count().collect() if size > merged_rows(day)}
-    if not pending:
-        return
-    recent = range_filter(dated, "ingest_ts", gte=min(pending))
-    batches = materialize(condense(recent.where(arrival_day.isin(*pending))))
-    for day, size in sorted(pending.items()):
-        merge(batches.where(arrival_day == day).drop("arrival_day"), str(day))
-        folders.touch(spark, folders.child(progress, str(day), str(size)))
+def _newest_version(spark: SparkSession, dest: str, name: str) -> tuple[int, str]:
+    markers = [marker.split("-", 2) for marker in folders.names(spark, folders.child(dest, name), "*/_COMPLETE-*")]
+    return max(((int(version), label) for _, version, label in markers), default=(0, ""))
+
+
+def _version_folder(name: str, version: int) -> str:
+    return f"{name}/version-{version % SNAPSHOT_VERSIONS}"
+
+
+def read_snapshot(spark: SparkSession, dest: str, name: str, schema: StructType | str) -> DataFrame:
+    """The newest completely written version of a snapshot table; empty before the first."""
+    version, _ = _newest_version(spark, dest, name)
+    return read_stored(spark, dest, _version_folder(name, version), schema)
+
+
+def write_snapshot(rows: DataFrame, dest: str, name: str, label: str = "") -> None:
+    """Write the next version of a table in place of the oldest. The current one stays readable meanwhile."""
+    version = _newest_version(rows.sparkSession, dest, name)[0] + 1
+    path = folders.child(dest, _version_folder(name, version))
+    rows.write.mode("overwrite").parquet(path)
+    folders.touch(rows.sparkSession, folders.child(path, f"_COMPLETE-{version}-{label}"))

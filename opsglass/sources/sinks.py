@@ -7,23 +7,57 @@ Replacing an output therefore never touches anything else in the destination.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from opsglass.functions.times import utc_day, utc_hour
+from opsglass.operators.lookup import fits_broadcast
 from opsglass.operators.reuse import cached
 from opsglass.sources import folders
 
+HOURLY = ("day", "hour")
+
+
+def hour_of(ts: Column | str) -> dict[str, Column]:
+    """The `HOURLY` partition columns of an instant."""
+    return dict(zip(HOURLY, (utc_day(ts), utc_hour(ts))))
+
 
 def read_stored(spark: SparkSession, dest: str, name: str, schema: StructType | str) -> DataFrame:
     """Read the given columns of a stored table. A table that nothing was written to is empty."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     path = folders.child(dest, name)
     if not folders.exists(spark, path):
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def touched_partitions(rows: DataFrame, table: str, partition_by: Sequence[str], *inside: str) -> list[str]:
+    """The stored folders of the days or hours that the rows fall in, or what fits a pattern `inside` those.
+
+    One glob finds them all. A partition column of text is not narrowed down, as its values have no bound.
+    """
+    spark = rows.sparkSession
+    if not folders.exists(spark, table):
+        return []
+    periods = [name for name in partition_by if not isinstance(rows.schema[name].dataType, StringType)]
+    [values] = rows.agg(*[F.collect_set(name).cast("array<string>").alias(name) for name in periods]).collect()
+    levels = [f"{name}={{{','.join(values[name])}}}" if name in periods else f"{name}=*" for name in partition_by]
+    return folders.matching(spark, folders.child(table, *levels, *inside))
+
+
+def read_partitions(spark: SparkSession, table: str, partitions: Sequence[str], schema: StructType) -> DataFrame:
+    """Read the given columns from some partition folders of a table, without listing the others."""
+    if not partitions:
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*partitions).select(*schema.names)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def replace_table(rows: DataFrame, dest: str, name: str) -> DataFrame:
     """Write a table in place of its earlier content and return it as stored."""
     rows.write.mode("overwrite").parquet(folders.child(dest, name))
@@ -41,38 +75,59 @@ def replace_text(lines: DataFrame, dest: str, name: str, partition_by: Sequence[
     lines.write.mode("overwrite").partitionBy(*partition_by).text(folders.child(dest, name))
 
 
-def append_new(rows: DataFrame, dest: str, name: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+def append_new(
+    rows: DataFrame,
+    dest: str,
+    name: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    batch: str | None = None,
+    keep_repeats: bool = False,
+) -> None:
     """Append the rows whose keys the table does not hold yet.
 
     A rerun adds nothing, and a run that stopped halfway is completed by the next one. The first key
-    is an id, and the last partition column is a date that is the same for every delivery of that id.
+    is an id, and every delivery of that id falls in the same partition. Only the rows' own partitions
+    are searched, so the table's age costs nothing.
+
+    Rows that no other load can bring, such as a stream's, may be named as a `batch`; then only an
+    earlier attempt at that batch is searched. With `keep_repeats`, a row is stored as many times as
+    any one load has brought it.
 
     Every run writes its own `load` subpartition, which is staged apart and moved into place whole.
     A plain append shares its staging folder, and would adopt the files that a killed run left there.
     """
+    spark, table, prefix = rows.sparkSession, folders.child(dest, name), f"batch-{batch}-" if batch else ""
 
     def load(new_rows: DataFrame) -> None:
-        labelled = new_rows.withColumn("load", F.lit(str(uuid.uuid4())))
+        # Without rebalancing, every task would add its own small file to every partition.
+        labelled = new_rows.hint("rebalance", *partition_by).withColumn("load", F.lit(f"{prefix}{uuid.uuid4()}"))
         replace_partitions(labelled, dest, name, [*partition_by, "load"])
 
-    path = folders.child(dest, name)
-    if folders.exists(rows.sparkSession, path):
-        with cached(rows):
-            # Without rebalancing, every task would add its own small file to every partition.
-            load(_not_stored(rows, path, keys, partition_by).hint("rebalance", *partition_by))
-    else:
+    if not folders.exists(spark, table):
         load(rows)
+        return
+    with cached(rows):
+        if loads := touched_partitions(rows, table, partition_by, f"load={prefix}*"):
+            stored = _among(read_partitions(spark, table, loads, rows.select(*keys).schema), rows.select(keys[0]))
+            load(_beyond_stored_copies(rows, stored) if keep_repeats else _matched(rows, stored, "left_anti"))
+        else:
+            load(rows)
 
 
-def _not_stored(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """Only the rows' own dates and range of ids are looked up, so the table's age costs nothing."""
-    spark, row_id, (*outer, day) = rows.sparkSession, F.col(keys[0]), partition_by
-    extent = rows.agg(F.collect_set(F.col(day).cast("string")), F.min(row_id), F.max(row_id))
-    [(days, lowest, highest)] = extent.collect()
-    patterns = [folders.child(path, *[f"{column}=*" for column in outer], f"{day}={date}") for date in days]
-    partitions = [folder for pattern in patterns for folder in folders.matching(spark, pattern)]
-    if not partitions:
-        return rows
-    reader = spark.read.schema(rows.select(*keys).schema).option("recursiveFileLookup", "true")
-    stored = reader.parquet(*partitions).where(row_id.between(lowest, highest))
-    return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+def _among(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Narrow the stored keys down before they are shuffled: to the ids' range, and to the ids if they are few."""
+    [name] = ids.columns
+    [(lowest, highest)] = ids.agg(F.min(name), F.max(name)).collect()
+    in_range = stored.where(F.col(name).between(lowest, highest))
+    return in_range.join(F.broadcast(ids), name, "left_semi") if fits_broadcast(ids) else in_range
+
+
+def _matched(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    renamed = stored.toDF(*[f"_stored_{key}" for key in stored.columns])
+    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(stored.columns, renamed.columns)]
+    return rows.join(renamed, same_keys, how).select(*rows.columns)
+
+
+def _beyond_stored_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return rows.exceptAll(_matched(rows.distinct(), stored, "inner"))

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single file, as rows of `table`.
+    """Stream the Parquet files that land in or below a folder, or a single file, as rows of `table`.
 
     If files are there already, their columns are checked before the stream starts.
     """
@@ -43,7 +43,7 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     single_file = folders.is_file(spark, path)
     if single_file or folders.any_matching(spark, folders.child(path, "*.parquet")):
         read_table(spark, path, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if single_file:
