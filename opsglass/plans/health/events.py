@@ -3,12 +3,13 @@
 Actions are text for the person on call. Nothing here restarts or deletes anything.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import one_decimal
 from opsglass.functions.text import format_message
-from opsglass.functions.times import utc_day
 from opsglass.plans.health.rules import (
     CRITICAL,
     DEFAULT_RULES,
@@ -19,13 +20,14 @@ from opsglass.plans.health.rules import (
     distinct_readings,
     top_process,
 )
-from opsglass.sources.sinks import append_new, read_stored
+from opsglass.sources.sinks import HOURLY, append_new, hour_of, read_stored
 
 EVENT_TABLE = "health_events"
 EVENT_SCHEMA = """
     reading_id bigint, check_name string, service string, host string, ts timestamp,
     level string, message string, action string
 """
+_CLUSTER_ANSWER = ("cluster_status", "cluster_error")
 
 # The level, message and action of every outcome of every check.
 WORDING = {
@@ -113,44 +115,50 @@ def _cluster_check() -> Column:
     return F.array(health_event("elasticsearch", outcome, error=F.col("cluster_error")))
 
 
-def _events(host_readings: DataFrame, *checks: Column) -> DataFrame:
+def _events(host_readings: DataFrame, texts_used: Sequence[str], *checks: Column) -> DataFrame:
     """Run checks, each a list of events, over the distinct readings in a single pass."""
-    events = distinct_readings(host_readings).withColumn("event", F.explode(F.concat(*checks)))
+    events = distinct_readings(host_readings, *texts_used).withColumn("event", F.explode(F.concat(*checks)))
+    worded = [f"event.{name}" for name in ("level", "message", "action")]
+    partitions = [name for name in HOURLY if name in host_readings.columns]
     return events.where(F.col("event").isNotNull()).select(
-        "reading_id", "event.check_name", "event.service", "host", "ts", "event.level", "event.message", "event.action"
+        "reading_id", "event.check_name", "event.service", "host", "ts", *worded, *partitions
     )
 
 
 def disk_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The disk event of every reading whose disk probe worked."""
-    return _events(host_readings, _disk_check(rules)).drop("check_name", "service")
+    return _events(host_readings, [], _disk_check(rules)).drop("check_name", "service")
 
 
 def memory_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The memory event of every reading whose probe worked; a critical one names the top process."""
-    return _events(_with_culprit(host_readings, rules), _memory_check(rules)).drop("check_name", "service")
+    events = _events(_with_culprit(host_readings, rules), ["culprit"], _memory_check(rules))
+    return events.drop("check_name", "service")
 
 
 def service_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """An event per reading and watched service. A service found down is critical even if restarted."""
-    return _events(host_readings, _service_check(rules)).drop("check_name")
+    return _events(host_readings, ["services"], _service_check(rules)).drop("check_name")
 
 
 def cluster_events(host_readings: DataFrame) -> DataFrame:
     """The search cluster's health in every reading, telling an unreachable cluster from a red one."""
-    return _events(host_readings, _cluster_check()).drop("check_name", "service")
+    return _events(host_readings, _CLUSTER_ANSWER, _cluster_check()).drop("check_name", "service")
 
 
 def health_events(host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The events of all four checks. A failed probe costs only the event of its own check."""
     checks = _disk_check(rules), _memory_check(rules), _service_check(rules), _cluster_check()
-    return _events(_with_culprit(host_readings, rules), *checks)
+    return _events(_with_culprit(host_readings, rules), ["culprit", "services", *_CLUSTER_ANSWER], *checks)
 
 
 def append_health_events(host_readings: DataFrame, dest: str, rules: HealthRules = DEFAULT_RULES) -> None:
-    """Add the readings' events to the event history, unless it holds them already."""
-    events = health_events(host_readings, rules).withColumn("day", utc_day("ts"))
-    append_new(events, dest, EVENT_TABLE, ["reading_id", "check_name", "service"], ["day"])
+    """Add the readings' events to the event history, unless it holds them already.
+
+    The history is divided by the hour of arrival, so even a very late reading is looked up in one recent hour.
+    """
+    events = health_events(host_readings.withColumns(hour_of("ingest_ts")), rules)
+    append_new(events, dest, EVENT_TABLE, ["reading_id", "check_name", "service"], HOURLY)
 
 
 def event_history(spark: SparkSession, store: str) -> DataFrame:

@@ -69,7 +69,8 @@ def service_outages(
     host_readings: DataFrame, rules: HealthRules = DEFAULT_RULES, slice_width: timedelta = _READING_SLICE
 ) -> DataFrame:
     """Every unbroken run of failed probes of a service, its time to recovery and its restarts."""
-    probes = distinct_readings(host_readings).select("host", "ts", "reading_id", F.inline(rules.probed_services()))
+    readings = distinct_readings(host_readings, "services")
+    probes = readings.select("host", "ts", "reading_id", F.inline(rules.probed_services()))
     down = F.col("probe_rc") != 0
     restarts = {"good_restarts": F.col("restart_rc") == 0, "failed_restarts": F.col("restart_rc") != 0}
     runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, floor_time("ts", slice_width))

@@ -56,6 +56,9 @@ def top_process() -> Column:
     return let(most, lambda share: first_entry(F.col("processes"), "memory_percent", share))
 
 
-def distinct_readings(host_readings: DataFrame) -> DataFrame:
-    """Each reading once, however often it was delivered. Only the columns used later are shuffled."""
-    return host_readings.dropDuplicates(["reading_id", "host", "ts"])
+def distinct_readings(host_readings: DataFrame, *texts_used: str) -> DataFrame:
+    """Each reading once, however often it was delivered. Only the columns used later are shuffled.
+
+    Name the text and list columns among those. As keys they are hashed, where as values they force a sort.
+    """
+    return host_readings.dropDuplicates(["reading_id", "host", "ts", *texts_used])

@@ -60,8 +60,11 @@ def plain_labels(series: Column) -> Column:
 
 
 def distinct_scrapes(metric_scrapes: DataFrame) -> DataFrame:
-    """Each answered scrape once, however often it was delivered."""
-    return metric_scrapes.where(F.col("body").isNotNull()).dropDuplicates(["scrape_id"])
+    """Each answered scrape once, however often it was delivered, in partitions by `scrape_id`.
+
+    Pages are hashed whole, because picking one body per id would sort them all.
+    """
+    return metric_scrapes.where(F.col("body").isNotNull()).select(*SCRAPE, "body").repartition("scrape_id").distinct()
 
 
 def scrape_lines(scrapes: DataFrame, containing: str = "") -> DataFrame:
@@ -104,7 +107,12 @@ def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
     return first_samples(scrape_lines(distinct_scrapes(relevant), containing))
 
 
+def last_sample() -> list[Column]:
+    """The aggregates `ts`, `value` and `scrape_id` of a group's last sample."""
+    newest = recency("ts", "scrape_id")
+    return [F.max("ts").alias("ts"), *[F.max_by(name, newest).alias(name) for name in ("value", "scrape_id")]]
+
+
 def last_per_slot(samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL) -> DataFrame:
-    """The time and value of each series' last sample in each clock slot."""
-    slots = samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start"))
-    return slots.agg(F.max("ts").alias("ts"), F.max_by("value", recency("ts", "scrape_id")).alias("value"))
+    """Each series' last sample in each clock slot."""
+    return samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start")).agg(*last_sample())

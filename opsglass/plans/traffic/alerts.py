@@ -36,9 +36,13 @@ def errors_by_endpoint(access_logs: DataFrame, size: int = WORST_ENDPOINTS) -> D
 
 
 def error_tally(access_logs: DataFrame) -> DataFrame:
-    """Errors and the latest arrival per endpoint; good requests all fall under the null endpoint."""
-    return access_logs.groupBy(F.when(F.col("is_error"), F.col("endpoint")).alias("endpoint")).agg(
-        F.count_if("is_error").alias("errors"), F.max("ingest_ts").alias("checked_at")
+    """Errors and the latest arrival for each endpoint that has errors, and under null for all requests."""
+    failed_at = F.when(F.col("is_error"), F.col("endpoint"))
+    counted_under = F.when(failed_at.isNull(), F.array(failed_at)).otherwise(F.array(failed_at, F.lit(None)))
+    return (
+        access_logs.select(F.explode(counted_under).alias("endpoint"), "is_error", "ingest_ts")
+        .groupBy("endpoint")
+        .agg(F.count_if("is_error").alias("errors"), F.max("ingest_ts").alias("checked_at"))
     )
 
 
@@ -47,18 +51,8 @@ def error_report(tally: DataFrame, threshold: int = ALERT_THRESHOLD, size: int =
 
     The total rides along as the first of the top rows, so that both come from one pass and agree.
     """
-    errors, total, is_total = F.col("errors"), F.col("total_errors"), F.col("is_total")
-    top_rows = (
-        tally.rollup("endpoint")
-        .agg(
-            (F.grouping_id() == 1).alias("is_total"),
-            F.sum(errors).alias("errors"),
-            F.max("checked_at").alias("checked_at"),
-        )
-        .where(is_total | F.col("endpoint").isNotNull())
-        .orderBy(is_total.desc(), errors.desc(), "endpoint")
-        .limit(size + 1)
-    )
+    errors, total, is_total = F.col("errors"), F.col("total_errors"), F.col("endpoint").isNull()
+    top_rows = tally.orderBy(is_total.desc(), errors.desc(), "endpoint").limit(size + 1)
     sortable = F.struct((-errors).alias("rank"), F.col("endpoint"), errors)
     ranked = F.sort_array(F.collect_list(F.when(~is_total, sortable)))
     figures = top_rows.agg(

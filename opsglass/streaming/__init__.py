@@ -2,7 +2,7 @@
 
 Rows can arrive more than a day late and must still count, so no job uses a watermark. Nor do they
 hold their history in the state store, where it could then never be dropped: each micro-batch is
-reduced by itself and merged into just the stored periods that it touches.
+reduced by itself and merged into the running totals of just the stored hours that it touches.
 
 A job takes streaming DataFrames and a destination, and returns the started query. Its checkpoint
 and its destination belong together; to start over, use a new one of each.

@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from opsglass.functions.times import MINUTE, clock_steps, floor_time, shift_time, utc_day
+from opsglass.functions.times import MINUTE, clock_steps, floor_time, shift_time
 from opsglass.operators.filters import range_filter
 from opsglass.operators.sequences import episode_number
 from opsglass.plans.traffic.slo import (
@@ -19,8 +20,9 @@ from opsglass.plans.traffic.slo import (
     timed,
     with_flow,
 )
-from opsglass.sources.merges import merge_partials
-from opsglass.sources.sinks import read_stored, replace_table
+from opsglass.sources import folders
+from opsglass.sources.merges import merge_partials, read_snapshot, write_snapshot
+from opsglass.sources.sinks import HOURLY, hour_of, read_partitions, read_stored, touched_partitions
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start_batches
 
 WATCH_WINDOW = timedelta(minutes=30)
@@ -33,12 +35,13 @@ WINDOW_SCHEMA = """
 """
 INCIDENT_TABLE = "flow_incidents"
 INCIDENT_SCHEMA = "flow string, opened_at timestamp, closed_at timestamp, breach_windows bigint, worst_pct double"
+_PIECE_TABLE = "flow_incident_pieces"
 
 
 def _merge_windows(
     requests: DataFrame, keys: Sequence[str], dest: str, table: str, batch: str, width: timedelta, target: float
-) -> list[str]:
-    """Add requests to the stored windows, of which one starts at every whole minute.
+) -> DataFrame:
+    """Add requests to the stored windows, of which one starts at every whole minute, and return those touched.
 
     Requests are counted per minute first, so only the counts are repeated into the windows.
     """
@@ -47,8 +50,9 @@ def _merge_windows(
         requests.groupBy(*keys, floor_time("ts", MINUTE).alias("minute"))
         .agg(*request_counts())
         .withColumn("window_start", F.explode(clock_steps(shift_time(minute, MINUTE - width), minute, MINUTE)))
-        .groupBy(*keys, utc_day("window_start").alias("day"), "window_start")
+        .groupBy(*keys, "window_start")
         .agg(*summed_counts())
+        .withColumns(hour_of("window_start"))
     )
 
     def judge(entries: DataFrame) -> DataFrame:
@@ -58,9 +62,9 @@ def _merge_windows(
             "availability_pct": availability_pct(),
             "recovered": availability_pct() > target,
         }
-        return entries.groupBy(*keys, "day", "window_start").agg(*summed_counts()).withColumns(figures)
+        return entries.groupBy(*keys, *HOURLY, "window_start").agg(*summed_counts()).withColumns(figures)
 
-    return merge_partials(partials, dest, table, batch, "day", judge)
+    return merge_partials(partials, dest, table, batch, HOURLY, judge)
 
 
 def watch_recovery(
@@ -87,23 +91,42 @@ def recovery_windows(spark: SparkSession, store: str, fixed_at: datetime | None
 
 
 def incidents_from_windows(windows: DataFrame, target: float = TARGET_PCT) -> DataFrame:
-    """Each flow's incidents: opened by a window below the target and closed by the next one above it.
+    """Each flow's incidents: opened by a window below the target and closed by the next one above it."""
+    return _whole_incidents(_daily_pieces(windows.withColumns(hour_of("window_end")), target))
 
-    A flow has at most one window per minute, however many requests it serves.
-    """
+
+def _daily_pieces(windows: DataFrame, target: float) -> DataFrame:
+    """What each `day` adds to a flow's incidents: its own, and the first recovery, which may close an older one."""
     availability, ends = F.col("availability_pct"), F.col("window_end")
-    breached, recovered = availability < target, availability > target
+    single_windows = windows.select(
+        "flow",
+        "day",
+        ends.alias("since"),
+        F.when(availability < target, ends).alias("opened_at"),
+        F.when(availability > target, ends).alias("closed_at"),
+        (availability < target).cast("long").alias("breach_windows"),
+        availability.alias("worst_pct"),
+    )
+    pieces = _join_up(single_windows, "flow", "day")
+    return pieces.where((F.col("breach_windows") > 0) | (F.col("episode") == 0)).drop("episode")
+
+
+def _whole_incidents(pieces: DataFrame) -> DataFrame:
+    return _join_up(pieces, "flow").where(F.col("breach_windows") > 0).drop("episode", "since")
+
+
+def _join_up(pieces: DataFrame, *keys: str) -> DataFrame:
+    episode = episode_number(F.col("closed_at").isNotNull(), Window.partitionBy(*keys).orderBy("since"))
     return (
-        windows.withColumn("episode", episode_number(recovered, Window.partitionBy("flow").orderBy(ends)))
-        .groupBy("flow", "episode")
+        pieces.withColumn("episode", episode)
+        .groupBy(*keys, "episode")
         .agg(
-            F.min(F.when(breached, ends)).alias("opened_at"),
-            F.max(F.when(recovered, ends)).alias("closed_at"),
-            F.count_if(breached).alias("breach_windows"),
-            F.min(availability).alias("worst_pct"),
+            F.min("since").alias("since"),
+            F.min("opened_at").alias("opened_at"),
+            F.max("closed_at").alias("closed_at"),
+            F.sum("breach_windows").alias("breach_windows"),
+            F.min("worst_pct").alias("worst_pct"),
         )
-        .where(F.col("breach_windows") > 0)
-        .drop("episode")
     )
 
 
@@ -117,15 +140,23 @@ def track_incidents(
 ) -> StreamingQuery:
     """Open an incident when a business flow drops below the target, and close it on recovery.
 
-    A late request can move, split or join earlier incidents. They are therefore derived anew from
-    the stored windows after each micro-batch instead of being stepped forward in state.
+    A late request can move, split or join earlier incidents. Each day's windows are therefore reduced
+    to a few pieces of incidents, and a micro-batch redoes only the days that it touches. The incident
+    table is published as a new version, so it is readable at all times.
     """
 
     def merge(batch: DataFrame, name: str) -> None:
+        spark, table = batch.sparkSession, folders.child(dest, FLOW_TABLE)
         requests = with_flow(batch, endpoint_rules, fallback=None).where(F.col("flow").isNotNull())
-        if _merge_windows(requests, ["flow"], dest, FLOW_TABLE, name, width, target):
-            windows = read_stored(batch.sparkSession, dest, FLOW_TABLE, f"flow string, {WINDOW_SCHEMA}")
-            replace_table(incidents_from_windows(windows, target), dest, INCIDENT_TABLE)
+        touched = _merge_windows(requests, ["flow"], dest, FLOW_TABLE, name, width, target)
+        if days := touched_partitions(touched, table, ["day"]):
+            schema = StructType.fromDDL(f"flow string, day date, {WINDOW_SCHEMA}")
+            redone = _daily_pieces(read_partitions(spark, table, days, schema), target)
+            is_redone = F.col("day").cast("string").isin([day.rpartition("=")[2] for day in days])
+            others = read_snapshot(spark, dest, _PIECE_TABLE, redone.schema).where(~is_redone)
+            write_snapshot(others.unionByName(redone).hint("rebalance"), dest, _PIECE_TABLE)
+            pieces = read_snapshot(spark, dest, _PIECE_TABLE, redone.schema)
+            write_snapshot(_whole_incidents(pieces), dest, INCIDENT_TABLE)
 
     requests = timed(access_logs).select("ts", "endpoint", "is_error")
     return start_batches(requests, merge, dest, INCIDENT_TABLE, schedule)
@@ -133,4 +164,4 @@ def track_incidents(
 
 def flow_incidents(spark: SparkSession, store: str) -> DataFrame:
     """The incidents stored by `track_incidents`; open ones have no `closed_at`."""
-    return read_stored(spark, store, INCIDENT_TABLE, INCIDENT_SCHEMA)
+    return read_snapshot(spark, store, INCIDENT_TABLE, INCIDENT_SCHEMA)

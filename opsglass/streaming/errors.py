@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsglass.functions.times import floor_time, utc_day
+from opsglass.functions.times import floor_time
 from opsglass.plans.logs.parsing import error_lines
 from opsglass.plans.traffic.alerts import ALERT_THRESHOLD, error_report, error_tally
+from opsglass.sources import folders
 from opsglass.sources.merges import merge_partials
-from opsglass.sources.sinks import read_stored, replace_partitions
+from opsglass.sources.sinks import HOURLY, hour_of, read_stored, replace_partitions
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start, start_batches
 
 MONITOR_TABLE = "monitor_reports"
+MONITOR_SCHEMA = """
+    checked_at timestamp, total_errors bigint, verdict string,
+    worst_endpoints array<struct<endpoint: string, errors: bigint>>
+"""
+_REPORTS_PER_VOLUME = 500
 CORRELATION_TABLE = "correlated_errors"
 CORRELATION_SCHEMA = "host string, window_start timestamp, failed_requests bigint, error_lines bigint"
 
@@ -23,29 +29,45 @@ def monitor_errors(
 ) -> StreamingQuery:
     """Add the cumulative error report to a history whenever new requests have arrived.
 
-    The state is one counter per endpoint with errors. A report is filed under the number of its
-    micro-batch, so a replay after a stop does not repeat it.
+    The state is one counter per endpoint with errors, and a micro-batch emits only those that changed.
+    Counts never fall, so the new worst endpoints are among those and the last report's. A report is
+    filed under the number of its micro-batch, so a replay after a stop does not repeat it.
     """
 
-    def file_report(tally: DataFrame, number: int) -> None:
-        report = error_report(tally, threshold).withColumn("report_number", F.lit(number))
-        replace_partitions(report, dest, MONITOR_TABLE, ["report_number"])
+    def file_report(changed: DataFrame, number: int) -> None:
+        last = _read_report(changed.sparkSession, dest, number - 1)
+        total = F.struct(F.lit(None).cast("string").alias("endpoint"), F.col("total_errors").alias("errors"))
+        carried = last.select("checked_at", F.inline(F.concat("worst_endpoints", F.array(total))))
+        tally = (
+            changed.unionByName(carried)
+            .groupBy("endpoint")
+            .agg(F.max("errors").alias("errors"), F.max("checked_at").alias("checked_at"))
+        )
+        place = {"volume": F.lit(number // _REPORTS_PER_VOLUME), "report_number": F.lit(number)}
+        replace_partitions(error_report(tally, threshold).withColumns(place), dest, MONITOR_TABLE, list(place))
 
-    writer = error_tally(access_logs).writeStream.outputMode("complete").foreachBatch(file_report)
+    writer = error_tally(access_logs).writeStream.outputMode("update").foreachBatch(file_report)
     return start(access_logs.sparkSession, writer, dest, MONITOR_TABLE, schedule)
 
 
 def worst_endpoints(spark: SparkSession, store: str) -> DataFrame:
     """The endpoints of the monitor's latest report in order, with its total and verdict."""
-    schema = """
-        report_number bigint, total_errors bigint, verdict string,
-        worst_endpoints array<struct<endpoint: string, errors: bigint>>
-    """
-    latest = read_stored(spark, store, MONITOR_TABLE, schema).orderBy(F.desc("report_number")).limit(1)
+
+    def highest(pattern: str) -> int:
+        found = folders.names(spark, folders.child(store, MONITOR_TABLE), pattern)
+        return max((int(name.partition("=")[2]) for name in found), default=0)
+
+    volume = highest("volume=*")
+    latest = _read_report(spark, store, highest(f"volume={{{volume - 1},{volume}}}/report_number=*"))
     listed = latest.select("*", F.posexplode("worst_endpoints").alias("index", "entry"))
     return listed.select((F.col("index") + 1).alias("place"), "entry.*", "total_errors", "verdict")
 
 
+def _read_report(spark: SparkSession, store: str, number: int) -> DataFrame:
+    folder = f"{MONITOR_TABLE}/volume={number // _REPORTS_PER_VOLUME}/report_number={number}"
+    return read_stored(spark, store, folder, MONITOR_SCHEMA)
+
+
 def correlate_errors(
     access_logs: DataFrame,
     raw_logs: DataFrame,
@@ -62,18 +84,19 @@ def correlate_errors(
     counts = ("failed_requests", "error_lines")
 
     def flag(entries: DataFrame) -> DataFrame:
-        totals = entries.groupBy("day", "host", "window_start").agg(*[F.sum(name).alias(name) for name in counts])
-        return totals.where(F.least(*counts) > 0)
+        totals = entries.groupBy(*HOURLY, "host", "window_start").agg(*[F.sum(name).alias(name) for name in counts])
+        return totals.withColumn("flagged", F.least(*counts) > 0)
 
     def merge(batch: DataFrame, name: str) -> None:
         partials = batch.groupBy("host", floor_time("ts", window).alias("window_start")).agg(
             F.count_if("is_request").alias("failed_requests"), F.count_if(~F.col("is_request")).alias("error_lines")
         )
-        merge_partials(partials.withColumn("day", utc_day("window_start")), dest, CORRELATION_TABLE, name, "day", flag)
+        merge_partials(partials.withColumns(hour_of("window_start")), dest, CORRELATION_TABLE, name, HOURLY, flag)
 
     return start_batches(failures.unionByName(lines), merge, dest, CORRELATION_TABLE, schedule)
 
 
 def correlated_errors(spark: SparkSession, store: str) -> DataFrame:
     """The windows flagged by `correlate_errors`."""
-    return read_stored(spark, store, CORRELATION_TABLE, CORRELATION_SCHEMA)
+    windows = read_stored(spark, store, CORRELATION_TABLE, f"{CORRELATION_SCHEMA}, flagged boolean")
+    return windows.where("flagged").drop("flagged")

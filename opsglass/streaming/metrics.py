@@ -1,38 +1,41 @@
 """Continuous alignment of metric samples to the scrape interval."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsglass.functions.times import floor_time
-from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, last_per_slot, parse_samples
-from opsglass.sources.merges import merge_partials
-from opsglass.sources.sinks import read_stored
+from opsglass.operators.filters import range_filter
+from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, SERIES, last_per_slot, last_sample, parse_samples
+from opsglass.sources.sinks import HOURLY, hour_of, read_stored, replace_partitions
 from opsglass.streaming.running import Schedule, start_batches
 
 SLOT_TABLE = "metric_slots"
-SLOT_SCHEMA = "instance string, series string, slot_start timestamp, ts timestamp, value double"
+SLOT_SCHEMA = "instance string, series string, slot_start timestamp, ts timestamp, value double, scrape_id bigint"
 EVERY_SCRAPE = Schedule(every=SCRAPE_INTERVAL)
-_SLOTS_PER_PERIOD = 20
 
 
 def keep_metric_slots(
     metric_scrapes: DataFrame, dest: str, slot: timedelta = SCRAPE_INTERVAL, schedule: Schedule = EVERY_SCRAPE
 ) -> StreamingQuery:
-    """Keep the last value of every series in each slot as scrapes arrive, late ones included."""
-    period = F.unix_seconds(floor_time("ts", slot * _SLOTS_PER_PERIOD))
+    """Keep the last value of every series in each slot as scrapes arrive, late ones included.
 
-    def last_values(samples: DataFrame) -> DataFrame:
-        return last_per_slot(samples, slot).withColumn("period", period)
+    A micro-batch reads nothing that is stored. It files its own last values under its number, so a
+    replay replaces them, and `metric_slots` settles the few slots that several batches have a value for.
+    """
 
-    def merge(batch: DataFrame, name: str) -> None:
-        merge_partials(parse_samples(batch).withColumn("period", period), dest, SLOT_TABLE, name, "period", last_values)
+    def file_values(batch: DataFrame, name: str) -> None:
+        slots = last_per_slot(parse_samples(batch), slot).withColumns(hour_of("slot_start"))
+        replace_partitions(slots.withColumn("batch", F.lit(name)), dest, SLOT_TABLE, [*HOURLY, "batch"])
 
-    return start_batches(metric_scrapes, merge, dest, SLOT_TABLE, schedule)
+    return start_batches(metric_scrapes, file_values, dest, SLOT_TABLE, schedule)
 
 
-def metric_slots(spark: SparkSession, store: str) -> DataFrame:
-    """The slot values stored by `keep_metric_slots`."""
-    return read_stored(spark, store, SLOT_TABLE, SLOT_SCHEMA).withColumnRenamed("ts", "sample_ts")
+def metric_slots(
+    spark: SparkSession, store: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The slot values stored by `keep_metric_slots`, on all days or on a range of them."""
+    stored = read_stored(spark, store, SLOT_TABLE, f"{SLOT_SCHEMA}, day date")
+    slots = range_filter(stored, "day", gte=first_day, lte=last_day).groupBy(*SERIES, "slot_start")
+    return slots.agg(*last_sample()).drop("scrape_id").withColumnRenamed("ts", "sample_ts")
