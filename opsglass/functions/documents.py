@@ -1,5 +1,6 @@
 """Strict JSON decoding that keeps each field's own type, and JSON encoding."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,41 +13,49 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING, _MARK = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)', "'"
+_SEAL = uuid.uuid4().hex
 
 
 def decode_object(body: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as variants; null unless the body is one JSON object.
+    """A struct of the named top-level fields, to be read with the functions below.
 
-    Spark stops reading at the end of the first value and would accept `{} junk`. Inside an
-    envelope, whatever follows the object either breaks the syntax or hides the envelope's end.
+    It is null unless the body is one JSON object. Spark stops at the end of the first value and would
+    accept `{} junk`. So the body is made the first entry of a list whose second is a seal that no sender
+    can know, and only a body that is exactly one value leaves the seal in that place.
+
+    Fields are read as text, which no nested value can upset. Every string is given a leading mark
+    beforehand, so that `"7"` can still be told from `7`.
     """
-    document = ", ".join(f"`{field}`: variant" for field in fields)
+    marked = F.regexp_replace(body, _STRING, f'"{_MARK}$1')
+    document = ", ".join(f"`{name}`: string" for name in [*[_MARK + field for field in fields], _SEAL])
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')),
-        f"values array<struct<{document}>>, closed boolean, corrupt string",
+        F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_SEAL}":1}}]}}')),
+        f"values array<struct<{document}>>, corrupt string",
         _STRICT_JSON,
     )
 
     def only_value(read: Column) -> Column:
-        intact = read["corrupt"].isNull() & read["closed"] & (F.size(read["values"]) == 1)
-        return F.when(intact, read["values"][0])
+        value, seal = F.get(read["values"], 0), F.get(read["values"], 1)[_SEAL]
+        intact = read["corrupt"].isNull() & value.isNotNull() & seal.isNotNull()
+        return F.when(intact, F.struct(*[value[_MARK + field].alias(field) for field in fields]))
 
     return let(envelope, only_value)
 
 
-def is_given(value: Column) -> Column:
-    """Whether a decoded field is present and not the JSON `null`."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def json_string(value: Column) -> Column:
     """A decoded field's text if it is a JSON string; numbers and objects are not converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column, sql_type: str) -> Column:
     """A decoded field's number if it is a JSON integer that fits the type."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
+    return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast(sql_type))
+
+
+def json_boolean(value: Column) -> Column:
+    """A decoded field's truth if it is `true` or `false`."""
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def json_field(body: Column, path: str, sql_type: str = "string") -> Column:

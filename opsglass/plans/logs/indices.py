@@ -21,34 +21,38 @@ from opsglass.sources.sinks import append_new, read_stored, replace_table
 
 LOG_TABLE = "logs"
 EVENT_TIME_TABLE = "logs_by_event_time"
-INDEX_COLUMNS = ("log_type", "log_date")
+INDEX_COLUMNS = ("type_key", "log_date")
+# Senders choose the log type, so only a plain one names a folder. Any other goes by its digest.
+_PLAIN_TYPE, _DIGESTED = r"\A[a-z][a-z0-9_-]{0,63}\z", "md5."
 
 LOG_SCHEMA = """
-    line_id bigint, host string, ingest_ts timestamp, message string, parsed boolean,
+    line_id bigint, host string, source_file string, ingest_ts timestamp, message string, parsed boolean,
     syslog_timestamp string, hostname string, program string, pid bigint, text string,
     day string, month string, monthday string, time string, year string, module string,
-    severity string, tid bigint, tags array<string>, log_type string, log_date date
+    severity string, tid bigint, tags array<string>, log_type string, type_key string, log_date date
 """
 
 
 def route(events: DataFrame, time: Column | str = "ingest_ts") -> DataFrame:
     """Assign events to daily indices: by log type, `unknown` if there is none, and UTC day."""
     log_type = F.coalesce(non_empty(F.col("log_type")), F.lit("unknown"))
-    return events.withColumns({"log_type": log_type, "log_date": utc_day(time)})
+    type_key = F.when(log_type.rlike(_PLAIN_TYPE), log_type).otherwise(F.concat(F.lit(_DIGESTED), F.md5(log_type)))
+    return events.withColumns({"log_type": log_type, "type_key": type_key, "log_date": utc_day(time)})
 
 
-def index_name() -> Column:
+def index_name(log_type: str = "log_type") -> Column:
     """A routed event's index, such as `syslog-2026.03.02`."""
-    return F.concat("log_type", F.lit("-"), day_label("log_date")).alias("index_name")
+    return F.concat(log_type, F.lit("-"), day_label("log_date")).alias("index_name")
 
 
 def ingest_logs(raw_logs: DataFrame, dest: str) -> DataFrame:
     """Parse, tag and route shipped lines into the index of their log type and ingest day.
 
-    Unparsed lines are stored too, with a tag. Lines that the store already holds are skipped.
+    Unparsed lines are stored too, with a tag. Lines that the store already holds are skipped, but a
+    repeated line is kept as many times as any one load has brought it.
     """
     events = route(process_logs(raw_logs.drop("triage_label")))
-    append_new(events, dest, LOG_TABLE, ["line_id"], INDEX_COLUMNS)
+    append_new(events, dest, LOG_TABLE, ["line_id"], INDEX_COLUMNS, keep_repeats=True)
     return read_data_view(raw_logs.sparkSession, dest)
 
 
@@ -62,11 +66,12 @@ def read_data_view(
 ) -> DataFrame:
     """Read the indices that fit a name pattern such as `syslog-*` and a range of days as one table.
 
-    Both conditions are on partition columns, so the files of other indices are never opened.
+    The files of other indices are never opened, unless their type is too odd to name a folder.
     `table` can also name the event-time table or one that a log stream writes.
     """
     stored = read_stored(spark, store, table, LOG_SCHEMA).select(index_name(), "*")
-    fitting = stored.where(glob_match(F.col("index_name"), pattern))
+    may_fit = glob_match(index_name("type_key"), pattern) | F.col("type_key").startswith(_DIGESTED)
+    fitting = stored.where(may_fit & glob_match(F.col("index_name"), pattern)).drop("type_key")
     return range_filter(fitting, "log_date", gte=first_day, lte=last_day)
 
 
@@ -75,7 +80,7 @@ def index_doc_counts(raw_logs: DataFrame) -> DataFrame:
     docs = F.count("*")
     counts = (
         route(raw_logs)
-        .groupBy(*INDEX_COLUMNS)
+        .groupBy("log_type", "log_date")
         .agg(docs.alias("docs"), (docs - F.count_distinct("line_id")).alias("redelivered"))
     )
     return counts.select(index_name(), "docs", "redelivered", total_count(raw_logs).alias("total_docs"))
@@ -90,10 +95,10 @@ def reindex_by_event_time(raw_logs: DataFrame, dest: str, zone: str = HOST_ZONE)
     lines = process_logs(raw_logs.drop("triage_label"))
     timed = with_costly_column(lines, "written_ts", written_time(zone))
     events = route(timed, F.coalesce("written_ts", "ingest_ts"))
-    append_new(events, dest, EVENT_TIME_TABLE, ["line_id"], INDEX_COLUMNS)
+    append_new(events, dest, EVENT_TIME_TABLE, ["line_id"], INDEX_COLUMNS, keep_repeats=True)
 
     stored = read_stored(raw_logs.sparkSession, dest, EVENT_TIME_TABLE, events.schema)
-    counts = stored.groupBy(*INDEX_COLUMNS).agg(
+    counts = stored.groupBy("log_type", "log_date").agg(
         F.count("*").alias("docs"),
         F.count_if(utc_day("ingest_ts") != F.col("log_date")).alias("moved_in"),
         F.count_if(F.col("written_ts").isNull()).alias("fallback_docs"),

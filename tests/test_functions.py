@@ -1,6 +1,8 @@
 """Column expressions at their boundaries."""
 
+import json
 from datetime import date, datetime, timedelta, timezone
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +134,31 @@ def test_decoded_fields_keep_their_json_type(check):
 def test_nested_json_fields_are_read_by_path(check):
     cases = [('{"State": {"Health": "ok"}}', "ok"), ('{"State": 1}', None), ("{", None)]
     check(lambda x: documents.json_field(x, "$.State.Health"), "string", cases)
+
+
+def test_decoding_agrees_with_a_strict_parser_on_mangled_documents(check):
+    random = Random(11)
+    values = ["7", "-0", "1.0", "2e3", '"7"', '"\'"', '"q\\"\\\\"', '"\\u00e9{"', "true", "null", "[]", '{"a":1,"a":[2]}']
+    scraps = [*'{}[]",:\\ \n\t0-', '],"x":[', "]}", '"a":', "NaN", "/**/", "\x00"]
+
+    def mangled_document():
+        text = "{" + ",".join(f'"{random.choice("aaAb")}": {random.choice(values)}' for _ in range(3)) + "}"
+        for _ in range(random.choice([0, 1, 1, 2])):
+            place = random.randint(0, len(text))
+            text = text[:place] + random.choice(scraps) + text[place + random.randint(0, 2) :]
+        return text
+
+    def expected(body):
+        try:
+            document = json.loads(body, parse_constant=int)
+        except ValueError:
+            return None
+        value = document.get("a")
+        return [value if type(value) is str else None, str(value) if type(value) is int else None]
+
+    def decode(body):
+        document = documents.decode_object(body, ["a"])
+        number = documents.json_integer(document["a"], "int").cast("string")
+        return F.when(document.isNotNull(), F.array(documents.json_string(document["a"]), number))
+
+    check(decode, "string", [(body, expected(body)) for body in (mangled_document() for _ in range(5000))])
