@@ -39,10 +39,14 @@ def text_field(line: Column, position: int, strip: str = "") -> Column:
     return F.translate(field, strip, "") if strip else field
 
 
+def single_spaced(text: Column) -> Column:
+    """The text's words joined by single spaces."""
+    return F.trim(F.regexp_replace(text, r"[ \t]+", " "))
+
+
 def mask_numbers(text: Column) -> Column:
     """The text's words joined by single spaces, each word with a digit replaced by a wildcard."""
-    words = F.trim(F.regexp_replace(text, r"[ \t]+", " "))
-    return F.regexp_replace(words, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
+    return F.regexp_replace(single_spaced(text), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
 
 
 def glob_match(text: Column, pattern: str) -> Column:

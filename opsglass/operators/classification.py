@@ -1,5 +1,7 @@
 """Fitting, applying and judging yes-or-no classifiers over a `features` vector column."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +12,7 @@ from opsglass.functions.arrays import literal_list
 from opsglass.operators.reuse import materialize
 from opsglass.operators.sequences import with_running_total
 
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 100
 
 
 def fit_classifier(examples: DataFrame, is_positive: Column, penalty: float) -> LogisticRegressionModel:
@@ -34,7 +36,10 @@ def fit_classifier(examples: DataFrame, is_positive: Column, penalty: float) ->
     learner = LogisticRegression(
         weightCol="count", regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
-    return learner.fit(materialize(training))
+    model = learner.fit(materialize(training))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"the classifier had not converged after {_MAX_ITERATIONS} steps", RuntimeWarning, stacklevel=2)
+    return model
 
 
 def load_classifier(path: str) -> LogisticRegressionModel:

@@ -1,5 +1,7 @@
 """Capacity planning: what fills memory, when disks will be full, and which hosts behave alike."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -94,4 +96,6 @@ def _assign_groups(profiles: DataFrame, groups: int) -> DataFrame:
         model = learner.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             break
+    else:
+        warnings.warn(f"{_GROUPING_ATTEMPTS} tries each left one of {groups} groups empty", RuntimeWarning, stacklevel=3)
     return model.transform(points).drop("features")

@@ -9,11 +9,10 @@ from opsglass.functions.numbers import pct_round
 from opsglass.functions.times import HOUR, floor_time, shift_time
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import materialize
-from opsglass.operators.sequences import with_session
+from opsglass.operators.sequences import with_running_total, with_session
 from opsglass.plans.health.rules import CRITICAL, DEFAULT_RULES, HealthRules, cluster_level
 from opsglass.plans.incidents.impact import is_wrong_method, with_allowed_methods
 from opsglass.plans.logs.parsing import error_lines
-from opsglass.plans.traffic.alerts import ALERT_THRESHOLD
 from opsglass.plans.traffic.slo import (
     TARGET_PCT,
     availability,
@@ -25,15 +24,16 @@ from opsglass.plans.traffic.slo import (
 
 # A request shares the troubles that its server showed in the same interval of this length.
 _SYMPTOM_SLOT = timedelta(minutes=5)
+NO_CLEAR_CAUSE = "no clear cause"
 
 
-def breach_hours(access_logs: DataFrame, target: float = TARGET_PCT, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """The hours below the target with more than `threshold` errors, and the breach each is part of.
+def breach_hours(access_logs: DataFrame, target: float = TARGET_PCT) -> DataFrame:
+    """The hours below the target, and the breach each is part of.
 
     Consecutive hours form one breach. There is at most one row per hour, whatever the traffic.
     """
     hours = availability(timed(access_logs), [floor_time("ts", HOUR).alias("hour")], target)
-    hours = materialize(hours.where((F.col("verdict") == "FAIL") & (F.col("errors") > threshold)))
+    hours = materialize(hours.where(F.col("verdict") == "FAIL"))
     whole_breach = Window.partitionBy("breach_start")
     return with_session(hours, [], "hour", HOUR, "hour", "breach_start").select(
         "hour",
@@ -77,17 +77,20 @@ def rank_root_causes(
     host_readings: DataFrame,
     endpoint_rules: DataFrame,
     target: float = TARGET_PCT,
-    size: int = 10,
+    clear_score: float = 0.1,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The `size` likeliest causes of each breach, best first.
+    """Every candidate cause of every breach, likeliest first.
 
     A candidate is a set of the breach's requests: those of one client, method, endpoint or host,
     one client's calls with forbidden methods, or those served by a host that was short of a
-    resource, had a service down or logged errors from some program. It is ranked if it failed more
-    than once and at a higher rate than the breach as a whole. `score` is the harmonic mean of the
-    share of errors that the candidate covers and the share of its own requests that failed, so a
-    gateway is not blamed merely for being busy.
+    resource, had a service down or logged errors from some program. It is ranked if it failed at a
+    higher rate than the breach as a whole. `score` is the harmonic mean of the share of errors that
+    the candidate covers and the share of its own requests that failed, so a gateway is not blamed
+    merely for being busy.
+
+    A candidate is `clear` if it failed more than once and reaches `clear_score`, and those come first.
+    A breach that has none is headed by a row that says so.
     """
     hours = materialize(breach_hours(access_logs, target))
     breach = [name for name in hours.columns if name != "hour"]
@@ -121,29 +124,35 @@ def rank_root_causes(
         .groupBy(*breach, "dimension", "cause")
         .agg(*summed_counts())
     )
-    return _best_candidates(by_trait.unionByName(by_symptom), size)
+    return _ranked(by_trait.unionByName(by_symptom), hours.drop("hour"), clear_score)
 
 
-def _best_candidates(candidates: DataFrame, size: int) -> DataFrame:
+def _ranked(candidates: DataFrame, breaches: DataFrame, clear_score: float) -> DataFrame:
     requests, errors, all_errors = F.col("requests"), F.col("errors"), F.col("breach_errors")
     stands_out = (errors / requests > all_errors / F.col("breach_requests")) | (errors == requests)
-    best_first = Window.partitionBy("breach_start").orderBy(F.desc("score"), "dimension", "cause")
-    return (
-        candidates.where(stands_out & (errors > 1))
-        .withColumn("score", 2 * errors / (requests + all_errors))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= size)
-        .select(
-            "breach_start",
-            "breach_end",
-            "breach_errors",
-            "place",
-            "dimension",
-            "cause",
-            "requests",
-            "errors",
-            error_rate_pct().alias("error_rate_pct"),
-            pct_round(errors, all_errors).alias("covered_pct"),
-            "score",
-        )
+    score = 2 * errors / (requests + all_errors)
+    scored = candidates.where(stands_out).withColumns({"score": score, "clear": (errors > 1) & (score >= clear_score)})
+    scored = materialize(scored)
+    unexplained = breaches.distinct().join(scored.where("clear"), "breach_start", "left_anti")
+    notes = {"dimension": F.lit("none"), "cause": F.lit(NO_CLEAR_CAUSE), "clear": F.lit(False)}
+    entries = scored.unionByName(unexplained.withColumns(notes), allowMissingColumns=True)
+
+    # An attack can make millions of clients candidates, so places are counted in slices of the order.
+    standing = [~F.col("clear"), -F.col("score"), F.col("dimension")]
+    entries = entries.withColumns({"standing": F.struct(*standing), "one": F.lit(1)})
+    slice_by = F.struct(*standing, F.substring("cause", 1, 6))
+    placed = with_running_total(entries, ["breach_start"], ["standing", "cause"], "one", "place", slice_by)
+    return placed.select(
+        "breach_start",
+        "breach_end",
+        "breach_errors",
+        "place",
+        "dimension",
+        "cause",
+        "requests",
+        "errors",
+        error_rate_pct().alias("error_rate_pct"),
+        pct_round(errors, all_errors).alias("covered_pct"),
+        "score",
+        "clear",
     )

@@ -1,58 +1,56 @@
 """Discovering message templates, from which new parsing and noise rules can be written."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsglass.functions.text import WILDCARD, mask_numbers
+from opsglass.functions.text import WILDCARD, single_spaced
 from opsglass.operators.lookup import lookup_join
-from opsglass.operators.reuse import materialize, with_costly_column
+from opsglass.operators.reuse import spool, with_costly_column
 from opsglass.plans.logs.parsing import MONTHS, WEEKDAYS, is_error_line, process_logs
 
 _COUNTS = ("line_count", "unparsed_lines", "error_lines", "labelled_real", "labelled_noise")
 _NEIGHBOURS = (-2, -1, 1, 2)
-_CALENDAR_WORD = rf"(?<![^ ])\[?(?:{'|'.join(WEEKDAYS + MONTHS)})(?![^ ])"
+# What is left of a header in a line that misses its form: bracketed fields that start with a time, or
+# a time, a host and a program.
+_LOOSE_HEADER = (
+    r"\A(?:\[[^\]]{0,30}\d:\d\d[^\]]*+\](?: \[(?!client )[^\]]*+\])*+"
+    r"|.{0,30}?\d:\d\d\S*+ ++\S++ ++[^\s:]++:) "
+)
+# A word with a digit or a short calendar name. The zero of "0 errors" is the point of its message, and stays.
+_VARIABLE_WORD = (
+    r"(?<![^ ])(?!0 (?i:error|fail|warn))"
+    rf"(?:[^ 0-9]*+[0-9][^ ]*+|\[?(?:{'|'.join(WEEKDAYS + MONTHS)})(?![^ ]))"
+)
+_WILDCARD_RUN = rf"(?<![^ ]){re.escape(WILDCARD)}(?: {re.escape(WILDCARD)}(?![^ ]))++"
 
 
 def mine_templates(
-    raw_logs: DataFrame,
-    min_variants: int = 10,
-    passes: int = 2,
-    min_support: int = 5,
-    noise_share: float = 0.8,
+    raw_logs: DataFrame, min_variants: int = 10, min_support: int = 5, noise_share: float = 0.8
 ) -> DataFrame:
     """Reduce all distinct lines to templates, each with counts, an example and a matching regex.
 
-    A parsed line contributes its text and any other line its whole message. Words with digits and
-    short day and month names are variables from the start. A further word becomes one where at least
-    `min_variants` different words occur between the same neighbours, and each of the `passes` builds
-    on the one before.
+    A line contributes what it says, without its header, whether or not it could be parsed. Words with
+    digits are variables, unless `min_support` or more lines all have the same one between the same
+    neighbours. A further word becomes a variable where at least `min_variants` different words occur
+    between the same neighbours, until there are no more. Neighbouring variables are one wildcard.
 
     `proposal` points at the templates worth acting on. It is `parsing rule` for at least
     `min_support` unparsed lines, and `noise rule` for error lines of which operators labelled that
     many and called at least `noise_share` noise.
     """
-    label = F.col("triage_label")
-    distinct_lines = raw_logs.select("line_id", "log_type", "ingest_ts", "message", label).distinct()
-    content = F.coalesce("text", "message")
-    counted = {
-        "line_count": F.lit(True),
-        "unparsed_lines": ~F.col("parsed"),
-        "error_lines": is_error_line(),
-        "labelled_real": label.eqNullSafe("real"),
-        "labelled_noise": label.eqNullSafe("noise"),
-    }
-    templates = _regroup(
-        process_logs(distinct_lines).select(
-            "log_type",
-            F.regexp_replace(mask_numbers(content), _CALENDAR_WORD, WILDCARD).alias("template"),
-            *[counted[name].cast("long").alias(name) for name in _COUNTS],
-            F.col("ingest_ts").alias("first_seen"),
-            F.col("ingest_ts").alias("last_seen"),
-            content.alias("example"),
-        )
-    )
-    for _ in range(passes):
-        templates = _regroup(_generalize(materialize(templates), min_variants))
+    lines = spool(_masked_lines(raw_logs))
+    masked = spool(_regroup(lines))
+    templates = spool(_regroup(_replace_words(masked, _constants(lines, min_support))))
+    varying = _varying(templates, min_variants)
+    while True:
+        varying = spool(varying)
+        generalized = spool(_replace_words(templates, varying))
+        if generalized.where("changed").isEmpty():
+            break
+        templates = _regroup(generalized)
+        varying = varying.union(_varying(templates, min_variants)).distinct()
 
     labelled = F.col("labelled_real") + F.col("labelled_noise")
     is_noise = (labelled >= min_support) & (F.col("labelled_noise") >= labelled * noise_share)
@@ -65,8 +63,30 @@ def template_regex(template: Column) -> Column:
     """A regular expression that matches the texts of a template and captures its variables."""
     literal = F.regexp_replace(template, r"[\\.^$|?*+()\[\]{}]", r"\\$0")
     spaced = F.replace(literal, F.lit(" "), F.lit(r"[ \t]+"))
-    captured = F.replace(spaced, F.lit(WILDCARD.replace("*", r"\*")), F.lit(r"([^ \t]+)"))
-    return F.concat(F.lit(r"^[ \t]*"), captured, F.lit(r"[ \t]*$"))
+    captured = F.replace(spaced, F.lit(WILDCARD.replace("*", r"\*")), F.lit("(.+?)"))
+    return F.concat(F.lit(r"(?s)^[ \t]*"), captured, F.lit(r"[ \t]*$"))
+
+
+def _masked_lines(raw_logs: DataFrame) -> DataFrame:
+    label = F.col("triage_label")
+    lines = process_logs(raw_logs.select("line_id", "log_type", "ingest_ts", "message", label).distinct())
+    lines = with_costly_column(lines, "example", F.coalesce("text", F.regexp_replace("message", _LOOSE_HEADER, "")))
+    counted = {
+        "line_count": F.lit(True),
+        "unparsed_lines": ~F.col("parsed"),
+        "error_lines": is_error_line(),
+        "labelled_real": label.eqNullSafe("real"),
+        "labelled_noise": label.eqNullSafe("noise"),
+    }
+    return lines.select(
+        "log_type",
+        F.regexp_replace(single_spaced(F.col("example")), _VARIABLE_WORD, WILDCARD).alias("template"),
+        *[counted[name].cast("long").alias(name) for name in _COUNTS],
+        F.col("ingest_ts").alias("first_seen"),
+        F.col("ingest_ts").alias("last_seen"),
+        "example",
+        F.when(~F.col("parsed"), F.col("message")).alias("unparsed_example"),
+    )
 
 
 def _regroup(templates: DataFrame) -> DataFrame:
@@ -75,30 +95,54 @@ def _regroup(templates: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min("example").alias("example"),
+        F.min("unparsed_example").alias("unparsed_example"),
     )
 
 
-def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Put a wildcard in every place whose context is seen with enough different words.
+def _slots(templates: DataFrame) -> DataFrame:
+    """A row for every `word` of every template, with its `place` and `context`: the two words on either side.
 
-    A context is the two words on either side. Counting words per context needs no comparison of
-    templates, and lets a rare message profit from the common ones that share a phrase with it. A
-    context of nothing but wildcards says too little and is passed over.
+    Counting words per context needs no comparison of templates, and lets a rare message profit from the
+    common ones that share a phrase with it. A context of nothing but wildcards says too little.
     """
-    words = F.col("words")
+    words = with_costly_column(templates, "words", F.split("template", " "))
+    around = [F.get("words", F.col("place") + offset) for offset in _NEIGHBOURS]
+    return (
+        words.select("*", F.posexplode("words").alias("place", "word"))
+        .where(F.greatest(*[neighbour != WILDCARD for neighbour in around]))
+        .withColumn("context", F.xxhash64(F.array_join(F.array(*around), " ", "")))
+    )
+
+
+def _constants(lines: DataFrame, min_support: int) -> DataFrame:
+    """The contexts in which a masked word is always the same, with that word as `replacement`."""
+    written = with_costly_column(lines, "written", F.split(single_spaced(F.col("example")), " "))
+    values = (
+        _slots(written)
+        .where(F.col("word") == WILDCARD)
+        .groupBy("context", F.col("written")[F.col("place")].alias("value"))
+        .count()
+        .groupBy("context")
+        .agg(F.min("value").alias("replacement"), F.count("*").alias("values"), F.sum("count").alias("support"))
+    )
+    is_constant = (F.col("values") == 1) & (F.col("support") >= min_support)
+    return spool(values.where(is_constant).select("context", "replacement"))
+
+
+def _varying(templates: DataFrame, min_variants: int) -> DataFrame:
+    """The contexts that are seen with enough different words, with a wildcard as `replacement`."""
+    variants = _slots(templates).groupBy("context").agg(F.count_distinct("word").alias("variants"))
+    return variants.where(F.col("variants") >= min_variants).select("context", F.lit(WILDCARD).alias("replacement"))
 
-    def slot(word: Column, place: Column) -> Column:
-        around = F.array(*[F.get(words, place + offset) for offset in _NEIGHBOURS])
-        telling = F.exists(around, lambda neighbour: neighbour != WILDCARD)
-        context = F.when(telling, F.xxhash64(F.array_join(around, " ", "")))
-        return F.struct(place.alias("place"), word.alias("word"), context.alias("context"))
 
+def _replace_words(templates: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Put each context's replacement in its places, join runs of wildcards, and say which templates `changed`."""
     identified = templates.withColumn("id", F.unhex(F.md5(F.to_json(F.array("log_type", "template")))))
-    identified = with_costly_column(identified, "words", F.split("template", " "))
-    slots = identified.select("id", F.inline(F.transform(words, slot))).dropna(subset="context")
-    variants = slots.groupBy("context").agg(F.count_distinct("word").alias("variants"))
-    varying = materialize(variants.where(F.col("variants") >= min_variants).select("context"))
-    variables = lookup_join(slots, varying, ["context"], "left_semi")
-    variables = variables.groupBy("id").agg(F.collect_list("place").alias("places"))
-    masked = F.transform(words, lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word))
-    return identified.join(variables, "id", "left").withColumn("template", F.array_join(masked, " "))
+    found = lookup_join(_slots(identified).select("id", "place", "word", "context"), replacements, ["context"])
+    placed = F.struct("place", F.col("replacement").alias("word"))
+    edits = found.where(F.col("word") != F.col("replacement")).groupBy("id").agg(F.collect_list(placed).alias("edits"))
+    edited = with_costly_column(identified.join(edits, "id", "left"), "edit_at", F.map_from_entries("edits"))
+    words = F.transform(F.split("template", " "), lambda word, place: F.coalesce(F.col("edit_at")[place], word))
+    template = F.regexp_replace(F.array_join(words, " "), _WILDCARD_RUN, WILDCARD)
+    changed = F.col("edits").isNotNull().alias("changed")
+    return edited.withColumn("template", template).select(*templates.columns, changed)

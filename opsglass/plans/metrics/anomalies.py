@@ -2,57 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import is_finite
-from opsglass.functions.times import MINUTE, seconds_between
-from opsglass.operators.sequences import so_far
+from opsglass.functions.times import MINUTE, floor_time, seconds_between
+from opsglass.operators.reuse import spool
+from opsglass.operators.sequences import with_session
 from opsglass.plans.metrics.counters import counter_growth
-from opsglass.plans.metrics.samples import SERIES, last_per_slot, metric_name, parse_samples
+from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, SERIES, last_per_slot, metric_name, parse_samples
 
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
-# A series that hardly moves is still allowed this share of its typical value as spread.
-_MIN_RELATIVE_SPREAD = 0.02
-
-
-def series_signals(metric_scrapes: DataFrame) -> DataFrame:
-    """What can be compared over time: a gauge's `level`, and a counter's `rate` per second.
-
-    Samples are first reduced to one per scrape interval. That evens out double scrapes, and it
-    bounds a series by the calendar however often its target reports.
-    """
-    value, metric = F.col("value"), metric_name(F.col("series"))
-    slots = last_per_slot(parse_samples(metric_scrapes).where(is_finite(value)))
-    in_time = Window.partitionBy(*SERIES).orderBy("ts")
-    rate = counter_growth(F.lag(value).over(in_time), value) / seconds_between(F.lag("ts").over(in_time), "ts")
-    is_counter = metric.endswith("_total") | metric.endswith("_bucket")
-    signals = slots.select(
-        *SERIES,
-        F.when(is_counter, "rate").otherwise("level").alias("signal"),
-        "ts",
-        F.when(is_counter, rate).otherwise(value).alias("value"),
-    )
-    return signals.where(is_finite(value))
-
-
-def with_baseline(signals: DataFrame, min_history: int) -> DataFrame:
-    """Add each series' `typical` value and `spread`, from quartiles, which anomalies barely move.
-
-    Where the quartiles say nothing, as for a series that is nearly always zero, the standard
-    deviation stands in. A series with fewer than `min_history` values has no spread yet.
-    """
-    whole_series = Window.partitionBy(*SERIES)
-    statistics = {
-        "history": F.count("*").over(whole_series),
-        "quartiles": F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).over(whole_series),
-        "deviation": F.stddev_pop("value").over(whole_series),
-    }
-    lower, typical, upper = (F.col("quartiles")[index] for index in range(3))
-    robust = F.greatest((upper - lower) / _QUARTILE_SPAN, F.abs(typical) * _MIN_RELATIVE_SPREAD)
-    spread = F.when(F.col("history") < min_history, None).when(robust > 0, robust).otherwise(F.col("deviation"))
-    return signals.withColumns(statistics).select(*signals.columns, typical.alias("typical"), spread.alias("spread"))
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MAD = 0.6745
+# A series that hardly moves is still allowed this share of its typical value as spread, and some at zero.
+_MIN_RELATIVE_SPREAD, _MIN_SPREAD = 0.02, 1e-9
+# A series that changes in this share of its slots is jumpy by nature, even if it mostly rests at one value.
+_JUMPY_SHARE = 0.1
 
 
 def detect_anomalies(
@@ -64,27 +29,78 @@ def detect_anomalies(
 ) -> DataFrame:
     """The stretches in which a series is more than `sensitivity` spreads from its typical value.
 
-    Every series is measured against its own behaviour, so a load that is normal on one host can be
-    an anomaly on another. Unusual values on the same side, at most `gap` apart, form one stretch.
-    It is `sustained` from `sustained_samples` values on; anything shorter is a spike.
+    Every sample is measured against its own series, so a load that is normal on one host can be an
+    anomaly on another. Gauges are judged by their `level` and counters by their `rate` per second.
+    Unusual values on the same side, at most `gap` apart, form one stretch. It is `sustained` from
+    `sustained_samples` values on; anything shorter is a spike.
+
+    A series with usable values in fewer than `min_history` scrape intervals has no normal range yet.
+    It gets one row that is not `judged`, so that it cannot be taken for healthy.
     """
-    deviation = F.try_divide(F.col("value") - F.col("typical"), F.col("spread"))
-    in_time = Window.partitionBy(*SERIES, "direction").orderBy("ts")
-    return (
-        with_baseline(series_signals(metric_scrapes), min_history)
+    samples = spool(parse_samples(metric_scrapes))
+    finite = samples.where(is_finite(F.col("value")))
+    slots = spool(_with_baseline(last_per_slot(finite)).where(F.col("history") >= min_history))
+
+    deviation = (F.col("value") - F.col("typical")) / F.col("spread")
+    unusual = (
+        finite.withColumn("slot_start", floor_time("ts", SCRAPE_INTERVAL))
+        .join(slots, [*SERIES, "slot_start"])
+        .withColumn("value", _comparable())
         .withColumns({"score": F.abs(deviation), "direction": F.when(deviation > 0, "high").otherwise("low")})
-        .where(F.col("score") > sensitivity)
-        .withColumn("after_pause", seconds_between(F.lag("ts").over(in_time), "ts") > gap.total_seconds())
-        .withColumn("stretch", F.count_if("after_pause").over(so_far(in_time)))
-        .groupBy(*SERIES, "signal", "direction", "stretch")
+        .where(is_finite(F.col("value")) & (F.col("score") > sensitivity))
+    )
+    stretches = (
+        with_session(spool(unusual), [*SERIES, "direction"], "ts", gap, "ts", "started_at")
+        .groupBy(*SERIES, "direction", "started_at")
         .agg(
-            F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
             F.count("*").alias("samples"),
             F.max("typical").alias("typical_value"),
             F.max_by("value", "score").alias("peak_value"),
             F.max("score").alias("peak_score"),
+            (F.count("*") >= sustained_samples).alias("sustained"),
         )
-        .withColumn("sustained", F.col("samples") >= sustained_samples)
-        .drop("stretch")
+    )
+    extent = F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("samples")
+    too_short = samples.groupBy(*SERIES).agg(*extent).join(slots.select(*SERIES).distinct(), [*SERIES], "left_anti")
+    found = stretches.unionByName(too_short, allowMissingColumns=True)
+    signal = F.when(_is_counter(), "rate").otherwise("level").alias("signal")
+    return found.select(*SERIES, signal, *found.columns[len(SERIES) :], F.col("direction").isNotNull().alias("judged"))
+
+
+def _is_counter() -> Column:
+    metric = metric_name(F.col("series"))
+    return metric.endswith("_total") | metric.endswith("_bucket")
+
+
+def _comparable() -> Column:
+    """A gauge's value, or a counter's rate since the slot before. A double scrape is too close for a rate."""
+    rate = counter_growth(F.col("before.value"), F.col("value")) / seconds_between("before.ts", "ts")
+    return F.when(_is_counter(), rate).otherwise(F.col("value"))
+
+
+def _with_baseline(slots: DataFrame) -> DataFrame:
+    """For every slot, the sample `before` it and its series' `history`, `typical` value and `spread`.
+
+    Median and median absolute deviation stay put until an anomaly fills half of a series. Where the
+    latter is zero, a jumpy series is allowed its usual jump and a flat one next to nothing. The windows
+    run over one row per scrape interval, however often a target reports.
+    """
+    whole_series, value = Window.partitionBy(*SERIES), F.col("value")
+    in_time = whole_series.orderBy("slot_start")
+
+    def median(values: Column) -> Column:
+        return F.percentile_approx(values, 0.5, 1000).over(whole_series)
+
+    jump, scatter = F.when(F.col("jump") > 0, F.col("jump")), F.col("scatter")
+    usual_jump = F.when(F.count(jump).over(whole_series) > F.col("history") * _JUMPY_SHARE, median(jump))
+    spread = F.when(scatter > 0, scatter / _NORMAL_MAD).otherwise(F.col("usual_jump"))
+    least = F.abs("typical") * _MIN_RELATIVE_SPREAD, F.lit(_MIN_SPREAD)
+    return (
+        slots.withColumn("before", F.lag(F.struct("ts", "value")).over(in_time))
+        .withColumn("value", F.when(is_finite(_comparable()), _comparable()))
+        .withColumn("jump", F.abs(value - F.lag(value).over(in_time)))
+        .withColumns({"history": F.count(value).over(whole_series), "typical": median(value)})
+        .withColumns({"scatter": median(F.abs(value - F.col("typical"))), "usual_jump": usual_jump})
+        .select(*SERIES, "slot_start", "before", "history", "typical", F.greatest(spread, *least).alias("spread"))
     )

@@ -69,13 +69,20 @@ def _samples_of(metric_scrapes: DataFrame, metric: str) -> DataFrame:
 
 
 def cpu_utilization(metric_scrapes: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
-    """The percentage of processor time, over all cores, that each instance did not spend idle."""
-    idle = F.try_element_at(written_labels(F.col("series")), F.lit("mode")) == "idle"
-    busy = F.when(idle, 0.0).otherwise(F.col("increase"))
+    """The percentage of processor time, over all cores, that each instance did not spend idle.
+
+    Modes are compared by their rates, because a missed line makes their increases cover different
+    spans. A core whose idle rate is unknown is left out, and without any there is no figure.
+    """
+    labels, rate = written_labels(F.col("series")), F.try_divide("increase", "elapsed_s")
+    idle = F.try_element_at(labels, F.lit("mode")) == "idle"
     return (
         counter_windows(_samples_of(metric_scrapes, CPU_SECONDS), window)
+        .groupBy("instance", "window_start", F.try_element_at(labels, F.lit("cpu")))
+        .agg(F.sum(F.when(idle, rate)).alias("idle"), F.sum(rate).alias("all_modes"))
+        .where(F.col("idle").isNotNull())
         .groupBy("instance", "window_start")
-        .agg(F.try_divide(100 * F.sum(busy), F.sum("increase")).alias("busy_pct"))
+        .agg((100 - F.try_divide(100 * F.sum("idle"), F.sum("all_modes"))).alias("busy_pct"))
         .dropna()
     )
 

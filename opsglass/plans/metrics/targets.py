@@ -2,16 +2,17 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import int_div
-from opsglass.functions.times import instant, micros, shift_time, with_zone
+from opsglass.functions.times import floor_time, instant, micros, shift_time, with_zone
 from opsglass.operators.filters import range_filter
-from opsglass.operators.sequences import episode_number
+from opsglass.operators.sequences import with_previous
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL
 
 _SLOTS_PER_MASK = 64
+_SLOTS_PER_SLICE = 4096
 
 
 def scrape_targets(fleet_hosts: DataFrame) -> DataFrame:
@@ -64,22 +65,37 @@ def target_liveness(
 def scrape_gaps(
     fleet_hosts: DataFrame,
     metric_scrapes: DataFrame,
-    start: datetime,
-    end: datetime,
+    start: datetime | None = None,
+    end: datetime | None = None,
     interval: timedelta = SCRAPE_INTERVAL,
     min_slots: int = 2,
 ) -> DataFrame:
-    """The stretches of at least `min_slots` slots in which a target gave no answer."""
-    slots = target_liveness(fleet_hosts, metric_scrapes, start, end, interval)
-    answered = F.col("up") == 1
-    return (
-        slots.withColumn("gap", episode_number(answered, Window.partitionBy("instance").orderBy("slot_start")))
-        .groupBy("instance", "job", "gap")
-        .agg(
-            F.min("slot_start").alias("down_from"),
-            F.max(F.when(answered, F.col("slot_start"))).alias("up_again_at"),
-            F.count_if(~answered).alias("missed_slots"),
-        )
-        .where(F.col("missed_slots") >= min_slots)
-        .drop("gap")
+    """The stretches of at least `min_slots` slots in which a target gave no answer.
+
+    By default the slots run from that of the table's first scrape to that of its last. Gaps are found
+    between the answers, so a long silence costs no more than a short one.
+    """
+    scrapes, step = range_filter(metric_scrapes, "ts", gte=start, lt=end), micros(interval)
+    begins = instant(start) if start else floor_time(F.min("ts"), interval)
+    ends = F.unix_micros(instant(end)) - 1 if end else F.unix_micros(F.max("ts"))
+    [(origin, last, _)] = scrapes.agg(F.unix_micros(begins), ends, F.count("*")).collect()
+    slots = 0 if None in (origin, last) else (last - origin) // step + 1
+
+    slot, before = F.col("slot"), F.col("previous.slot")
+    answers = scrapes.where(F.col("body").isNotNull())
+    answers = answers.select("instance", int_div(F.unix_micros("ts") - (origin or 0), step).alias("slot"))
+    targets = scrape_targets(fleet_hosts)
+    edges = targets.select("instance", F.explode(F.lit([-1, slots]).cast("array<long>")).alias("slot"))
+    marks, missed = answers.unionByName(edges).distinct(), slot - before - 1
+    gaps = with_previous(marks, ["instance"], ["slot"], ["slot"], int_div(slot, _SLOTS_PER_SLICE), missed >= min_slots)
+
+    def start_of(number: Column) -> Column:
+        return F.timestamp_micros(number * step + (origin or 0))
+
+    return gaps.join(targets, "instance").select(
+        "instance",
+        "job",
+        start_of(before + 1).alias("down_from"),
+        F.when(slot < slots, start_of(slot)).alias("up_again_at"),
+        missed.alias("missed_slots"),
     )

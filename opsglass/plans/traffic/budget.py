@@ -4,15 +4,16 @@ The burn of a period is its error rate in budgets, so a burn of 1 spends the bud
 windows here run over one row per flow and clock interval, so they do not grow with the traffic.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsglass.functions.times import HOUR, MINUTE, floor_time, micros, shift_time
+from opsglass.functions.times import HOUR, MINUTE, floor_time, instant, micros, shift_time
+from opsglass.operators.reuse import materialize
 from opsglass.operators.sequences import episode_number
-from opsglass.plans.traffic.slo import TARGET_PCT, request_counts, timed, with_flow
+from opsglass.plans.traffic.slo import TARGET_PCT, request_counts, summed_counts, timed, with_flow
 
 # The long window, the short window and the burn above which each alert fires. At these burns a long
 # window costs 2% and 5% of a thirty-day budget.
@@ -44,7 +45,7 @@ def _budget_pct(target: float) -> Decimal:
 
 
 def _burn(period: timedelta | None, target: float) -> Column:
-    return _total("errors", period) * 100 / (_total("requests", period) * float(_budget_pct(target)))
+    return F.try_divide(_total("errors", period) * 100, _total("requests", period) * float(_budget_pct(target)))
 
 
 def error_budget_burn(access_logs: DataFrame, endpoint_rules: DataFrame, target: float = TARGET_PCT) -> DataFrame:
@@ -60,21 +61,31 @@ def error_budget_burn(access_logs: DataFrame, endpoint_rules: DataFrame, target:
     )
 
 
-def burn_rate_alerts(access_logs: DataFrame, endpoint_rules: DataFrame, target: float = TARGET_PCT) -> DataFrame:
+def burn_rate_alerts(
+    access_logs: DataFrame, endpoint_rules: DataFrame, target: float = TARGET_PCT, as_of: datetime | None = None
+) -> DataFrame:
     """The periods in which a flow burned its budget fast enough to page someone.
 
     An alert fires while both its long and its short window burn too fast: the long one keeps a blip
-    from paging, and the short one ends the alert soon after the errors stop. A flow is checked at
-    the end of every minute in which it had requests.
+    from paging, and the short one ends the alert soon after the errors stop or the flow goes quiet.
+    Flows are checked at the end of every minute up to `as_of`, by default that of the last request.
+    Only the minutes in which requests enter or leave a window can change anything, so only they are laid out.
     """
 
     def evaluation(name: str, long: timedelta, short: timedelta, limit: float) -> Column:
-        firing = F.least(_burn(long, target), _burn(short, target)) > limit
+        firing = F.coalesce((_burn(long, target) > limit) & (_burn(short, target) > limit), F.lit(False))
         return F.struct(F.lit(name).alias("alert"), _burn(long, target).alias("burn"), firing.alias("firing"))
 
+    counts = materialize(_flow_counts(access_logs, endpoint_rules, MINUTE))
+    leaving = [shift_time("start", window) for long, short, _ in BURN_ALERTS.values() for window in (long, short)]
+    quiet = counts.select("flow", F.explode(F.array(*leaving)).alias("start"))
+    last = instant(as_of - MINUTE) if as_of else counts.agg(F.max("start")).scalar()
     firing, checked_at = F.col("firing"), F.col("checked_at")
     return (
-        _flow_counts(access_logs, endpoint_rules, MINUTE)
+        counts.unionByName(quiet, allowMissingColumns=True)
+        .where(F.col("start") <= last)
+        .groupBy("flow", "start")
+        .agg(*summed_counts())
         .withColumn("alerts", F.array(*[evaluation(name, *rule) for name, rule in BURN_ALERTS.items()]))
         .select("flow", shift_time("start", MINUTE).alias("checked_at"), F.inline("alerts"))
         .withColumn("episode", episode_number(~firing, Window.partitionBy("flow", "alert").orderBy(checked_at)))
