@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsglass.functions.arrays import any_entry, literal_list
 from opsglass.functions.numbers import is_finite, parse_decimal
 from opsglass.functions.text import format_message, text_field
+from opsglass.functions.times import format_time, instant
 from opsglass.operators.filters import range_filter
 from opsglass.operators.ranking import total_count
 from opsglass.plans.health.rules import DEFAULT_RULES, HealthRules, cluster_level
@@ -107,18 +108,21 @@ def run_shift_check(
     target: float = TARGET_PCT,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Check the whole fleet and write the verdicts as a table and as a report in five sections."""
+    """Check the whole fleet and write the verdicts as a table and as a dated report in five sections."""
     arrived = [range_filter(table, "ingest_ts", lte=as_of) if as_of else table for table in (raw_logs, access_logs)]
     checks = host_checks(latest_readings(host_readings.drop("processes"), as_of), rules)
     checks = replace_table(checks.unionByName(fleet_checks(*arrived, target)), dest, "shift_checks")
-    replace_text(_report_lines(checks), dest, "shift_report")
+    replace_text(_report_lines(checks, instant(as_of) if as_of else F.current_timestamp()), dest, "shift_report")
     return checks
 
 
-def _report_lines(checks: DataFrame) -> DataFrame:
+def _report_lines(checks: DataFrame, checked_at: Column) -> DataFrame:
     sections = literal_list(SECTIONS)
-    headings = checks.sparkSession.range(1, numPartitions=1).select(F.explode(sections).alias("section"))
+    once = checks.sparkSession.range(1, numPartitions=1)
+    headings = once.select(F.explode(literal_list([None, *SECTIONS])).alias("section"))
+    title = format_message("Shift check, {time} UTC", time=format_time(checked_at, "long"))
     heading = format_message("== {section} ==", section=F.initcap("section"))
+    heading = F.when(F.col("section").isNull(), title).otherwise(heading)
     line = format_message(
         "[{verdict}] {host}: {message}",
         verdict=F.col("verdict"),

@@ -14,7 +14,7 @@ from opsglass.operators.filters import range_filter
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.ranking import commonest
 from opsglass.operators.reuse import materialize
-from opsglass.plans.traffic.slo import TARGET_PCT, availability, timed, with_flow
+from opsglass.plans.traffic.slo import TARGET_PCT, availability_pct, request_counts, summed_counts, timed, with_flow
 from opsglass.sources.sinks import replace_table
 
 
@@ -75,12 +75,16 @@ def report_incidents(
 
     Besides the `incidents` table, writes each incident's errors by endpoint and by source address.
     """
-    requests = timed(access_logs).withColumn("day", utc_day("ts"))
-    days = materialize(availability(requests, ["day"], target).where(F.col("verdict") == "FAIL"))
-    cells = requests.where("is_error").groupBy("day", "endpoint", "method", "ip").agg(*_error_latency())
-    cells = materialize(lookup_join(cells, days.select("day"), ["day"], "left_semi"))
+    failed, errors = F.col("is_error"), F.col("errors")
+    # A day's good requests fall into one cell, so a single scan gives its size and its errors.
+    traits = [F.when(failed, F.col(name)).alias(name) for name in ("endpoint", "method", "ip")]
+    latency = F.when(failed, F.col("response_ms"))
+    cells = timed(access_logs).groupBy(utc_day("ts").alias("day"), *traits)
+    cells = materialize(cells.agg(*request_counts(), F.min(latency).alias("min_ms"), F.max(latency).alias("max_ms")))
+    days = cells.groupBy("day").agg(*summed_counts()).withColumn("availability_pct", availability_pct())
+    days = materialize(days.where(F.col("availability_pct") < target))
+    cells = lookup_join(cells.where(errors > 0), days.select("day"), ["day"], "left_semi")
 
-    errors = F.col("errors")
     by_endpoint = cells.groupBy("day", "endpoint").agg(F.sum(errors).alias("errors"))
     by_source = cells.groupBy("day", "ip").agg(F.sum(errors).alias("errors"), classify_ip(F.col("ip")).alias("network"))
     by_endpoint = replace_table(by_endpoint, dest, "incident_errors_by_endpoint")
@@ -103,5 +107,5 @@ def report_incidents(
             F.max("max_ms").alias("max_ms"),
         )
     )
-    report = days.drop("verdict").join(endpoints, "day").join(sources, "day").join(symptoms, "day")
+    report = days.join(endpoints, "day").join(sources, "day").join(symptoms, "day")
     return replace_table(report, dest, "incidents")

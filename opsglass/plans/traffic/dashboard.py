@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from opsglass.functions.numbers import pct_round
 from opsglass.operators.filters import Range, Term
 from opsglass.operators.ranking import share_of_total
+from opsglass.operators.reuse import materialize
+from opsglass.plans.traffic.slo import request_counts, summed_counts
 
 
 def requests_by(access_logs: DataFrame, field: str) -> DataFrame:
@@ -22,18 +24,23 @@ def error_count(access_logs: DataFrame) -> DataFrame:
     return access_logs.agg(errors.alias("requests"), pct_round(errors, F.count("*")).alias("share_pct"))
 
 
-def traffic_dashboard(access_logs: DataFrame) -> DataFrame:
-    """The `status`, `endpoint` and `errors` panels in one table. Each scans only its own column."""
+def panel_counts(access_logs: DataFrame) -> DataFrame:
+    """Requests and errors by `status`, by `endpoint` and for the `errors` panel overall, from one scan."""
+    cells = access_logs.groupBy("status", "endpoint").agg(*request_counts())
+    panel = F.when(F.grouping("status") == 0, "status").when(F.grouping("endpoint") == 0, "endpoint")
+    sets = cells.groupingSets([["status"], ["endpoint"], []], "status", "endpoint")
+    return sets.agg(panel.otherwise("errors").alias("panel"), *summed_counts())
 
-    def panel(name: str, counts: DataFrame) -> DataFrame:
-        bucket = F.col(name) if name in counts.columns else F.lit(None)
-        return counts.select(F.lit(name).alias("panel"), bucket.cast("string").alias("bucket"), "requests", "share_pct")
 
-    return (
-        panel("status", requests_by(access_logs, "status"))
-        .unionByName(panel("endpoint", requests_by(access_logs, "endpoint")))
-        .unionByName(panel("errors", error_count(access_logs)))
-    )
+def traffic_dashboard(access_logs: DataFrame) -> DataFrame:
+    """The `status`, `endpoint` and `errors` panels in one table."""
+    counts, is_overall = materialize(panel_counts(access_logs)), F.col("panel") == "errors"
+    overall = counts.where(is_overall)
+    errors = overall.agg(F.lit("errors").alias("panel"), F.zeroifnull(F.sum("errors")).alias("requests"))
+    bucket = F.coalesce("endpoint", F.col("status").cast("string")).alias("bucket")
+    share = pct_round(F.col("requests"), overall.agg(F.sum("requests")).scalar()).alias("share_pct")
+    panels = counts.where(~is_overall).unionByName(errors, allowMissingColumns=True)
+    return panels.select("panel", bucket, "requests", share)
 
 
 def search_requests(access_logs: DataFrame, terms: Sequence[Term] = (), ranges: Sequence[Range] = ()) -> DataFrame:
