@@ -12,17 +12,22 @@ from opsglass.options import add_option, flag, option_value
 from opsglass.plans.banking import failure_model, failures, investigation, latency
 from opsglass.plans.compliance import audits, findings
 from opsglass.plans.health import capacity, events, history, shift, state
-from opsglass.plans.incidents import causes, context, impact, origins
-from opsglass.plans.logs import classifier, indices, quality, templates, triage
-from opsglass.plans.metrics import anomalies, counters, storage, targets
+from opsglass.plans.incidents import causes, context, impact, origins, writeup
+from opsglass.plans.logs import classifier, indices, intake, quality, review, search, templates, triage
+from opsglass.plans.metrics import anomalies, counters, rules, storage, targets
 from opsglass.plans.traffic import accuracy, alerts, budget, dashboard, documents, forecast, rollup, sketches, slo
+from opsglass.plans.traffic.restore import restore_requests
+from opsglass.plans.traffic.visits import visit_outcomes
 from opsglass.session import build_session
 from opsglass.sources.schemas import SCHEMAS
 from opsglass.sources.tables import InputError, read_stream, read_table, require_path, table_path
-from opsglass.streaming import availability, errors, health, logs, metrics
+from opsglass.streaming import availability, errors, health, logs, metrics, requests
 
 COMMANDS: dict[str, Callable] = {
     "ingest-logs": indices.ingest_logs,
+    "ingest-log-files": intake.ingest_files,
+    "review-logs": review.review_stored_logs,
+    "search-logs": search.search_lines,
     "view-logs": indices.read_data_view,
     "reindex-logs": indices.reindex_by_event_time,
     "expired-logs": indices.list_expired_logs,
@@ -33,8 +38,11 @@ COMMANDS: dict[str, Callable] = {
     "train-triage-model": classifier.train_triage_model,
     "score-log-lines": classifier.score_log_lines,
     "ingest-requests": documents.ingest_requests,
+    "ingest-request-files": documents.ingest_request_files,
     "collapse-resends": documents.collapse_resends,
     "export-requests": documents.export_requests,
+    "restore-requests": restore_requests,
+    "visit-outcomes": visit_outcomes,
     "search-requests": dashboard.search_requests,
     "error-check": alerts.run_error_check,
     "availability": slo.availability_by_scope,
@@ -50,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "heavy-clients": sketches.heavy_clients,
     "forecast-traffic": forecast.forecast_traffic,
     "report-incidents": impact.report_incidents,
+    "write-up-incidents": writeup.write_up_incidents,
     "incident-impact": impact.incident_impact,
     "single-source-check": origins.single_source_check,
     "error-bursts": origins.error_bursts,
@@ -83,16 +92,21 @@ COMMANDS: dict[str, Callable] = {
     "counter-rates": counters.counter_rates,
     "histogram-quantiles": counters.histogram_quantiles,
     "detect-anomalies": anomalies.detect_anomalies,
+    "metric-alerts": rules.rule_alerts,
     "stream-logs": logs.ingest_log_stream,
     "stream-log-files": logs.ingest_log_files,
     "stream-distinct-lines": logs.deduplicate_log_stream,
+    "stream-requests": requests.ingest_request_stream,
+    "stream-request-files": requests.ingest_request_file_stream,
     "stream-error-monitor": errors.monitor_errors,
     "stream-correlation": errors.correlate_errors,
     "stream-recovery": availability.watch_recovery,
     "view-recovery": availability.recovery_windows,
     "stream-incidents": availability.track_incidents,
+    "view-incidents": availability.flow_incidents,
     "stream-health": health.monitor_health,
     "stream-metric-slots": metrics.keep_metric_slots,
+    "view-metric-slots": metrics.metric_slots,
 }
 
 # Catalogues, which a streaming job reads whole rather than as a stream.

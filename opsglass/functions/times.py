@@ -58,6 +58,11 @@ def floor_time(ts: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(step))))
 
 
+def ceil_time(ts: Column | str, step: timedelta) -> Column:
+    """The first start of a UTC clock interval of length `step` at or after the instant."""
+    return floor_time(shift_time(ts, step - timedelta(microseconds=1)), step)
+
+
 def clock_steps(first: Column, last: Column, step: timedelta) -> Column:
     """The list of instants from `first` up to and including `last`, one step apart."""
     offsets = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(step)))

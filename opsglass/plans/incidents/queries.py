@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsglass.plans.incidents import causes, context, impact, origins
+from opsglass.plans.incidents import causes, context, impact, origins, writeup
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_table, load_tables
 
@@ -78,3 +78,9 @@ def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten likeliest causes of each availability breach."""
     tables = load_tables(spark, data_dir, "access_logs", "raw_logs", "host_readings", "endpoint_rules")
     return causes.rank_root_causes(*tables)
+
+
+def incident_writeup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures and the readable document of every availability incident."""
+    tables = load_tables(spark, data_dir, "access_logs", "endpoint_rules")
+    return writeup.write_up_incidents(*tables, scratch_folder(spark))

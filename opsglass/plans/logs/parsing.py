@@ -51,7 +51,6 @@ def merge_sources(raw_logs: DataFrame, json_payloads: DataFrame) -> DataFrame:
     A payload that is not a JSON object is kept whole as the message and tagged, so that a broken
     sender shows up in the logs instead of vanishing from them.
     """
-    no_tags = literal_list([])
     lines = raw_logs.select(
         F.lit("file").alias("origin"),
         F.col("line_id").alias("origin_id"),
@@ -59,20 +58,28 @@ def merge_sources(raw_logs: DataFrame, json_payloads: DataFrame) -> DataFrame:
         "ingest_ts",
         "log_type",
         "message",
-        no_tags.alias("tags"),
+        literal_list([]).alias("tags"),
     )
-    payloads = json_payloads.where(F.col("channel") == "logs")
-    event, body = F.col("event"), F.col("body")
-    decoded = with_costly_column(payloads, "event", decode_object(body, ["log_type", "message"])).select(
+    payloads = json_payloads.where(F.col("channel") == "logs").select(
         F.lit("json").alias("origin"),
         F.col("payload_id").alias("origin_id"),
         "host",
         "ingest_ts",
-        json_string(event["log_type"]).alias("log_type"),
-        F.when(event.isNull(), body).otherwise(json_string(event["message"])).alias("message"),
-        add_tag(no_tags, event.isNull(), JSON_FAILED).alias("tags"),
+        F.col("body").alias("message"),
     )
-    return lines.unionByName(decoded)
+    return lines.unionByName(decode_events(payloads))
+
+
+def decode_events(lines: DataFrame) -> DataFrame:
+    """Read each `message` as a JSON log event: set its own `log_type` and `message`, or tag it as undecodable."""
+    event = F.col("event")
+    fields = {
+        "log_type": json_string(event["log_type"]),
+        "message": F.when(event.isNull(), F.col("message")).otherwise(json_string(event["message"])),
+        "tags": add_tag(literal_list([]), event.isNull(), JSON_FAILED),
+    }
+    decoded = with_costly_column(lines, "event", decode_object(F.col("message"), ["log_type", "message"]))
+    return decoded.withColumns(fields).drop("event")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -118,8 +125,11 @@ def tag_lines(
 
 
 def process_logs(lines: DataFrame) -> DataFrame:
-    """Parse and tag lines in one pass. Every row is kept, and other log types pass untouched."""
-    return tag_lines(parse_lines(lines))
+    """Parse and tag lines in one pass. Every row is kept, and other log types pass untouched.
+
+    Lines from the log store have been processed already, so every analysis can take them as they are.
+    """
+    return lines if "parsed" in lines.columns else tag_lines(parse_lines(lines))
 
 
 def is_error_line() -> Column:

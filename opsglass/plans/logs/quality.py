@@ -9,13 +9,13 @@ from opsglass.functions.numbers import pct_round
 from opsglass.functions.times import MINUTE, SECOND, micros
 from opsglass.operators.quantiles import exact_quantiles
 from opsglass.operators.reuse import with_costly_column
-from opsglass.plans.logs.parsing import HOST_ZONE, known_lines, parse_lines, written_time
+from opsglass.plans.logs.parsing import HOST_ZONE, known_lines, process_logs, written_time
 
 
 def parse_failure_report(raw_logs: DataFrame) -> DataFrame:
     """The hosts and log types that send unparsable lines, with the latest such line as an example."""
     failure = F.when(~F.col("parsed"), F.col("message")).alias("failure")
-    lines = parse_lines(known_lines(raw_logs)).select("line_id", "host", "log_type", "ingest_ts", failure)
+    lines = process_logs(known_lines(raw_logs)).select("line_id", "host", "log_type", "ingest_ts", failure)
     recency = F.when(F.col("failure").isNotNull(), F.struct("ingest_ts", "line_id"))
     return (
         lines.distinct()
@@ -37,7 +37,7 @@ def clock_drift(raw_logs: DataFrame, tolerance: timedelta = MINUTE, zone: str =
     clock or time zone moves most of a host's lines.
     """
     lag = F.unix_micros("ingest_ts") - F.unix_micros(written_time(zone))
-    lines = with_costly_column(parse_lines(known_lines(raw_logs)), "lag", lag)
+    lines = with_costly_column(process_logs(known_lines(raw_logs)), "lag", lag)
     lags = exact_quantiles(
         lines.select("line_id", "host", "log_type", "lag").distinct(),
         ["host", "log_type"],

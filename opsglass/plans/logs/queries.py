@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsglass.plans.logs import classifier, indices, parsing, quality, templates, triage
+from opsglass.plans.logs import classifier, indices, parsing, quality, review, search, templates, triage
 from opsglass.plans.period import AS_OF, HELD_OUT_FROM
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_table, load_tables
@@ -86,3 +86,16 @@ def triage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message templates of all lines, with proposals for new rules."""
     return templates.mine_templates(load_table(spark, data_dir, "raw_logs"))
+
+
+def stored_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and real errors per day and program or module, as the log store holds them."""
+    store = scratch_folder(spark)
+    indices.ingest_logs(load_table(spark, data_dir, "raw_logs"), store)
+    return review.review_stored_logs(spark, store, scratch_folder(spark))
+
+
+def log_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored hits of three searches that an operator makes during an incident."""
+    searches = ["ledger write failed", "out of memory", "pooled connections"]
+    return search.search_lines(load_table(spark, data_dir, "raw_logs"), searches)

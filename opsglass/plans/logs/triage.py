@@ -2,18 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.arrays import literal_list
-from opsglass.functions.text import mask_numbers
+from opsglass.functions.text import contains_any, mask_numbers
 from opsglass.functions.times import utc_day
-from opsglass.plans.logs.parsing import error_lines
+from opsglass.plans.logs.parsing import JSON_FAILED, PARSE_FAILED, error_lines, is_error_line
 
 # Phrases that mark an error line as harmless, in order of precedence.
 NOISE_PHRASES = ("with 0 errors", "will retry", "(ignored)")
 
 
+def line_verdict(noise_phrases: Sequence[str] = NOISE_PHRASES) -> Column:
+    """Whether a processed line is `unparsed`, `routine`, an error that is known `noise`, or a `real` one."""
+    return (
+        F.when(F.arrays_overlap("tags", literal_list([PARSE_FAILED, JSON_FAILED])), "unparsed")
+        .when(~is_error_line(), "routine")
+        .when(contains_any(F.col("text"), noise_phrases), "noise")
+        .otherwise("real")
+    )
+
+
 def triage_error_lines(raw_logs: DataFrame, noise_phrases: Sequence[str] = NOISE_PHRASES) -> DataFrame:
     """Call each distinct error line `noise` if it contains a known phrase, and `real` otherwise."""
     found = F.filter(literal_list(noise_phrases), lambda phrase: F.col("text").contains(phrase))

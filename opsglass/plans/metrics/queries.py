@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsglass.functions.times import MINUTE
-from opsglass.plans.metrics import anomalies, counters, storage, targets
+from opsglass.plans.metrics import anomalies, counters, rules, storage, targets
 from opsglass.plans.period import AS_OF
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_table, load_tables
@@ -42,11 +42,15 @@ def metric_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the last half hour in which a target gave no answer."""
-    tables = load_tables(spark, data_dir, "fleet_hosts", "metric_scrapes")
-    return targets.scrape_gaps(*tables, AS_OF - 30 * MINUTE, AS_OF)
+    """The stretches in which a target gave no answer."""
+    return targets.scrape_gaps(*load_tables(spark, data_dir, "fleet_hosts", "metric_scrapes"))
 
 
 def cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each instance's processors were in every five minutes."""
     return counters.cpu_utilization(load_table(spark, data_dir, "metric_scrapes"))
+
+
+def metric_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the alerts for high load and low memory became pending, fired and ended."""
+    return rules.rule_alerts(load_table(spark, data_dir, "metric_scrapes"))

@@ -1,17 +1,22 @@
 """Requests as JSON documents: taking them in, collapsing resends and handing them on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsglass.functions.documents import decode_object, is_given, json_field, json_integer, json_string, to_document
+from opsglass.functions.documents import decode_object, json_field, json_integer, json_string, to_document
 from opsglass.functions.times import day_label, format_time, parse_time, utc_day
 from opsglass.operators.reuse import cached, with_costly_column
 from opsglass.sources import folders
+from opsglass.sources.log_files import LogSource, as_payloads, read_log_files, with_line_ids
+from opsglass.sources.schemas import SCHEMAS
 from opsglass.sources.sinks import append_new, read_stored, replace_table, replace_text
 
 REQUEST_TABLE = "requests"
 QUARANTINE_TABLE = "rejected_requests"
+QUARANTINE_SCHEMA = "payload_id bigint, host string, ingest_ts timestamp, body string, reject_reason string"
+REQUEST_CHANNEL = "requests"
+EXPORT_FOLDER = "request_documents"
 MIN_ERROR_STATUS = 400
 
 # The eight fields of a request document, with their types.
@@ -41,8 +46,9 @@ def decode_requests(json_payloads: DataFrame) -> DataFrame:
     The sender's own error flag is not trusted; `is_error` is derived from the status.
     """
     document = F.col("document")
-    payloads = json_payloads.where(F.col("channel") == "requests").drop("channel")
-    decoded = with_costly_column(payloads, "document", decode_object(F.col("body"), list(DOCUMENT_FIELDS)))
+    payloads = json_payloads.where(F.col("channel") == REQUEST_CHANNEL).drop("channel")
+    fields = decode_object(F.col("body"), ["timestamp", *_TEXTS, *_NUMBERS])
+    decoded = with_costly_column(payloads, "document", fields)
 
     stamp = json_string(document["timestamp"])
     request = F.struct(
@@ -52,7 +58,7 @@ def decode_requests(json_payloads: DataFrame) -> DataFrame:
     )
     typed = decoded.select("*", F.inline(F.array(request)))
 
-    unreadable_numbers = [is_given(document[name]) & F.col(name).isNull() for name in _NUMBERS]
+    unreadable_numbers = [document[name].isNotNull() & F.col(name).isNull() for name in _NUMBERS]
     reason = (
         F.when(document.isNull(), "bad_json")
         .when(F.col("ts").isNull(), "bad_timestamp")
@@ -61,30 +67,41 @@ def decode_requests(json_payloads: DataFrame) -> DataFrame:
     return flag_errors(typed).withColumn("reject_reason", reason).drop("document")
 
 
-def ingest_requests(json_payloads: DataFrame, dest: str) -> DataFrame:
+def store_requests(json_payloads: DataFrame, dest: str, batch: str | None = None) -> None:
     """Append valid request documents to the request table and quarantine the others with a reason.
 
-    Payloads that either table already holds are skipped. Returns the outcome of every stored payload.
+    Payloads that either table already holds are skipped. See `append_new` for naming a `batch`.
     """
-    spark, rejected = json_payloads.sparkSession, F.col("reject_reason").isNotNull()
+    rejected = F.col("reject_reason").isNotNull()
     decoded = decode_requests(json_payloads).withColumns(
         {"ingest_date": utc_day("ingest_ts"), "body": F.when(rejected, F.col("body"))}
     )
     with cached(decoded):
         accepted = decoded.where(~rejected).drop("body", "reject_reason")
         accepted = accepted.withColumnRenamed("payload_id", "request_id")
-        quarantined = decoded.where(rejected).select(
-            "payload_id", "host", "ingest_ts", "body", "reject_reason", "ingest_date"
-        )
-        append_new(accepted, dest, REQUEST_TABLE, ["request_id"], ["ingest_date"])
-        append_new(quarantined, dest, QUARANTINE_TABLE, ["payload_id"], ["ingest_date"])
-
-    return (
-        read_stored(spark, dest, REQUEST_TABLE, accepted.schema)
-        .withColumnRenamed("request_id", "payload_id")
-        .unionByName(read_stored(spark, dest, QUARANTINE_TABLE, quarantined.schema), allowMissingColumns=True)
-        .drop("ingest_ts", "ingest_date", "body")
-    )
+        quarantined = decoded.where(rejected).select(*StructType.fromDDL(QUARANTINE_SCHEMA).names, "ingest_date")
+        append_new(accepted, dest, REQUEST_TABLE, ["request_id"], ["ingest_date"], batch)
+        append_new(quarantined, dest, QUARANTINE_TABLE, ["payload_id"], ["ingest_date"], batch)
+
+
+def stored_outcomes(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored payload: the accepted ones with their fields, and the others with their `reject_reason`."""
+    accepted = read_stored(spark, store, REQUEST_TABLE, SCHEMAS["access_logs"])
+    quarantined = read_stored(spark, store, QUARANTINE_TABLE, QUARANTINE_SCHEMA).drop("body")
+    outcomes = accepted.withColumnRenamed("request_id", "payload_id").unionByName(quarantined, allowMissingColumns=True)
+    return outcomes.select("payload_id", "host", "ts", *_TEXTS, *_NUMBERS, "is_error", "reject_reason", "ingest_ts")
+
+
+def ingest_requests(json_payloads: DataFrame, dest: str) -> DataFrame:
+    """Store valid request documents, quarantine the others, and return the outcome of every stored payload."""
+    store_requests(json_payloads, dest)
+    return stored_outcomes(json_payloads.sparkSession, dest).drop("ingest_ts")
+
+
+def ingest_request_files(spark: SparkSession, path: str, dest: str, host: str | None = None) -> DataFrame:
+    """Take in files with one JSON request document per line. Without `host`, each file's folder names it."""
+    lines = with_line_ids(read_log_files(spark, [LogSource(REQUEST_CHANNEL, path, host)]))
+    return ingest_requests(as_payloads(lines, REQUEST_CHANNEL), dest)
 
 
 def collapse_resends(access_logs: DataFrame, dest: str) -> DataFrame:
@@ -105,15 +122,14 @@ def export_requests(access_logs: DataFrame, dest: str) -> DataFrame:
 
     Returns the documents as they are read back from the files.
     """
-    name = "request_documents"
     documents = access_logs.withColumn("timestamp", format_time("ts", "iso")).select(
         to_document("request_id", *DOCUMENT_FIELDS), day_label(utc_day("ingest_ts")).alias("folder")
     )
-    replace_text(documents, dest, name, ["folder"])
+    replace_text(documents, dest, EXPORT_FOLDER, ["folder"])
 
     # An empty export has no folders to take the column from, so the schema supplies it.
     schema = StructType.fromDDL("value string, folder string")
-    exported = access_logs.sparkSession.read.text(folders.child(dest, name)).to(schema)
+    exported = access_logs.sparkSession.read.text(folders.child(dest, EXPORT_FOLDER)).to(schema)
     document = F.col("value")
     request_id = json_field(document, "$.request_id", "bigint")
     return exported.select(request_id.alias("request_id"), "folder", document.alias("document"))

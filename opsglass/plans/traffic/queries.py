@@ -8,6 +8,7 @@ from opsglass.functions.times import DAY
 from opsglass.operators.filters import Range, Term
 from opsglass.plans.period import AS_OF
 from opsglass.plans.traffic import accuracy, alerts, budget, dashboard, documents, forecast, rollup, sketches, slo
+from opsglass.plans.traffic.visits import visit_outcomes
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_table, load_tables
 
@@ -117,3 +118,8 @@ def error_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late requests changed each hour's availability."""
     return accuracy.late_arrival_impact(load_table(spark, data_dir, "access_logs"))
+
+
+def client_visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clients' visits to each business flow ended, day by day."""
+    return visit_outcomes(*load_tables(spark, data_dir, "access_logs", "endpoint_rules"))

@@ -1,43 +1,94 @@
-"""Plain and rotated log files as rows."""
+"""Plain and rotated text files as rows: log lines, and JSON documents written one to a line."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_COPIES_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class LogSource:
-    """A file, folder or glob pattern, and the type of log that is found there."""
+    """A file, folder or glob pattern, the type of log found there, and the host unless folders name it."""
 
     log_type: str
     path: str
+    host: str | None = None
 
     @classmethod
     def parse(cls, text: str) -> "LogSource":
-        """Read `LOG_TYPE=PATH`."""
-        log_type, path = text.split("=", 1)
-        return cls(log_type, path)
+        """Read `LOG_TYPE=PATH` or `LOG_TYPE@HOST=PATH`."""
+        label, path = text.split("=", 1)
+        log_type, _, host = label.partition("@")
+        return cls(log_type, path, host or None)
+
+
+def folder_name(file_uri: Column | str) -> Column:
+    """The name of the folder that holds a file. Of a partition folder `key=value`, it is the value."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
+    name = unescaped(F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1))
+    value = unescaped(F.regexp_replace(name, r"\A\w+=(?:__HIVE_DEFAULT_PARTITION__\z)?", ""))
+    return F.when(name.rlike(r"\A\w+="), value).otherwise(name)
 
-def read_log_files(
-    spark: SparkSession, sources: Sequence[LogSource], streaming: bool = False
-) -> DataFrame:
-    """One row per non-empty line, with its log type, its file and the file's modification time.
 
+def read_log_files(spark: SparkSession, sources: Sequence[LogSource], streaming: bool = False) -> DataFrame:
+    """One row per non-empty line, with its host, log type, file and the file's modification time.
+
+    Unless a source names the host, it is the folder that holds the file, as in `/logs/*/syslog*`.
     Compressed files are unpacked by their extension. A stream sees each file once, so it needs
     rotated files or chunks that are moved into place whole.
     """
 
     def lines_of(source: LogSource) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
+        reader, file = spark.readStream if streaming else spark.read, F.col("_metadata.file_path")
         return reader.text(source.path).select(
+            (folder_name(file) if source.host is None else F.lit(source.host)).alias("host"),
             F.lit(source.log_type).alias("log_type"),
-            F.col("_metadata.file_path").alias("source_file"),
+            file.alias("source_file"),
             F.col("_metadata.file_modification_time").alias("ingest_ts"),
             F.col("value").alias("message"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
         )
 
     return reduce(DataFrame.unionByName, map(lines_of, sources)).where(F.col("message") != "")
+
+
+def file_identities(lines: DataFrame) -> DataFrame:
+    """A `file_id` for each `source_file` that stays the same when the file grows, is renamed or is compressed.
+
+    It is made from the host, the log type and the first line.
+    """
+    place = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+    openings = lines.withColumn("place", place).groupBy("source_file", "log_type", "ingest_ts")
+    return openings.agg(F.min_by(F.xxhash64("host", "log_type", "message"), "place").alias("file_id"))
+
+
+def with_line_ids(lines: DataFrame, file_id: Column | None = None) -> DataFrame:
+    """Add a `line_id` that does not depend on how files are split or read, and keeps equal lines apart.
+
+    It is a hash of the file's identity, the line and the line's number among its equals. By default a
+    file is identified by its path and modification time. Equal lines are counted before the shuffle.
+    """
+    file_id = F.xxhash64("source_file", "ingest_ts") if file_id is None else file_id
+    line = ["file_id", "host", "log_type", "message"]
+    counted = lines.withColumn("file_id", file_id).groupBy(*line, "ingest_ts", "source_file").count()
+    last = F.sum("count").over(Window.partitionBy(*line).orderBy("ingest_ts", "source_file"))
+    firsts = F.sequence(F.col("last") - F.col("count") + 1, "last", F.lit(_COPIES_PER_ROW))
+    numbers = F.sequence("first", F.least("last", F.col("first") + _COPIES_PER_ROW - 1))
+    copies = counted.withColumn("last", last).withColumn("first", F.explode(firsts))
+    line_id = F.xxhash64(*line, "number").alias("line_id")
+    return copies.withColumn("number", F.explode(numbers)).select(
+        line_id, "host", "log_type", "source_file", "ingest_ts", "message"
+    )
+
+
+def as_payloads(lines: DataFrame, channel: str) -> DataFrame:
+    """Lines `with_line_ids` as rows of `json_payloads`."""
+    renamed = lines.withColumnsRenamed({"line_id": "payload_id", "message": "body"})
+    return renamed.select("payload_id", F.lit(channel).alias("channel"), "host", "ingest_ts", "body")

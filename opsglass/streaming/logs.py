@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsglass.functions.times import utc_day
 from opsglass.plans.logs import parsing
 from opsglass.plans.logs.indices import INDEX_COLUMNS, index_name, route
+from opsglass.plans.logs.intake import file_events
 from opsglass.sources import folders
-from opsglass.sources.log_files import LogSource, read_log_files
-from opsglass.sources.sinks import append_new, read_stored
+from opsglass.sources.log_files import LogSource, read_log_files, with_line_ids
+from opsglass.sources.sinks import HOURLY, append_new, hour_of, read_stored
 from opsglass.streaming.running import EVERY_MINUTE, Schedule, start, start_batches
 
 EVENT_TABLE = "log_events"
@@ -40,8 +40,13 @@ def ingest_log_stream(
 def ingest_log_files(
     spark: SparkSession, sources: Sequence[LogSource], dest: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Continuously store the lines of the log files that land in some folders in daily indices."""
-    return index_events(read_log_files(spark, sources, streaming=True), dest, FILE_EVENT_TABLE, schedule)
+    """Continuously store the lines of the log files that land in some folders, with hosts and ids."""
+
+    def store(batch: DataFrame, name: str) -> None:
+        events = file_events(with_line_ids(batch), sources)
+        append_new(events, dest, FILE_EVENT_TABLE, ["line_id"], INDEX_COLUMNS, name)
+
+    return start_batches(read_log_files(spark, sources, streaming=True), store, dest, FILE_EVENT_TABLE, schedule)
 
 
 def index_tag_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -53,19 +58,20 @@ def index_tag_counts(spark: SparkSession, store: str) -> DataFrame:
         "syslog_error": parsing.SYSLOG_ERROR,
     }
     events = read_stored(spark, store, EVENT_TABLE, "tags array<string>, log_type string, log_date date")
+    indices = events.groupBy("log_type", "log_date")
     tagged = [F.count_if(F.array_contains("tags", tag)).alias(name) for name, tag in tags.items()]
-    return events.groupBy(*INDEX_COLUMNS).agg(F.count("*").alias("docs"), *tagged).select(index_name(), "docs", *tags)
+    return indices.agg(F.count("*").alias("docs"), *tagged).select(index_name(), "docs", *tags)
 
 
 def deduplicate_log_stream(raw_logs: DataFrame, dest: str, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
     """Continuously store each line once, however often and however late a shipper delivers it.
 
-    The stored table itself is the memory of what has been seen.
+    The stored table itself is the memory of what has been seen. A repeat has its line's ingest time, so
+    only that hour is searched.
     """
 
     def store(batch: DataFrame, _: str) -> None:
-        lines = batch.distinct().withColumn("ingest_date", utc_day("ingest_ts"))
-        append_new(lines, dest, LINE_TABLE, ["line_id"], ["ingest_date"])
+        append_new(batch.distinct().withColumns(hour_of("ingest_ts")), dest, LINE_TABLE, ["line_id"], HOURLY)
 
     return start_batches(raw_logs, store, dest, LINE_TABLE, schedule)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_streams, load_table
-from opsglass.streaming import availability, errors, health, logs, metrics
+from opsglass.streaming import availability, errors, health, logs, metrics, requests
 from opsglass.streaming.running import CATCH_UP
 
 
@@ -65,3 +65,9 @@ def stream_metric_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last value of every series in each scrape interval."""
     streams = load_streams(spark, data_dir, "metric_scrapes")
     return metrics.metric_slots(spark, _caught_up(metrics.keep_metric_slots, *streams))
+
+
+def stream_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and rejected request documents per host and hour, after streaming them in."""
+    streams = load_streams(spark, data_dir, "json_payloads")
+    return requests.intake_summary(spark, _caught_up(requests.ingest_request_stream, *streams))
