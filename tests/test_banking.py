@@ -1,5 +1,6 @@
 """The database investigation, latency baselines and the failure model."""
 
+from decimal import Decimal
 from fractions import Fraction
 from statistics import mean, pstdev, pvariance
 
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsglass.catalog import QUERIES
-from opsglass.plans.banking import failure_model, investigation, latency
+from opsglass.plans.banking import failure_model, failures, investigation, latency
 from opsglass.plans.period import HELD_OUT_FROM
 from opsglass.sources.tables import load_table, load_tables
 from tests import brute_force
+from tests.building import at
 from tests.comparing import assert_rows, column_of, rows_of
 
 # Each report's sort column, and whether it descends.
@@ -105,3 +107,12 @@ def test_every_timed_transaction_gets_a_probability(spark, odd_dir, dest, no_bro
     chances = column_of(failure_model.train_failure_model(transactions, dest, HELD_OUT_FROM), "p_failed")
     assert len(chances) == transactions.dropna(subset="created_at").count()
     assert all(0 < chance < 1 for chance in chances)
+
+
+def test_a_posting_is_double_up_to_exactly_a_minute_later(table):
+    payment = {"account_number": "A", "transaction_type": "pay", "amount": Decimal("2.50"), "status": "completed"}
+    postings = [{**payment, "created_at": at(seconds=second)} for second in (0, 0, 60, 120.001)]
+    postings.append({**payment, "created_at": at(seconds=121), "status": "failed"})
+    found = failures.double_postings(table("bank_transactions", postings))
+    expected = [(at(seconds=second), 1, Decimal("2.50")) for second in (0, 60)]
+    assert_rows(found.select("created_at", "surplus_postings", "surplus_amount"), expected)

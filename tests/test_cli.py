@@ -43,7 +43,8 @@ def test_a_stream_catches_up_and_stops(spark, sample_dir, tmp_path, dest):
     options = ["--catch-up", "--width", "10m", "--checkpoint", f"{dest}/at"]
     cli.main(["stream-incidents", "--data", sample_dir, "--dest", dest, *options])
     assert (tmp_path / "at" / "commits" / "0").exists()
-    assert spark.read.parquet(f"{dest}/flow_incidents").count() > 0
+    cli.main(["view-incidents", "--store", dest, "--out", f"{dest}/view"])
+    assert spark.read.parquet(f"{dest}/view").count() > 0
 
 
 def test_missing_tables_and_columns_are_reported_plainly(sample_dir, dest, capsys):

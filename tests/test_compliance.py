@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.plans.compliance import audits
+from opsglass.plans.compliance import audits, findings
 from opsglass.plans.compliance.policy import BASELINE, Policy, SettingRule
 from opsglass.sources.tables import load_table
 from tests.building import at, text_of
@@ -60,3 +60,16 @@ def test_the_package_plan_changes_nothing_on_its_own_outcome(spark, odd_dir, des
     hosts = outcome.groupBy("host").agg(F.collect_list("package").alias("packages"), F.lit(at()).alias("gathered_ts"))
     expected = [(host, [], [], False, size) for host, size in rows_of(plan.select("host", "packages_after"))]
     assert_rows(audits.plan_package_changes(hosts, f"{dest}/second"), expected)
+
+
+def test_a_setting_drifts_only_beyond_its_limit_and_unreachable_hosts_are_not_counted(table):
+    policy = Policy(settings=(SettingRule("age", at_most=3600),))
+    hosts = [
+        {"host": value, "host_group": "web", "gathered_ts": at(), "settings": [{"name": "age", "value": value}]}
+        for value in ("3600", "3601", "soon")
+    ]
+    fleet = table("fleet_hosts", [*hosts, {"host": "down", "host_group": "web"}])
+    expected = [(value, "age", "at most 3600", [value]) for value in ("3601", "soon")]
+    assert_rows(findings.setting_drift_detail(fleet, policy), expected)
+    [(group, *_, drifted, size, share)] = findings.drift_by_rule(fleet, policy).collect()
+    assert (group, drifted, size, share) == ("web", 2, 3, 66.67)

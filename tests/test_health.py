@@ -55,7 +55,8 @@ def test_the_shift_report_has_ordered_sections_hints_and_breach_counts(table, tm
     lines = text_of(tmp_path / "shift_report").splitlines()
     headings = ["Resources", "Services", "Containers", "Cluster", "Availability"]
     assert [line for line in lines if line.startswith("==")] == [f"== {heading} ==" for heading in headings]
-    assert lines[1] == "[PASS] web-1: disk is 50% full"
+    assert lines[0] == "Shift check, Monday 02 March 2026, 01:00:00 UTC"
+    assert lines[2] == "[PASS] web-1: disk is 50% full"
     assert "[FAIL] web-1: docker is not running; run: sudo systemctl restart docker" in lines
     assert "[FAIL] web-1: kibana is not running; run: docker compose up -d kibana" in lines
     assert "[PASS] fleet: 4 documents are indexed" in lines
@@ -104,3 +105,33 @@ def test_few_distinct_profiles_each_get_a_group(table, profiles):
     readings = [{"host": str(n), "disk_pct": float(min(n, profiles - 1)), "mem_pct": 1.0} for n in range(40)]
     groups = capacity.behaviour_groups(table("host_readings", readings))
     assert column_of(groups.select("group_id", "distance").distinct(), "distance") == [0.0] * profiles
+
+
+def test_a_load_no_larger_than_the_last_is_merged_too(table, dest):
+    first, second = {"reading_id": 1, "host": "a"}, {"reading_id": 2, "host": "b"}
+    state.upsert_host_state(table("host_readings", [first, first]), dest)
+    assert column_of(state.upsert_host_state(table("host_readings", [first, second]), dest), "host", "host") == [*"ab"]
+
+
+def test_the_top_process_is_the_first_of_a_tie_and_needs_a_measurement(table):
+    tied = [{"pid": pid, "memory_percent": share} for pid, share in [(1, NAN), (9, 40.0), (2, 40.0), (3, 39.9)]]
+    readings = [{"reading_id": 1, "processes": tied}] * 2 + [{"processes": [{"pid": 5}]}, {"processes": []}]
+    assert_rows(capacity.top_processes(table("host_readings", readings)).select("reading_id", "pid"), [(1, 9)])
+
+
+def test_a_container_outage_takes_five_failures_of_which_a_slow_probe_is_one(table):
+    durations = [9, 9, 9, 9, 5, 5.1, 9, 9, 9, 9, 1, 9, 9, 9, 9, 9]
+    probes = [{"ts": at(minutes=n), "exit_code": 0, "duration_s": float(took)} for n, took in enumerate(durations)]
+    outages = history.container_outages(table("container_probes", probes)).drop("host", "container")
+    assert_rows(outages, [(6, at(minutes=5), at(minutes=10), 5), (12, at(minutes=11), None, 5)])
+
+
+def test_reliability_leaves_unresolved_outages_out_of_the_recovery_time(table):
+    probes = [("a", 0, 3, 1), ("a", 1, 3, 0), ("a", 3, 0, None), ("b", 0, 3, 1), ("b", 1, 0, None), ("b", 2, 3, None)]
+    readings = [
+        {"host": host, "ts": at(minutes=n), "services": [{"service": "docker", "probe_rc": rc, "restart_rc": restart}]}
+        for host, n, rc, restart in probes
+    ]
+    fleet = table("fleet_hosts", [{"host": host, "host_group": "web"} for host in "ab"])
+    found = history.service_reliability(table("host_readings", readings), fleet)
+    assert_rows(found, [("web", "docker", 3, 2, 1, 120.0, 180.0, 33.33)])

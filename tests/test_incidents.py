@@ -5,12 +5,13 @@ from itertools import combinations
 
 import pytest
 
-from opsglass.plans.incidents import causes, context, impact, origins
+from opsglass.plans.incidents import causes, context, impact, origins, writeup
 from opsglass.plans.traffic import alerts
 from opsglass.sources.tables import load_table
+from opsglass.statements import statement
 from tests import brute_force
 from tests.building import at
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -129,3 +130,34 @@ def test_planted_causes_come_first(table, rules):
             (at(hours=7), at(hours=8), "logged_error", "ledger", 1.0),
         ],
     )
+
+
+def test_every_breach_is_reported_and_one_without_a_clear_cause_says_so(table, rules):
+    lone_error = [{"ts": at(), "ip": "once", "is_error": True}, {"ts": at()}, {"ts": at(hours=2), "is_error": True}]
+    storm = [{"ts": at(hours=4), "ip": f"c{n % 15:02}", "is_error": True} for n in range(30)]
+    tables = table("access_logs", lone_error + storm), table("raw_logs", []), table("host_readings", [])
+    assert_rows(
+        causes.rank_root_causes(*tables, rules).select("breach_start", "place", "cause", "clear"),
+        [(at(), 1, "no clear cause", False), (at(), 2, "once", False), (at(hours=2), 1, "no clear cause", False)]
+        + [(at(hours=4), n + 1, f"c{n:02}", True) for n in range(15)],
+    )
+
+
+def test_a_write_up_keeps_its_layout_and_replaces_the_one_before(misconfigured_client, table, rules, tmp_path, dest):
+    writeup.write_up_incidents(misconfigured_client, rules, dest)
+    later = table("access_logs", [{"ts": at(), "endpoint": "/x`\n## Fake", "is_error": True}, {"ts": at(hours=3)}])
+    writeup.write_up_incidents(misconfigured_client.union(later), rules, dest)
+    [file] = (tmp_path / writeup.WRITEUP_FOLDER).glob("*.md")
+    lines = file.read_text().splitlines()
+    assert file.name == "2026-03-02T00-resolved.md"
+    headings = ["Summary", "Timeline", "Error breakdown", "Impact", "Investigation findings"]
+    assert [line[3:] for line in lines if line.startswith("## ")] == headings
+    assert "Availability was 82.35% against a target of 99%: 9 of 51 requests failed." in lines
+    assert "66.67% of the errors came from internal addresses. Most came from:" in lines
+    assert {"- ` 10.0.0.1 `: 4 (internal)", "- ` login `: 3", "- ` /x??## Fake `: 1"} <= set(lines)
+
+
+def test_write_up_figures_match_their_statement(spark, data_dir, dest):
+    tables = [load_table(spark, data_dir, name) for name in ("access_logs", "endpoint_rules")]
+    figures = writeup.write_up_incidents(*tables, dest).drop("document")
+    assert_matches_sql(figures, statement("incident_figures"), data_dir)

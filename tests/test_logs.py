@@ -1,12 +1,14 @@
 """The log pipeline. All log lines are made up for the tests."""
 
+import json
+import os
 import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.plans.logs import classifier, indices, parsing, templates, triage
+from opsglass.plans.logs import classifier, indices, intake, parsing, review, search, templates, triage
 from opsglass.plans.period import HELD_OUT_FROM
 from opsglass.sources.log_files import LogSource
 from opsglass.sources.tables import load_table
@@ -54,11 +56,61 @@ def test_ingest_routes_by_arrival_keeps_repeats_and_adds_nothing_on_a_rerun(tabl
     assert_rows(stored, [("syslog-2026.03.03", "web-1")] * 2 + [("unknown-2026.03.02", None)])
 
 
-def test_log_types_that_are_awkward_as_folder_names_survive_a_rerun(table, dest):
+def test_log_types_that_are_awkward_as_folder_names_survive_a_rerun(spark, table, dest):
     kinds = ["通知 é", " padded ", "a/../b", "100%", "x*{y,z}[0]", "_hidden", ".", "null", "line\nbreak"]
+    kinds += ["y" * 5000, "__HIVE_DEFAULT_PARTITION__", "audit", "Audit"]
     lines = table("raw_logs", [{"log_type": kind} for kind in kinds])
     indices.ingest_logs(lines, dest)
     assert column_of(indices.ingest_logs(lines, dest), "log_type", "line_id") == kinds
+    assert column_of(indices.read_data_view(spark, dest, "__HIVE*"), "log_type") == ["__HIVE_DEFAULT_PARTITION__"]
+    assert_rows(indices.reindex_by_event_time(lines, dest), [(f"{kind}-2026.03.02", 1, 0, 1) for kind in kinds])
+
+
+def test_a_repeat_that_joins_the_source_later_is_kept_too(table, dest):
+    for copies in (1, 3, 2):
+        stored = indices.ingest_logs(table("raw_logs", [{"line_id": 1}] * copies), dest)
+    assert stored.count() == 3
+
+
+def test_log_files_reach_the_store_once_although_they_grow_and_rotate(spark, tmp_path, dest):
+    folder = tmp_path / "hosts" / "web-7"
+    folder.mkdir(parents=True)
+    sources = [LogSource("syslog", f"{tmp_path}/hosts/*/syslog*"), LogSource.parse(f"json@app-1={folder}/events")]
+    real, noise, routine = (syslog(text)["message"] for text in ("write failed", "error, will retry", "up"))
+
+    def write(name, lines, day):
+        (folder / name).write_text("\n".join(lines))
+        os.utime(folder / name, (0, at(days=day).timestamp()))
+
+    write("syslog", [real, real], day=0)
+    write("events", [json.dumps(syslog("up")), "{cut"], day=0)
+    intake.ingest_files(spark, sources, dest)
+    write("syslog.1", [real, real, noise], day=1)
+    write("syslog", ["garbled", real], day=1)
+    assert_rows(
+        intake.ingest_files(spark, sources, dest).select("host", "index_name", "message", "verdict"),
+        [
+            *[("web-7", "syslog-2026.03.02", real, "real")] * 2,
+            ("web-7", "syslog-2026.03.03", noise, "noise"),
+            ("web-7", "syslog-2026.03.03", "garbled", "unparsed"),
+            ("web-7", "syslog-2026.03.03", real, "real"),
+            ("app-1", "syslog-2026.03.02", routine, "routine"),
+            ("app-1", "unknown-2026.03.02", "{cut", "unparsed"),
+        ],
+    )
+    tuesday = date(2026, 3, 3)
+    assert_rows(
+        review.review_stored_logs(spark, dest, f"{dest}/reports", first_day=tuesday),
+        [(tuesday, "syslog", "app", 2, 1, 2, 1, "write failed"), (tuesday, "syslog", None, 1, 1, 0, 0, None)],
+    )
+    assert column_of(spark.read.parquet(f"{dest}/reports/parse_failures"), "example") == ["garbled"]
+
+
+def test_a_search_needs_all_its_words_whole_and_prefers_short_lines(table):
+    messages = ["disk is nearly FULL now", "full_disk", "disks full", "disk fullé", "", "ÉTÉ été"]
+    lines = table("raw_logs", [{"message": message} for message in messages])
+    hits = search.search_lines(lines, ["Disk, full", "Été", "été"])
+    assert rows_of(hits.select("search", "line_id")) == [("Disk, full", 2), ("Disk, full", 1), ("été", 6)]
 
 
 def test_very_long_lines_are_matched_whole(table):
@@ -113,6 +165,22 @@ def test_templates_find_variable_words_and_propose_rules(table):
     assert_rows(found, expected)
 
 
+def test_one_message_is_one_template_under_any_header_and_run_of_variables(table):
+    headers = ["Mar  2 10:00:05 web-1 cron:", "2026-03-02T10:00:00Z db systemd-resolved[9]:"]
+    lines = [{"log_type": "syslog", "message": f"{header} lost lease 10.0.0.1 on link"} for header in headers]
+    lines.append(syslog("lost lease 10.0.0.2 10.0.0.3 on link"))
+    found = templates.mine_templates(table("raw_logs", lines)).select("template", "line_count", "unparsed_lines")
+    assert_rows(found, [("lost lease <*> on link", 3, 2)])
+
+
+def test_a_noise_rule_keeps_the_numbers_that_matter(table):
+    harmless = [syslog(f"job {n} ran over HTTP/2 with 0 errors", triage_label="noise") for n in range(9)]
+    found = templates.mine_templates(table("raw_logs", [*harmless, syslog("job 9 ran over HTTP/2 with 7 errors")]))
+    [rule] = found.where("proposal = 'noise rule'").collect()
+    assert (rule.template, rule.line_count) == ("job <*> ran over HTTP/2 with 0 errors", 9)
+    assert not re.search(rule.regex, "job 9 ran over HTTP/2 with 7 errors")
+
+
 def test_templates_account_for_every_line_and_match_their_examples(spark, data_dir):
     raw_logs = load_table(spark, data_dir, "raw_logs")
     mined = templates.mine_templates(raw_logs).collect()
@@ -151,3 +219,10 @@ def test_the_classifier_copes_without_both_kinds_of_label(table, dest, label):
     lines = [{"message": "ERROR 1", "triage_label": label}, {"message": "ERROR 1"}, {"message": "fine"}]
     first, second = column_of(classifier.train_triage_model(table("raw_logs", lines), dest, HELD_OUT_FROM), "p_real")
     assert 0 < first == second <= 0.5
+
+
+def test_a_classifier_that_runs_out_of_steps_says_so(table, dest, monkeypatch):
+    monkeypatch.setattr("opsglass.operators.classification._MAX_ITERATIONS", 1)
+    lines = [{"message": f"ERROR {label}", "triage_label": label} for label in ("real", "noise", "noise")]
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        classifier.train_triage_model(table("raw_logs", lines), dest, HELD_OUT_FROM)

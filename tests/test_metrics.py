@@ -3,7 +3,7 @@
 from datetime import timedelta
 from random import Random
 
-from opsglass.plans.metrics import anomalies, counters, storage, targets
+from opsglass.plans.metrics import anomalies, counters, rules, storage, targets
 from opsglass.sources.tables import load_table
 from tests.building import at
 from tests.comparing import assert_rows
@@ -74,9 +74,63 @@ def test_planted_anomalies_are_found_and_restarts_are_not_among_them(table):
 
 
 def test_anomalies_on_odd_pages_are_consistent(spark, odd_dir, no_broadcast):
-    stretches = anomalies.detect_anomalies(load_table(spark, odd_dir, "metric_scrapes"), sensitivity=1.0).collect()
+    found = anomalies.detect_anomalies(load_table(spark, odd_dir, "metric_scrapes"), sensitivity=1.0)
+    stretches = found.where("judged").collect()
     assert stretches
     for stretch in stretches:
         assert stretch.started_at <= stretch.ended_at
         assert stretch.peak_score > 1
         assert (stretch.peak_value > stretch.typical_value) == (stretch.direction == "high")
+
+
+def test_long_shifts_and_hidden_spikes_are_found_and_short_series_are_not_judged(table):
+    random = Random(5)
+    pages = [f"flat {1000 * (50 <= n < 60)}\nload {random.uniform(1, 3) + 88 * (n >= 84)}" for n in range(120)]
+    overtaken = {"ts": at(seconds=150), "scrape_id": 0, "body": "load 70\nnewcomer 1\nbroken NaN"}
+    found = anomalies.detect_anomalies(table("metric_scrapes", [*scrapes(*pages), overtaken]))
+    assert_rows(
+        found.select("series", "started_at", "samples", "judged"),
+        [
+            ("flat", at(seconds=15 * 50), 10, True),
+            ("load", at(seconds=15 * 84), 36, True),
+            ("load", at(seconds=150), 1, True),
+            ("newcomer", at(seconds=150), 1, False),
+            ("broken", at(seconds=150), 1, False),
+        ],
+    )
+
+
+def test_a_late_instance_leaves_the_summaries_of_the_others(table, dest):
+    storage.downsample(table("metric_scrapes", [{"instance": name, "body": "m 1"} for name in "ab"]), dest)
+    summaries = storage.downsample(table("metric_scrapes", [{"instance": "c", "body": "m 3"}]), dest)
+    assert_rows(summaries.select("instance", "mean_value"), [("a", 1.0), ("b", 1.0), ("c", 3.0)])
+
+
+def test_a_missing_idle_line_gives_no_figure_and_does_not_distort_the_next(table):
+    def page(minute):
+        modes = {"user": 6 * minute} | ({} if 5 <= minute < 10 else {"idle": 54 * minute})
+        return "\n".join(f'node_cpu_seconds_total{{cpu="0",mode="{mode}"}} {used}' for mode, used in modes.items())
+
+    busy = counters.cpu_utilization(table("metric_scrapes", scrapes(*map(page, range(15)), step=60)))
+    assert_rows(busy.drop("instance"), [(at(), 10.0), (at(minutes=10), 10.0)])
+
+
+def test_gaps_of_two_slots_are_found_over_the_whole_table(table):
+    fleet = table("fleet_hosts", [{"host": "web-1", "targets": [{"instance": "web-1:9100"}, {"instance": "mute"}]}])
+    pages = scrapes(*[None if n in (3, 10, 11, 498, 499) else "" for n in range(500)])
+    assert_rows(
+        targets.scrape_gaps(fleet, table("metric_scrapes", pages)).drop("job"),
+        [
+            ("web-1:9100", at(seconds=150), at(seconds=180), 2),
+            ("web-1:9100", at(seconds=15 * 498), None, 2),
+            ("mute", at(), None, 500),
+        ],
+    )
+
+
+def test_an_alert_fires_after_its_holding_time_and_ends_when_its_sample_goes_stale(table):
+    values = {1: 2, 130: 1, 200: 5, 900: "NaN", 915: "+Inf"}
+    pages = table("metric_scrapes", [{"ts": at(seconds=second), "body": f"m {n}"} for second, n in values.items()])
+    alerts = rules.rule_alerts(pages, [rules.ThresholdRule.parse("busy=m>1")]).drop("rule", "instance", "series")
+    expected = [(15, None, 135), (210, 330, 510), (915, None, None)]
+    assert_rows(alerts, [tuple(second and at(seconds=second) for second in alert) for alert in expected])

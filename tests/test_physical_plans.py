@@ -6,9 +6,10 @@ import pytest
 
 from opsglass.catalog import QUERIES
 from opsglass.plans.compliance import findings
-from opsglass.plans.health import events
-from opsglass.plans.logs import indices, parsing
+from opsglass.plans.health import events, state
+from opsglass.plans.logs import indices, parsing, triage
 from opsglass.plans.metrics import samples
+from opsglass.plans.traffic import dashboard
 
 
 @pytest.fixture
@@ -55,6 +56,22 @@ def test_health_events_and_samples_shuffle_only_to_drop_copies(sample, plan_of):
         assert plan.count("FileScan") == len(shuffles(plan)) == 1
 
 
+def test_pages_and_whole_readings_are_never_sorted_to_be_aggregated(sample, plan_of):
+    readings, pages = sample("host_readings"), sample("metric_scrapes")
+    for rows in (events.health_events(readings), state.latest_readings(readings), samples.parse_samples(pages)):
+        assert "SortAggregate" not in plan_of(rows)
+
+
+def test_the_dashboard_counts_all_its_panels_in_one_scan(sample, plan_of):
+    assert plan_of(dashboard.panel_counts(sample("access_logs"))).count("FileScan") == 1
+
+
+def test_stored_lines_are_not_parsed_again(table, dest, plan_of):
+    plan = plan_of(triage.triage_error_lines(indices.ingest_logs(table("raw_logs", [{}]), dest)))
+    assert "FileScan" in plan
+    assert "regexp" not in plan
+
+
 def test_a_single_check_reads_only_its_own_columns(query_plan):
     assert "struct<reading_id:bigint,host:string,ts:timestamp,disk_pct:double>" in query_plan("disk_events")
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from opsglass.session import shared_folder
 from opsglass.sources import folders, merges, sinks
-from opsglass.sources.log_files import LogSource, read_log_files
+from opsglass.sources.log_files import LogSource, file_identities, read_log_files, with_line_ids
 from opsglass.sources.tables import InputError, read_stream, read_table
 from tests.building import at
-from tests.comparing import assert_rows, column_of
+from tests.comparing import assert_rows, column_of, rows_of
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
@@ -48,6 +48,22 @@ def test_plain_and_rotated_files_are_read_line_by_line(spark, tmp_path):
     assert set(column_of(lines, "ingest_ts")) == {at(hours=1)}
 
 
+def test_line_ids_keep_equal_lines_apart_however_a_file_is_split(spark, tmp_path, configure):
+    folder = tmp_path / "web 1+é%"
+    folder.mkdir()
+    (folder / "app.log").write_text("first\n" + "same\n" * 9000)
+
+    def read():
+        lines = read_log_files(spark, [LogSource("app", f"{tmp_path}/*/app.log")])
+        return rows_of(file_identities(lines)), set(rows_of(with_line_ids(lines).select("host", "line_id")))
+
+    identities, lines = read()
+    assert len(lines) == 9001
+    assert {host for host, _ in lines} == {folder.name}
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    assert read() == (identities, lines)
+
+
 def test_appending_skips_stored_keys_including_null_ones(spark, frame, dest):
     schema = "id long, part string, day date"
     first, second = [(1, None, MONDAY), (2, "a", MONDAY)], [(2, "b", MONDAY), (3, None, TUESDAY)]
@@ -72,21 +88,22 @@ def test_replacing_a_table_leaves_the_rest_of_the_destination(frame, dest, tmp_p
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def add_up(entries):
+    return entries.groupBy("day").agg(F.sum("n").alias("n"))
+
+
 def test_merging_rewrites_only_touched_periods_and_ignores_replays(spark, frame, dest, tmp_path):
     schema = "day date, n long"
 
     def merge(batch, rows):
-        def add_up(entries):
-            return entries.groupBy("day").agg(F.sum("n").alias("n"))
-
-        return merges.merge_partials(frame(schema, rows), dest, "t", batch, "day", add_up)
+        return merges.merge_partials(frame(schema, rows), dest, "t", batch, ["day"], add_up)
 
     merge("1", [(MONDAY, 1), (TUESDAY, 10)])
     monday_files = set((tmp_path / "t" / f"day={MONDAY}").iterdir())
-    assert merge("2", [(TUESDAY, 5)]) == [str(TUESDAY)]
-    assert merge("3", []) == []
+    for _ in range(2):
+        assert_rows(merge("2", [(TUESDAY, 5)]), [(TUESDAY, 15)])
+    assert_rows(merge("3", []), [])
     assert set((tmp_path / "t" / f"day={MONDAY}").iterdir()) == monday_files
-    merge("1", [(MONDAY, 1), (TUESDAY, 10)])
     assert_rows(sinks.read_stored(spark, dest, "t", schema), [(MONDAY, 1), (TUESDAY, 15)])
 
 
@@ -99,23 +116,27 @@ def test_a_half_written_snapshot_is_never_read(spark, frame, dest, tmp_path):
     assert_rows(merges.read_snapshot(spark, dest, "t", "n int"), [(3,)])
 
 
-def test_daily_batches_resume_with_unfinished_and_grown_days(frame, dest):
-    arrivals = [(at(days=day),) for day in (2, 0, 1)]
-    merged = []
+@pytest.mark.parametrize("marker", ["_COMPLETE-2", "version-2/_COPIED", f"_merged/{TUESDAY}"])
+def test_a_load_that_stops_at_any_step_is_completed_without_counting_twice(spark, frame, dest, monkeypatch, marker):
+    touch = folders.touch
 
-    def stop_on_tuesday(_, day):
-        if day == str(TUESDAY):
+    def stop_at_the_marker(session, path):
+        if marker in path:
             raise InterruptedError
+        touch(session, path)
+
+    def count(rows):
+        return rows.groupBy("batch", F.lit(MONDAY).alias("day")).agg(F.sum("id").alias("n"))
 
-    def run(rows, merge=lambda batch, day: merged.append((day, batch.count()))):
-        merges.for_each_arrival_day(frame("ingest_ts timestamp", rows), dest, "t", lambda whole: whole, merge)
+    def load(*ids):
+        rows = frame("id long, ingest_ts timestamp", [(number, at(days=len(str(number)) - 1)) for number in ids])
+        merges.merge_unseen(rows, "id", dest, "t", ["day"], count, add_up, day_by_day=True)
 
-    with pytest.raises(InterruptedError):
-        run(arrivals, stop_on_tuesday)
-    run(arrivals)
-    run([*arrivals, (at(days=1, microseconds=-1),), (at(),)])
-    run([*arrivals, (at(),)])
-    assert merged == [("2026-03-03", 1), ("2026-03-04", 1), ("2026-03-02", 3)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "touch", stop_at_the_marker)
+        load(1, 10, 100)
+    load(1, 10, 20, 100)
+    assert_rows(sinks.read_stored(spark, dest, "t", "n long"), [(131,)])
 
 
 def stand_in_session(master, settings):

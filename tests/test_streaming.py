@@ -4,12 +4,13 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from opsglass.plans.logs.indices import read_data_view
 from opsglass.sources.log_files import LogSource
 from opsglass.sources.tables import InputError, load_table, read_stream
 from opsglass.statements import statement
-from opsglass.streaming import availability, errors, health, logs, metrics
+from opsglass.streaming import availability, errors, health, logs, metrics, requests
 from opsglass.streaming.running import CATCH_UP, Schedule
 from tests.building import arrow_table, at
 from tests.comparing import assert_matches_sql, assert_rows, column_of
@@ -24,6 +25,7 @@ JOBS = {
     "stream_incidents": (availability.track_incidents, availability.flow_incidents, ["access_logs", "endpoint_rules"]),
     "stream_health_monitor": (health.monitor_health, health.event_summary, ["host_readings"]),
     "stream_metric_slots": (metrics.keep_metric_slots, metrics.metric_slots, ["metric_scrapes"]),
+    "stream_request_intake": (requests.ingest_request_stream, requests.intake_summary, ["json_payloads"]),
 }
 
 
@@ -130,3 +132,48 @@ def test_log_files_are_indexed_once_as_they_land(spark, tmp_path, dest):
         logs.ingest_log_files(spark, [LogSource("syslog", f"{dest}/landing")], dest, CATCH_UP).awaitTermination()
     stored = read_data_view(spark, dest, "syslog-*", table=logs.FILE_EVENT_TABLE)
     assert column_of(stored, "text", "text") == ["first failed", "second failed"]
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"stream_log_ingest"}))
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_history(spark, table, tmp_path, dest, monkeypatch, name):
+    job, _, (source, *others) = JOBS[name]
+    landing, rules = Landing(spark, tmp_path, source), table("endpoint_rules", [{"endpoint": "/pay", "flow": "pay"}])
+    for hour in range(5):
+        moment = at(hours=hour, minutes=40)
+        ids = dict.fromkeys(["request_id", "line_id", "reading_id", "scrape_id", "payload_id"], hour)
+        row = {**ids, "ts": moment, "ingest_ts": moment, "host": "a", "endpoint": "/pay", "is_error": True}
+        landing.deliver(arrow_table(source, [{**row, "body": "m 1"}]))
+    opened, read_parquet = [0] * 5, DataFrameReader.parquet
+
+    def counting_read(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        opened[len(list(tmp_path.glob("restart/commits/[0-9]*")))] += len(rows.inputFiles())
+        return rows
+
+    inputs = [rules if other == "endpoint_rules" else Landing(spark, tmp_path, other).stream for other in others]
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    schedule = Schedule(catch_up=True, checkpoint=str(tmp_path / "restart"))
+    job(landing.stream, *inputs, dest, schedule=schedule).awaitTermination()
+    # Incidents are redone a day at a time, which is one file for each of its 24 hours at most.
+    allowed_growth = 3 if name == "stream_incidents" else 0
+    assert opened[4] <= opened[1] + allowed_growth
+
+
+def test_a_sender_cannot_stop_the_log_stream_with_its_log_type(spark, tmp_path, dest):
+    kinds = ["y" * 5000, "__HIVE_DEFAULT_PARTITION__"]
+    lines, payloads = Landing(spark, tmp_path, "raw_logs"), Landing(spark, tmp_path, "json_payloads")
+    events = [{"channel": "logs", "body": f'{{"log_type":"{kind}"}}'} for kind in kinds]
+    payloads.deliver(arrow_table("json_payloads", events))
+    logs.ingest_log_stream(lines.stream, payloads.stream, dest, CATCH_UP).awaitTermination()
+    assert_rows(logs.index_tag_counts(spark, dest), [(f"{kind}-2026.03.02", 1, 0, 0, 0, 0) for kind in kinds])
+
+
+def test_a_monitor_reads_the_request_table_while_files_feed_it(spark, tmp_path, dest):
+    (tmp_path / "api-1").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "api-1" / name).write_text('{"timestamp":"2026-03-02T00:00:00","endpoint":"/a","status":500}\n' * 2)
+        requests.ingest_request_file_stream(spark, f"{dest}/api-1", dest, schedule=CATCH_UP).awaitTermination()
+        stored = read_stream(spark, f"{dest}/requests", "access_logs")
+        errors.monitor_errors(stored, dest, schedule=CATCH_UP).awaitTermination()
+        forget_last_commit(tmp_path / "requests_checkpoint")
+    assert_rows(errors.worst_endpoints(spark, dest), [(1, "/a", 4, 4, "ALERT")])

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.plans.traffic import alerts, budget, documents, forecast, rollup, sketches, slo
+from opsglass.plans.traffic import accuracy, alerts, budget, documents, forecast, restore, rollup, sketches, slo, visits
 from opsglass.sources.tables import load_table, read_table
 from tests import brute_force
 from tests.building import at
@@ -58,9 +58,8 @@ def test_the_error_budget_follows_the_target(table):
 def test_late_requests_update_their_hour_and_reruns_change_nothing(spark, table, dest):
     monday = [{"ts": at(), "response_ms": 5}, {"ts": at(hours=1)}, {"ts": None}]
     late = [{"ts": at(minutes=59), "response_ms": 7, "is_error": True, "ingest_ts": at(days=1)}]
-    for arrivals in (monday, monday + late, monday + late):
+    for arrivals in (monday, monday + late, monday + late, monday):
         rollup.update_hourly_summary(table("access_logs", arrivals), dest)
-    rollup.merge_request_batch(table("access_logs", monday), dest, "2026-03-02")
     summary = rollup.update_hourly_summary(table("access_logs", []), dest)
     assert_rows(summary, [(at(), None, 2, 1, 12, 7), (at(hours=1), None, 1, 0, None, None)])
     assert column_of(spark.read.parquet(f"{dest}/untimed_requests"), "request_id") == [3]
@@ -140,7 +139,8 @@ def test_client_estimates_are_close_and_count_returning_clients_once(access_logs
 
 def test_summaries_of_separate_runs_answer_together(table, dest):
     for day, response_ms in enumerate([10, 30]):
-        day_of_requests = table("access_logs", [{"ts": at(days=day), "response_ms": response_ms, "ip": ""}])
+        request = {"request_id": day, "ts": at(days=day), "response_ms": response_ms, "ip": ""}
+        day_of_requests = table("access_logs", [request])
         latency = sketches.summarize_latency(day_of_requests, dest)
         clients = sketches.summarize_clients(day_of_requests, dest)
     assert_rows(latency.where("period = 'all'"), [("all", 2, 10.0, 30.0, 30.0)])
@@ -184,3 +184,83 @@ def test_the_forecast_ignores_the_future_stray_dates_and_a_spike(table):
 
     assert predict(usual + odd) == pytest.approx([0] + [10] * 23, abs=1.5)
     assert predict(usual + odd + future) == pytest.approx(predict(usual + odd))
+
+
+def test_a_day_that_is_loaded_in_parts_adds_up(table, dest):
+    sizes = enumerate([3, 2, 4])
+    parts = [[{"request_id": 10 * hour + n, "ts": at(hours=hour)} for n in range(size)] for hour, size in sizes]
+    for part in [*parts, parts[0] + parts[2]]:
+        summary = rollup.update_hourly_summary(table("access_logs", part), dest)
+    assert_rows(summary.select("hour_start", "requests"), [(at(), 3), (at(hours=1), 2), (at(hours=2), 4)])
+
+
+def test_late_requests_join_the_sketches_of_their_day_once(table, dest):
+    monday = [{"request_id": n, "ts": at(), "response_ms": n, "ip": f"c{n % 5}"} for n in range(1, 20)]
+    late = [{"request_id": 20, "ts": at(), "response_ms": 900, "ip": "new", "is_error": True, "ingest_ts": at(days=1)}]
+    for arrivals in (monday, late, monday + late):
+        latency = sketches.summarize_latency(table("access_logs", arrivals), dest)
+        clients = sketches.summarize_clients(table("access_logs", arrivals), dest)
+    assert_rows(latency, [(period, 20, 10.0, 19.0, 900.0) for period in ("2026-03-02", "all")])
+    assert_rows(clients.drop("day"), [(20, 6, 1, 6, 1)])
+
+
+def test_only_a_whole_object_is_accepted_and_a_nested_value_spoils_only_its_field(table):
+    good, nested = '{"timestamp":"2026-03-02T00:00:00","method":"GET"', '{"a":1,"a":2}'
+    outcomes = {
+        good + '}],"x":[1': ("bad_json", None, None),
+        good + '}],"closed":true} junk': ("bad_json", None, None),
+        f'{good},"is_error":{nested}}}': (None, "GET", None),
+        f'{good},"ip":{nested}}}': (None, "GET", None),
+        f'{good},"status":{nested}}}': ("bad_number", "GET", None),
+    }
+    decoded = documents.decode_requests(table("json_payloads", [{"body": body} for body in outcomes]))
+    assert rows_of(decoded.select("reject_reason", "method", "ip")) == list(outcomes.values())
+
+
+def test_files_of_json_lines_are_taken_in_once(spark, tmp_path, dest):
+    (tmp_path / "api-1").mkdir()
+    (tmp_path / "api-1" / "a.json").write_text('{"timestamp":"2026-03-02T00:00:00","status":500}\n' * 2 + "oops\n")
+    for _ in range(2):
+        stored = documents.ingest_request_files(spark, f"{dest}/api-1", dest)
+    expected = [("api-1", True, None)] * 2 + [("api-1", None, "bad_json")]
+    assert_rows(stored.select("host", "is_error", "reject_reason"), expected)
+
+
+def test_an_export_is_restored_exactly_and_unreadable_lines_are_set_aside(spark, odd_dir, tmp_path, dest):
+    access_logs, export = load_table(spark, odd_dir, "access_logs"), tmp_path / documents.EXPORT_FOLDER
+    documents.export_requests(access_logs, dest)
+    unreadable = ["{", '{"status":200}', '{"request_id":-1,"is_error":"true"}']
+    (export / "2026.01.01").mkdir()
+    (export / "2026.01.01" / "by-hand.json").write_text("\n".join(unreadable))
+    for _ in range(2):
+        restored = restore.restore_requests(spark, str(export), dest)
+    originals = access_logs.withColumn("ingest_day", F.to_date("ingest_ts"))
+    assert_rows(restored, rows_of(originals.select(restored.columns)))
+    assert_rows(spark.read.parquet(f"{dest}/{restore.UNREADABLE_TABLE}").select("line"), zip(unreadable))
+
+
+def test_a_visit_lasts_through_a_pause_of_exactly_the_gap(table):
+    calls = [("a", -1, True), ("a", 29, False), ("a", 59.01, True), ("b", 0, None), ("a", 200, True)]
+    access_logs = table("access_logs", [{"ip": ip, "ts": at(minutes=m), "is_error": failed} for ip, m, failed in calls])
+    expected = [(date(2026, 3, 1), "other", 1, 0, 1, 0, 0), (date(2026, 3, 2), "other", 3, 1, 0, 2, 1)]
+    assert_rows(visits.visit_outcomes(access_logs, table("endpoint_rules", [])), expected)
+
+
+def test_burn_alerts_need_more_than_their_limit_and_resolve_when_the_flow_goes_quiet(table):
+    rules = table("endpoint_rules", [{"endpoint": name, "flow": name} for name in ("down", "edge")])
+    calls = requests(0, 1, endpoint="down", ts=at()) + requests(94, 6, endpoint="edge", ts=at())
+    found = budget.burn_rate_alerts(table("access_logs", calls), rules, as_of=at(minutes=10))
+    expected = [("down", "fast", at(minutes=1), at(minutes=6), 100.0), ("down", "slow", at(minutes=1), None, 100.0)]
+    assert_rows(found, expected)
+
+
+def test_the_flag_audit_draws_the_line_at_status_400(table):
+    calls = [("a", 399, True), ("a", 400, None), ("a", 400, False), ("a", None, True), ("b", 400, True)]
+    access_logs = table("access_logs", [dict(zip(("host", "status", "is_error"), call)) for call in calls])
+    assert_rows(accuracy.error_flag_audit(access_logs), [("a", 3, 2, 1, 66.66, 33.33)])
+
+
+def test_a_request_is_late_from_the_end_of_the_grace_period(table):
+    just_in_time = requests(1, 0, ts=at(), ingest_ts=at(minutes=65, microseconds=-1))
+    access_logs = table("access_logs", just_in_time + requests(0, 1, ts=at(), ingest_ts=at(minutes=65)))
+    assert_rows(accuracy.late_arrival_impact(access_logs), [(at(), 2, 1, 3900.0, 100.0, 50.0, True)])
