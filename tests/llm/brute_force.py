@@ -86,7 +86,7 @@ def shared_out(sizes: dict, weights: dict, budget: float, max_epochs: float) ->
     while len(capped) < len(sizes):
         left, others = budget * sum(sizes.values()) - sum(capped.values()), sizes.keys() - capped.keys()
         sharing = {source: left * weights[source] / sum(weights[other] for other in others) for source in others}
-        above = {source: max_epochs * sizes[source] for source in others if sharing[source] > max_epochs * sizes[source]}
+        above = {source: cap for source in others if sharing[source] > (cap := max_epochs * sizes[source])}
         if not above:
             break
         capped |= above
