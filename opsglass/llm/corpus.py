@@ -73,4 +73,6 @@ def one_per_id(rows: DataFrame) -> DataFrame:
 
 def as_bytes(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and the UTF-8 bytes of `text`, with null read as empty."""
-    return documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+    texts = documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
+    # A needless cast would keep Spark from seeing that two uses of these rows can share one shuffle.
+    return texts if texts.dtypes[0][1] == "bigint" else texts.withColumn("doc_id", F.col("doc_id").cast("long"))
