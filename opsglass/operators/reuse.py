@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from opsglass.session import shared_folder
 from opsglass.sources import folders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
@@ -17,10 +19,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: smaller, and readers skip the columns that they do not need."""
-    path = folders.scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `materialize`, but as Parquet: smaller, and readers skip the columns that they do not need.
+
+    The shuffles that led to the rows are of no further use, so Spark is told to free their disk at once.
+    """
+    spark, path = rows.sparkSession, folders.scratch_folder(rows.sparkSession)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
