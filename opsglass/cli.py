@@ -21,7 +21,7 @@ from opsglass.plans.traffic.visits import visit_outcomes
 from opsglass.session import build_session
 from opsglass.sources.schemas import SCHEMAS
 from opsglass.sources.tables import InputError, read_stream, read_table, require_path, table_path
-from opsglass.streaming import availability, errors, health, logs, metrics, requests
+from opsglass.streaming import availability, errors, health, heartbeat, logs, metrics, requests
 
 COMMANDS: dict[str, Callable] = {
     "ingest-logs": indices.ingest_logs,
@@ -99,6 +99,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-requests": requests.ingest_request_stream,
     "stream-request-files": requests.ingest_request_file_stream,
     "stream-error-monitor": errors.monitor_errors,
+    "stream-heartbeat": heartbeat.monitor_with_heartbeat,
+    "view-heartbeat": heartbeat.heartbeat_reports,
     "stream-correlation": errors.correlate_errors,
     "stream-recovery": availability.watch_recovery,
     "view-recovery": availability.recovery_windows,

@@ -97,5 +97,5 @@ def _assign_groups(profiles: DataFrame, groups: int) -> DataFrame:
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             break
     else:
-        warnings.warn(f"{_GROUPING_ATTEMPTS} tries each left one of {groups} groups empty", RuntimeWarning, stacklevel=3)
+        warnings.warn(f"each of {_GROUPING_ATTEMPTS} tries left a group empty", RuntimeWarning, stacklevel=3)
     return model.transform(points).drop("features")

@@ -35,12 +35,16 @@ def errors_by_endpoint(access_logs: DataFrame, size: int = WORST_ENDPOINTS) -> D
     return top_terms(access_logs.where("is_error"), "endpoint", size, "errors")
 
 
+def tally_keys() -> Column:
+    """What a request is counted under: null, which stands for all requests, and its endpoint if it failed."""
+    failed_at = F.when(F.col("is_error"), F.col("endpoint"))
+    return F.when(failed_at.isNull(), F.array(failed_at)).otherwise(F.array(failed_at, F.lit(None)))
+
+
 def error_tally(access_logs: DataFrame) -> DataFrame:
     """Errors and the latest arrival for each endpoint that has errors, and under null for all requests."""
-    failed_at = F.when(F.col("is_error"), F.col("endpoint"))
-    counted_under = F.when(failed_at.isNull(), F.array(failed_at)).otherwise(F.array(failed_at, F.lit(None)))
     return (
-        access_logs.select(F.explode(counted_under).alias("endpoint"), "is_error", "ingest_ts")
+        access_logs.select(F.explode(tally_keys()).alias("endpoint"), "is_error", "ingest_ts")
         .groupBy("endpoint")
         .agg(F.count_if("is_error").alias("errors"), F.max("ingest_ts").alias("checked_at"))
     )

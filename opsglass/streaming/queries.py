@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsglass.sources.folders import scratch_folder
 from opsglass.sources.tables import load_streams, load_table
-from opsglass.streaming import availability, errors, health, logs, metrics, requests
+from opsglass.streaming import availability, errors, health, heartbeat, logs, metrics, requests
 from opsglass.streaming.running import CATCH_UP
 
 
@@ -71,3 +71,9 @@ def stream_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and rejected request documents per host and hour, after streaming them in."""
     streams = load_streams(spark, data_dir, "json_payloads")
     return requests.intake_summary(spark, _caught_up(requests.ingest_request_stream, *streams))
+
+
+def stream_monitor_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error monitor's report at every minute, idle ones included."""
+    streams = load_streams(spark, data_dir, "access_logs")
+    return heartbeat.heartbeat_reports(spark, _caught_up(heartbeat.monitor_with_heartbeat, *streams))

@@ -138,7 +138,8 @@ def test_nested_json_fields_are_read_by_path(check):
 
 def test_decoding_agrees_with_a_strict_parser_on_mangled_documents(check):
     random = Random(11)
-    values = ["7", "-0", "1.0", "2e3", '"7"', '"\'"', '"q\\"\\\\"', '"\\u00e9{"', "true", "null", "[]", '{"a":1,"a":[2]}']
+    values = ["7", "-0", "1.0", "2e3", '"7"', '"\'"', '"q\\"\\\\"', '"\\u00e9{"', "true", "null", "[]"]
+    values.append('{"a":1,"a":[2]}')
     scraps = [*'{}[]",:\\ \n\t0-', '],"x":[', "]}", '"a":', "NaN", "/**/", "\x00"]
 
     def mangled_document():

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batching, the arrival order and the stops between."""
 
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from opsglass.plans.logs.indices import read_data_view
 from opsglass.sources.log_files import LogSource
 from opsglass.sources.tables import InputError, load_table, read_stream
 from opsglass.statements import statement
-from opsglass.streaming import availability, errors, health, logs, metrics, requests
+from opsglass.streaming import availability, errors, health, heartbeat, logs, metrics, requests
 from opsglass.streaming.running import CATCH_UP, Schedule
 from tests.building import arrow_table, at
 from tests.comparing import assert_matches_sql, assert_rows, column_of
@@ -26,6 +27,7 @@ JOBS = {
     "stream_health_monitor": (health.monitor_health, health.event_summary, ["host_readings"]),
     "stream_metric_slots": (metrics.keep_metric_slots, metrics.metric_slots, ["metric_scrapes"]),
     "stream_request_intake": (requests.ingest_request_stream, requests.intake_summary, ["json_payloads"]),
+    "stream_monitor_heartbeat": (heartbeat.monitor_with_heartbeat, heartbeat.heartbeat_reports, ["access_logs"]),
 }
 
 
@@ -154,8 +156,8 @@ def test_the_files_that_a_batch_opens_do_not_grow_with_the_history(spark, table,
     monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
     schedule = Schedule(catch_up=True, checkpoint=str(tmp_path / "restart"))
     job(landing.stream, *inputs, dest, schedule=schedule).awaitTermination()
-    # Incidents are redone a day at a time, which is one file for each of its 24 hours at most.
-    allowed_growth = 3 if name == "stream_incidents" else 0
+    # Two of the jobs look back to the start of the day, which is one file for each of its 24 hours at most.
+    allowed_growth = 3 if name in ("stream_incidents", "stream_monitor_heartbeat") else 0
     assert opened[4] <= opened[1] + allowed_growth
 
 
@@ -177,3 +179,15 @@ def test_a_monitor_reads_the_request_table_while_files_feed_it(spark, tmp_path,
         errors.monitor_errors(stored, dest, schedule=CATCH_UP).awaitTermination()
         forget_last_commit(tmp_path / "requests_checkpoint")
     assert_rows(errors.worst_endpoints(spark, dest), [(1, "/a", 4, 4, "ALERT")])
+
+
+def test_the_live_heartbeat_reports_although_nothing_arrives(spark, tmp_path, dest):
+    landing, second = Landing(spark, tmp_path, "access_logs"), timedelta(seconds=1)
+    query = heartbeat.monitor_with_heartbeat(landing.stream, dest, interval=second, schedule=Schedule(every=second))
+    try:
+        deadline = time.monotonic() + 120
+        while not any(progress["numInputRows"] for progress in query.recentProgress) and time.monotonic() < deadline:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert_rows(heartbeat.heartbeat_reports(spark, dest).drop("checked_at").distinct(), [(0, True, 0, "OK", [])])
