@@ -9,7 +9,8 @@ Neighbouring suffixes mostly share an anchor and travel together as a run. The j
    suffix array. A suffix that shares its whole head with its predecessor there is a repeat.
 
 Copies are settled within each slice before they are shuffled. The suffixes of a very common anchor,
-such as one inside a line of boilerplate, are spread by their whole heads instead.
+such as one inside a line of boilerplate, are spread by their whole heads instead, and a task sends
+each such head only once.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,7 @@ MAX_HOT_ANCHORS = 1_000_000
 _ANCHORS_PER_BUCKET = 1_000_000
 _SUFFIXES_PER_BUCKET = 1_000_000
 _HASHED_AT_ONCE = 2**16
+_HEADS_REMEMBERED = 200_000
 # At worst every byte of a slice becomes a head of its own, so slices are sized by what their heads may take.
 _HEAD_BYTES_PER_SLICE = 64 * 2**20
 _PLACE_BITS = np.uint64(2**20 - 1)
@@ -66,7 +68,7 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 100, hot_ancho
     passages = one_per_id(texts).join(spans_by_document(shared), "doc_id").select("doc_id", F.inline(placed))
     runs = deal_records(
         passages,
-        partial(_runs_with_bytes, length=min_length, hot_anchors=hot_anchors),
+        partial(_runs_with_bytes, length=min_length, hot_anchors=hot_anchors, sent={}),
         f"key long, {SPAN}, anchor short, text binary",
         bucket_count(spark, suffixes, _SUFFIXES_PER_BUCKET),
         _HEAD_BYTES_PER_SLICE // max(min_length, 64),
@@ -112,7 +114,7 @@ def _keep_shared(anchors: pa.RecordBatch, common: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_id[rows], "start": start[rows], "end": start[rows] + size[rows], **counts})
 
 
-def _runs_with_bytes(passages: pa.RecordBatch, length: int, hot_anchors: Broadcast) -> pa.RecordBatch:
+def _runs_with_bytes(passages: pa.RecordBatch, length: int, hot_anchors: Broadcast, sent: dict) -> pa.RecordBatch:
     """The runs of a slice of passages, ready to be shuffled. A run that is a known repeat has no `text`."""
     data, offsets = flat_bytes(passages["text"])
     passage, place, size, anchor, key = _find_runs(data, offsets, length)
@@ -121,7 +123,8 @@ def _runs_with_bytes(passages: pa.RecordBatch, length: int, hot_anchors: Broadca
     is_hot = np.isin(runs["key"].to_numpy(), hot_anchors.value) & np.asarray(runs["text"].is_valid())
     if not is_hot.any():
         return runs
-    return pa.concat_batches([runs.filter(~is_hot), _settle_copies(_single_suffixes(runs.filter(is_hot), length))])
+    heads = _settle_copies(_single_suffixes(runs.filter(is_hot), length))
+    return pa.concat_batches([runs.filter(~is_hot), _settle_sent(heads, sent)])
 
 
 def _single_suffixes(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -138,6 +141,21 @@ def _settle_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
     content = runs["text"].dictionary_encode(null_encoding="encode").indices.to_numpy()
     is_copy = np.ones(len(runs), bool)
     is_copy[np.unique(content, return_index=True)[1]] = False
+    return _settled(runs, is_copy)
+
+
+def _settle_sent(heads: pa.RecordBatch, sent: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:
+    """Settle the heads that this task has `sent` from an earlier place. The commonest are remembered first."""
+    is_copy = np.zeros(len(heads), bool)
+    places = zip(heads["doc_id"].to_pylist(), heads["start"].to_pylist())
+    for row, (head, place) in enumerate(zip(heads["text"].to_pylist(), places)):
+        is_copy[row] = head is None or sent.get(head, place) < place
+        if not is_copy[row] and len(sent) < _HEADS_REMEMBERED:
+            sent[head] = place
+    return _settled(heads, is_copy)
+
+
+def _settled(runs: pa.RecordBatch, is_copy: np.ndarray) -> pa.RecordBatch:
     key = np.where(is_copy, _key_of_place(runs["doc_id"].to_numpy(), 0), runs["key"].to_numpy())
     text = runs["text"].take(pa.array(np.arange(len(runs)), mask=is_copy))
     return pa.record_batch({**dict(zip(runs.schema.names, runs.columns)), "key": key, "text": text})

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from functools import partial
 from random import Random
 from types import SimpleNamespace
 
@@ -68,7 +69,8 @@ def test_copies_and_a_common_anchor_leave_no_large_group_to_shuffle():
     passages = pa.record_batch({"doc_id": range(len(texts)), "start": [0] * len(texts), "text": texts})
 
     def group_sizes(hot):
-        runs = suffix_dedup._runs_with_bytes(passages, 100, SimpleNamespace(value=hot)).drop_null()
+        deal = partial(suffix_dedup._runs_with_bytes, length=100, hot_anchors=SimpleNamespace(value=hot), sent={})
+        runs = pa.concat_batches([deal(passages[first : first + 5]) for first in range(0, len(texts), 5)]).drop_null()
         return np.unique(runs["key"], return_counts=True)
 
     anchors, sizes = group_sizes([])
