@@ -44,6 +44,8 @@ COMMANDS: dict[str, Callable] = {
     "restore-requests": restore_requests,
     "visit-outcomes": visit_outcomes,
     "search-requests": dashboard.search_requests,
+    "requests-by": dashboard.requests_by,
+    "error-count": dashboard.error_count,
     "error-check": alerts.run_error_check,
     "availability": slo.availability_by_scope,
     "slo-dashboard": slo.slo_dashboard,

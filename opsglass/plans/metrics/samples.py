@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsglass.functions.arrays import let
 from opsglass.functions.numbers import DECIMAL_NUMBER
 from opsglass.functions.text import captures
 from opsglass.functions.times import floor_time, recency
@@ -59,52 +60,64 @@ def plain_labels(series: Column) -> Column:
     return F.transform(_label_parts(_label_text(series), _WHOLE), plain)
 
 
-def distinct_scrapes(metric_scrapes: DataFrame) -> DataFrame:
-    """Each answered scrape once, however often it was delivered, in partitions by `scrape_id`.
+def parse_pages(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
+    """Each answered scrape once, with the `lines` of its page that are not comments.
 
-    Pages are hashed whole, because picking one body per id would sort them all.
+    A line has its `series` and `value`, or else is a `malformed_line`. A series is its metric followed
+    by its labels in order of name, so the order in which a target writes them does not matter. Lines
+    that lack the text `containing` are skipped unparsed.
     """
-    return metric_scrapes.where(F.col("body").isNotNull()).select(*SCRAPE, "body").repartition("scrape_id").distinct()
 
+    def entry(line: Column, index: Column) -> Column:
+        wanted = (line != "") & ~line.startswith("#") & line.contains(containing)
+        return F.when(wanted, let(captures(line, _SAMPLE, 3), lambda parts: _parsed_line(line, index, parts)))
 
-def scrape_lines(scrapes: DataFrame, containing: str = "") -> DataFrame:
-    """Every line that is not a comment, with its `series` and `value`, or else as `malformed_line`.
+    pages = metric_scrapes.where(F.col("body").contains(containing)).select(*SCRAPE, "body").distinct()
+    lines = F.sort_array(F.array_compact(F.transform(F.split("body", "\n"), entry)))
+    return with_costly_column(pages, "lines", lines).drop("body")
 
-    A series is its metric followed by its labels in order of name, so the order in which a target
-    writes them does not matter. Lines that lack the text `containing` are skipped unparsed.
-    """
-    line, parts, labels = F.col("line"), F.col("parts"), F.col("labels")
-    lines = scrapes.select(*SCRAPE, F.posexplode(F.split("body", "\n")).alias("line_index", "line"))
-    lines = lines.where((line != "") & ~line.startswith("#") & line.contains(containing))
-    lines = with_costly_column(lines, "parts", captures(line, _SAMPLE, 3))
 
+def _parsed_line(line: Column, index: Column, parts: Column) -> Column:
     metric, label_text, value = parts[0], parts[1], parts[2]
+
+    def with_labels(labels: Column) -> Column:
+        names_differ = labels.isNull() | (F.size(F.array_distinct(labels["name"])) == F.size(labels))
+        in_order = F.coalesce(F.array_join(labels["text"], ","), label_text)
+        series = F.when(label_text == "", metric).otherwise(F.concat(metric, F.lit("{"), in_order, F.lit("}")))
+        sample = fields(series, value, F.lit(None))
+        return F.when((metric != "") & names_differ, sample).otherwise(fields(F.lit(None), F.lit(None), line))
+
+    def fields(series: Column, number: Column, malformed: Column) -> Column:
+        return F.struct(
+            series.cast("string").alias("series"),
+            index.alias("line_index"),
+            number.cast("double").alias("value"),
+            malformed.cast("string").alias("malformed_line"),
+        )
+
     named = F.arrays_zip(_label_parts(label_text, _NAME).alias("name"), _label_parts(label_text, _WHOLE).alias("text"))
-    lines = with_costly_column(lines, "labels", F.when(label_text.contains(","), F.sort_array(named)))
+    return let(F.when(label_text.contains(","), F.sort_array(named)), with_labels)
+
+
+def first_samples(pages: DataFrame) -> DataFrame:
+    """One sample per page and series: the first, if a page states a series twice. Its lines are sorted."""
+    lines = F.col("lines")
+
+    def is_first(line: Column, place: Column) -> Column:
+        return line["series"].isNotNull() & ~line["series"].eqNullSafe(F.get(lines, place - 1)["series"])
 
-    names_differ = labels.isNull() | (F.size(F.array_distinct(labels["name"])) == F.size(labels))
-    well_formed = (metric != "") & names_differ
-    in_order = F.coalesce(F.array_join(labels["text"], ","), label_text)
-    series = F.when(label_text == "", metric).otherwise(F.concat(metric, F.lit("{"), in_order, F.lit("}")))
-    return lines.select(
-        *SCRAPE,
-        "line_index",
-        F.when(well_formed, series).alias("series"),
-        F.when(well_formed, value).cast("double").alias("value"),
-        F.when(~well_formed, line).alias("malformed_line"),
-    )
+    return pages.select(*SCRAPE, F.inline(F.filter(lines, is_first))).select(*SCRAPE, "series", "value")
 
 
-def first_samples(lines: DataFrame) -> DataFrame:
-    """One sample per scrape and series: the first, if a page states a series twice."""
-    samples = lines.where(F.col("series").isNotNull())
-    return samples.groupBy(*SCRAPE, "series").agg(F.min_by("value", "line_index").alias("value"))
+def malformed_lines(pages: DataFrame) -> DataFrame:
+    """The lines of parsed pages that are no samples."""
+    malformed = F.filter("lines", lambda line: line["series"].isNull())
+    return pages.select(*SCRAPE, F.inline(malformed)).drop("series", "value")
 
 
 def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
-    """The samples of the distinct scrapes. A page stays in one task, so samples are not shuffled."""
-    relevant = metric_scrapes.where(F.col("body").contains(containing))
-    return first_samples(scrape_lines(distinct_scrapes(relevant), containing))
+    """The samples of the distinct scrapes. A page is handled within its row, so samples are not shuffled."""
+    return first_samples(parse_pages(metric_scrapes, containing))
 
 
 def last_sample() -> list[Column]:

@@ -11,13 +11,12 @@ from opsglass.functions.times import floor_time, recency, utc_day
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import cached
 from opsglass.plans.metrics.samples import (
-    SCRAPE,
-    distinct_scrapes,
     first_samples,
+    malformed_lines,
     metric_name,
+    parse_pages,
     parse_samples,
     plain_labels,
-    scrape_lines,
 )
 from opsglass.plans.metrics.targets import scrape_targets
 from opsglass.sources.merges import merge_partials
@@ -34,8 +33,8 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
     Malformed lines are set aside in `malformed_lines` and do not spoil the rest of their page.
     """
     series, day = F.col("series"), utc_day("ts").alias("day")
-    with cached(scrape_lines(distinct_scrapes(metric_scrapes))) as lines:
-        samples = lookup_join(first_samples(lines), scrape_targets(fleet_hosts), ["instance"], "left").select(
+    with cached(parse_pages(metric_scrapes)) as pages:
+        samples = lookup_join(first_samples(pages), scrape_targets(fleet_hosts), ["instance"], "left").select(
             "scrape_id",
             "series",
             "ts",
@@ -46,7 +45,7 @@ def ingest_scrapes(metric_scrapes: DataFrame, fleet_hosts: DataFrame, dest: str)
             "value",
             day,
         )
-        malformed = lines.where(series.isNull()).select(*SCRAPE, "line_index", "malformed_line", day)
+        malformed = malformed_lines(pages).select("*", day)
         append_new(samples, dest, SAMPLE_TABLE, ["scrape_id", "series"], ["day"])
         append_new(malformed, dest, "malformed_lines", ["scrape_id", "line_index"], ["day"])
     return read_stored(metric_scrapes.sparkSession, dest, SAMPLE_TABLE, samples.schema).drop("day")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsglass.plans.traffic import accuracy, alerts, budget, documents, forecast, restore, rollup, sketches, slo, visits
+from opsglass.plans.traffic.dashboard import error_count, requests_by
 from opsglass.sources.tables import load_table, read_table
 from tests import brute_force
 from tests.building import at
@@ -264,3 +265,9 @@ def test_a_request_is_late_from_the_end_of_the_grace_period(table):
     just_in_time = requests(1, 0, ts=at(), ingest_ts=at(minutes=65, microseconds=-1))
     access_logs = table("access_logs", just_in_time + requests(0, 1, ts=at(), ingest_ts=at(minutes=65)))
     assert_rows(accuracy.late_arrival_impact(access_logs), [(at(), 2, 1, 3900.0, 100.0, 50.0, True)])
+
+
+def test_single_panels_count_null_as_a_value(table):
+    access_logs = table("access_logs", requests(2, 0, status=200) + requests(0, 1))
+    assert_rows(requests_by(access_logs, "status"), [(200, 2, 66.67), (None, 1, 33.33)])
+    assert_rows(error_count(access_logs), [(1, 33.33)])
