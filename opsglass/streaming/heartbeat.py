@@ -1,6 +1,6 @@
 """An error monitor that reports at every interval, so that a dead monitor can be told from a quiet one."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsglass.functions.arrays import let
 from opsglass.functions.text import format_message
-from opsglass.functions.times import DAY, HOUR, MINUTE, clock_steps, floor_time, shift_time, utc_day
-from opsglass.operators.reuse import cached
+from opsglass.functions.times import DAY, HOUR, MINUTE, clock_steps, floor_time, instant, shift_time
+from opsglass.operators.filters import range_filter
+from opsglass.operators.reuse import cached, materialize
 from opsglass.operators.sequences import earlier, so_far, with_running_total
 from opsglass.plans.traffic.alerts import ALERT_THRESHOLD, ENDPOINT_LINE, WORST_ENDPOINTS, alert_verdict, tally_keys
 from opsglass.sources import folders
@@ -54,11 +55,11 @@ def monitor_with_heartbeat(
             totals = _merge_totals(arrivals, dest, name)
             hourly = arrivals.withColumns(hour_of("checked_at"))
             merge_partials(hourly, dest, _ARRIVAL_TABLE, name, HOURLY, _add_up)
-        overall = totals.where(F.col("endpoint").isNull())
-        for (first_day,) in overall.select(utc_day("since")).collect():
-            is_recent = F.col("checked_at") >= overall.select("since").scalar()
-            recent = _arrivals_from(first_day, hourly, dest).where(is_recent)
-            reports = _reports(recent, totals, overall, interval, threshold).withColumns(hour_of("checked_at"))
+        extent = totals.where(F.col("endpoint").isNull()).select("since", "until")
+        for period in extent.toArrow().to_pylist():
+            since, until = (moment.astimezone(timezone.utc) for moment in period.values())
+            counts = _counts_by_check(_arrivals_since(since, hourly, dest), totals, since, until, interval)
+            reports = _reports(materialize(counts), threshold).withColumns(hour_of("checked_at"))
             replace_partitions(reports.hint("rebalance", *HOURLY), dest, REPORT_TABLE, HOURLY)
 
     return start_batches(events, report, dest, REPORT_TABLE, schedule)
@@ -88,26 +89,31 @@ def _merge_totals(arrivals: DataFrame, dest: str, batch: str) -> DataFrame:
     return merge_partials(partials.withColumn("part", F.lit(0)), dest, _TOTAL_TABLE, batch, ["part"], combine)
 
 
-def _arrivals_from(first_day: date, like: DataFrame, store: str) -> DataFrame:
+def _arrivals_since(since: datetime, like: DataFrame, store: str) -> DataFrame:
     spark, table = like.sparkSession, folders.child(store, _ARRIVAL_TABLE)
-    days = [folders.child(table, day) for day in folders.names(spark, table, "day=*") if day >= f"day={first_day}"]
-    return read_partitions(spark, table, days, like.schema).drop(*HOURLY)
+    days = [folders.child(table, day) for day in folders.names(spark, table, "day=*") if day >= f"day={since.date()}"]
+    return range_filter(read_partitions(spark, table, days, like.schema), "checked_at", gte=since).drop(*HOURLY)
 
 
-def _reports(
-    recent: DataFrame, totals: DataFrame, overall: DataFrame, interval: timedelta, threshold: int
+def _counts_by_check(
+    recent: DataFrame, totals: DataFrame, since: datetime, until: datetime, interval: timedelta
 ) -> DataFrame:
-    """The reports from `since` until `until`. What came before is the totals less the recent arrivals."""
-    at, since, until, day = (F.col(name) for name in ("checked_at", "since", "until", "day"))
+    """What each check of a period adds. The first also brings forward the totals less the recent arrivals."""
+    first, last, day = instant(since), instant(until), F.col("day")
     opening = totals.select("endpoint", "errors").union(recent.select("endpoint", -F.col("errors")))
-    of_day = clock_steps(F.greatest(since, day), F.least(until, shift_time(day, DAY - interval)), interval)
-    calendar = overall.withColumn("day", F.explode(clock_steps(floor_time(since, DAY), until, DAY)))
-    counts = (
-        recent.unionByName(opening.withColumn("checked_at", overall.select(since).scalar()), allowMissingColumns=True)
-        .unionByName(calendar.select(F.explode(of_day).alias("checked_at")), allowMissingColumns=True)
-        .groupBy(at, "endpoint")
+    days = F.explode(clock_steps(floor_time(first, DAY), last, DAY)).alias("day")
+    of_day = clock_steps(F.greatest(first, day), F.least(last, shift_time(day, DAY - interval)), interval)
+    calendar = recent.sparkSession.range(1, numPartitions=1).select(days).select(F.explode(of_day).alias("checked_at"))
+    return (
+        recent.unionByName(opening.withColumn("checked_at", first), allowMissingColumns=True)
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("checked_at", "endpoint")
         .agg(F.zeroifnull(F.sum("requests")).alias("new_requests"), F.zeroifnull(F.sum("errors")).alias("errors"))
     )
+
+
+def _reports(counts: DataFrame, threshold: int) -> DataFrame:
+    at = F.col("checked_at")
     checks = counts.where(F.col("endpoint").isNull())
     checks = with_running_total(checks, [], ["checked_at"], "errors", "total_errors", floor_time(at, DAY))
 
@@ -139,7 +145,7 @@ def _with_worst_so_far(checks: DataFrame, errors: DataFrame) -> DataFrame:
     def merged(window: WindowSpec | None = None) -> Column:
         return _worst(F.flatten(F.collect_list("own").over(window) if window else F.collect_list("own")))
 
-    checks = checks.join(changes, "checked_at", "left").withColumns(hour_of(at))
+    checks = materialize(checks.join(changes, "checked_at", "left").withColumns(hour_of(at)))
     hours = checks.groupBy(*HOURLY).agg(merged().alias("own"))
     days = hours.groupBy("day").agg(merged().alias("own"))
     earlier_hours = earlier(Window.partitionBy("day").orderBy("hour"))
