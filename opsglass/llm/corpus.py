@@ -1,6 +1,7 @@
 """DataFrame and column helpers that the corpus operators share."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from opsglass.functions.arrays import let, literal_list
 from opsglass.sources.tables import require_path, table_path
 
-WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_SPACES = "\t\n\v\f\r"
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -35,6 +36,17 @@ def matches_in(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def split_words(text: Column | str) -> Column:
+    """What lies between a text's ASCII white space. This is over twice as fast as a regular expression."""
+    plain = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), _OTHER_SPACES, or_empty(text))
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def all_different(values: Column) -> Column:
+    """Whether no value of an array occurs twice."""
+    return F.size(F.array_distinct(values)) == F.size(values)
+
+
 def first_numbers(count: Column) -> Column:
     """The array 0, 1, ... of `count` numbers; empty unless the count is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.arrays import let
-from opsglass.llm.corpus import covered_length, first_numbers, matches_in, wrap_rows
+from opsglass.llm.corpus import all_different, covered_length, first_numbers, matches_in, wrap_rows
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import spool, with_costly_column
 
@@ -205,9 +205,5 @@ def _slot_fillings() -> Column:
 
 def _is_consistent(fillings: Column) -> Column:
     """Whether each value has one replacement, and different names stay different."""
-
-    def all_different(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
-
     names = F.filter(fillings, lambda filling: filling["kind"] == NAME)
     return all_different(fillings["was"]) & all_different(names["now"])

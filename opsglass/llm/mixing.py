@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsglass.llm.corpus import WORD, first_numbers, join_key, matches_in, wrap_rows
+from opsglass.llm.corpus import first_numbers, join_key, split_words, wrap_rows
 from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import spool
 
@@ -88,7 +88,7 @@ def _copies() -> Column:
 
 
 def _measure(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    size = F.size(matches_in("text", WORD)).cast("long")
+    size = F.size(split_words("text")).cast("long")
     measures = {"source_key": join_key("source"), "size": size, "draw": _draw(recipe)}
     return spool(documents.select("doc_id", "source", "text").withColumns(measures).drop("text"))
 

@@ -5,15 +5,16 @@ Everything is an expression over one row, so nothing is shuffled and no Python r
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.arrays import let
-from opsglass.llm.corpus import WORD, covered_length, first_numbers, matches_in, or_empty, total_of, wrap_rows
+from opsglass.llm.corpus import all_different, covered_length, or_empty, split_words, total_of, wrap_rows
 from opsglass.operators.reuse import with_costly_column
 
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 # Phrases of page furniture, which mark a short line as boilerplate.
 BOILERPLATE_PHRASES = (
     "accept cookies",
@@ -28,9 +29,8 @@ BOILERPLATE_PHRASES = (
     "click here",
     "lorem ipsum",
 )
-_MENU_SEPARATOR = r" [|>»·•/] "
+_MENU_SEPARATORS, _PILING_MARKS = "|>»·•/", "#*$%&|<>!?=~^_"
 _SENTENCE_END = r"[.!?…:][\"'”’)\]]?(?:\s|$)|[。！？।؟]"
-_PILED_MARKS = r"[#*$%&|<>!?=~^_]{2,}"
 _STUTTER = r" (\S++)(?= \1 \1(?!\S))"
 
 
@@ -64,21 +64,21 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     """Measure and judge every row.
 
     Returns `doc_id` and, counted on the text as given: `n_words`, `word_chars`, `n_symbols`,
-    `n_dup_lines` and `n_repeat_words`. `base_failed` says that the text is too short or too repetitive,
-    and `kept` that it is neither and lost little enough. Then follow `lost_share`, `n_removed_lines`,
-    the `failed_rules` of those lines, and the cleaned `text`.
+    `n_dup_lines` and `n_repeat_words`, for which windows are compared by 64-bit hashes. `base_failed`
+    says that the text is too short or too repetitive, and `kept` that it is neither and lost little
+    enough. Then follow `lost_share`, `n_removed_lines`, their `failed_rules`, and the cleaned `text`.
 
     A null text is empty and fails for its length. Rows are judged one by one, so repeated rows and
     null ids get their own verdicts. Further columns are ignored; an empty table gives an empty result.
     """
     rows = _with_verdicts(documents.select("doc_id", or_empty("text").alias("text")), rules)
-    lines_with_words = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    lines_with_words = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     duplicates = let(lines_with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     return rows.select(
         "doc_id",
         "counts.n_words",
         "counts.word_chars",
-        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         duplicates.cast("long").alias("n_dup_lines"),
         "counts.n_repeat_words",
         "base_failed",
@@ -97,7 +97,9 @@ def clean_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
     """Apply the line rules to a text: a struct of `lost_share`, `n_removed_lines`, `failed_rules` and `text`."""
 
     def judge(line: Column, is_repeat: Column) -> Column:
-        return F.struct(line.alias("line"), _failed_rule(line, is_repeat, rules).alias("rule"))
+        marks = F.length(F.regexp_replace(line, f"[^{_MENU_SEPARATORS}{_PILING_MARKS}]+", ""))
+        rule = let(marks > 1, lambda has_marks: _failed_rule(line, is_repeat, has_marks, rules))
+        return F.struct(line.alias("line"), rule.alias("rule"))
 
     def characters(lines: Column) -> Column:
         return total_of(F.transform(lines["line"], F.length))
@@ -112,31 +114,35 @@ def clean_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
             F.array_join(passed["line"], "\n").alias("text"),
         )
 
-    judged = let(F.split(or_empty(text), "\n"), lambda lines: F.zip_with(lines, _repeats(lines, [-1]), judge))
+    judged = let(F.split(or_empty(text), "\n"), lambda lines: F.zip_with(lines, _repeats_earlier(lines), judge))
     return let(judged, summary)
 
 
-def _failed_rule(line: Column, is_repeat: Column, rules: QualityRules) -> Column:
-    """The name of the first rule that a line breaks, or null. A blank line breaks none."""
+def _failed_rule(line: Column, is_repeat: Column, has_marks: Column, rules: QualityRules) -> Column:
+    """The name of the first rule that a line breaks, or null. A blank line breaks none.
+
+    Most lines have no marks, and are spared the patterns that need some.
+    """
     length = F.length(line)
 
     def exceeds(pattern: str, share: float) -> Column:
         return length - F.length(F.regexp_replace(line, pattern, "")) > share * length
 
-    items = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
+    items = F.regexp_count(line, F.lit(f" [{_MENU_SEPARATORS}] ")) + 1
     phrase = "|".join(re.escape(phrase.lower()) for phrase in rules.phrases) or "(?!)"
     has_phrase = (length <= rules.boilerplate_chars) & F.lower(line).rlike(phrase)
+    is_crowded = has_marks & exceeds(f"[{_PILING_MARKS}]{{2,}}", rules.max_mark_share)
     return (
-        F.when(~line.rlike(WORD), F.lit(None).cast("string"))
-        .when((items >= 3) & (length <= items * rules.menu_item_chars), "navigation")
+        F.when(~line.rlike(r"\S"), F.lit(None).cast("string"))
+        .when(has_marks & (items >= 3) & (length <= items * rules.menu_item_chars), "navigation")
         .when(has_phrase | (is_repeat & (length >= rules.repeated_line_chars)), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | exceeds(_PILED_MARKS, rules.max_mark_share), "punctuation")
+        .when(~line.rlike(_SENTENCE_END) | is_crowded, "punctuation")
         .when(exceeds(_STUTTER, rules.max_stutter_share), "stutter")
     )
 
 
 def _with_verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    counts = let(matches_in("text", WORD), lambda words: _count_words(words, rules.repeat_window))
+    counts = _count_words(F.col("text"), rules.repeat_window)
     rows = with_costly_column(rows, "counts", counts)
     rows = with_costly_column(rows, "cleaned", clean_lines(F.col("text"), rules))
     words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
@@ -145,35 +151,52 @@ def _with_verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     return rows.withColumns({"base_failed": base_failed, "kept": kept})
 
 
-def _count_words(words: Column, width: int) -> Column:
-    def window_at(first: Column) -> Column:
-        return F.concat_ws(" ", *[words[first + step] for step in range(width)])
-
+def _count_words(text: Column, width: int) -> Column:
     def repeated_words(windows: Column) -> Column:
-        starts = F.transform(_repeats(windows, [-1, 1]), lambda is_repeat, start: F.when(is_repeat, start))
-        all_different = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_different, 0).otherwise(covered_length(F.array_compact(starts), F.lit(width)))
-
-    windows = F.transform(first_numbers(F.size(words) - width + 1), window_at)
-    return F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-        let(windows, repeated_words).alias("n_repeat_words"),
-    )
+        def starts(ordered: Column) -> Column:
+            def has_twin(entry: Column, rank: Column) -> Column:
+                return entry["item"].isin(*[F.get(ordered, rank + side)["item"] for side in (-1, 1)])
 
+            return F.filter(ordered, has_twin)["place"]
 
-def _repeats(items: Column, sides: list[int]) -> Column:
-    """For each item, whether an equal one comes before it (side -1) or after it (side 1).
+        return F.when(all_different(windows), 0).otherwise(covered_length(let(_sorted(windows), starts), F.lit(width)))
 
-    Sorting brings equal items together, which keeps a very long text from costing quadratic time.
-    """
+    def counts(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            let(_window_hashes(words, width), repeated_words).alias("n_repeat_words"),
+        )
+
+    return let(split_words(text), counts)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash for every window of words. Windows double in length at each pass, so eight words take three."""
+
+    def extended(step: int, hashes: Column) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda own, on: F.xxhash64(own, on))
+
+    hashes, reach = words, 1
+    while step := min(reach, width - reach):
+        hashes, reach = let(hashes, partial(extended, step)), reach + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+
+
+def _repeats_earlier(items: Column) -> Column:
+    """For each item, whether an equal one comes before it."""
 
     def compare(ordered: Column) -> Column:
         def flag(entry: Column, rank: Column) -> Column:
-            is_repeat = entry["item"].isin(*[F.get(ordered, rank + side)["item"] for side in sides])
-            return F.struct(entry["place"].alias("place"), F.coalesce(is_repeat, F.lit(False)).alias("is_repeat"))
+            is_repeat = entry["item"].eqNullSafe(F.get(ordered, rank - 1)["item"])
+            return F.struct(entry["place"].alias("place"), is_repeat.alias("is_repeat"))
 
         return F.sort_array(F.transform(ordered, flag))["is_repeat"]
 
-    placed = F.transform(items, lambda item, place: F.struct(item.alias("item"), place.alias("place")))
-    return let(F.sort_array(placed), compare)
+    none = F.array_repeat(F.lit(False), F.size(items))
+    return F.when(all_different(items), none).otherwise(let(_sorted(items), compare))
+
+
+def _sorted(items: Column) -> Column:
+    """Each `item` with its `place`. Sorting brings equal ones together, so a long text takes no quadratic time."""
+    return F.sort_array(F.transform(items, lambda item, place: F.struct(item.alias("item"), place.alias("place"))))
