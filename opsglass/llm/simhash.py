@@ -72,13 +72,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     `component_id`. Further columns are ignored, and an empty table gives an empty result.
     """
     printed = spool(fingerprints(documents, shingle_words))
-    distinct = spool(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = spool(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     labels = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    component = F.coalesce("component", "fingerprint").alias("component")
-    labelled = lookup_join(distinct, labels, ["fingerprint"], "left")
-    names = spool(labelled.groupBy(component).agg(F.min("first_id").alias("component_id")))
-    members = lookup_join(printed, labels, ["fingerprint"], "left").select("doc_id", "fingerprint", component)
-    return lookup_join(members, names, ["component"]).drop("component")
+    # Most documents are alone in their group and name it themselves, so only the others are looked up.
+    in_company = F.col("component").isNotNull() | (F.col("rows") > 1)
+    grouped = lookup_join(distinct, labels, ["fingerprint"], "left").where(in_company)
+    grouped = spool(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = spool(lookup_join(grouped, names, ["component"]).select("fingerprint", "component_id"))
+    members = lookup_join(printed, named, ["fingerprint"], "left")
+    return members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
