@@ -1,15 +1,18 @@
 """Encoding batches of texts inside a task with a tokenizer of the `tokenizers` library."""
 
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from xxhash import xxh3_128_digest
 
 from opsglass.llm.buffers import Words, flat_bytes, offsets_of, ranges
 
-_REMEMBERED_BYTES = 48 * 2**20
-_ENCODED_AT_ONCE = 1024
+_REMEMBERED_BYTES = 80 * 2**20
+_WORDS_AT_ONCE = 64
 # Words, marks and digits with every kind of ASCII white space between them.
 _PROBE = " It's 4  2 o'clock,\tin\n\nNew York . .\r\n's ́e ΟΔΟΣ \x0bof the\x0c世界 !\n"
 
@@ -27,43 +30,62 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        whole, apart = self._encode(pa.array([_PROBE]))[0], self._encode(pa.array(_PROBE.split()))[0]
-        self.by_word = np.array_equal(whole, apart)
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._lengths = self._encode(self._words)
+        self.by_word = np.array_equal(self._encode([_PROBE])[0], self._encode(_PROBE.split())[0])
+        if self.by_word:
+            # No word holds a line feed, so as a token of its own it keeps words apart that are encoded together.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        # The 128-bit hashes of the known words in ascending order, up to an end mark, and those words' numbers.
+        self._keys, self._numbers = np.array([b"\xff" * 16]), np.int32([-1])
+        self._ids, self._offsets = np.int32([]), np.int32([0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_word:
-            return self._encode(texts)
+            return self._encode(texts.to_pylist())
         words = Words.find(*flat_bytes(texts))
-        numbers = self._learn(words.as_strings())
-        lengths = self._lengths[numbers]
-        ids = self._ids[ranges(offsets_of(self._lengths)[numbers], lengths)]
-        return ids, np.diff(offsets_of(lengths)[words.bounds])
+        distinct = words.as_strings().dictionary_encode()
+        numbers, which = self._learn(distinct.dictionary), distinct.indices.to_numpy()
+        starts, lengths = self._offsets[numbers][which], (self._offsets[numbers + 1] - self._offsets[numbers])[which]
+        return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[words.bounds])
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and give every word's number among those remembered."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            # The words that were met first are the commonest.
-            keep = len(self._words) // 2
-            self._words, self._lengths = self._words[:keep], self._lengths[:keep]
-            self._ids = self._ids[: self._lengths.sum()]
-        known, distinct = len(self._words), words.dictionary_encode()
-        numbered = pa.concat_arrays([self._words, distinct.dictionary]).dictionary_encode()
-        ids, lengths = self._encode(numbered.dictionary[known:])
-        self._words = numbered.dictionary
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
-        return numbered.indices[known:].take(distinct.indices).to_numpy()
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[first : first + _ENCODED_AT_ONCE].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], parts[0].type))
-        lists = pa.concat_arrays(parts)
-        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        """Encode those of some distinct words that are new, and give each word's number among the known ones."""
+        if sum(part.nbytes for part in (self._keys, self._numbers, self._ids, self._offsets)) > _REMEMBERED_BYTES:
+            self._forget_half()
+        digests = map(xxh3_128_digest, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        keys = np.frombuffer(b"".join(digests), self._keys.dtype)
+        order = np.argsort(keys)
+        keys = keys[order]
+        places = np.searchsorted(self._keys, keys)
+        numbers, is_new = self._numbers[places], self._keys[places] != keys
+        numbers[is_new] = len(self._offsets) - 1 + np.arange(is_new.sum())
+
+        ids, ends = self._encode_words(words.take(order[is_new]).to_numpy(zero_copy_only=False))
+        self._keys, self._numbers, self._ids, self._offsets = (
+            np.insert(self._keys, places[is_new], keys[is_new]),
+            np.insert(self._numbers, places[is_new], numbers[is_new]),
+            np.concatenate([self._ids, ids]),
+            np.concatenate([self._offsets, len(self._ids) + ends], dtype=np.int32),
+        )
+        return numbers[np.argsort(order)]
+
+    def _forget_half(self) -> None:
+        """Keep the words that were met first, which are the commonest."""
+        count = len(self._offsets) // 2
+        kept = self._numbers < count
+        self._keys, self._numbers, self._offsets = self._keys[kept], self._numbers[kept], self._offsets[: count + 1]
+        self._ids = self._ids[: self._offsets[-1]]
+
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and where each word's end."""
+        groups = (words[first : first + _WORDS_AT_ONCE] for first in range(0, len(words), _WORDS_AT_ONCE))
+        ids, _ = self._encode("\n".join([*group, ""]) for group in groups)
+        is_end = ids == self._tokenizer.token_to_id("\n")
+        return ids[~is_end], np.flatnonzero(is_end) - np.arange(len(words))
+
+    def _encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
 
 
 @lru_cache(maxsize=1)
