@@ -97,7 +97,8 @@ def _targets(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> Data
     """Each source's `target` under each budget, as whole `epochs` and the words still `wanted` after them.
 
     Sources reach their caps in the order of cap per weight. Supposing that all before one are capped
-    gives a level of words per weight for the rest, and the highest such level is the true one.
+    gives a level of words per weight for the rest, and the highest such level is the true one. The
+    windows run over one row per source.
     """
     if not budgets or min(*budgets, recipe.max_epochs) < 0:
         raise ValueError("a mix needs a budget, and neither that nor max_epochs may be negative")
@@ -121,7 +122,8 @@ def _targets(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> Data
 def _thresholds(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> DataFrame:
     """Add to the targets the `threshold` under which draws make up the words that are still wanted."""
     targets = spool(_targets(sizes, recipe, budgets))
-    boundaries = targets.select("source_key", "budget", "wanted", F.lit(0).cast("long").alias("prefix"))
+    unmet = targets.where(F.col("wanted") > 0)
+    boundaries = unmet.select("source_key", "budget", "wanted", F.lit(0).cast("long").alias("prefix"))
     for level in range(_LEVELS):
         boundaries = spool(_refine(sizes, boundaries.drop("words"), _DRAW_BITS - level * _BITS_PER_LEVEL))
     nearer_with_it = (2 * F.col("wanted") >= F.col("words")).cast("int")

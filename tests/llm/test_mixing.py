@@ -51,3 +51,8 @@ def test_odd_rows(odd_documents, no_documents, frame):
     assert_rows(mix_sources(odd_documents, recipe, 2.0), rows_of(odd_documents) * 2)
     assert_rows(plan_mixes(no_documents, recipe, [1.0]), [])
     assert column_of(plan_mixes(frame(SCHEMA, [(1, "wordless", None)]), recipe, [1.0]), "target") == [0.0]
+
+
+def test_empty_documents_do_not_exceed_the_epochs_either(frame):
+    rows = [(doc_id, "web", "word" if doc_id == 0 else "") for doc_id in range(30)]
+    assert set(column_of(plan_mixes(frame(SCHEMA, rows), Recipe(cycling_weights(1)), [5.0]), "copies")) == {2}
