@@ -11,7 +11,7 @@ from opsglass.operators.reuse import spool, with_costly_column
 from opsglass.plans.logs.parsing import MONTHS, WEEKDAYS, is_error_line, process_logs
 
 _COUNTS = ("line_count", "unparsed_lines", "error_lines", "labelled_real", "labelled_noise")
-_NEIGHBOURS = (-2, -1, 1, 2)
+_SLOT_WIDTHS = [1, 2]
 # What is left of a header in a line that misses its form: bracketed fields that start with a time, or
 # a time, a host and a program.
 _LOOSE_HEADER = (
@@ -27,14 +27,14 @@ _WILDCARD_RUN = rf"(?<![^ ]){re.escape(WILDCARD)}(?: {re.escape(WILDCARD)}(?![^
 
 
 def mine_templates(
-    raw_logs: DataFrame, min_variants: int = 10, min_support: int = 5, noise_share: float = 0.8
+    raw_logs: DataFrame, min_variants: int = 6, min_support: int = 5, noise_share: float = 0.8
 ) -> DataFrame:
     """Reduce all distinct lines to templates, each with counts, an example and a matching regex.
 
     A line contributes what it says, without its header, whether or not it could be parsed. Words with
     digits are variables, unless `min_support` or more lines all have the same one between the same
-    neighbours. A further word becomes a variable where at least `min_variants` different words occur
-    between the same neighbours, until there are no more. Neighbouring variables are one wildcard.
+    neighbours. A further word or pair of words becomes a variable where at least `min_variants` different
+    ones occur between the same neighbours, until there are no more. Neighbouring variables are one wildcard.
 
     `proposal` points at the templates worth acting on. It is `parsing rule` for at least
     `min_support` unparsed lines, and `noise rule` for error lines of which operators labelled that
@@ -100,26 +100,33 @@ def _regroup(templates: DataFrame) -> DataFrame:
 
 
 def _slots(templates: DataFrame) -> DataFrame:
-    """A row for every `word` of every template, with its `place` and `context`: the two words on either side.
+    """A row for every word and pair of words, from `word` at `place` to `last_word` at `last_place`.
 
-    Counting words per context needs no comparison of templates, and lets a rare message profit from the
-    common ones that share a phrase with it. A context of nothing but wildcards says too little.
+    Its `context` is the two words on either side. Counting words per context needs no comparison of
+    templates, and lets a rare message profit from the common ones that share a phrase with it. A context
+    of nothing but wildcards says too little.
     """
-    words = with_costly_column(templates, "words", F.split("template", " "))
-    around = [F.get("words", F.col("place") + offset) for offset in _NEIGHBOURS]
+    place, last = F.col("place"), F.col("last_place")
+    around = [F.get("words", index) for index in (place - 2, place - 1, last + 1, last + 2)]
     return (
-        words.select("*", F.posexplode("words").alias("place", "word"))
-        .where(F.greatest(*[neighbour != WILDCARD for neighbour in around]))
-        .withColumn("context", F.xxhash64(F.array_join(F.array(*around), " ", "")))
+        with_costly_column(templates, "words", F.split("template", " "))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("last_place", F.explode(F.array(*[place + width - 1 for width in _SLOT_WIDTHS])))
+        .where((last < F.size("words")) & F.greatest(*[neighbour != WILDCARD for neighbour in around]))
+        .withColumns({"last_word": F.get("words", last), "context": F.xxhash64(F.array_join(F.array(around), " ", ""))})
     )
 
 
+def _is_masked_word() -> Column:
+    return (F.col("word") == WILDCARD) & (F.col("place") == F.col("last_place"))
+
+
 def _constants(lines: DataFrame, min_support: int) -> DataFrame:
     """The contexts in which a masked word is always the same, with that word as `replacement`."""
     written = with_costly_column(lines, "written", F.split(single_spaced(F.col("example")), " "))
     values = (
         _slots(written)
-        .where(F.col("word") == WILDCARD)
+        .where(_is_masked_word())
         .groupBy("context", F.col("written")[F.col("place")].alias("value"))
         .count()
         .groupBy("context")
@@ -130,17 +137,20 @@ def _constants(lines: DataFrame, min_support: int) -> DataFrame:
 
 
 def _varying(templates: DataFrame, min_variants: int) -> DataFrame:
-    """The contexts that are seen with enough different words, with a wildcard as `replacement`."""
-    variants = _slots(templates).groupBy("context").agg(F.count_distinct("word").alias("variants"))
+    """The contexts that are seen with enough different words at both ends, with a wildcard as `replacement`."""
+    fewest = F.least(F.count_distinct("word"), F.count_distinct("last_word"))
+    variants = _slots(templates).groupBy("context").agg(fewest.alias("variants"))
     return variants.where(F.col("variants") >= min_variants).select("context", F.lit(WILDCARD).alias("replacement"))
 
 
 def _replace_words(templates: DataFrame, replacements: DataFrame) -> DataFrame:
     """Put each context's replacement in its places, join runs of wildcards, and say which templates `changed`."""
     identified = templates.withColumn("id", F.unhex(F.md5(F.to_json(F.array("log_type", "template")))))
-    found = lookup_join(_slots(identified).select("id", "place", "word", "context"), replacements, ["context"])
-    placed = F.struct("place", F.col("replacement").alias("word"))
-    edits = found.where(F.col("word") != F.col("replacement")).groupBy("id").agg(F.collect_list(placed).alias("edits"))
+    slots = _slots(identified).select("id", "place", "word", "last_place", "last_word", "context")
+    found = lookup_join(slots, replacements, ["context"]).where((F.col("replacement") == WILDCARD) | _is_masked_word())
+    ends = F.arrays_zip(F.array("place", "last_place").alias("place"), F.array("word", "last_word").alias("word"))
+    differing = found.select("id", "replacement", F.inline(ends)).where(F.col("word") != F.col("replacement"))
+    edits = differing.groupBy("id").agg(F.collect_set(F.struct("place", "replacement")).alias("edits"))
     edited = with_costly_column(identified.join(edits, "id", "left"), "edit_at", F.map_from_entries("edits"))
     words = F.transform(F.split("template", " "), lambda word, place: F.coalesce(F.col("edit_at")[place], word))
     template = F.regexp_replace(F.array_join(words, " "), _WILDCARD_RUN, WILDCARD)
