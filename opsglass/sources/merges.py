@@ -24,7 +24,7 @@ def merge_partials(
     """Fold one batch's partial aggregates into a table of running totals, partitioned by `periods`.
 
     `combine` gets the partials, marked as `fresh`, together with the stored totals of the periods that
-    they touch. No other period is listed, read or written, so the table's age costs nothing and no row
+    they touch. No other period is read or written, so the table's age costs nothing and no row
     is ever too late. The new totals are first staged under the batch's name and then copied into place.
     After a stop the copying is finished first, and if the latest batch comes again it is not added twice.
 
