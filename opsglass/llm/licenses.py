@@ -105,9 +105,10 @@ def _vocabulary(templates: DataFrame) -> tuple[DataFrame, Column]:
     def idf(holders: Column) -> Column:
         return 1 + F.log((1 + licenses) / (1 + holders))
 
-    rated = counts.withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-    weight = F.col("tf") * F.col("idf")
-    vectors = rated.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
+    rarity = counts.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf"))
+    rated = counts.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    lengths = rated.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    vectors = rated.join(lengths, "template").withColumn("weight", F.col("weight") / F.col("length"))
     postings = F.collect_list(F.struct("license", "template", "weight")).alias("postings")
     return spool(vectors.groupBy("term", "idf").agg(postings)), idf(F.lit(0))
 
