@@ -8,6 +8,7 @@ import pyarrow as pa
 SPACE, TAB, CARRIAGE_RETURN = b" \t\r"
 # 2^64 divided by the golden ratio. It is odd, so multiplying by it can be undone.
 _SPREADER = 0x9E3779B97F4A7C15
+_PLACE_BITS = np.uint64(2**32 - 1)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -43,6 +44,14 @@ def group_offsets(*ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every window of `width` unsigned hashes, the place of the first that has the smallest high half."""
+    smallest, reach = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(reach, width - reach):
+        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    return (smallest & _PLACE_BITS).view(np.int64)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the texts' offsets. Null is empty."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")

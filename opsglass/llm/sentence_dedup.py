@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from opsglass.llm.buffers import Words, flat_bytes, group_offsets, owners
+from opsglass.llm.buffers import Words, flat_bytes, group_offsets, owners, ranges, window_minima
 from opsglass.llm.corpus import as_bytes, one_per_id
 from opsglass.llm.spans import SPAN, cut_spans
 from opsglass.llm.tasks import map_slices
@@ -24,14 +24,19 @@ class SpanSize:
 
     It needs `sentences` sentences that hold `words` words together. Fewer sentences will do if they
     hold `long_words` words.
+
+    More than `run_on_words` words without a sentence end, as in a transcript or a list of keywords, are
+    cut into pieces that stand in for sentences. The words themselves decide where, so that two such
+    stretches have a span in common if they share twice `long_words` words.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 25
+    run_on_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.words, self.long_words) < 1:
+        if min(self.sentences, self.words, self.long_words, self.run_on_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -58,28 +63,41 @@ def remove_repeated_sentences(documents: DataFrame, size: SpanSize = SpanSize())
 def _hash_spans(batch: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     """Hash the spans of a slice of documents.
 
-    A span that repeats within the slice is `settled` here and is keyed by its own place. However
+    Spans that repeat within the slice are `settled` here, merged, and keyed by their own place. However
     common a passage is, its hash therefore gets only one row from each slice.
     """
     data, offsets = flat_bytes(batch["text"])
-    words = Words.find(data, offsets)
-    first_words = _sentence_offsets(data, words)
+    words, doc_ids = Words.find(data, offsets), batch["doc_id"].to_numpy()
+    first_words = _cut_run_ons(_sentence_offsets(data, words), words, size)
     bounds = np.searchsorted(first_words, words.bounds)
-    first, stop = _shortest_spans(first_words, bounds, size)
+    text, sentence_starts = owners(bounds), np.append(words.starts, len(data))[first_words]
+
+    def located(first: np.ndarray, stop: np.ndarray, settled: bool) -> dict[str, np.ndarray]:
+        origin, limit = offsets[text[first]], offsets[text[first] + 1]
+        start, end = sentence_starts[first] - origin, np.minimum(sentence_starts[stop], limit) - origin
+        return {"doc_id": doc_ids[text[first]], "start": start, "end": end, "settled": np.full(len(first), settled)}
 
-    text = owners(bounds)[first]
-    doc_id = batch["doc_id"].to_numpy()[text]
-    sentence_starts = np.append(words.starts, len(data))[first_words]
-    start = sentence_starts[first] - offsets[text]
-    end = np.minimum(sentence_starts[stop], offsets[text + 1]) - offsets[text]
+    first, stop = _shortest_spans(first_words, bounds, size)
     digests = b"".join(map(xxh3_128_digest, words.phrases(first_words[first], first_words[stop])))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    order = np.lexsort((first, doc_ids[text[first]], high))
+    is_new = np.zeros(len(order), bool)
+    is_new[order[group_offsets(high[order], low[order])[:-1]]] = True
+
+    new = located(first[is_new], stop[is_new], settled=False)
+    repeats = located(*_merged(first[~is_new], stop[~is_new], text), settled=True)
+    by_hash = pa.record_batch({"high": high[is_new], "low": low[is_new], **new})
+    by_place = pa.record_batch({"high": repeats["doc_id"], "low": repeats["start"], **repeats})
+    return pa.concat_batches([by_hash, by_place])
 
-    order = np.lexsort((start, doc_id, high))
-    settled = np.ones(len(order), bool)
-    settled[order[group_offsets(high[order], low[order])[:-1]]] = False
-    keys = {"high": np.where(settled, doc_id, high), "low": np.where(settled, start, low)}
-    return pa.record_batch({**keys, "doc_id": doc_id, "start": start, "end": end, "settled": settled})
+
+def _merged(first: np.ndarray, stop: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unbroken runs of sentences that spans cover. `text` tells which text each sentence belongs to."""
+    opened, closed = (np.bincount(ends, minlength=len(text) + 1) for ends in (first, stop))
+    covered = np.cumsum(opened - closed)[:-1] > 0
+    runs = group_offsets(covered, text)
+    wanted = covered[runs[:-1]]
+    return runs[:-1][wanted], runs[1:][wanted]
 
 
 def _sentence_offsets(data: np.ndarray, words: Words) -> np.ndarray:
@@ -92,6 +110,23 @@ def _sentence_offsets(data: np.ndarray, words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _cut_run_ons(first_words: np.ndarray, words: Words, size: SpanSize) -> np.ndarray:
+    """Add to the sentences' offsets those of the pieces of run-on sentences.
+
+    A piece begins at the word with the smallest hash in each window of half `long_words` words. Copies
+    of a passage are thus cut alike from their first whole window to their last, whatever surrounds them.
+    """
+    lengths, width = np.diff(first_words), (size.long_words + 1) // 2
+    run_ons = np.flatnonzero(lengths > size.run_on_words)
+    if not len(run_ons):
+        return first_words
+    word, sentence = ranges(first_words[run_ons], lengths[run_ons]), np.repeat(run_ons, lengths[run_ons])
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.phrases(word, word + 1)), np.uint64, len(word))
+    chosen = window_minima(hashes, width)
+    in_one_sentence = sentence[: len(chosen)] == sentence[width - 1 :]
+    return np.union1d(first_words, word[chosen[in_one_sentence]])
+
+
 def _shortest_spans(first_words: np.ndarray, bounds: np.ndarray, size: SpanSize) -> tuple[np.ndarray, np.ndarray]:
     """The shortest span that begins with each sentence and the shortest that ends with it.
 

@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from opsglass.llm.buffers import binary_array, flat_bytes, group_offsets, offsets_of, owners, ranges, scramble
+from opsglass.llm.buffers import (
+    binary_array,
+    flat_bytes,
+    group_offsets,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    window_minima,
+)
 from opsglass.llm.corpus import as_bytes, one_per_id
 from opsglass.llm.spans import SPAN, bytes_between, cut_spans, spans_by_document
 from opsglass.llm.suffix_sort import BASES, MAX_DEPTH, powers_of, prefix_hashes, suffix_array
@@ -38,7 +47,6 @@ _HASHED_AT_ONCE = 2**16
 _HEADS_REMEMBERED = 200_000
 # At worst every byte of a slice becomes a head of its own, so slices are sized by what their heads may take.
 _HEAD_BYTES_PER_SLICE = 64 * 2**20
-_PLACE_BITS = np.uint64(2**20 - 1)
 
 
 def remove_repeated_bytes(documents: DataFrame, min_length: int = 100, hot_anchor_runs: int = 50_000) -> DataFrame:
@@ -199,14 +207,10 @@ def _find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 def _anchors(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Piece by piece: its origin, the hash of each possible anchor in it, and where each head's anchor is."""
     width, (powers, inverse_powers) = _anchor_width(length), _anchor_powers()
-    choices = length - width + 1
     for origin in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
         prefixes = prefix_hashes(data[origin : origin + _HASHED_AT_ONCE + length - 1], powers)
         hashes = (prefixes[width:] - prefixes[:-width]) * inverse_powers[: len(prefixes) - width]
-        smallest, reach = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(reach, choices - reach):
-            smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
-        yield origin, hashes, (smallest & _PLACE_BITS).view(np.int64)
+        yield origin, hashes, window_minima(hashes, length - width + 1)
 
 
 @cache

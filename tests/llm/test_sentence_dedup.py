@@ -1,6 +1,5 @@
 """Removing repeated spans of sentences. All texts are made up."""
 
-from dataclasses import astuple
 from random import Random
 
 import pytest
@@ -34,11 +33,31 @@ def test_the_shortest_spans_remove_what_all_runs_would(corpus, size):
         for doc_id, length in enumerate(random.choices(range(12), k=120))
     }
     cut = remove_repeated_sentences(corpus(texts), size).drop("removed", "text")
-    assert_rows(cut, without_repeated_sentences(texts, *astuple(size)))
+    assert_rows(cut, without_repeated_sentences(texts, size.sentences, size.words, size.long_words))
+
+
+def test_fifty_words_are_found_again_anywhere_in_text_without_punctuation(corpus):
+    def unpunctuated(seed, words):
+        return prose(seed, words, words + 1).split()
+
+    passages = {doc_id: unpunctuated(doc_id % 40, 50) for doc_id in range(120)}
+    own = {doc_id: unpunctuated(1000 + doc_id, 30) for doc_id in passages}
+    texts = {n: " ".join(own[n][: n % 31] + passages[n] + own[n][n % 31 :]) for n in passages}
+    for doc_id, text in rows_of(remove_repeated_sentences(corpus(texts)).select("doc_id", "text")):
+        gone = set(texts[doc_id].split()) - set(text.split())
+        assert gone <= set(passages[doc_id])
+        assert len(gone) >= 25 if doc_id >= 40 else text == texts[doc_id]
+
+
+def test_a_word_said_over_and_over_is_cut_but_a_long_sentence_is_never_split(corpus):
+    shared = prose(1, 45, 99)
+    texts = {1: "spam " * 500, 2: f"{shared} {prose(2, 5, 5)}", 3: f"{shared} {prose(3, 5, 5)}"}
+    assert_rows(remove_repeated_sentences(corpus(texts)).select("doc_id", "text"), {**texts, 1: "spam "}.items())
 
 
 def test_odd_rows(odd_documents, no_documents, no_broadcast):
-    expected = {**ODD_TEXTS, 0: "", 7: "", None: UNNAMED_TEXT}
+    said_once = ODD_TEXTS[6][: len(ODD_TEXTS[6]) // 30]
+    expected = {**ODD_TEXTS, 0: "", 6: said_once, 7: "", None: UNNAMED_TEXT}
     assert_rows(remove_repeated_sentences(odd_documents).select("doc_id", "text"), expected.items())
     assert_rows(remove_repeated_sentences(no_documents), [])
 
