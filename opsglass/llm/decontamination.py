@@ -3,6 +3,9 @@
 Texts are reduced to templates, in which those three are typed placeholders. Windows of the templates
 are joined by hash. Then the values behind the placeholders are compared: a re-parameterised question
 replaces each value of the item by one other value throughout.
+
+The windows that a document shares with the benchmark are its excerpt. Each distinct excerpt is compared
+once, so an instruction that opens many items and many documents does not pair all of them up.
 """
 
 from dataclasses import dataclass
@@ -85,10 +88,28 @@ def _document_key() -> Column:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every contaminated `document`, with the number `n_items` of its items and the `best` match."""
     index = spool(_index_items(benchmark, overlap))
-    hits = lookup_join(spool(_candidate_windows(documents, index, overlap)), index, ["hash"])
+    excerpts = spool(_excerpts(_candidate_windows(documents, index, overlap), index))
+    distinct = excerpts.groupBy("excerpt").agg(F.first("windows").alias("windows"))
+    findings = spool(_compare(distinct.select("excerpt", F.inline("windows")), index, overlap))
+    return spool(lookup_join(excerpts.drop("windows"), findings, ["excerpt"]).drop("excerpt"))
+
+
+def _excerpts(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Each document's `windows` that the index has too, placed from the first, and their digest `excerpt`."""
+    shared = lookup_join(candidates, index.select("hash").distinct(), ["hash"], "left_semi")
+    in_order = F.sort_array(F.collect_set(F.struct("place", "hash", "words")))
+    gathered = shared.groupBy("document").agg(in_order.alias("windows"), F.min("place").alias("origin"))
+    windows = F.transform("windows", lambda window: window.withField("place", window["place"] - F.col("origin")))
+    return gathered.select("document", windows.alias("windows")).withColumn("excerpt", F.md5(F.to_json("windows")))
+
+
+def _compare(excerpt_windows: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """Line the windows of each excerpt up with those of the items, and keep the excerpts that cover enough."""
+    hits = lookup_join(excerpt_windows, index, ["hash"])
     verbatim = F.col("words") == F.col("item_words")
-    item = ["document", "item", "item_id", "item_size", "width"]
+    item = ["excerpt", "item", "item_id", "item_size", "width"]
     alignments = (
         hits.where(verbatim | F.col("distinctive"))
         .groupBy(*item, F.col("place") - F.col("item_place"))
@@ -108,9 +129,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     by_template = (F.col("accepted") >= needed) & (coverage >= overlap.template_share)
     match = F.when(F.col("verbatim") == F.col("accepted"), "verbatim").otherwise("reparameterised")
     finding = F.struct("item_id", coverage.alias("coverage"), match.alias("match"))
-    return spool(
+    return (
         covered.where((F.col("verbatim") >= needed) | by_template)
-        .groupBy("document")
+        .groupBy("excerpt")
         .agg(F.count("*").alias("n_items"), F.min_by(finding, F.struct(-coverage, "item_id", "item")).alias("best"))
     )
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsglass.llm import queries
+from opsglass.llm import decontamination, queries
 from opsglass.llm.corpus import load_corpus_table
 from opsglass.llm.decontamination import decontaminate, find_contamination
 from tests.comparing import assert_rows, column_of, rows_of
@@ -47,6 +47,23 @@ def test_copies_and_consistent_variants_are_caught_and_look_alikes_are_not(reque
     )
 
 
+def test_an_instruction_that_many_items_and_documents_share_is_compared_once(corpus, frame, monkeypatch):
+    instruction = "read the passage below and then pick the best answer"
+    items = [(n, f"{instruction} {prose(n, 20)}") for n in range(30)]
+    texts = {n: f"{prose(100 + n, n % 17)} {instruction} {prose(500 + n, 20)}" for n in range(200)}
+    texts |= {n: f"{prose(100 + n, n % 17)} {items[4][1]}" for n in range(200, 300)}
+    compare, compared = decontamination._compare, []
+
+    def note_and_compare(windows, *others):
+        compared.extend(column_of(windows, "excerpt"))
+        return compare(windows, *others)
+
+    monkeypatch.setattr(decontamination, "_compare", note_and_compare)
+    found = find_contamination(corpus(texts), frame(ITEMS, items))
+    assert_rows(found.select("doc_id", "n_items", "item_id"), [(n, 1, 4) if n >= 200 else (n, 0, None) for n in texts])
+    assert sorted(map(compared.count, set(compared))) == [3, 23]
+
+
 def test_odd_rows(odd_documents, no_documents, frame):
     leaked = [LONG_TEXT, SECOND_DELIVERY, UNNAMED_TEXT]
     items = frame(ITEMS, [(None, leaked[0][-200:]), (1, leaked[1]), (1, leaked[2]), (2, None), (3, "")] * 2)
