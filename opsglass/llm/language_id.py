@@ -17,7 +17,7 @@ from opsglass.operators.lookup import lookup_join
 from opsglass.operators.reuse import spool
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 200
+MAX_LANGUAGES, PHRASES_PER_LANGUAGE = 200, 2000
 # A phrase is 120 characters and the rest of its last word, 160 at most.
 _PHRASE, _PHRASE_CHARS = r"(?s)\S.{0,119}\S{0,40}", 120
 _OVERSAMPLING = 4
@@ -27,7 +27,7 @@ _SCORED_BYTES_AT_ONCE = 16 * 2**20
 _RESULT = "doc_id long, lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
 
 
-def train_language_model(labelled: DataFrame, phrases_per_language: int = 2000) -> ChainModel:
+def train_language_model(labelled: DataFrame, phrases_per_language: int = PHRASES_PER_LANGUAGE) -> ChainModel:
     """Learn from the `text` and `lang` of documents.
 
     The model is fitted on a bounded sample: at most `phrases_per_language` phrases of up to 160

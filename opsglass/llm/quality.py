@@ -4,6 +4,7 @@ Everything is an expression over one row, so nothing is shuffled and no Python r
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,7 +51,7 @@ class QualityRules:
 
     menu_item_chars: int = 30
     max_mark_share: float = 0.1
-    phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    phrases: Sequence[str] = BOILERPLATE_PHRASES
     boilerplate_chars: int = 200
     repeated_line_chars: int = 20
     max_stutter_share: float = 0.25

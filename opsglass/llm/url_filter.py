@@ -38,7 +38,7 @@ class Reputation:
 
     max_bad_share: float = 0.3
     confidence: float = 0.95
-    suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
