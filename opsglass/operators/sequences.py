@@ -2,8 +2,8 @@
 
 A window partitioned by key alone would hand the busiest host to a single task. These operators cut
 every history into slices, work on the slices independently, and then pass only a row or two per
-slice along the key. `slice_by` must never decrease along `order`, as with a rounded-down time. Its
-width affects the balance of the work and never the result.
+slice along the key. `slice_by` must never decrease along `order`, as with a rounded-down time or with
+`time_slices`. Its width affects the balance of the work and never the result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,34 @@ from pyspark.sql import functions as F
 
 from opsglass.functions.times import floor_time, micros, recency
 
+SLICE_ROWS_SETTING = "spark.opsglass.sliceRows"
+DEFAULT_SLICE_ROWS = 1_000_000
+_BITS_PER_CUT = 6
+# If more slices than this are crowded, each of the others holds under a thousandth of the rows.
+_MOST_CUT_SLICES = 1000
+
+
+def time_slices(rows: DataFrame, keys: Sequence[str], ts: str, width: timedelta) -> Column:
+    """A `slice_by` of clock intervals of one `width`, which get narrower where a key has a storm of rows.
+
+    The rows are counted first, from their keys and times alone. A slice that holds more than
+    `spark.opsglass.sliceRows` of one key is cut into as many as 64, and so on down to single instants.
+    """
+    limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    at = F.unix_micros(ts)
+    offset = F.pmod(at, F.lit(micros(width)))
+    starts = [at - offset]
+    for bits in range(micros(width).bit_length(), 0, -_BITS_PER_CUT):
+        label = F.xxhash64(*keys, starts[-1])
+        sizes = rows.groupBy(label.alias("label")).agg(F.when(F.min(at) < F.max(at), F.count("*")).alias("size"))
+        crowded = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_CUT_SLICES)
+        if not crowded:
+            break
+        is_crowded = label.isin([row["label"] for row in crowded])
+        rows = rows.where(is_crowded)
+        starts.append(F.when(is_crowded, at - offset % 2 ** max(bits - _BITS_PER_CUT, 0)))
+    return F.coalesce(*reversed(starts))
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of the current row and all rows before it."""

@@ -1,7 +1,7 @@
 """Health over time: container states, service outages and changes of level.
 
-A task holds one `slice_width` of a host's history at a time. Narrow it if a single host reports
-more in that time than a task should sort; it never changes a result.
+A task holds at most one `slice_width` of a host's history at a time, and less where the host reports
+more in that time than a task should sort. The width never changes a result.
 """
 
 from datetime import timedelta
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsglass.functions.numbers import pct_round
-from opsglass.functions.times import HOUR, floor_time, seconds_between
+from opsglass.functions.times import HOUR, seconds_between
 from opsglass.operators.lookup import lookup_join
-from opsglass.operators.sequences import find_runs, with_previous, with_streak
+from opsglass.operators.sequences import find_runs, time_slices, with_previous, with_streak
 from opsglass.plans.health.rules import DEFAULT_RULES, INFO, HealthRules, cluster_level, distinct_readings
 
 # A container is unhealthy after this many failed probes in a row; a slower probe than this fails.
@@ -42,7 +42,8 @@ def container_health_states(
     probes have all failed. A probe that runs past the timeout fails whatever its exit code.
     """
     probes = _probe_outcomes(container_probes, timeout_s)
-    streaks = with_streak(probes, _CONTAINER, ["ts", "probe_id"], "succeeded", floor_time("ts", slice_width))
+    slice_by = time_slices(container_probes, _CONTAINER, "ts", slice_width)
+    streaks = with_streak(probes, _CONTAINER, ["ts", "probe_id"], "succeeded", slice_by)
     state = F.when(F.col("streak") >= retries, "unhealthy").when(F.col("was_reset"), "healthy").otherwise("starting")
     return streaks.select("probe_id", *_CONTAINER, "ts", F.col("streak").alias("failing_streak"), state.alias("state"))
 
@@ -55,7 +56,8 @@ def container_outages(
 ) -> DataFrame:
     """Every run of failed probes that was long enough to make a container unhealthy."""
     probes = _probe_outcomes(container_probes, timeout_s)
-    runs = find_runs(probes, _CONTAINER, "ts", "probe_id", ~F.col("succeeded"), {}, floor_time("ts", slice_width))
+    slice_by = time_slices(container_probes, _CONTAINER, "ts", slice_width)
+    runs = find_runs(probes, _CONTAINER, "ts", "probe_id", ~F.col("succeeded"), {}, slice_by)
     return runs.where(F.col("length") >= retries).select(
         *_CONTAINER,
         F.col("probe_id").alias("first_probe_id"),
@@ -73,7 +75,8 @@ def service_outages(
     probes = readings.select("host", "ts", "reading_id", F.inline(rules.probed_services()))
     down = F.col("probe_rc") != 0
     restarts = {"good_restarts": F.col("restart_rc") == 0, "failed_restarts": F.col("restart_rc") != 0}
-    runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, floor_time("ts", slice_width))
+    slice_by = time_slices(host_readings, ["host"], "ts", slice_width)
+    runs = find_runs(probes, ["host", "service"], "ts", "reading_id", down, restarts, slice_by)
     return runs.select(
         "host",
         "service",
@@ -125,7 +128,7 @@ def level_changes(
         .unpivot(reading, list(level_of), "check_name", "level")
         .where(F.col("level").isNotNull())
     )
-    previous, slice_by = F.col("previous.level"), floor_time("ts", slice_width)
+    previous, slice_by = F.col("previous.level"), time_slices(host_readings, ["host"], "ts", slice_width)
     changed = F.col("level") != F.coalesce(previous, F.lit(INFO))
     changes = with_previous(levels, ["host", "check_name"], ["ts", "reading_id"], ["level"], slice_by, changed)
     return changes.select("reading_id", "check_name", "host", "ts", previous.alias("previous_level"), "level")

@@ -60,6 +60,23 @@ def test_running_totals_continue_across_slices(history, sliced):
     assert_rows(sequences.with_running_total(rows, ["key"], ["position", "id"], "amount", "total", slice_by), expected)
 
 
+def test_a_storm_is_cut_into_narrower_slices_that_keep_their_order(frame, random, configure):
+    configure({sequences.SLICE_ROWS_SETTING: "50"})
+    hour = 3600 * 10**6
+    calm = [(key, random.randrange(-5 * hour, 5 * hour)) for key in ("hot", "calm", None) for _ in range(100)]
+    storms = [(key, start + random.randrange(10**6)) for key, start in [("hot", -500), (None, -hour)] * 600]
+    copies = [("hot", 2 * hour + 1)] * 200
+    rows = frame("key string, at long", calm + storms + copies).withColumn("ts", F.timestamp_micros("at"))
+    slice_by = sequences.time_slices(rows, ["key"], "ts", timedelta(hours=1))
+    found = rows_of(rows.select("key", "at", slice_by.alias("start")))
+
+    assert max(Counter((key, start) for key, _, start in set(found)).values()) <= 50
+    assert all(start == time - time % hour for key, time, start in found if key == "calm")
+    for own in by_key(found):
+        starts = [start for _, _, start in sorted(own, key=lambda row: row[1])]
+        assert starts == sorted(starts)
+
+
 def test_streaks_continue_across_slices(history, sliced):
     rows, slice_by = sliced
     expected = []

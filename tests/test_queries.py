@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql
 STATED = sorted(set(QUERIES) & set(statement_names()))
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
-# The odd tables are read in an odd time zone, and joined as if they were too large to broadcast.
+# The odd tables are read in an odd time zone, and joined and sliced as if they were very large.
 SETTINGS = {
     "sample_dir": {},
     "odd_dir": {
@@ -19,6 +19,7 @@ SETTINGS = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.opsglass.broadcastBytes": "-1",
+        "spark.opsglass.sliceRows": "2",
     },
     "empty_dir": {},
 }
