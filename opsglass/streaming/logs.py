@@ -23,10 +23,11 @@ LINE_SCHEMA = "line_id bigint, host string, log_type string, ingest_ts timestamp
 def index_events(events: DataFrame, dest: str, table: str, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
     """Parse, tag and route any stream that has `log_type`, `ingest_ts` and `message`.
 
-    The work needs no shuffle, and the file sink's commit log stores each event exactly once.
+    A batch is rebalanced by index, so its size and not its number of tasks decides how many files it makes.
+    The file sink's commit log stores each event exactly once.
     """
-    writer = route(parsing.process_logs(events)).writeStream.format("parquet").partitionBy(*INDEX_COLUMNS)
-    writer = writer.option("path", folders.child(dest, table))
+    routed = route(parsing.process_logs(events)).hint("rebalance", *INDEX_COLUMNS)
+    writer = routed.writeStream.format("parquet").partitionBy(*INDEX_COLUMNS).option("path", folders.child(dest, table))
     return start(events.sparkSession, writer, dest, table, schedule)
 
 

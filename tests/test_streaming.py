@@ -191,3 +191,15 @@ def test_the_live_heartbeat_reports_although_nothing_arrives(spark, tmp_path, de
     finally:
         query.stop()
     assert_rows(heartbeat.heartbeat_reports(spark, dest).drop("checked_at").distinct(), [(0, True, 0, "OK", [])])
+
+
+@pytest.mark.parametrize("count, is_split", [(40, False), (40_000, True)])
+def test_an_index_gets_files_by_its_size_and_not_one_from_every_task(spark, tmp_path, dest, configure, count, is_split):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
+    columns = ["'app' AS log_type", "timestamp_seconds(0) AS ingest_ts", "md5(string(id)) AS message"]
+    lines = spark.range(count, numPartitions=8).selectExpr(*columns)
+    lines.write.parquet(f"{dest}/landing")
+    landed = spark.readStream.schema(lines.schema).parquet(f"{dest}/landing")
+    logs.index_events(landed, dest, "events", CATCH_UP).awaitTermination()
+    assert (len(list(tmp_path.glob("events/type_key=app/*/*.parquet"))) > 1) == is_split
+    assert spark.read.parquet(f"{dest}/events").count() == count
