@@ -1,5 +1,7 @@
 """Licence scans: matching notices to templates by TF-IDF cosine, and inheriting along directories."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,15 +9,18 @@ from opsglass.functions.arrays import let
 from opsglass.llm.corpus import join_key, matches_in, or_empty
 from opsglass.llm.license_templates import RESERVED, default_templates
 from opsglass.operators.lookup import lookup_join
-from opsglass.operators.reuse import spool
+from opsglass.operators.reuse import spool, with_costly_column
 
 UNKNOWN = "NOASSERTION"
-# Words of which every notice has one, as a pattern over lower-case text.
+# Words that tie the paragraphs of a long notice together, as a pattern over lower-case text.
 LEGAL_WORDS = "licen[cs]|copyright|rights reserved|redistribut|permission|warrant|public domain|creative commons"
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[\w-]++(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 # A line with no letter or digit, such as an empty comment line, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?]\s"
+_WORD = r"\p{L}\p{M}*\p{L}"
+# For a term that occurs n times, the squared damped frequency (1 + ln n)² is less than n times this.
+_SQUARED_TF_BOUND = 1.5
 
 
 def scan_licenses(
@@ -23,11 +28,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licence of every row of `doc_id`, `repo`, `path` and `text`.
 
-    A file's notice is the whole of a licence file (LICENSE, COPYING and the like), or else every
-    paragraph with one of the `legal_words`, wherever it stands. The notice, its paragraphs and its
-    sentences are compared with the `templates` (`license`, `text`). Of those that reach a cosine of
-    `min_score`, the one with most matching wording decides, and "all rights reserved" only if nothing
-    else does. Remaining ties go to the first licence by name.
+    Every paragraph and every sentence of a file is compared with the `templates` (`license`, `text`).
+    So is the whole of a licence file (LICENSE, COPYING and the like). In other files, the paragraphs
+    with one of the `legal_words` are also read as one passage, and so are those rich in the templates'
+    wording. Of the passages that reach a cosine of `min_score`, the one with most matching wording
+    decides, and "all rights reserved" only if nothing else does. Remaining ties go to the first licence
+    by name. Numbers and single letters alone, such as "v3" or "[0, 1]", name no licence.
 
     A file that states no licence inherits that of the licence file in the nearest directory above it
     in its `repo`. A licence file that matches nothing is NOASSERTION, and passes that on.
@@ -40,9 +46,10 @@ def scan_licenses(
     table gives an empty result.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
-    noticed = spool(_find_notices(files, legal_words))
-    notices = noticed.where(F.col("notice") != "").groupBy("digest").agg(F.first("notice").alias("notice"))
-    matches = spool(_match_notices(notices, templates, min_score, legal_words))
+    vocabulary, unseen_idf = _vocabulary(templates)
+    noticed = spool(_find_notices(files, _passage_filter(vocabulary, unseen_idf, min_score), legal_words))
+    notices = noticed.where(F.size("notice") > 0).groupBy("digest").agg(F.first("notice").alias("notice"))
+    matches = spool(_match_notices(notices, vocabulary, unseen_idf, min_score))
     stated = lookup_join(noticed.drop("notice"), matches, ["digest"], "left")
     unmatched = F.when(F.col("is_license_file"), UNKNOWN)
     stated = spool(stated.withColumn("license", F.coalesce("license", unmatched)).drop("digest"))
@@ -60,36 +67,78 @@ def scan_licenses(
     )
 
 
-def _legal_parts(text: Column, separator: str, legal_words: str) -> Column:
-    return F.filter(F.split(text, separator), lambda part: F.lower(part).rlike(legal_words))
+def _passage_filter(vocabulary: DataFrame, unseen_idf: Column, min_score: float) -> Callable[[Column], Column]:
+    """A test that every worded passage passes if its cosine with some template can reach `min_score`.
+
+    Terms that no template has lengthen a passage's vector and add to no product. So no cosine exceeds
+    the share of that length which the known terms have, and the test never underestimates this share.
+    """
+    rarity = dict(vocabulary.select("term", "idf").collect())
+    known_terms = [F.lit(term) for term in sorted(rarity)]
+    heaviest = _SQUARED_TF_BOUND * max(rarity.values(), default=0) ** 2
+    # Scores are rounded to six places before they are compared.
+    squared_share = max(min_score - 1e-6, 0) ** 2
+
+    def known_enough(terms: Column, pairs_to_come: bool) -> Column:
+        def outweighs(unseen_terms: Column) -> Column:
+            known, unseen = F.size(terms) - F.size(unseen_terms), F.size(F.array_distinct(unseen_terms))
+            if pairs_to_come:
+                # Every word but the last opens one pair, which is unseen if the word is.
+                known, unseen = 2 * known, 2 * unseen - 1
+            return (1 - squared_share) * heaviest * known >= squared_share * unseen_idf**2 * unseen
+
+        return let(F.filter(terms, lambda term: ~term.isin(known_terms)), outweighs)
+
+    def may_match(words: Column) -> Column:
+        # The words alone settle most passages, which saves making their pairs.
+        return known_enough(words, True) & let(_with_pairs(words), lambda terms: known_enough(terms, False))
+
+    return lambda passage: let(_words(passage), may_match) & passage.rlike(_WORD)
 
 
-def _find_notices(files: DataFrame, legal_words: str) -> DataFrame:
-    """Each file's `directory` and `notice`. Equal notices share a `digest`, and are scored only once."""
+def _find_notices(files: DataFrame, may_match: Callable[[Column], Column], legal_words: str) -> DataFrame:
+    """Each file's `directory`, and as its `notice` the passages to score. Equal notices share a `digest`."""
     text, name = or_empty("text"), F.substring_index("path", "/", -1)
     is_license_file = or_empty(name).rlike(_LICENSE_FILE)
-    paragraphs = F.array_join(_legal_parts(text, _PARAGRAPH_BREAK, legal_words), "\n\n")
+
+    def passages(paragraphs: Column, close: Column) -> Column:
+        legal = F.filter(paragraphs, lambda paragraph: F.lower(paragraph).rlike(legal_words))
+        joined = F.array(F.array_join(legal, "\n\n"), F.array_join(close, "\n\n"))
+        others = F.concat(F.when(is_license_file, F.array(text)).otherwise(joined), F.split(text, _SENTENCE_BREAK))
+        return F.array_union(close, F.filter(F.array_except(others, paragraphs), may_match))
+
+    notice = let(
+        F.split(text, _PARAGRAPH_BREAK),
+        lambda paragraphs: let(F.filter(paragraphs, may_match), lambda close: passages(paragraphs, close)),
+    )
     steps = F.split(F.left("path", F.length("path") - F.length(name)), "/")
-    return files.select(
+    noticed = with_costly_column(files.select("doc_id", "repo", "path", "text"), "notice", notice)
+    return noticed.select(
         "doc_id",
         "repo",
         "path",
         join_key("repo").alias("repo_key"),
         F.array_join(F.filter(steps, lambda step: ~step.isin("", ".")), "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(is_license_file, text).otherwise(paragraphs).alias("notice"),
-    ).withColumn("digest", F.md5("notice"))
+        "notice",
+        F.md5(F.to_json("notice")).alias("digest"),
+    )
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency `tf` of each `term` of a text: its words and version numbers, and pairs of them."""
+def _words(text: Column | str) -> Column:
+    """A text's words and version numbers, in lower case."""
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"\.0\b", "")
+    return matches_in(plain, r"\p{L}+|\d+(?:\.\d+)?")
+
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-        return F.concat(words, F.array_compact(pairs))
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
 
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"\.0\b", "")
-    terms = texts.select(*keys, F.explode(let(matches_in(plain, r"\p{L}+|\d+(?:\.\d+)?"), with_pairs)).alias("term"))
+
+def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """The damped frequency `tf` of each `term` of a text: its words and version numbers, and pairs of them."""
+    terms = texts.select(*keys, F.explode(let(_words("text"), _with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -113,13 +162,9 @@ def _vocabulary(templates: DataFrame) -> tuple[DataFrame, Column]:
     return spool(vectors.groupBy("term", "idf").agg(postings)), idf(F.lit(0))
 
 
-def _match_notices(notices: DataFrame, templates: DataFrame, min_score: float, legal_words: str) -> DataFrame:
+def _match_notices(notices: DataFrame, vocabulary: DataFrame, unseen_idf: Column, min_score: float) -> DataFrame:
     """The `license` and `score` of each `digest` that has one. Only terms that both sides have are multiplied."""
-    notice = F.col("notice")
-    parts = [_legal_parts(notice, separator, legal_words) for separator in (_PARAGRAPH_BREAK, _SENTENCE_BREAK)]
-    passages = F.array_distinct(F.concat(F.array(notice), *parts))
-    terms = _term_counts(notices.select("digest", F.posexplode(passages).alias("passage", "text")), "digest", "passage")
-    vocabulary, unseen_idf = _vocabulary(templates)
+    terms = _term_counts(notices.select("digest", F.posexplode("notice").alias("passage", "text")), "digest", "passage")
     own_weight = F.col("tf") * F.coalesce("idf", unseen_idf)
     terms = lookup_join(terms, vocabulary, ["term"], "left").withColumn("own", own_weight)
 

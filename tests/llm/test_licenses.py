@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.llm.license_templates import NAMES, NOTICES, RESERVED
+from opsglass.llm import licenses
+from opsglass.llm.license_templates import NAMES, NOTICES, RESERVED, default_templates
 from opsglass.llm.licenses import scan_licenses
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS
@@ -34,6 +35,41 @@ def test_headers_tags_and_closing_lines_are_told_apart(frame):
     assert_rows(scan_licenses(files).select("doc_id", "license"), [(n, key) for n, (_, key) in enumerate(cases)])
 
 
+def test_every_template_is_found_as_a_header_and_bare_numbers_are_not(spark, frame):
+    cases = [
+        (f"# {' '.join(text.split())}\n\nprint('hello')\n", key, 1.0, "stated")
+        for key, text in rows_of(default_templates(spark))
+    ]
+    cases += [(text, "MIT", 1.0, "inherited") for text in ("steps = [\n  0, 1,\n]", "## v3.0\n\nFaster startup.")]
+    files = [(n, "r", f"{n}.py", text) for n, (text, *_) in enumerate(cases)]
+    scanned = scan_licenses(frame(FILES, [*files, (-1, "r", "LICENSE", NOTICES["MIT"])])).where("doc_id >= 0")
+    expected = [(n, *outcome) for n, (_, *outcome) in enumerate(cases)]
+    assert_rows(scanned.select("doc_id", "license", "score", "origin"), expected)
+
+
+def test_own_templates_need_no_legal_word(frame):
+    clauses = ["Share this freely.", "Never sell copies.", "Name its makers.", "Send back fixes."]
+    templates = [("Short", "Do as you please"), ("Long", " ".join(clauses))]
+    texts = [f"{LONG_TEXT}\nDo as you please.", "\n\n".join([*clauses, LONG_TEXT])]
+    files = frame(FILES, [(n, "r", f"{n}.txt", text) for n, text in enumerate(texts)])
+    scanned = scan_licenses(files, frame("license string, text string", templates))
+    assert_rows(scanned.select("doc_id", "license", "score"), [(0, "Short", 1.0), (1, "Long", 1.0)])
+
+
+def test_scoring_every_passage_gives_the_same_result(frame, monkeypatch):
+    fillers = "ash birch cedar elm fir hazel larch oak".split()
+    texts = [
+        " ".join([*[names[-1]] * repeats, *fillers[:padding]])
+        for names in NAMES.values()
+        for repeats in (1, 3)
+        for padding in range(len(fillers))
+    ]
+    files = frame(FILES, [(n, "r", f"{n}.txt", text) for n, text in enumerate(texts)])
+    filtered = rows_of(scan_licenses(files))
+    monkeypatch.setattr(licenses, "_passage_filter", lambda *_: lambda passage: F.lit(True))
+    assert_rows(scan_licenses(files), filtered)
+
+
 def test_files_inherit_from_the_nearest_directory_of_their_own_repository(frame, no_broadcast):
     tree = {
         ("a", "LICENSE"): (NOTICES["MIT"], "MIT", None),
