@@ -192,7 +192,10 @@ def _index_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _candidate_windows(documents: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
-    """The corpus windows that pass a bit filter of the index's hashes, so that the rest is never shuffled."""
+    """The corpus windows that pass a bit filter of the index's hashes, so that the rest is never shuffled.
+
+    A window with names is also tried without them, to find copies that capitalise other words than the item.
+    """
     row = F.shiftright("hash", 6).bitwiseAND(_FILTER_ROWS - 1)
     bit = F.col("hash").bitwiseAND(63).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
@@ -202,6 +205,10 @@ def _candidate_windows(documents: DataFrame, index: DataFrame, overlap: Overlap)
     texts = documents.select(_document_key().alias("document"), "text")
     texts = with_costly_column(texts, "canonical", _canonical("text", F.lit(True)))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))), overlap.window)
+    spelled = zip(_window("template", overlap.window), _window("words", overlap.window))
+    name_free = F.xxhash64(*[F.when(kind == NAME, word).otherwise(kind) for kind, word in spelled])
+    hashes = F.when(F.col("name_free") == F.col("hash"), F.array("hash")).otherwise(F.array("hash", "name_free"))
+    windows = windows.withColumn("name_free", name_free).withColumn("hash", F.explode(hashes))
     is_set = (row == F.col("filter_row")) & (F.bit_get("bits", bit) == 1)
     passed = windows.join(F.broadcast(bit_filter), is_set)
     return passed.select("document", "place", "hash", F.array(*_window("words", overlap.window)).alias("words"))

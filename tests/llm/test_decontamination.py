@@ -47,6 +47,15 @@ def test_copies_and_consistent_variants_are_caught_and_look_alikes_are_not(reque
     )
 
 
+def test_a_copy_is_found_whichever_words_it_capitalises(corpus, frame):
+    plain, short = prose(1, 30), "which city lies in peru?"
+    mixed = " ".join(word.title() if place % 3 else word for place, word in enumerate(plain.split()))
+    copies = [(plain.title(), 1), (mixed, 1), (ITEM, 2), (ITEM.title(), 2), ("Which city lies in Peru?", 3)]
+    documents = corpus({n: f"{prose(n + 10, 25)} {text}" for n, (text, _) in enumerate(copies)})
+    found = find_contamination(documents, frame(ITEMS, [(1, plain), (2, ITEM.lower()), (3, short)]))
+    assert_rows(found, [(n, True, 1, item_id, 1.0, "verbatim") for n, (_, item_id) in enumerate(copies)])
+
+
 def test_an_instruction_that_many_items_and_documents_share_is_compared_once(corpus, frame, monkeypatch):
     instruction = "read the passage below and then pick the best answer"
     items = [(n, f"{instruction} {prose(n, 20)}") for n in range(30)]
