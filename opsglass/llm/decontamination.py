@@ -48,14 +48,16 @@ class Overlap:
 
     Matches are made of windows of `window` words. A document is contaminated if they cover `words`
     words of one item, or all of a shorter one. Unless that many are verbatim, they must also cover
-    `template_share` of the item. An item shorter than a window counts only verbatim, and one with
-    fewer than `min_item_words` words is too commonplace to count at all.
+    `template_share` of the item, or `template_words` words however long the item is. An item shorter
+    than a window counts only verbatim, and one with fewer than `min_item_words` words is too
+    commonplace to count at all.
     """
 
     window: int = 8
     words: int = 13
     template_share: float = 0.5
     min_item_words: int = 5
+    template_words: int = 25
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -126,7 +128,8 @@ def _compare(excerpt_windows: DataFrame, index: DataFrame, overlap: Overlap) ->
         *[covered_length(F.collect_set(name), F.col("width")).alias(name) for name in ("accepted", "verbatim")]
     )
     needed, coverage = F.least(F.lit(overlap.words), "item_size"), F.col("accepted") / F.col("item_size")
-    by_template = (F.col("accepted") >= needed) & (coverage >= overlap.template_share)
+    substantial = (coverage >= overlap.template_share) | (F.col("accepted") >= overlap.template_words)
+    by_template = (F.col("accepted") >= needed) & substantial
     match = F.when(F.col("verbatim") == F.col("accepted"), "verbatim").otherwise("reparameterised")
     finding = F.struct("item_id", coverage.alias("coverage"), match.alias("match"))
     return (

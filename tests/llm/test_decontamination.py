@@ -56,6 +56,14 @@ def test_a_copy_is_found_whichever_words_it_capitalises(corpus, frame):
     assert_rows(found, [(n, True, 1, item_id, 1.0, "verbatim") for n, (_, item_id) in enumerate(copies)])
 
 
+def test_a_changed_question_is_found_without_its_long_solution(corpus, frame):
+    variant = QUESTION.format("Carol", 30, "pounds", 7, "pounds", "Dan", "Carol", 7, "pounds")
+    inconsistent = QUESTION.format("Carol", 30, "pounds", 7, "pounds", "Dan", "Erin", 8, "pounds")
+    texts = [variant, " ".join(variant.split()[:25]), " ".join(variant.split()[:24]), inconsistent]
+    found = find_contamination(corpus(dict(enumerate(texts))), frame(ITEMS, [(1, f"{ITEM} {prose(1, 100)}")]))
+    assert_rows(found.select("doc_id", "match"), list(enumerate(["reparameterised", "reparameterised", None, None])))
+
+
 def test_an_instruction_that_many_items_and_documents_share_is_compared_once(corpus, frame, monkeypatch):
     instruction = "read the passage below and then pick the best answer"
     items = [(n, f"{instruction} {prose(n, 20)}") for n in range(30)]
