@@ -15,6 +15,7 @@ from opsglass.sources import folders
 from opsglass.sources.sinks import replace_table, replace_text
 
 WRITEUP_FOLDER = "writeups"
+_STAGING_FOLDER = "_staged"
 LISTED = 10
 DOCUMENT = """\
 # Availability incident of {opened} UTC ({state})
@@ -52,7 +53,7 @@ def write_up_incidents(
 
     An hour below the target opens an incident, and the next hour above it closes the incident.
     """
-    spark, hour = access_logs.sparkSession, floor_time("ts", HOUR).alias("hour")
+    hour = floor_time("ts", HOUR).alias("hour")
     hours = materialize(_incident_hours(availability(timed(access_logs), [hour], target), target))
     errors = access_logs.where("is_error").groupBy(hour, "endpoint", "ip").count()
     errors = with_flow(lookup_join(errors, hours.select("hour", "opened_at"), ["hour"]), endpoint_rules, fallback=None)
@@ -75,11 +76,20 @@ def write_up_incidents(
     stamp = F.substring(format_time("opened_at", "iso"), 1, len("yyyy-MM-ddTHH"))
     named = stored.select(format_message("{stamp}-{state}.md", stamp=stamp, state=_state()).alias("file"), "document")
     replace_text(named.select("file").orderBy("file"), dest, WRITEUP_FOLDER)
-    for file, document in named.toLocalIterator():
-        folders.write_file(spark, folders.child(dest, WRITEUP_FOLDER, file), document.encode())
+    _write_documents(named, folders.child(dest, WRITEUP_FOLDER))
     return stored
 
 
+def _write_documents(named: DataFrame, folder: str) -> None:
+    """Write each `document` from the executors. Spark chooses its own file names, so each is renamed to its `file`."""
+    spark = named.sparkSession
+    # The text writer adds the last line break itself.
+    texts = named.withColumn("document", F.regexp_replace("document", r"\n\z", ""))
+    replace_text(texts, folder, _STAGING_FOLDER, partition_by=["file"])
+    for part in folders.matching(spark, folders.child(folder, _STAGING_FOLDER, "file=*", "part-*")):
+        folders.rename(spark, part, folders.child(folder, part.split("/")[-2].removeprefix("file=")))
+
+
 def _incident_hours(hours: DataFrame, target: float) -> DataFrame:
     """The hours from an incident's opening until before its close. There is one row per hour at most."""
     hour, episode = F.col("hour"), Window.partitionBy("episode")

@@ -60,6 +60,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, for libraries that do not know the cluster's default."""
     file_system, location = _locate(spark, path)

@@ -157,6 +157,17 @@ def test_a_write_up_keeps_its_layout_and_replaces_the_one_before(misconfigured_c
     assert {"- ` 10.0.0.1 `: 4 (internal)", "- ` login `: 3", "- ` /x??## Fake `: 1"} <= set(lines)
 
 
+def test_write_ups_are_written_without_being_collected(table, rules, tmp_path, dest, monkeypatch):
+    requests = table("access_logs", [{"ts": at(hours=n), "is_error": n % 2 == 0} for n in range(5)])
+    with monkeypatch.context() as patch:
+        patch.setattr(type(requests), "toLocalIterator", lambda *_: pytest.fail("the documents were collected"))
+        patch.setattr(writeup.folders, "write_file", lambda *_: pytest.fail("a document was not written by Spark"))
+        stored = writeup.write_up_incidents(requests, rules, dest)
+    files = sorted((tmp_path / writeup.WRITEUP_FOLDER).glob("*.md"))
+    assert [file.stem for file in files] == ["2026-03-02T00-resolved", "2026-03-02T02-resolved", "2026-03-02T04-open"]
+    assert [file.read_text() for file in files] == [row["document"] for row in stored.orderBy("opened_at").collect()]
+
+
 def test_write_up_figures_match_their_statement(spark, data_dir, dest):
     tables = [load_table(spark, data_dir, name) for name in ("access_logs", "endpoint_rules")]
     figures = writeup.write_up_incidents(*tables, dest).drop("document")
