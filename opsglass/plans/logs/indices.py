@@ -16,7 +16,8 @@ from opsglass.operators.reuse import materialize, with_costly_column
 from opsglass.plans.health.rules import DEFAULT_RULES
 from opsglass.plans.health.state import latest_readings
 from opsglass.plans.logs.parsing import HOST_ZONE, process_logs, written_time
-from opsglass.sources.log_files import LogSource, read_log_files
+from opsglass.session import overridden
+from opsglass.sources.log_files import SMALL_FILES, LogSource, read_log_files
 from opsglass.sources.sinks import append_new, read_stored, replace_table
 
 LOG_TABLE = "logs"
@@ -127,7 +128,7 @@ def account_for_files(spark: SparkSession, sources: Sequence[LogSource]) -> Data
     """Read log files and count, per log type, their lines, different lines and characters."""
     lines = read_log_files(spark, sources)
     length = F.length("message")
-    return (
+    totals = (
         lines.groupBy("log_type", "message")
         .agg(F.count("*").alias("copies"))
         .groupBy("log_type")
@@ -138,3 +139,5 @@ def account_for_files(spark: SparkSession, sources: Sequence[LogSource]) -> Data
             F.max(length).alias("longest_chars"),
         )
     )
+    with overridden(spark, SMALL_FILES):
+        return materialize(totals)

@@ -12,7 +12,7 @@ from opsglass.operators.reuse import materialize
 from opsglass.plans.logs.indices import INDEX_COLUMNS, LOG_TABLE, read_data_view, route
 from opsglass.plans.logs.parsing import decode_events, process_logs
 from opsglass.plans.logs.triage import NOISE_PHRASES, line_verdict
-from opsglass.sources.log_files import LogSource, file_identities, read_log_files, with_line_ids
+from opsglass.sources.log_files import LogSource, file_identities, gather_log_files, with_line_ids
 from opsglass.sources.sinks import append_new, read_stored
 
 JSON_EVENTS = "json"
@@ -27,7 +27,7 @@ def ingest_files(
     A source of the type `json` holds one JSON log event per line. A file is recognised by its first
     line, so one that has grown or been rotated since the last run adds only its new lines.
     """
-    lines = read_log_files(spark, sources)
+    lines = gather_log_files(spark, sources)
     files = materialize(file_identities(lines))
     identified = lookup_join(lines, files, ["source_file", "log_type", "ingest_ts"])
     stored_ids = read_data_view(spark, dest, first_day=_first_sighting(files, dest)).select("line_id")

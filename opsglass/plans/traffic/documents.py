@@ -8,7 +8,7 @@ from opsglass.functions.documents import decode_object, json_field, json_integer
 from opsglass.functions.times import day_label, format_time, parse_time, utc_day
 from opsglass.operators.reuse import cached, with_costly_column
 from opsglass.sources import folders
-from opsglass.sources.log_files import LogSource, as_payloads, read_log_files, with_line_ids
+from opsglass.sources.log_files import LogSource, as_payloads, gather_log_files, with_line_ids
 from opsglass.sources.schemas import SCHEMAS
 from opsglass.sources.sinks import append_new, read_stored, replace_table, replace_text
 
@@ -100,7 +100,7 @@ def ingest_requests(json_payloads: DataFrame, dest: str) -> DataFrame:
 
 def ingest_request_files(spark: SparkSession, path: str, dest: str, host: str | None = None) -> DataFrame:
     """Take in files with one JSON request document per line. Without `host`, each file's folder names it."""
-    lines = with_line_ids(read_log_files(spark, [LogSource(REQUEST_CHANNEL, path, host)]))
+    lines = with_line_ids(gather_log_files(spark, [LogSource(REQUEST_CHANNEL, path, host)]))
     return ingest_requests(as_payloads(lines, REQUEST_CHANNEL), dest)
 
 

@@ -106,6 +106,27 @@ def test_log_files_reach_the_store_once_although_they_grow_and_rotate(spark, tmp
     assert column_of(spark.read.parquet(f"{dest}/reports/parse_failures"), "example") == ["garbled"]
 
 
+@pytest.mark.parametrize("job", ["ingest", "account"])
+def test_many_small_log_files_share_few_tasks(spark, tmp_path, dest, configure, job):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    hosts, sources = 20 * context.defaultParallelism + 40, [LogSource("syslog", f"{tmp_path}/hosts")]
+    for number in range(hosts):
+        folder = tmp_path / "hosts" / f"host=web-{number}"
+        folder.mkdir(parents=True)
+        (folder / "syslog").write_text(syslog("up")["message"])
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    context.setLocalProperty("spark.jobGroup.id", dest)
+    try:
+        if job == "ingest":
+            assert intake.ingest_files(spark, sources, dest).select("host").distinct().count() == hosts
+        else:
+            assert column_of(indices.account_for_files(spark, sources), "line_count") == [hosts]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for number in tracker.getJobIdsForGroup(dest) for stage in tracker.getJobInfo(number).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < hosts / 4
+
+
 def test_a_search_needs_all_its_words_whole_and_prefers_short_lines(table):
     messages = ["disk is nearly FULL now", "full_disk", "disks full", "disk fullé", "", "ÉTÉ été"]
     lines = table("raw_logs", [{"message": message} for message in messages])

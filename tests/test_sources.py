@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from opsglass.session import shared_folder
+from opsglass.session import overridden, shared_folder
 from opsglass.sources import folders, merges, sinks
-from opsglass.sources.log_files import LogSource, file_identities, read_log_files, with_line_ids
+from opsglass.sources.log_files import LogSource, file_identities, gather_log_files, read_log_files, with_line_ids
 from opsglass.sources.tables import InputError, read_stream, read_table
 from tests.building import at
 from tests.comparing import assert_rows, column_of, rows_of
@@ -64,6 +64,33 @@ def test_line_ids_keep_equal_lines_apart_however_a_file_is_split(spark, tmp_path
     assert read() == (identities, lines)
 
 
+def test_gathered_lines_keep_their_files_identity_and_outlast_a_rotation(spark, tmp_path, configure):
+    file, sources = tmp_path / "app.log", [LogSource("app", str(tmp_path))]
+    file.write_text("\n" * 20_000 + "".join(f"line {number}\n" for number in range(5000, 0, -1)))
+    lines = read_log_files(spark, sources)
+    identities, rows = rows_of(file_identities(lines)), rows_of(with_line_ids(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    gathered = gather_log_files(spark, sources)
+    file.write_text("rotated\n")
+    assert_rows(file_identities(gathered.repartition(3).sortWithinPartitions("message")), identities)
+    assert_rows(with_line_ids(gathered), rows)
+
+
+def test_partition_folders_name_hosts_without_becoming_columns(spark, tmp_path):
+    for folder in ("fleet/host=web-1", "fleet/server=007", "db-1", "db-1/unrelated"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "level=info.log").write_text("up\n")
+    lines = read_log_files(spark, [LogSource("app", f"{tmp_path}/{name}") for name in ("fleet", "db-1")])
+    assert column_of(lines, "host", "host") == ["007", "db-1", "web-1"]
+
+
+def test_overridden_settings_come_back_after_a_failure(spark, configure):
+    configure({"spark.opsglass.given": "1"})
+    with pytest.raises(OSError), overridden(spark, {"spark.opsglass.given": "2", "spark.opsglass.absent": "2"}):
+        raise OSError
+    assert [spark.conf.get(f"spark.opsglass.{name}", None) for name in ("given", "absent")] == ["1", None]
+
+
 def test_appending_skips_stored_keys_including_null_ones(spark, frame, dest):
     schema = "id long, part string, day date"
     first, second = [(1, None, MONDAY), (2, "a", MONDAY)], [(2, "b", MONDAY), (3, None, TUESDAY)]
