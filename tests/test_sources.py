@@ -84,6 +84,36 @@ def test_partition_folders_name_hosts_without_becoming_columns(spark, tmp_path):
     assert column_of(lines, "host", "host") == ["007", "db-1", "web-1"]
 
 
+@pytest.mark.parametrize("pattern", ["", "/host=*", "/host=*/app.log*"])
+def test_a_large_fleet_is_gathered_whole_but_listed_in_portions(spark, tmp_path, configure, monkeypatch, pattern):
+    hosts = ["web-1", "web-2", "web-*", "db[1]", "{a,b}", "é 1+", "a\\b"]
+    for folder in [*(f"host={host}" for host in hosts), "_temporary", ".staging"]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "app.log").write_text("up\nup\n")
+        (tmp_path / folder / "app.log.1.gz").write_bytes(gzip.compress(b"old\nup\n"))
+    sources = [LogSource("app", f"{tmp_path}{pattern}"), LogSource("audit", f"{tmp_path}/host=web-1", "gate")]
+    lines, listed = read_log_files(spark, sources), []
+
+    def counting_read(*arguments):
+        portion = read_log_files(*arguments)
+        listed.append(len(portion.inputFiles()))
+        return portion
+
+    monkeypatch.setattr("opsglass.sources.log_files.read_log_files", counting_read)
+    configure({"spark.opsglass.pathsPerRead": "3"})
+    gathered = gather_log_files(spark, sources)
+    assert sum(listed) == 16 and max(listed) <= 6
+    assert_rows(gathered.groupBy("host").count(), [(host, 4) for host in [*hosts, "gate"]])
+    assert_rows(file_identities(gathered), rows_of(file_identities(lines)))
+    assert_rows(with_line_ids(gathered), rows_of(with_line_ids(lines)))
+
+
+def test_a_host_folder_may_be_named_by_an_address_with_colons(spark, tmp_path):
+    (tmp_path / "host=2001:db8::1").mkdir()
+    (tmp_path / "host=2001:db8::1" / "app.log").write_text("up\n")
+    assert column_of(gather_log_files(spark, [LogSource("app", str(tmp_path))]), "host") == ["2001:db8::1"]
+
+
 def test_overridden_settings_come_back_after_a_failure(spark, configure):
     configure({"spark.opsglass.given": "1"})
     with pytest.raises(OSError), overridden(spark, {"spark.opsglass.given": "2", "spark.opsglass.absent": "2"}):
