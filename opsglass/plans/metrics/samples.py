stream_metric_slots: shuffle by target and slot, not by series

Symptom: 16 MB of scrapes caused 297 MB of shuffle, both written and read.
Evidence: Every sample was shuffled by series twice, 143 MB to store it and 117 MB to read it back, and the hash tables before those shuffles merged next to nothing.
Fix: A target's pages of one slot are gathered before parsing and settled in the writer's own sort; the reader shuffles by the same key. A fixed-size sketch finds slots with a storm of scrapes, which stay spread over the tasks. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 590 -> 578 s, shuffle 3.62 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.47 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 646 -> 403 MB; at 6 GB of input CPU 3040 -> 2450 s, shuffle 21.95 -> 4.30 GB, spill 0.13 -> 0.00 GB, read 4.97 -> 2.99 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1527 -> 705 MB; with hot keys, at 1 GB of input CPU 582 -> 572 s, shuffle 3.62 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.47 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 646 -> 403 MB.

@@ -1,5 +1,6 @@
 """Turning pages in the text exposition format into labelled time-series samples."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -60,12 +61,15 @@ def plain_labels(series: Column) -> Column:
     return F.transform(_label_parts(_label_text(series), _WHOLE), plain)
 
 
-def parse_pages(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
+def parse_pages(metric_scrapes: DataFrame, containing: str = "", gather_by: Sequence[Column | str] = ()) -> DataFrame:
     """Each answered scrape once, with the `lines` of its page that are not comments.
 
     A line has its `series` and `value`, or else is a `malformed_line`. A series is its metric followed
     by its labels in order of name, so the order in which a target writes them does not matter. Lines
     that lack the text `containing` are skipped unparsed.
+
+    Scrapes that agree in `gather_by` are parsed in the same task, once their copies are dropped. Their
+    samples can then be grouped by those keys and further ones without a shuffle.
     """
 
     def entry(line: Column, index: Column) -> Column:
@@ -73,6 +77,8 @@ def parse_pages(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
         return F.when(wanted, let(captures(line, _SAMPLE, 3), lambda parts: _parsed_line(line, index, parts)))
 
     pages = metric_scrapes.where(F.col("body").contains(containing)).select(*SCRAPE, "body").distinct()
+    if gather_by:
+        pages = pages.repartition(*gather_by)
     lines = F.sort_array(F.array_compact(F.transform(F.split("body", "\n"), entry)))
     return with_costly_column(pages, "lines", lines).drop("body")
 
@@ -115,17 +121,27 @@ def malformed_lines(pages: DataFrame) -> DataFrame:
     return pages.select(*SCRAPE, F.inline(malformed)).drop("series", "value")
 
 
-def parse_samples(metric_scrapes: DataFrame, containing: str = "") -> DataFrame:
+def parse_samples(metric_scrapes: DataFrame, containing: str = "", gather_by: Sequence[Column | str] = ()) -> DataFrame:
     """The samples of the distinct scrapes. A page is handled within its row, so samples are not shuffled."""
-    return first_samples(parse_pages(metric_scrapes, containing))
-
+    return first_samples(parse_pages(metric_scrapes, containing, gather_by))
 
-def last_sample() -> list[Column]:
-    """The aggregates `ts`, `value` and `scrape_id` of a group's last sample."""
-    newest = recency("ts", "scrape_id")
-    return [F.max("ts").alias("ts"), *[F.max_by(name, newest).alias(name) for name in ("value", "scrape_id")]]
 
+def last_sample(by_sorting: bool = False) -> list[Column]:
+    """The aggregates `ts`, `value` and `scrape_id` of a group's last sample.
 
-def last_per_slot(samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL) -> DataFrame:
-    """Each series' last sample in each clock slot."""
-    return samples.groupBy(*SERIES, floor_time("ts", slot).alias("slot_start")).agg(*last_sample())
+    `by_sorting` suits groups that are already whole in their task. Spark aggregates a struct by sorting,
+    which holds the rows once, where a partial and a final hash table would hold them twice.
+    """
+    ts, scrape_id = F.col("ts"), F.col("scrape_id")
+    if by_sorting:
+        last = F.max(F.when(ts.isNotNull() & scrape_id.isNotNull(), F.struct(ts, scrape_id, "value")))
+    else:
+        last = {name: F.max_by(name, recency("ts", "scrape_id")) for name in ("value", "scrape_id")}
+    return [F.max(ts).alias("ts"), last["value"].alias("value"), last["scrape_id"].alias("scrape_id")]
+
+
+def last_per_slot(
+    samples: DataFrame, slot: timedelta = SCRAPE_INTERVAL, periods: Sequence[str] = (), by_sorting: bool = False
+) -> DataFrame:
+    """Each series' last sample in each clock slot. Columns that name the slot's `periods` are kept."""
+    return samples.groupBy(*periods, *SERIES, floor_time("ts", slot).alias("slot_start")).agg(*last_sample(by_sorting))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsglass.functions.times import floor_time
 from opsglass.operators.filters import range_filter
+from opsglass.operators.lookup import HOT_KEY_SHARE
+from opsglass.operators.ranking import frequent_values
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, SERIES, last_per_slot, last_sample, parse_samples
 from opsglass.sources.sinks import HOURLY, hour_of, read_stored, replace_partitions
 from opsglass.streaming.running import Schedule, start_batches
@@ -14,6 +17,8 @@ from opsglass.streaming.running import Schedule, start_batches
 SLOT_TABLE = "metric_slots"
 SLOT_SCHEMA = "instance string, series string, slot_start timestamp, ts timestamp, value double, scrape_id bigint"
 EVERY_SCRAPE = Schedule(every=SCRAPE_INTERVAL)
+# Fewer scrapes than this are light work for one task, however much of a small batch they make up.
+MIN_STORM_SCRAPES = 1000
 
 
 def keep_metric_slots(
@@ -23,13 +28,28 @@ def keep_metric_slots(
 
     A micro-batch reads nothing that is stored. It files its own last values under its number, so a
     replay replaces them, and `metric_slots` settles the few slots that several batches have a value for.
+
+    Pages are far cheaper to shuffle than their samples, so a target's pages of one slot are gathered
+    in one task before they are parsed. A storm of scrapes in one slot stays spread, and is filed apart.
     """
+    slot_start = floor_time("ts", slot)
+    target_slot = ["instance", slot_start]
 
-    def file_values(batch: DataFrame, name: str) -> None:
-        slots = last_per_slot(parse_samples(batch), slot).withColumns(hour_of("slot_start"))
+    def file_values(scrapes: DataFrame, name: str, gather: bool) -> None:
+        samples = parse_samples(scrapes, gather_by=target_slot if gather else ())
+        # With the day and hour as its first keys, the aggregate's sort serves the writer too.
+        slots = last_per_slot(samples.withColumns(hour_of(slot_start)), slot, periods=HOURLY, by_sorting=gather)
         replace_partitions(slots.withColumn("batch", F.lit(name)), dest, SLOT_TABLE, [*HOURLY, "batch"])
 
-    return start_batches(metric_scrapes, file_values, dest, SLOT_TABLE, schedule)
+    def file_batch(batch: DataFrame, name: str) -> None:
+        key = F.xxhash64(*target_slot)
+        frequent = frequent_values(batch, key, HOT_KEY_SHARE).where(F.col("estimate") >= MIN_STORM_SCRAPES)
+        storms = [row["value"] for row in frequent.collect()]
+        file_values(batch.where(~key.isin(storms)), name, gather=True)
+        if storms:
+            file_values(batch.where(key.isin(storms)), f"{name}-storms", gather=False)
+
+    return start_batches(metric_scrapes, file_batch, dest, SLOT_TABLE, schedule)
 
 
 def metric_slots(
@@ -37,5 +57,7 @@ def metric_slots(
 ) -> DataFrame:
     """The slot values stored by `keep_metric_slots`, on all days or on a range of them."""
     stored = read_stored(spark, store, SLOT_TABLE, f"{SLOT_SCHEMA}, day date")
-    slots = range_filter(stored, "day", gte=first_day, lte=last_day).groupBy(*SERIES, "slot_start")
-    return slots.agg(*last_sample()).drop("scrape_id").withColumnRenamed("ts", "sample_ts")
+    values = range_filter(stored, "day", gte=first_day, lte=last_day)
+    # Hardly any values merge before the shuffle, but those of one page compress well if they travel together.
+    slots = values.repartition("instance", "slot_start").groupBy(*SERIES, "slot_start")
+    return slots.agg(*last_sample(by_sorting=True)).drop("scrape_id").withColumnRenamed("ts", "sample_ts")

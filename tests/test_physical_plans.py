@@ -10,6 +10,7 @@ from opsglass.plans.health import events, state
 from opsglass.plans.logs import indices, parsing, triage
 from opsglass.plans.metrics import samples
 from opsglass.plans.traffic import dashboard
+from opsglass.streaming import metrics
 
 
 @pytest.fixture
@@ -62,6 +63,26 @@ def test_pages_and_whole_readings_are_never_sorted_to_be_aggregated(sample, plan
         assert "SortAggregate" not in plan_of(rows)
 
 
+def test_a_batch_of_slots_shuffles_only_pages_and_sorts_its_samples_once(spark, sample_dir, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(metrics, "replace_partitions", lambda rows, *_: written.append(plan_of(rows)))
+    QUERIES["stream_metric_slots"](spark, sample_dir)
+    [plan] = written
+    over_samples, _ = plan.split("Generate inline(")
+    assert not re.search("Exchange|HashAggregate", over_samples)
+    assert re.findall(r"Sort \[(\w+)#\d+ ASC NULLS FIRST, (\w+)", over_samples) == [("day", "hour")]
+
+
+def test_stored_slots_are_shuffled_by_page_and_held_once(spark, table, dest, plan_of):
+    values = samples.last_per_slot(samples.parse_samples(table("metric_scrapes", [{"body": "m 1"}])))
+    for batch in range(2):
+        values.write.parquet(f"{dest}/{metrics.SLOT_TABLE}/day=2026-03-02/hour=0/batch={batch}")
+    plan = plan_of(metrics.metric_slots(spark, dest))
+    [partitioning] = shuffles(plan)
+    assert re.findall(r"(\w+)#", partitioning) == ["instance", "slot_start"]
+    assert "HashAggregate" not in plan
+
+
 def test_the_dashboard_counts_all_its_panels_in_one_scan(sample, plan_of):
     assert plan_of(dashboard.panel_counts(sample("access_logs"))).count("FileScan") == 1
 

@@ -13,7 +13,7 @@ from opsglass.sources.tables import InputError, load_table, read_stream
 from opsglass.statements import statement
 from opsglass.streaming import availability, errors, health, heartbeat, logs, metrics, requests
 from opsglass.streaming.running import CATCH_UP, Schedule
-from tests.building import arrow_table, at
+from tests.building import INF, NAN, arrow_table, at
 from tests.comparing import assert_matches_sql, assert_rows, column_of
 
 # By the statement of its result: the job, the reader of what it stores, and its input tables.
@@ -203,3 +203,49 @@ def test_an_index_gets_files_by_its_size_and_not_one_from_every_task(spark, tmp_
     logs.index_events(landed, dest, "events", CATCH_UP).awaitTermination()
     assert (len(list(tmp_path.glob("events/type_key=app/*/*.parquet"))) > 1) == is_split
     assert spark.read.parquet(f"{dest}/events").count() == count
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_odd_scrapes_are_settled_alike_within_and_between_batches(spark, tmp_path, dest, batches):
+    # The pages are made up for the test.
+    scrapes = [
+        *[{"scrape_id": 1, "ts": at(seconds=1), "body": 'm{a="1",b="2"} 1\nearly +Inf\nearly 2\ntied 1'}] * 3,
+        {"scrape_id": 2, "ts": at(seconds=1), "body": "tied NaN"},
+        {"scrape_id": 0, "ts": at(seconds=14), "body": 'm{b="2",a="1"} 3\nm{a='},
+        {"scrape_id": 3, "ts": at(seconds=15), "body": "tied 4"},
+        {"scrape_id": 4, "ts": at(seconds=16), "body": None},
+        {"scrape_id": 5, "ts": at(seconds=17), "body": ""},
+        {"scrape_id": 6, "instance": None, "body": "nameless 5"},
+        {"scrape_id": 7, "instance": None, "body": "nameless 6"},
+        {"scrape_id": 8, "ts": None, "body": "timeless 7"},
+        {"scrape_id": None, "body": "unnumbered 8"},
+    ]
+    landing = Landing(spark, tmp_path, "metric_scrapes")
+    for batch in range(batches):
+        landing.deliver(arrow_table("metric_scrapes", scrapes[batch::batches]))
+    metrics.keep_metric_slots(landing.stream, dest, schedule=CATCH_UP).awaitTermination()
+    assert_rows(
+        metrics.metric_slots(spark, dest),
+        [
+            ("web-1:9100", 'm{a="1",b="2"}', at(), at(seconds=14), 3.0),
+            ("web-1:9100", "early", at(), at(seconds=1), INF),
+            ("web-1:9100", "tied", at(), at(seconds=1), NAN),
+            ("web-1:9100", "tied", at(seconds=15), at(seconds=15), 4.0),
+            (None, "nameless", at(), at(), 6.0),
+            ("web-1:9100", "unnumbered", at(), at(), None),
+        ],
+    )
+
+
+def test_a_storm_of_scrapes_in_one_slot_is_settled_apart_and_survives_a_replay(spark, tmp_path, dest):
+    # The pages are made up for the test.
+    count = 2 * metrics.MIN_STORM_SCRAPES
+    storm = [{"instance": "stuck", "body": f"m {n + 1}"} for n in range(count)]
+    landing = Landing(spark, tmp_path, "metric_scrapes")
+    landing.deliver(arrow_table("metric_scrapes", [*storm, {"instance": "calm", "body": "m 1"}]))
+    for _ in range(2):
+        metrics.keep_metric_slots(landing.stream, dest, schedule=CATCH_UP).awaitTermination()
+        forget_last_commit(tmp_path / "metric_slots_checkpoint")
+    filed = spark.read.parquet(f"{dest}/{metrics.SLOT_TABLE}")
+    assert_rows(filed.select("instance", "batch"), [("calm", "0"), ("stuck", "0-storms")])
+    assert_rows(metrics.metric_slots(spark, dest).select("instance", "value"), [("calm", 1.0), ("stuck", float(count))])
