stream_metric_slots: read hours that one batch filed without a shuffle

Symptom: Reading the slots shuffled every stored value, even after a backfill in which no two batches share an hour.
Evidence: The reader's aggregate took in 2,585,161 rows and gave out as many, for 49 MB of shuffle.
Fix: Only hours with several batch folders are settled again. The others are read as they are, and partition filters keep each file to one scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 590 -> 578 s, shuffle 3.62 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.47 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 646 -> 403 MB; at 6 GB of input CPU 3040 -> 2450 s, shuffle 21.95 -> 4.30 GB, spill 0.13 -> 0.00 GB, read 4.97 -> 2.99 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1527 -> 705 MB; with hot keys, at 1 GB of input CPU 582 -> 572 s, shuffle 3.62 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.47 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 646 -> 403 MB.

@@ -1,8 +1,9 @@
 """Continuous alignment of metric samples to the scrape interval."""
 
+from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +12,7 @@ from opsglass.operators.filters import range_filter
 from opsglass.operators.lookup import HOT_KEY_SHARE
 from opsglass.operators.ranking import frequent_values
 from opsglass.plans.metrics.samples import SCRAPE_INTERVAL, SERIES, last_per_slot, last_sample, parse_samples
+from opsglass.sources import folders
 from opsglass.sources.sinks import HOURLY, hour_of, read_stored, replace_partitions
 from opsglass.streaming.running import Schedule, start_batches
 
@@ -55,9 +57,23 @@ def keep_metric_slots(
 def metric_slots(
     spark: SparkSession, store: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The slot values stored by `keep_metric_slots`, on all days or on a range of them."""
-    stored = read_stored(spark, store, SLOT_TABLE, f"{SLOT_SCHEMA}, day date")
+    """The slot values stored by `keep_metric_slots`, on all days or on a range of them.
+
+    An hour that a single batch filed, as in a backfill, is settled already and is read without a shuffle.
+    """
+    stored = read_stored(spark, store, SLOT_TABLE, f"{SLOT_SCHEMA}, day date, hour int")
     values = range_filter(stored, "day", gte=first_day, lte=last_day)
+    # The batches are counted after the files are listed, so one that lands meanwhile is never read uncounted.
+    shared = _in_hour_of_several_batches(spark, store)
     # Hardly any values merge before the shuffle, but those of one page compress well if they travel together.
-    slots = values.repartition("instance", "slot_start").groupBy(*SERIES, "slot_start")
-    return slots.agg(*last_sample(by_sorting=True)).drop("scrape_id").withColumnRenamed("ts", "sample_ts")
+    slots = values.where(shared).repartition("instance", "slot_start").groupBy(*SERIES, "slot_start")
+    settled = slots.agg(*last_sample(by_sorting=True)).drop("scrape_id")
+    return settled.unionByName(values.where(~shared).select(*settled.columns)).withColumnRenamed("ts", "sample_ts")
+
+
+def _in_hour_of_several_batches(spark: SparkSession, store: str) -> Column:
+    """Whether a stored value's hour has more than one batch folder. Filters on this skip whole folders."""
+    paths = folders.matching(spark, folders.child(store, SLOT_TABLE, "day=*", "hour=*", "batch=*"))
+    batches = Counter("/".join(path.split("/")[-3:-1]) for path in paths)
+    hour_folder = F.format_string("day=%s/hour=%s", F.col("day").cast("string"), "hour")
+    return hour_folder.isin([folder for folder, count in batches.items() if count > 1])

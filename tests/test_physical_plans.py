@@ -83,6 +83,12 @@ def test_stored_slots_are_shuffled_by_page_and_held_once(spark, table, dest, pla
     assert "HashAggregate" not in plan
 
 
+def test_slots_that_one_batch_filed_are_read_once_and_not_shuffled(query_plan):
+    plan = query_plan("stream_metric_slots")
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
+
+
 def test_the_dashboard_counts_all_its_panels_in_one_scan(sample, plan_of):
     assert plan_of(dashboard.panel_counts(sample("access_logs"))).count("FileScan") == 1
 

@@ -249,3 +249,17 @@ def test_a_storm_of_scrapes_in_one_slot_is_settled_apart_and_survives_a_replay(s
     filed = spark.read.parquet(f"{dest}/{metrics.SLOT_TABLE}")
     assert_rows(filed.select("instance", "batch"), [("calm", "0"), ("stuck", "0-storms")])
     assert_rows(metrics.metric_slots(spark, dest).select("instance", "value"), [("calm", 1.0), ("stuck", float(count))])
+
+
+def test_hours_of_one_batch_and_of_several_are_read_together(spark, tmp_path, dest):
+    assert_rows(metrics.metric_slots(spark, dest), [])
+    # The pages are made up for the test.
+    first = [{"ts": moment, "body": "m 1"} for moment in (at(hours=1), at(hours=11), at(days=1, hours=1))]
+    late = [{"scrape_id": 4, "ts": at(hours=1, seconds=5), "body": "m 2"}]
+    landing = Landing(spark, tmp_path, "metric_scrapes")
+    for scrapes in (first, late):
+        landing.deliver(arrow_table("metric_scrapes", scrapes))
+    metrics.keep_metric_slots(landing.stream, dest, schedule=CATCH_UP).awaitTermination()
+    expected = [(at(hours=1), 2.0), (at(hours=11), 1.0), (at(days=1, hours=1), 1.0)]
+    assert_rows(metrics.metric_slots(spark, dest).select("slot_start", "value"), expected)
+    assert_rows(metrics.metric_slots(spark, dest, last_day=at().date()).select("slot_start", "value"), expected[:2])
