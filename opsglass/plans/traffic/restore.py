@@ -7,6 +7,7 @@ from opsglass.functions.documents import decode_object, json_boolean, json_integ
 from opsglass.functions.times import parse_time, utc_day
 from opsglass.operators.reuse import cached, with_costly_column
 from opsglass.plans.traffic.documents import DOCUMENT_FIELDS
+from opsglass.session import overridden
 from opsglass.sources.log_files import folder_name
 from opsglass.sources.sinks import append_new, read_stored
 from opsglass.sources.tables import require_path
@@ -43,9 +44,19 @@ def restore_requests(spark: SparkSession, export: str, dest: str) -> DataFrame:
 
     with cached(typed.withColumn("line", F.when(unreadable, F.col("line"))).drop("document")) as judged:
         requests = judged.where(F.col("line").isNull()).select("request_id", "ingest_day", *DOCUMENT_FIELDS)
-        requests = requests.withColumnRenamed("timestamp", "ts").distinct()
+        requests = _without_copies(requests.withColumnRenamed("timestamp", "ts"))
         line_id = F.xxhash64("source_file", "line").alias("line_id")
         set_aside = judged.dropna(subset="line").select(line_id, "source_file", "line", "file_day")
         append_new(requests, dest, RESTORED_TABLE, ["request_id"], ["ingest_day"])
         append_new(set_aside, dest, UNREADABLE_TABLE, ["line_id"], ["file_day"])
     return read_stored(spark, dest, RESTORED_TABLE, requests.schema)
+
+
+def _without_copies(requests: DataFrame) -> DataFrame:
+    """The distinct requests. Copies share their id, so whole rows are compared only on days where an id repeats."""
+    day = F.unix_date("ingest_day")
+    repeated = requests.groupBy("ingest_day", "request_id").count().where(F.col("count") > 1)
+    # Ids compress so well that merging partitions by their bytes would give each task far too many.
+    with overridden(requests.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        [(days,)] = repeated.agg(F.collect_set(day)).collect()
+    return requests.where(~day.isin(days)).unionByName(requests.where(day.isin(days)).distinct())

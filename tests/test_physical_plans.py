@@ -9,7 +9,7 @@ from opsglass.plans.compliance import findings
 from opsglass.plans.health import events, state
 from opsglass.plans.logs import indices, parsing, triage
 from opsglass.plans.metrics import samples
-from opsglass.plans.traffic import dashboard
+from opsglass.plans.traffic import dashboard, documents, restore
 from opsglass.streaming import metrics
 
 
@@ -89,6 +89,15 @@ def test_slots_that_one_batch_filed_are_read_once_and_not_shuffled(query_plan):
     assert "Exchange" not in plan
 
 
+def test_restored_requests_without_repeated_ids_reach_the_writer_unshuffled(spark, table, dest, plan_of, monkeypatch):
+    documents.export_requests(table("access_logs", [{}, {}]), dest)
+    written = {}
+    monkeypatch.setattr(restore, "append_new", lambda rows, _, name, *__: written.update({name: plan_of(rows)}))
+    restore.restore_requests(spark, f"{dest}/{documents.EXPORT_FOLDER}", dest)
+    assert written[restore.RESTORED_TABLE].count("InMemoryTableScan") == 1
+    assert "Exchange" not in written[restore.RESTORED_TABLE]
+
+
 def test_the_dashboard_counts_all_its_panels_in_one_scan(sample, plan_of):
     assert plan_of(dashboard.panel_counts(sample("access_logs"))).count("FileScan") == 1
 

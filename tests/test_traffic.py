@@ -240,6 +240,28 @@ def test_an_export_is_restored_exactly_and_unreadable_lines_are_set_aside(spark,
     assert_rows(spark.read.parquet(f"{dest}/{restore.UNREADABLE_TABLE}").select("line"), zip(unreadable))
 
 
+def test_a_restore_drops_only_exact_copies_within_a_day(spark, tmp_path, dest):
+    # The documents, broken ones included, are made up for the test.
+    first, changed, bare = '{"request_id":1,"status":200}', '{"request_id":1,"status":500}', '{"request_id":2}'
+    files = {
+        "2026.01.01/a": [first, changed, bare, bare, "", "{", '{"request_id":null}'],
+        "2026.01.01/b": ['{"status":200,"request_id":1}'],
+        "again/2026.01.01/a": [changed],
+        "2026.01.02/a": [first, bare],
+        "2026.01.03/a": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / "export" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "export" / name).write_text("\n".join(lines))
+    for _ in range(2):
+        restored = restore.restore_requests(spark, f"{dest}/export", dest)
+        assert_rows(
+            restored.select(F.dayofmonth("ingest_day"), "request_id", "status"),
+            [(1, 1, 200), (1, 1, 500), (1, 2, None), (2, 1, 200), (2, 2, None)],
+        )
+    assert_rows(restore.restore_requests(spark, f"{dest}/export/2026.01.03", f"{dest}/empty"), [])
+
+
 def test_a_visit_lasts_through_a_pause_of_exactly_the_gap(table):
     calls = [("a", -1, True), ("a", 29, False), ("a", 59.01, True), ("b", 0, None), ("a", 200, True)]
     access_logs = table("access_logs", [{"ip": ip, "ts": at(minutes=m), "is_error": failed} for ip, m, failed in calls])
