@@ -3,6 +3,8 @@
 from datetime import timedelta
 from random import Random
 
+import pytest
+
 from opsglass.plans.metrics import anomalies, counters, rules, storage, targets
 from opsglass.sources.tables import load_table
 from tests.building import at
@@ -27,6 +29,35 @@ def test_ingest_sorts_and_unescapes_labels_and_sets_malformed_lines_aside(spark,
     assert_rows(spark.read.parquet(f"{dest}/malformed_lines").select("scrape_id", "malformed_line"), [(1, "m{a=")])
 
 
+def test_ingest_reads_the_inventory_once(spark, table, dest):
+    fleet = table("fleet_hosts", [{"host": "web-1", "targets": [{"job": "node", "instance": "web-1:9100"}]}])
+    hosts_read = spark.sparkContext.accumulator(0)
+
+    def counted(host):
+        hosts_read.add(1)
+        return host
+
+    storage.ingest_scrapes(table("metric_scrapes", scrapes("m 1")), fleet.rdd.map(counted).toDF(fleet.schema), dest)
+    assert hosts_read.value == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_ingest_copes_with_copies_nulls_and_empty_pages(table, dest, configure, broadcast_bytes):
+    configure({"spark.opsglass.broadcastBytes": broadcast_bytes})
+    listed = [{"job": job, "instance": "web-1:9100"} for job in ("node", None, "app")] + [{"job": "nameless"}]
+    fleet = table("fleet_hosts", [{"host": "web-1", "targets": listed}, {"host": "web-2"}])
+    copies = [{"scrape_id": 0, "body": 'm{a="1"} 1\nm{a="1"} 2'}] * 2
+    odd = [{"instance": None, "body": "m 3"}, {"instance": "unlisted", "ts": None, "body": "m 4"}, *scrapes(None, "")]
+    assert_rows(
+        storage.ingest_scrapes(table("metric_scrapes", copies + odd), fleet, dest),
+        [
+            (0, 'm{a="1"}', at(), "app", "web-1:9100", "m", ["a=1"], 1.0),
+            (3, "m", at(), None, None, "m", [], 3.0),
+            (4, "m", None, None, "unlisted", "m", [], 4.0),
+        ],
+    )
+
+
 def test_downsampling_replaces_only_the_windows_it_covers(table, dest):
     storage.downsample(table("metric_scrapes", scrapes("m 1", "m 2", step=300)), dest)
     summaries = storage.downsample(table("metric_scrapes", scrapes("m 3", "m 5")), dest)
