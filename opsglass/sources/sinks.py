@@ -5,7 +5,7 @@ Replacing an output therefore never touches anything else in the destination.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,7 @@ def append_new(
     partition_by: Sequence[str],
     batch: str | None = None,
     keep_repeats: bool = False,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Append the rows whose keys the table does not hold yet.
 
@@ -94,6 +95,8 @@ def append_new(
     earlier attempt at that batch is searched. With `keep_repeats`, a row is stored as many times as
     any one load has brought it.
 
+    `finish` may add columns that follow from the others. They are computed for new rows only, and never shuffled.
+
     Every run writes its own `load` subpartition, which is staged apart and moved into place whole.
     A plain append shares its staging folder, and would adopt the files that a killed run left there.
     """
@@ -101,7 +104,8 @@ def append_new(
 
     def load(new_rows: DataFrame) -> None:
         # Without rebalancing, every task would add its own small file to every partition.
-        labelled = new_rows.hint("rebalance", *partition_by).withColumn("load", F.lit(f"{prefix}{uuid.uuid4()}"))
+        balanced = new_rows.hint("rebalance", *partition_by)
+        labelled = finish(balanced).withColumn("load", F.lit(f"{prefix}{uuid.uuid4()}"))
         replace_partitions(labelled, dest, name, [*partition_by, "load"])
 
     if not folders.exists(spark, table):

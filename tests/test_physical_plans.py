@@ -8,8 +8,9 @@ from opsglass.catalog import QUERIES
 from opsglass.plans.compliance import findings
 from opsglass.plans.health import events, state
 from opsglass.plans.logs import indices, parsing, triage
-from opsglass.plans.metrics import samples
+from opsglass.plans.metrics import samples, storage
 from opsglass.plans.traffic import dashboard, documents, restore
+from opsglass.sources import sinks
 from opsglass.streaming import metrics
 
 
@@ -98,6 +99,15 @@ def test_restored_requests_without_repeated_ids_reach_the_writer_unshuffled(spar
     assert "Exchange" not in written[restore.RESTORED_TABLE]
 
 
+def test_labels_are_spelled_out_only_after_the_samples_are_shuffled(spark, sample_dir, plan_of, monkeypatch):
+    written = {}
+    monkeypatch.setattr(sinks, "replace_partitions", lambda rows, _, name, __: written.update({name: plan_of(rows)}))
+    QUERIES["metric_scrape_ingest"](spark, sample_dir)
+    after_the_shuffle, _ = written[storage.SAMPLE_TABLE].split("Exchange", 1)
+    assert "AS labels" in after_the_shuffle
+    assert "AS metric" in after_the_shuffle
+
+
 def test_the_dashboard_counts_all_its_panels_in_one_scan(sample, plan_of):
     assert plan_of(dashboard.panel_counts(sample("access_logs"))).count("FileScan") == 1
 
